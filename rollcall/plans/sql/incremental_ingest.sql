@@ -1,0 +1,7 @@
+SELECT msg_partition, msg_offset, (text IS NOT NULL)::BIGINT AS n_lines,
+       coalesce(n_loaded, 0) AS n_users, n_users AS n_addresses, n_users AS n_logins, n_users AS n_contacts,
+       n_persons::BIGINT AS n_documents
+FROM topic_envelopes
+LEFT JOIN (
+    SELECT part AS msg_partition, num AS msg_offset, count(*) AS n_loaded FROM loadable WHERE source = 'topic' GROUP BY ALL
+) USING (msg_partition, msg_offset)

@@ -1,0 +1,3 @@
+SELECT 'without_persons' AS batch, 0::BIGINT AS n_people, 0::BIGINT AS n_documents, false AS has_files
+UNION ALL
+SELECT 'with_persons', (SELECT count(*) FROM loadable WHERE source = 'topic'), count(*), count(*) > 0 FROM topic_persons

@@ -1,0 +1,187 @@
+"""Live tables on the state of the feed. Each has `follow`, which starts its stream, and `read`."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from rollcall.functions import envelopes
+from rollcall.functions.clock import MINUTE, period_number
+from rollcall.model import PERSONS_PER_ENVELOPE, RELATIONAL_LEAVES
+from rollcall.operators.ordering import Ordered, running_max, running_min, running_sum
+from rollcall.operators.persons import message_text, with_persons
+from rollcall.operators.relational import overlong_person_count
+from rollcall.operators.responses import is_accepted
+from rollcall.operators.skew import drop_repeats, lookup
+from rollcall.runtime import cached, checkpoint
+from rollcall.sinks.store import Step
+from rollcall.streaming.runner import EVERY_RUN, StreamRun
+from rollcall.streaming.tables import KeyedTable, MergedTable
+
+# Three retries, five minutes apart.
+RETRY_PERIOD = 15 * MINUTE
+OUTAGE_GAP = 10 * MINUTE
+
+
+class _WindowTable:
+    """A windowed aggregate without watermark, so a late message still updates its own windows."""
+
+    key: str
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = KeyedTable(spark, root, [self.key])
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        raise NotImplementedError
+
+    def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        windows = self.aggregate(messages)
+        self._table.create(windows)
+        return run.each_stateful_increment(windows, self._table.upsert, "update")
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+class LoadCounts(_WindowTable):
+    """Messages and documents per five-minute run window, marking the windows with nothing to load."""
+
+    key = "slot_start"
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        sizes = messages.select("msg_time", envelopes.person_count(message_text()).alias("n_persons"))
+        slots = sizes.groupBy(F.window("msg_time", EVERY_RUN)["start"].alias(self.key)).agg(
+            F.count("*").alias("n_messages"),
+            F.count_if(F.col("n_persons") == 0).alias("n_without_persons"),
+            F.count_if(F.col("n_persons").between(1, PERSONS_PER_ENVELOPE - 1)).alias("n_short"),
+            F.sum("n_persons").alias("n_documents"),
+        )
+        return slots.withColumn("is_empty", F.col("n_documents") == 0)
+
+
+class RejectRates(_WindowTable):
+    """The share of messages that load nobody into the relational tables, over an hour that slides by five minutes."""
+
+    key = "window_start"
+
+    def aggregate(self, messages: DataFrame) -> DataFrame:
+        verdicts = with_persons(messages, RELATIONAL_LEAVES).select(
+            "msg_time",
+            (envelopes.size_or_zero("persons") == 0).alias("is_void"),
+            (overlong_person_count() > 0).alias("is_overlong"),
+        )
+        hours = verdicts.groupBy(F.window("msg_time", "1 hour", EVERY_RUN)["start"].alias(self.key)).agg(
+            F.count("*").alias("n_messages"),
+            F.count_if("is_void").alias("n_without_persons"),
+            F.count_if("is_overlong").alias("n_overlong"),
+        )
+        return hours.withColumn("reject_rate", F.expr("(n_without_persons + n_overlong) / n_messages"))
+
+
+def merge_outages(spans: DataFrame) -> DataFrame:
+    """Join spans of failures that overlap or are at most `OUTAGE_GAP` apart."""
+    starts_outage = F.expr(f"(unix_micros(first_failure) - unix_micros(reach) <= {OUTAGE_GAP}) IS NOT TRUE")
+    ordered = (
+        Ordered.by(_total_by(spans, F.col("first_failure")), [], ["first_failure"])
+        .with_earlier(reach=running_max("last_failure"))
+        .with_columns(starts=starts_outage.cast("int"))
+        .with_earlier(n_earlier=running_sum("starts"))
+    )
+    return _total_by(ordered.rows, F.col("n_earlier") + F.col("starts"))
+
+
+def _total_by(spans: DataFrame, group: Column) -> DataFrame:
+    totals = spans.groupBy(group.alias("_group")).agg(
+        F.min("first_failure").alias("first_failure"),
+        F.max("last_failure").alias("last_failure"),
+        F.sum("n_failures").alias("n_failures"),
+        F.sum("n_no_response").alias("n_no_response"),
+    )
+    return totals.drop("_group")
+
+
+class Outages:
+    """Failed requests grouped into outages. A late failure can bridge two outages, which then read as one."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = MergedTable(spark, root, merge_outages)
+
+    def follow(self, responses: DataFrame, run: StreamRun) -> StreamingQuery:
+        failures = responses.where(~is_accepted()).selectExpr(
+            "request_id",
+            "requested_at AS first_failure",
+            "requested_at AS last_failure",
+            "1L AS n_failures",
+            "bigint(status IS NULL) AS n_no_response",
+        )
+        once_each = drop_repeats(failures, ["request_id"]).drop("request_id")
+
+        def record(new: DataFrame, step: Step) -> None:
+            # Failures within one period of the gap's length always belong together, however many there are.
+            self._table.upsert(merge_outages(_total_by(new, period_number("first_failure", OUTAGE_GAP))), step)
+
+        self._table.create(once_each)
+        return run.each_stateful_increment(once_each, record)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+def match_requests(events: DataFrame) -> DataFrame:
+    """For each request among `events`, its messages: those with its token, at most `RETRY_PERIOD` after it.
+
+    A join would pair every request of a token with every message of it. Instead each token's events are walked from
+    the latest back. A request leaves a mark at either end of its period, and the messages counted between the two
+    marks are its matches.
+    """
+    marks = f"""CASE WHEN request_id IS NULL THEN array(struct(-time AS age, 1 AS turn))
+        ELSE array(struct(-time - {RETRY_PERIOD} AS age, 0 AS turn), struct(-time AS age, 2 AS turn)) END"""
+    marked = events.selectExpr("*", f"inline({marks})", "CASE WHEN request_id IS NULL THEN time END AS sent")
+    walked = Ordered.by(marked, ["batch"], ["age", "turn", "request_id"]).with_earlier(
+        n_later=running_sum("n_messages"), next_sent=running_min("sent")
+    )
+    requests = walked.rows.where("request_id IS NOT NULL").groupBy("request_id", "time")
+    matches = requests.agg(F.expr("sum((turn - 1) * n_later) AS n_matches"), F.min("next_sent").alias("first_sent"))
+    return matches.selectExpr(
+        "request_id", "time", "n_matches", "if(n_matches > 0, first_sent - time, null) AS delay_us", "n_matches = 0 AS overdue"
+    )
+
+
+def _merge_events(events: DataFrame) -> DataFrame:
+    return events.groupBy("batch", "time", "request_id").agg(F.sum("n_messages").alias("n_messages"))
+
+
+class PublishDelays:
+    """How long each accepted response took to reach the topic, and whether it is overdue.
+
+    Either side may arrive first and arbitrarily late, so both are kept as slim events (token, time) in a table rather
+    than in the state of a stream-to-stream join. An increment rematches only its own tokens, near its own times.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._events = MergedTable(spark, f"{root}/events", _merge_events)
+        self._delays = KeyedTable(spark, f"{root}/delays", ["request_id"])
+
+    def follow(self, responses: DataFrame, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        asked = responses.where(is_accepted()).select(
+            envelopes.batch_token(F.col("body")), F.unix_micros("requested_at"), "request_id", F.lit(0)
+        )
+        sent = messages.select(envelopes.batch_token(message_text()), F.unix_micros("msg_time"), F.lit(None), F.lit(1))
+        events = asked.union(sent).toDF("batch", "time", "request_id", "n_messages")
+        self._events.create(_merge_events(events))
+        self._delays.create(events.selectExpr("request_id", "0L AS n_matches", "0L AS delay_us", "true AS overdue"))
+        return run.each_increment(events, self._rematch)
+
+    def _rematch(self, increment: DataFrame, step: Step) -> None:
+        new = checkpoint(_merge_events(increment)).where("batch IS NOT NULL")
+        earliest, latest = new.select(F.min("time"), F.max("time")).first()
+        if earliest is None:
+            return
+        self._events.upsert(new, step)
+        nearby = self._events.read().where(F.col("time").between(earliest - RETRY_PERIOD, latest + RETRY_PERIOD))
+        touched = lookup(nearby, new.select("batch").distinct(), ["batch"], "left_semi", row_id=["time", "request_id"])
+        with cached(touched):
+            # Requests after the increment cannot have changed, and some of their messages were not read.
+            self._delays.upsert(match_requests(touched).where(F.col("time") <= latest).drop("time"), step)
+
+    def read(self) -> DataFrame:
+        return self._delays.read()
