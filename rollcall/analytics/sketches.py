@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import utc_day
 from rollcall.functions.conversions import leading_date
 from rollcall.operators.persons import stored_accounts, topic_persons
-from rollcall.operators.skew import frequent_items
+from rollcall.runtime import checkpoint, collect_control
 
 IDENTIFIERS = ("uuid", "username", "email", "phone", "cell")
 AGE_PERCENTS = (5, 25, 50, 75, 95)
@@ -17,8 +17,12 @@ AGE_PERCENTS = (5, 25, 50, 75, 95)
 _HLL_LOG_REGISTERS = 15
 # Quantiles are off by at most one rank in this many.
 _RANK_ACCURACY = 2000
-# Halfway between a share that must be reported, 0.5%, and one that must not, 0.25%. The sketch errs by less.
+# Halfway between a share that must be reported, 0.5%, and one that must not, 0.25%.
 _NOTICEABLE_SHARE = 0.00375
+# With these sizes, a count is off by less than 0.1% of all persons.
+_TRACKED_ITEMS = 6000
+_TOP_ITEMS = 2000
+_SKETCH_MERGERS = 256
 
 
 def daily_account_sketches(messages: DataFrame) -> DataFrame:
@@ -58,7 +62,16 @@ def signup_age_quantiles(documents: DataFrame) -> DataFrame:
 
 
 def frequent_values(messages: DataFrame) -> DataFrame:
-    """Identifiers that should be rare but that many persons carry, such as demo accounts and placeholders."""
-    found = frequent_items(topic_persons(messages, IDENTIFIERS), {leaf: F.col(leaf) for leaf in IDENTIFIERS}, _NOTICEABLE_SHARE)
-    by_leaf = found.unpivot("n_total", list(IDENTIFIERS), "leaf", "items")
-    return by_leaf.selectExpr("leaf", "inline(items) AS (leaf_value, n_estimate)", "n_total")
+    """Identifiers that should be rare but that many persons carry, such as demo accounts and placeholders.
+
+    Each task sketches its own persons. The sketches are merged in a fixed number of groups, so that no task has to
+    read them all, and the groups' counts are added up.
+    """
+    merger = F.pmod(F.spark_partition_id(), F.lit(_SKETCH_MERGERS))
+    tops = [F.expr(f"approx_top_k({leaf}, {_TOP_ITEMS}, {_TRACKED_ITEMS}) AS {leaf}") for leaf in IDENTIFIERS]
+    persons = topic_persons(messages, IDENTIFIERS).withColumn("merger", merger)
+    groups = checkpoint(persons.groupBy("merger").agg(F.count("*").alias("n_persons"), *tops))
+    n_total = sum(group.n_persons for group in collect_control(groups.select("n_persons")))
+    counts = groups.unpivot([], list(IDENTIFIERS), "leaf", "top").selectExpr("leaf", "inline(top) AS (leaf_value, n)")
+    totals = counts.where("leaf_value IS NOT NULL").groupBy("leaf", "leaf_value").agg(F.sum("n").alias("n_estimate"))
+    return totals.where(F.col("n_estimate") >= _NOTICEABLE_SHARE * n_total).selectExpr("*", f"{n_total}L AS n_total")

@@ -1,0 +1,341 @@
+"""The command line. Each command is a function whose parameters name the options that it takes.
+
+A command prints its report as one line of JSON. If it fails, the process exits with an error.
+"""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+from rollcall.jobs import erasure, evolution, loading, publishing, quality, recovery, repair, schedule, upserts
+from rollcall.locations import open_collection, open_tables, open_topic
+from rollcall.operators.ordering import number_rows
+from rollcall.plans.catalog import PLANS
+from rollcall.session import build_session
+from rollcall.sinks.archive import Archive, DatedArchive, message_lines
+from rollcall.sinks.documents import FolderCollection
+from rollcall.sinks.store import Store
+from rollcall.sinks.tables import FolderTables
+from rollcall.sources.export import SCHEMAS
+from rollcall.sources.http import Endpoint, ResponseLog
+from rollcall.streaming import accounts, monitoring
+from rollcall.streaming import ingest as streams
+from rollcall.streaming.runner import EVERY_RUN, StreamRun
+
+
+class _Option(NamedTuple):
+    help: str
+    open: Callable[[SparkSession, str], object] = lambda spark, text: text
+
+
+_OPTIONS = {
+    "endpoint": _Option("URL of the person API", lambda spark, url: Endpoint(url)),
+    "requests": _Option("how many requests to make", lambda spark, number: int(number)),
+    "responses": _Option("folder of the landed API responses", ResponseLog),
+    "topic": _Option("kafka://host:port/name, or a folder", open_topic),
+    "output_topic": _Option("the topic to write to, addressed like --topic", open_topic),
+    "archive": _Option("folder of the raw archive, such as s3a://bucket/raw", Archive),
+    "dated_archive": _Option("folder of the raw archive that is split by day", DatedArchive),
+    "tables": _Option("JDBC URL of the relational tables, or a folder", open_tables),
+    "new_tables": _Option("folder for the migrated tables", FolderTables),
+    "collection": _Option("mongodb://host:port/database.collection, or a folder", open_collection),
+    "collection_folder": _Option("folder of the document collection", FolderCollection),
+    "rejects": _Option("folder for the lists of what was turned away", Store),
+    "store": _Option("folder of the job's own tables", Store),
+    "erasures": _Option(
+        "Parquet of erasure requests", lambda spark, path: spark.read.schema(SCHEMAS["erasure_requests"]).parquet(path)
+    ),
+    "day": _Option("UTC day, as YYYY-MM-DD", lambda spark, text: date.fromisoformat(text)),
+    "journal": _Option("folder in which runs note their finished stages"),
+    "run_id": _Option("name of this run, the same on a retry; the scheduled time is a good one"),
+    "checkpoint": _Option("folder in which the stream saves its progress"),
+    "name": _Option("name of the plan; see list-plans"),
+    "export": _Option("folder of exported tables"),
+    "output": _Option("folder to write to"),
+    "strict": _Option("fail the whole load on any over-long value"),
+    "once": _Option("stop when caught up, instead of running every five minutes"),
+}
+_COMMANDS: dict[str, Callable] = {}
+
+
+def _command(function: Callable) -> Callable:
+    _COMMANDS[function.__name__.replace("_", "-")] = function
+    return function
+
+
+def _stream_run(checkpoint: str, once: bool) -> StreamRun:
+    return StreamRun(checkpoint, every=None if once else EVERY_RUN)
+
+
+@_command
+def fetch(endpoint, responses, requests=1):
+    """Ask the API for persons and land the responses."""
+    return {"landed": responses.fetch_new(endpoint, requests).count()}
+
+
+@_command
+def publish(responses, topic, rejects=None):
+    """Publish all landed responses that are acceptable."""
+    return {"published": publishing.publish_responses(responses.read(), topic, rejects)}
+
+
+@_command
+def fetch_and_publish(endpoint, responses, topic, requests=1, rejects=None):
+    """Ask the API for persons, land the responses, and publish the accepted ones."""
+    return {"published": publishing.publish_responses(responses.fetch_new(endpoint, requests), topic, rejects)}
+
+
+@_command
+def archive_topic(topic, archive):
+    """Replace the raw archive by every message of the topic."""
+    return {"lines": loading.archive_messages(topic.read(), archive)}
+
+
+@_command
+def create_tables(tables):
+    """Create the four relational tables where they are absent."""
+    tables.create()
+
+
+@_command
+def load_relational(topic, tables, rejects=None, strict=False):
+    """Append the topic's persons to the four relational tables."""
+    return {"persons": loading.load_relational(topic.read(), tables, strict=strict, rejects=rejects)}
+
+
+@_command
+def load_documents(topic, collection):
+    """Append the topic's persons to the document collection."""
+    return {"documents": loading.load_documents(topic.read(), collection)}
+
+
+@_command
+def fan_out(topic, archive, tables, collection, rejects=None):
+    """Feed archive, tables and collection from one read of the topic."""
+    return loading.fan_out(topic.read(), loading.Stores(archive, tables, collection, rejects))
+
+
+@_command
+def run(endpoint, responses, topic, archive, tables, collection, journal, run_id, requests=1, rejects=None):
+    """One whole scheduled run: fetch, publish, archive, and load both stores. A retry resumes it."""
+    landed = responses.fetch_new(endpoint, requests, schedule.run_step(run_id))
+    return schedule.run_once(landed, topic, loading.Stores(archive, tables, collection, rejects), journal, run_id)
+
+
+@_command
+def ingest(topic, archive, tables, collection, checkpoint, rejects=None, once=False):
+    """Stream the topic into archive, tables and collection, loading each message exactly once."""
+    stores = loading.Stores(archive, tables, collection, rejects)
+    streams.ingest(topic.stream(), stores, _stream_run(checkpoint, once)).awaitTermination()
+
+
+@_command
+def stream_publish(responses, topic, rejects, checkpoint, once=False):
+    """Publish responses as they land, each accepted request once."""
+    streams.publish(responses.stream(), topic, rejects, _stream_run(checkpoint, once)).awaitTermination()
+
+
+@_command
+def stream_dedupe(topic, output_topic, checkpoint, once=False):
+    """Copy the topic to another one without the producer's retries."""
+    streams.drop_retries(topic.stream(), output_topic, _stream_run(checkpoint, once)).awaitTermination()
+
+
+@_command
+def stream_archive(topic, output, checkpoint, once=False):
+    """Append the topic, with positions and times, to Parquet folders by day."""
+    streams.archive_by_day(topic.stream(), output, _stream_run(checkpoint, once)).awaitTermination()
+
+
+@_command
+def stream_current_people(spark, topic, output, checkpoint, once=False):
+    """Keep a table of every account's current record."""
+    accounts.CurrentPeople(spark, output).follow(topic.stream(), _stream_run(checkpoint, once)).awaitTermination()
+
+
+@_command
+def stream_new_accounts(topic, collection, store, checkpoint, once=False):
+    """Announce the accounts that the collection does not know."""
+    stream_run = _stream_run(checkpoint, once)
+    accounts.announce_new_accounts(topic.stream(), collection.read(), store, stream_run).awaitTermination()
+
+
+@_command
+def monitor(spark, responses, topic, output, checkpoint):
+    """Bring the tables of load counts, reject rates, publish delays and API outages up to date."""
+    monitors = {
+        "load_counts": (monitoring.LoadCounts, [topic]),
+        "reject_rates": (monitoring.RejectRates, [topic]),
+        "publish_delays": (monitoring.PublishDelays, [responses, topic]),
+        "outages": (monitoring.Outages, [responses]),
+    }
+    for name, (table, sources) in monitors.items():
+        inputs = [source.stream() for source in sources]
+        table(spark, f"{output}/{name}").follow(*inputs, StreamRun(f"{checkpoint}/{name}")).awaitTermination()
+
+
+@_command
+def quarantine(topic, store):
+    """Set the unreadable messages aside, with the reason."""
+    return {"quarantined": quality.quarantine_messages(topic.read(), store)}
+
+
+@_command
+def validate(topic, store):
+    """Sort the topic's persons into a clean table and a quarantine table."""
+    return quality.validate_people(topic.read(), store)
+
+
+@_command
+def refill_topic(collection, topic):
+    """Publish the stored documents again as envelopes of 30 persons."""
+    return {"published": publishing.refill_topic(collection.read(), topic)}
+
+
+@_command
+def replay_archive(archive, collection_folder):
+    """Rebuild the collection from the raw archive."""
+    return recovery.replay_archive(archive.read(), collection_folder)._asdict()
+
+
+@_command
+def merge_archive(topic, archive):
+    """Add the topic's missing lines to the archive, keeping those whose messages have expired."""
+    return {"added": recovery.merge_archive(topic.read(), archive)}
+
+
+@_command
+def compact_archive(dated_archive):
+    """Merge each day's small files in a dated archive."""
+    return {"files_before": dated_archive.compact()}
+
+
+@_command
+def write_dated_people(topic, store):
+    """Write the topic's persons as a table split by day."""
+    recovery.write_dated_people(topic.read(), store)
+
+
+@_command
+def backfill_day(topic, store, day):
+    """Redo one day of the dated table with postcodes read as text."""
+    return {"persons": recovery.backfill_day(topic.read(), store, day)}
+
+
+@_command
+def resume_sinks(topic, store):
+    """Deliver to each sink the messages past its committed offsets."""
+    report = recovery.resume_sinks(topic.read(), store)
+    return report.selectExpr("sum(n_messages) AS delivered", "count_if(maybe_lost) AS maybe_lost").first().asDict()
+
+
+@_command
+def upsert_documents(topic, collection_folder, rejects):
+    """Merge the topic into the collection by account."""
+    return dict(upserts.upsert_documents(topic.read(), collection_folder, rejects).groupBy("action").count().collect())
+
+
+@_command
+def upsert_users(topic, tables, rejects):
+    """Merge the topic into the users table by email."""
+    return dict(upserts.upsert_users(topic.read(), tables, rejects).groupBy("action").count().collect())
+
+
+@_command
+def erase_people(erasures, tables, collection_folder):
+    """Remove the people who asked for it from the tables and the collection."""
+    return dict(erasure.erase_people(tables, collection_folder, erasures).groupBy("store").count().collect())
+
+
+@_command
+def erase_from_archive(erasures, archive, rejects=None):
+    """Cut the people who asked for it out of the archived envelopes."""
+    lines = number_rows(archive.read(), [], "line_no").rows
+    edited = erasure.erase_from_archive(lines, erasures, archive, rejects)
+    return edited.selectExpr("count(*) AS lines", "sum(n_removed) AS removed").first().asDict()
+
+
+@_command
+def dedupe_documents(collection_folder):
+    """Remove the copies that repeated loads left in the collection."""
+    return {"kept": repair.dedupe_documents(collection_folder).count()}
+
+
+@_command
+def repair_addresses(tables):
+    """Repair street numbers and postcodes that were stored as floats."""
+    return {"repaired": repair.repair_address_numbers(tables).count()}
+
+
+@_command
+def migrate_tables(tables, new_tables):
+    """Copy drifted tables into clean ones that share one id per person."""
+    return {"persons": repair.migrate_tables(tables.read(), new_tables)}
+
+
+@_command
+def evolve_schema(archive, topic, collection_folder):
+    """Reload the collection under a schema widened to what archive and topic hold."""
+    return {"documents": evolution.evolve_collection(archive.read().union(message_lines(topic.read())), collection_folder)}
+
+
+@_command
+def superseded(store):
+    """List the data folders of any folder store that are no longer in use and can be deleted."""
+    return {"folders": store.superseded()}
+
+
+@_command
+def list_plans():
+    """List the plans with what each returns."""
+    for name, function in PLANS.items():
+        print(f"{name}: {inspect.getdoc(function)}")
+
+
+@_command
+def plan(spark, name, export, output=None):
+    """Run a plan on a folder of exported tables, and show its result or write it as Parquet."""
+    result = PLANS[name](spark, export)
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="rollcall", description="Move person records from an API into three stores.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, function in _COMMANDS.items():
+        command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for parameter in inspect.signature(function).parameters.values():
+            if parameter.name == "spark":
+                continue
+            how = {"action": "store_true"} if parameter.default is False else {"required": parameter.default is parameter.empty}
+            if parameter.name == "name":
+                how.update(choices=list(PLANS), metavar="NAME")
+            command.add_argument("--" + parameter.name.replace("_", "-"), help=_OPTIONS[parameter.name].help, **how)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or in a new one."""
+    given = {name: value for name, value in vars(build_parser().parse_args(argv)).items() if value is not None}
+    name = given.pop("command")
+    function = _COMMANDS[name]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("rollcall").setLevel(logging.INFO)
+
+    if given:
+        spark = spark or build_session(f"rollcall {name}")
+    arguments = {option: _OPTIONS[option].open(spark, value) for option, value in given.items()}
+    if "spark" in inspect.signature(function).parameters:
+        arguments["spark"] = spark
+    report = function(**arguments)
+    if report is not None:
+        print(json.dumps(report))

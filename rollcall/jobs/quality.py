@@ -35,8 +35,8 @@ def salvage_persons(messages: DataFrame) -> DataFrame:
 
     Only unreadable messages reach Python, which merely finds each person's text; Spark then reads it as usual.
     """
-    found = unreadable_messages(messages).select(*POSITION, raw_json.intact_persons(message_text()).alias("texts"))
-    texts = found.select(*POSITION, F.posexplode("texts").alias("seq", "text"))
+    found = F.posexplode(raw_json.intact_persons(message_text())).alias("seq", "text")
+    texts = unreadable_messages(messages).select(*POSITION, found)
     persons = texts.select(*POSITION, "seq", envelopes.parse_person(F.col("text"), person_type()).alias("person"))
     return persons.selectExpr(*POSITION, "seq", *flat_columns(person="person"))
 

@@ -45,7 +45,8 @@ def with_persons(messages: DataFrame, leaves: Sequence[str] = LEAVES, as_text: S
 
 def explode_persons(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per element of `persons`: the `keep` columns, its index `pos`, and the struct `person`."""
-    return parsed.select(*keep, F.posexplode("persons").alias("pos", "person"))
+    # Exploding a bare column makes Catalyst infer a not-empty filter, which would repeat the parse twice.
+    return parsed.selectExpr(*keep, "posexplode(coalesce(persons, array())) AS (pos, person)")
 
 
 def read_persons(

@@ -44,14 +44,13 @@ def overlong_person_count() -> Column:
 
 def length_violations(parsed: DataFrame) -> DataFrame:
     """One row per person of the parsed messages, table and column whose value is over-long."""
-    persons = explode_persons(parsed, *POSITION).selectExpr(*LOG_ORDER, *flat_columns(RELATIONAL_LEAVES, "person"))
     checks = ", ".join(
         f"named_struct('table_name', '{table}', 'column_name', '{column}', "
-        f"'max_length', {limit}, 'actual_length', {_length(column)})"
+        f"'max_length', {limit}, 'actual_length', {_length(f'person.{LEAF_PATHS[column]}')})"
         for table, limits in TABLE_LIMITS.items()
         for column, limit in limits.items()
     )
-    measured = persons.where(has_overlong_value()).selectExpr(*LOG_ORDER, f"inline(array({checks}))")
+    measured = explode_persons(parsed, *POSITION).selectExpr(*LOG_ORDER, f"inline(array({checks}))")
     return measured.where("actual_length > max_length")
 
 

@@ -1,43 +1,23 @@
 """Joins, de-duplication and row expansion that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.runtime import shuffle_partitions
 
-# Keys above this share of the rows are salted, so there are at most 200. Adaptive execution evens out the rest.
-_HOT_SHARE = 0.005
+# A key with more than one in this many rows is salted. Adaptive execution evens out the milder skew.
+_MAX_HOT_KEYS = 200
+_SKETCH_ITEMS = 1500
 _LANES_PER_PARTITION = 4
-# A sketch of this many items misses a count by less than 0.1% of all rows.
-_SKETCH_ITEMS = 3000
-_SKETCH_MERGERS = 256
 _COPIES_PER_ROW = 1024
 
 
-def frequent_items(rows: DataFrame, values: Mapping[str, Column], share: float) -> DataFrame:
-    """One row: the row count `n_total` and, per named value, the (item, count) pairs estimated to reach `share`.
-
-    It takes one pass and shuffles only fixed-size sketches, merged in two steps so that no task reads them all.
-    """
-    sketches = (
-        rows.select(*(value.alias(name) for name, value in values.items()), F.spark_partition_id().alias("_task"))
-        .groupBy(F.pmod("_task", F.lit(_SKETCH_MERGERS)))
-        .agg(
-            F.count("*").alias("n_total"),
-            *(F.expr(f"approx_top_k_accumulate({name}, {_SKETCH_ITEMS}) AS {name}") for name in values),
-        )
-    )
-    merged = sketches.selectExpr(
-        "coalesce(sum(n_total), 0) AS n_total",
-        *(f"approx_top_k_combine({name}, {_SKETCH_ITEMS}) AS {name}" for name in values),
-    )
-    most = int(1 / share) + 1
-    return merged.selectExpr(
-        "n_total",
-        *(f"filter(approx_top_k_estimate({name}, {most}), x -> x.count >= {share}D * n_total) AS {name}" for name in values),
-    )
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hot keys, from a fixed-size sketch of each task's keys."""
+    commonest = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
+    return rows.selectExpr(f"filter({commonest}, key -> key.count * {_MAX_HOT_KEYS} > count(*)).item").collect()[0][0]
 
 
 def lookup(
@@ -56,9 +36,8 @@ def lookup(
     `rows`, or of `keys_like`, a cheaper frame with the same keys. Whether `table` is small enough to broadcast is left
     to Spark.
     """
-    key_hash = F.xxhash64(*keys)
-    hot = [found.item for found in frequent_items(rows if keys_like is None else keys_like, {"hot": key_hash}, _HOT_SHARE).first().hot]
-    lanes = F.when(key_hash.isin(hot), _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    is_hot = F.xxhash64(*keys).isin(_hot_hashes(rows if keys_like is None else keys_like, keys))
+    lanes = F.when(is_hot, _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
     aliases = {name: f"_table_{name}" for name in (*keys, "_lane")}
     left = rows.withColumn("_lane", F.pmod(F.hash(*row_id), lanes))
     right = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).withColumnsRenamed(aliases)

@@ -11,7 +11,7 @@ judged AS (
     SELECT msg_partition, msg_offset, pos, unnest([
         if(coalesce(trim(uuid, ' '), '') = '', 'no_uuid', NULL),
         if(coalesce(trim(first_name, ' '), '') = '' OR coalesce(trim(last_name, ' '), '') = '', 'no_name', NULL),
-        if(email IS NULL OR contains(trim(email, ' '), ' ') OR len(halves) <> 2 OR '' IN halves, 'bad_email', NULL),
+        if(email IS NULL OR contains(trim(email, ' '), ' ') OR len(halves) <> 2 OR list_contains(halves, ''), 'bad_email', NULL),
         if(born IS NULL, 'bad_birth_date', NULL),
         if(abs(dob_age::BIGINT - (year(event_date) - year(born))) > 1, 'age_mismatch', NULL),
         if(joined < born, 'registered_before_birth', NULL)
