@@ -53,32 +53,32 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Raises `FileExistsError` if the name is taken."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self.move(draft, name)
+        with self.new_path(f"{name}.draft-") as draft:
+            stream = self._fs.create(self._path(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.move(draft, name)
 
     def move(self, source: str, target: str) -> None:
-        """Rename `source` to a name that is still free."""
+        """Rename `source` to a name that is still free, in a folder that exists."""
         if self.exists(target):
             raise FileExistsError(self / target)
-        destination = self._path(target)
-        self._fs.mkdirs(destination.getParent())
-        if not self._fs.rename(self._path(source), destination):
+        if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {self / source} to {self / target}")
 
     @contextmanager
-    def new_subfolder(self, parent: str) -> Iterator[str]:
-        """Yield an unused name below `parent`, and take back what the block wrote there if it fails.
+    def new_path(self, prefix: str, *, temporary: bool = False) -> Iterator[str]:
+        """Yield a new random name, and take back what the block wrote there if it fails or is `temporary`.
 
-        This is the only place where the library deletes anything.
+        This is the only place where the library deletes files.
         """
-        name = f"{parent}/{uuid.uuid4().hex}"
+        name = prefix + uuid.uuid4().hex
+        keep = False
         try:
             yield name
-        except Exception:
-            self._fs.delete(self._path(name), True)
-            raise
+            keep = not temporary
+        finally:
+            if not keep:
+                self._fs.delete(self._path(name), True)

@@ -1,4 +1,8 @@
-"""Helpers for running on a cluster: shared scratch space, lineage cuts, caching and parallel actions."""
+"""Helpers for running on a cluster: shared scratch space, intermediate results and parallel actions.
+
+Intermediate results go to the shared folder and never to an executor's own memory or disk, so losing an executor
+neither repeats a parse nor changes a result that is half used.
+"""
 
 import tempfile
 import uuid
@@ -14,11 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rollcall.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONTROL_ROWS = 1_000_000
+
 _MAX_PARALLEL_ACTIONS = 8
+# A staged table is read only a few times, which does not repay building dictionaries.
+_STAGING_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,19 +52,22 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute `rows` once into the shared folder, where they stay for as long as a plan refers to them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` in memory or on disk for the block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Compute `rows` once into a Parquet table in the shared folder, which is removed after the block.
+
+    Unlike with a checkpoint, each reader scans only its own columns, and joins are planned on the true size.
+    """
+    spark = rows.sparkSession
+    shared = Folder(spark, shared_folder(spark))
+    with shared.new_path("rollcall-staged-", temporary=True) as name:
+        rows.write.options(**_STAGING_OPTIONS).parquet(shared / name, partitionBy=partition_by)
+        yield spark.read.schema(rows.schema).parquet(shared / name)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -84,7 +96,7 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
 
 def collect_control(rows: DataFrame, limit: int = MAX_CONTROL_ROWS) -> list[Row]:
     """Collect a control table, such as one row per day or per topic partition. Fails if it is not small."""
-    found = rows.coalesce(1).limit(limit + 1).collect()
+    found = rows.take(limit + 1)
     if len(found) > limit:
         raise ValueError(f"expected at most {limit} control rows of ({', '.join(rows.columns)})")
     return found
@@ -95,7 +107,7 @@ def control_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not rows:
-        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+        return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").where("false")
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

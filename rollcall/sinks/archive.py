@@ -1,53 +1,40 @@
 """The raw archive: every message, unparsed, as one line of JSON Lines files on any Hadoop file system."""
 
-from collections import defaultdict
-from math import ceil
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
-from rollcall.files import Usage
 from rollcall.functions.clock import utc_day
-from rollcall.functions.text import one_line
 from rollcall.model import POSITION
-from rollcall.operators.persons import message_text
+from rollcall.operators.lines import message_lines
 from rollcall.runtime import control_frame, in_parallel
-from rollcall.sinks.store import Part, Snapshot, Step, Store, Transaction
+from rollcall.sinks.store import Step, Store
 
-TARGET_FILE_BYTES = 256 << 20
+LINES = "lines"
 
-_LINES = "lines"
-_LINE_SCHEMA = StructType([StructField("json_value", StringType())])
-_BYTE_ORDER_MARK = "\ufeff"
+_ORIGINS = "origins"
+_LINE_SCHEMA = StructType().add("json_value", StringType())
+_DATED_LINE_SCHEMA = StructType().add("json_value", StringType()).add("event_date", DateType())
+_BYTE_ORDER_MARK = "﻿"
+_HAS_MARK = f"startswith(json_value, '{_BYTE_ORDER_MARK}')"
 
 
-def message_lines(messages: DataFrame, *keep: Column | str) -> DataFrame:
-    """Each message with a value as one line, `json_value`. Nothing but line breaks is changed."""
-    return messages.where("msg_value IS NOT NULL").select(one_line(message_text()).alias("json_value"), *keep)
+def as_file_content(lines: DataFrame) -> DataFrame:
+    """Lines ready to be written as one text file per task.
 
-
-def bundle_lines(messages: DataFrame, offsets_per_bundle: int = 100) -> DataFrame:
-    """The lines of each partition and block of offsets, joined in offset order into one JSON Lines `text`.
-
-    Offsets are unique, so no bundle has more lines than the block has offsets.
+    Readers drop a byte order mark that starts a file, so a file whose first line has one gets a second.
     """
-    block = F.col("msg_offset") - F.pmod("msg_offset", F.lit(offsets_per_bundle))
-    in_order = F.sort_array(F.collect_list(F.struct("msg_offset", "json_value")))["json_value"]
-    bundles = message_lines(messages, *POSITION).groupBy("msg_partition", block.alias("block_start"))
-    return bundles.agg(F.count("*").alias("n_messages"), F.array_join(in_order, "\n").alias("text"))
-
-
-def _as_file_content(lines: DataFrame) -> DataFrame:
-    """Readers drop a byte order mark that starts a file, so a file whose first line has one gets a second."""
-    starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    needs_mark = F.col("starts_file") & F.col("json_value").startswith(_BYTE_ORDER_MARK)
-    marked = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "json_value")).otherwise(F.col("json_value"))
-    return lines.withColumn("starts_file", starts_file).select(marked.alias("json_value"))
+    starts_file = F.expr("monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)")
+    return lines.withColumn("starts_file", starts_file).selectExpr(
+        f"if(starts_file AND {_HAS_MARK}, '{_BYTE_ORDER_MARK}' || json_value, json_value) AS json_value"
+    )
 
 
-def _define_lines(change: Transaction) -> None:
-    change.define(_LINES, _LINE_SCHEMA, "text")
+def _read_or_empty(store: Store, table: str, schema: StructType | str) -> DataFrame:
+    snapshot = store.snapshot()
+    return snapshot.read(table) if table in snapshot.tables else control_frame(store.spark, [], schema)
 
 
 class Archive:
@@ -56,36 +43,46 @@ class Archive:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
+    def attach(self, uri: str) -> None:
+        """Take over existing JSON Lines files where they lie."""
+        with self.store.transaction() as change:
+            change.define(LINES, _LINE_SCHEMA, "text")
+            change.attach(LINES, uri)
+
     def read(self) -> DataFrame:
-        snapshot = self.store.snapshot()
-        return snapshot.read(_LINES) if _LINES in snapshot.tables else control_frame(self.store.spark, [], _LINE_SCHEMA)
+        return _read_or_empty(self.store, LINES, _LINE_SCHEMA)
 
     def origins(self) -> DataFrame:
         """The position of each message added by `append_messages`. The lines themselves stay raw."""
-        return self.store.read("origins")
+        return _read_or_empty(self.store, _ORIGINS, "msg_partition int, msg_offset bigint")
 
     def replace(self, lines: DataFrame) -> int:
-        """Swap in new lines. The old ones stay readable until all new ones are written."""
+        """Swap in new lines, and return how many. The old ones stay readable until all new ones are written."""
+        with self.store.transaction() as change:
+            change.define(LINES, _LINE_SCHEMA, "text")
+            change.drop(_ORIGINS)
+            return change.replace(LINES, as_file_content(lines))
+
+    def rewrite(self, edit: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the lines by `edit` of them. Fails rather than lose lines that were added meanwhile."""
         with self.store.transaction() as change:
-            _define_lines(change)
-            change.drop("origins")
-            return change.replace(_LINES, _as_file_content(lines))
+            change.define(LINES, _LINE_SCHEMA, "text")
+            return change.replace(LINES, as_file_content(edit(change.read(LINES))))
 
     def append(self, lines: DataFrame) -> int:
         with self.store.transaction() as change:
-            _define_lines(change)
-            return change.append(_LINES, _as_file_content(lines))
+            change.define(LINES, _LINE_SCHEMA, "text")
+            return change.append(LINES, as_file_content(lines))
 
     def append_messages(self, messages: DataFrame, step: Step | None = None) -> int:
         """Add the lines of `messages` and note their positions, once per `step`."""
-        snapshot = self.store.snapshot()
-        if snapshot.has_applied(step):
-            return 0
         lines = message_lines(messages, *POSITION)
-        tables = {_LINES: _as_file_content(lines), "origins": lines.select(*POSITION)}
-        with self.store.transaction(step, snapshot) as change:
-            _define_lines(change)
-            return in_parallel(self.store.spark, lambda name: change.append(name, tables[name]), tables)[_LINES]
+        tables = {LINES: as_file_content(lines), _ORIGINS: lines.select(*POSITION)}
+        with self.store.transaction(step) as change:
+            if change.has_applied(step):
+                return 0
+            change.define(LINES, _LINE_SCHEMA, "text")
+            return in_parallel(self.store.spark, lambda name: change.append(name, tables[name]), tables)[LINES]
 
 
 class DatedArchive:
@@ -94,51 +91,20 @@ class DatedArchive:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
-    def append_messages(self, messages: DataFrame, separate_by: str | None = None) -> None:
-        """Add each message to its own day. Messages that differ in the column `separate_by` never share a file."""
-        extra = [separate_by] if separate_by else []
-        lines = message_lines(messages, utc_day("msg_time").alias("day"), *extra)
+    def append_messages(self, messages: DataFrame) -> int:
+        """Add each message to its own day, and return how many lines that made."""
+        lines = message_lines(messages, utc_day("msg_time").alias("event_date"))
+        seen = Observation()
+        watched = lines.observe(seen, F.expr(f"collect_set(if({_HAS_MARK}, string(event_date), null)) AS marked_days"))
         with self.store.transaction() as change:
-            _define_lines(change)
-            change.append_partitions(_LINES, lines, ["day", *extra])
+            change.define(LINES, _DATED_LINE_SCHEMA, "text", "event_date")
+            n_lines = change.append(LINES, watched.where(f"NOT {_HAS_MARK}"))
+            # A write of many days cannot tell which line starts a file, so the rare marked lines go day by day.
+            for day in seen.get.get("marked_days", []):
+                marked = lines.where(_HAS_MARK).where(F.col("event_date") == day)
+                n_lines += change.append(LINES, as_file_content(marked), day)
+            return n_lines
 
     def read(self) -> DataFrame:
-        """Every line as `json_value`, with its `event_date` and the `file` that holds it."""
-        snapshot = self.store.snapshot()
-        if not snapshot.parts_of(_LINES):
-            return control_frame(self.store.spark, [], "json_value string, event_date date, file string")
-        file = F.col("_metadata.file_path")
-        day = F.substring_index(F.substring_index(file, "/day=", -1), "/", 1).cast("date")
-        return snapshot.read(_LINES).select("json_value", day.alias("event_date"), file.alias("file"))
-
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
-        """Rewrite each day that has more files than its size needs. Returns how many files each day had before.
-
-        Files are only concatenated, so nothing is shuffled, and all days switch over in one commit: a stop midway
-        leaves the small files in force.
-        """
-        snapshot = self.store.snapshot()
-        days = _parts_by_day(snapshot)
-        with self.store.transaction(base=snapshot) as change:
-
-            def compact_day(day: str) -> int:
-                usage = self._usage(days[day])
-                n_files = max(1, ceil(usage.bytes / target_bytes))
-                if n_files < usage.files:
-                    lines = snapshot.read(_LINES, days[day]).coalesce(n_files)
-                    change.replace(_LINES, _as_file_content(lines), days[day], partition=day)
-                return usage.files
-
-            files_before = in_parallel(self.store.spark, compact_day, days)
-        return {day.removeprefix("day="): files for day, files in files_before.items()}
-
-    def _usage(self, parts: list[Part]) -> Usage:
-        sizes = [self.store.folder.usage(part.folder) for part in parts]
-        return Usage(sum(size.files for size in sizes), sum(size.bytes for size in sizes))
-
-
-def _parts_by_day(snapshot: Snapshot) -> dict[str, list[Part]]:
-    days = defaultdict(list)
-    for part in snapshot.parts_of(_LINES):
-        days[part.partition].append(part)
-    return days
+        """Every line as `json_value`, with its `event_date`. A filter on that skips the folders of other days."""
+        return _read_or_empty(self.store, LINES, _DATED_LINE_SCHEMA)

@@ -1,5 +1,6 @@
 """The collection of nested person documents: in MongoDB, or as Parquet or JSON Lines in a folder."""
 
+from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,20 +44,27 @@ class FolderCollection:
         return snapshot.read(_DOCUMENTS)
 
     def append(self, documents: DataFrame, step: Step | None = None) -> int:
-        snapshot = self.store.snapshot()
-        if snapshot.has_applied(step):
-            return 0
-        with self.store.transaction(step, snapshot) as change:
+        with self.store.transaction(step) as change:
             change.define(_DOCUMENTS, DOCUMENT_SCHEMA, self._format)
-            return change.append(_DOCUMENTS, documents)
+            return 0 if change.has_applied(step) else change.append(_DOCUMENTS, documents)
 
     def replace(self, documents: DataFrame) -> int:
-        """Swap in new documents, which may have a wider schema. They may be computed from the old ones."""
+        """Swap in new documents, which may have a wider schema, and return how many."""
         with self.store.transaction() as change:
             change.drop(_DOCUMENTS)
             change.define(_DOCUMENTS, documents.schema, self._format)
             return change.append(_DOCUMENTS, documents)
 
+    def rewrite(self, edit: Callable[[DataFrame], DataFrame]) -> int:
+        """Replace the documents by `edit` of them. Fails rather than lose documents that were added meanwhile."""
+        with self.store.transaction() as change:
+            change.define(_DOCUMENTS, DOCUMENT_SCHEMA, self._format)
+            return change.replace(_DOCUMENTS, edit(change.read(_DOCUMENTS)))
+
+    def delete(self, ids: DataFrame) -> None:
+        """Remove the documents whose `document_id` is in `ids`."""
+        self.rewrite(lambda documents: documents.join(ids, "document_id", "left_anti"))
+
 
 class MongoCollection:
     """A MongoDB collection, through version 10 of its Spark connector.
@@ -70,11 +78,11 @@ class MongoCollection:
 
     def read(self) -> DataFrame:
         schema = StructType([StructField("_id", StringType()), *person_type().fields])
-        stored = self.spark.read.format("mongodb").options(**self._options).schema(schema).load()
+        stored = self.spark.read.load(format="mongodb", schema=schema, **self._options)
         return stored.withColumnRenamed("_id", "document_id")
 
     def append(self, documents: DataFrame, step: Step | None = None) -> int:
         written = Observation()
-        rows = documents.withColumnRenamed("document_id", "_id").observe(written, F.count("*").alias("rows"))
-        rows.write.format("mongodb").options(**self._options).mode("append").save()
-        return written.get["rows"]
+        rows = documents.withColumnRenamed("document_id", "_id").observe(written, F.expr("count(*) AS n_rows"))
+        rows.write.save(format="mongodb", mode="append", **self._options)
+        return written.get["n_rows"]

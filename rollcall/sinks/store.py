@@ -1,20 +1,20 @@
 """Several Spark writes that take effect together.
 
 Spark commits one write at a time, and its overwrite mode deletes the old files before the new ones exist. The jobs
-here need more: four tables that change at once, a replace that can fail halfway, and a retry that adds nothing. So
-each write goes to a new folder with Spark's own writers, and a small numbered JSON file then names the folders that
-make up each table:
+here need four tables that change at once, a replace that can fail halfway, and a retry that adds nothing. So they
+write first and publish afterwards: Spark's own writers fill new folders, and a small numbered JSON file then names
+the folders that make up each table.
 
-    <root>/data/<random>/<table>/part-*
-    <root>/commits/00000007.json
+    <root>/users/write=<random>/part-*
+    <root>/_commits/00000007.json
 
-Data files are never renamed, changed or deleted, which also suits object stores. A store has one writer at a time.
+Published files are never renamed, changed or deleted, which also suits object stores.
 """
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from hashlib import sha256
 from threading import Lock
 from typing import NamedTuple
@@ -43,112 +43,101 @@ class Step(NamedTuple):
         return sha256(json.dumps(self).encode()).hexdigest()[:16]
 
 
-class Part(NamedTuple):
-    """A folder of a table's files. `rows` is unknown for attached files and for single partitions of a write."""
-
-    table: str
-    folder: str
-    rows: int | None = None
-    partition: str | None = None
-
-
-@dataclass
 class Snapshot:
     """The tables of a store as of one commit. Reads from the same snapshot agree with each other."""
 
-    store: "Store"
-    version: int = 0
-    parts: list[Part] = field(default_factory=list)
-    tables: dict[str, dict] = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-    last_steps: dict[str, str] = field(default_factory=dict)
+    def __init__(self, spark: SparkSession, root: Folder):
+        self._spark = spark
+        self._root = root
+        self.version = _latest_version(root)
+        saved = json.loads(root.read_text(_commit_file(self.version))) if self.version else {}
+        self.tables: dict[str, dict] = saved.get("tables", {})
+        self.last_steps: dict[str, str] = saved.get("last_steps", {})
+        # Small values that must change together with the tables, such as the last id given out.
+        self.notes: dict = saved.get("notes", {})
 
-    def parts_of(self, table: str) -> list[Part]:
-        return [part for part in self.parts if part.table == table]
+    def has_applied(self, step: Step | None) -> bool:
+        return step is not None and self.last_steps.get(step.writer) == step.token
 
     def schema(self, table: str) -> StructType:
         if table not in self.tables:
-            raise LookupError(f"there is no table {table} in {self.store.folder.uri}")
+            raise LookupError(f"there is no table {table} in {self._root.uri}")
         return StructType.fromJson(self.tables[table]["schema"])
 
-    def read(self, table: str, parts: Iterable[Part] | None = None) -> DataFrame:
-        """The table, or only the given parts of it."""
-        folders = [part.folder for part in (self.parts_of(table) if parts is None else parts)]
-        if not folders:
-            return control_frame(self.store.spark, [], self.schema(table))
-        reader = self.store.spark.read.schema(self.schema(table)).option("recursiveFileLookup", "true")
-        paths = [self.store.folder / name if name.startswith("data/") else name for name in folders]
-        return reader.format(self.tables[table]["format"]).load(paths)
-
-    def has_applied(self, step: Step | None) -> bool:
-        return step is not None and self.last_steps.get(step.writer) == step.token
-
-
-class Transaction:
-    """Changes on top of a snapshot. Writes run at once, also from several threads, but show only on commit."""
-
-    def __init__(self, draft: Snapshot, folder: str):
-        self.draft = draft
-        self._folder = folder
+    def folders(self, table: str) -> list[str]:
+        """The folders written for a table, relative to the root, oldest first."""
+        return self.tables[table]["folders"] if table in self.tables else []
+
+    def partitions(self, table: str) -> dict[str | None, list[str]]:
+        """A table's folders by the value of its partition column; all under None if it has no such column."""
+        groups = defaultdict(list)
+        for folder in self.folders(table):
+            groups[folder.rpartition("=")[2] if self.tables[table]["partition_by"] else None].append(folder)
+        return dict(groups)
+
+    def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
+        """The table, or only the given folders of it."""
+        schema, layout = self.schema(table), self.tables[table]
+        attached, written = (layout["attached"], layout["folders"]) if folders is None else ([], folders)
+        paths = [*attached, *(self._root / folder for folder in written)]
+        if not paths:
+            return control_frame(self._spark, [], schema)
+        if layout["partition_by"]:
+            return self._spark.read.load(paths, layout["format"], schema, basePath=self._root / table).drop("write")
+        return self._spark.read.load(paths, layout["format"], schema, recursiveFileLookup="true")
+
+
+class Transaction(Snapshot):
+    """A snapshot that can be changed. Writes run at once, also from several threads, but show only on commit."""
+
+    def __init__(self, spark: SparkSession, root: Folder, undo: ExitStack):
+        super().__init__(spark, root)
+        self._undo = undo
         self._lock = Lock()
 
-    def define(self, table: str, schema: StructType, file_format: str = "parquet") -> None:
+    def define(self, table: str, schema: StructType, file_format="parquet", partition_by: str | None = None) -> None:
         """Create an empty table unless it exists."""
-        self.draft.tables.setdefault(table, {"schema": schema.jsonValue(), "format": file_format})
+        layout = {"schema": schema.jsonValue(), "format": file_format, "partition_by": partition_by}
+        self.tables.setdefault(table, {**layout, "attached": [], "folders": []})
+
+    def drop(self, table: str) -> None:
+        """Forget a table's rows and schema."""
+        self.tables.pop(table, None)
 
     def attach(self, table: str, uri: str) -> None:
-        """Count existing files as part of a defined table, without copying them."""
-        self._swap([], [Part(table, Folder(self.draft.store.spark, uri).uri)])
+        """Count existing files as part of a defined table without partitions. They are not copied."""
+        self.tables[table]["attached"] = sorted({*self.tables[table]["attached"], Folder(self._spark, uri).uri})
 
     def append(self, table: str, rows: DataFrame, partition: str | None = None) -> int:
-        """Add rows, and return how many. An empty frame adds nothing."""
-        return self.replace(table, rows, [], partition)
-
-    def replace(
-        self, table: str, rows: DataFrame, parts: Sequence[Part] | None = None, partition: str | None = None
-    ) -> int:
-        """Put rows in place of the whole table, or of the given parts of it, and return how many."""
-        if parts is None:
-            parts = self.draft.parts_of(table)
-        folder = f"{self._folder}/{table}" + (f"/{partition}" if partition else "")
-        written = Observation()
-        self._save(table, rows.observe(written, F.count("*").alias("rows")), folder)
-        n_rows = written.get["rows"]
-        self._swap(parts, [Part(table, folder, n_rows, partition)] if n_rows else [])
+        """Add rows, and return how many. Naming their one `partition` spares Spark sorting them by it."""
+        self.define(table, rows.schema)
+        layout, written = self.tables[table], Observation()
+        folder, split_by = self._undo.enter_context(self._root.new_path(f"{table}/write=")), layout["partition_by"]
+        if partition is not None:
+            rows, folder, split_by = rows.drop(split_by), f"{folder}/{split_by}={partition}", None
+        counted = rows.observe(written, F.expr("count(*) AS n_rows"))
+        counted.write.save(self._root / folder, layout["format"], partitionBy=split_by, **_WRITE_OPTIONS)
+        if n_rows := written.get["n_rows"]:
+            new = [f"{folder}/{name}" for name in self._root.subfolders(folder)] if split_by else [folder]
+            with self._lock:
+                layout["folders"] = [*layout["folders"], *new]
         return n_rows
 
-    def append_partitions(self, table: str, rows: DataFrame, by: Sequence[str]) -> list[Part]:
-        """Add rows in one pass, as one part per value of the first `by` column. Further columns only split files."""
-        self.define(table, rows.drop(*by).schema)
-        folder = f"{self._folder}/{table}"
-        self._save(table, rows, folder, by)
-        names = self.draft.store.folder.subfolders(folder)
-        parts = [Part(table, f"{folder}/{name}", partition=name) for name in names]
-        self._swap([], parts)
-        return parts
-
-    def remove(self, parts: Sequence[Part]) -> None:
-        """Leave parts out of their table. Their files stay where they are."""
-        self._swap(parts, [])
-
-    def drop(self, table: str) -> None:
-        """Forget a table's rows and schema."""
-        self.remove(self.draft.parts_of(table))
-        self.draft.tables.pop(table, None)
+    def remove(self, table: str, folders: Sequence[str]) -> None:
+        """Leave folders out of their table. Their files stay where they are."""
+        gone = set(folders)
+        with self._lock:
+            self.tables[table]["folders"] = [folder for folder in self.folders(table) if folder not in gone]
 
-    def _save(self, table: str, rows: DataFrame, folder: str, by: Sequence[str] = ()) -> None:
+    def replace(self, table: str, rows: DataFrame) -> int:
+        """Put rows, which may be computed from the table, in place of all that it holds. Returns how many."""
         self.define(table, rows.schema)
-        writer = rows.write.format(self.draft.tables[table]["format"]).options(**_WRITE_OPTIONS)
-        writer.save(self.draft.store.folder / folder, partitionBy=list(by) or None)
-
-    def _swap(self, old: Sequence[Part], new: Sequence[Part]) -> None:
-        gone = set(old)
-        with self._lock:
-            self.draft.parts = [*(part for part in self.draft.parts if part not in gone), *new]
+        self.tables[table].update(attached=[], folders=[])
+        return self.append(table, rows)
 
 
 class Store:
-    """A folder of tables that change by whole commits."""
+    """A folder of tables that change by whole commits, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -156,31 +145,25 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as of the latest commit."""
-        version = self._latest_version()
-        if version == 0:
-            return Snapshot(self)
-        state = json.loads(self.folder.read_text(_commit_file(version)))
-        return Snapshot(self, version, [Part(*part) for part in state.pop("parts")], **state)
+        return Snapshot(self.spark, self.folder)
 
     def read(self, table: str) -> DataFrame:
         return self.snapshot().read(table)
 
     @contextmanager
-    def transaction(self, step: Step | None = None, base: Snapshot | None = None) -> Iterator[Transaction]:
+    def transaction(self, step: Step | None = None) -> Iterator[Transaction]:
         """Commit the block's changes together, or none of them if it raises. No change makes no commit.
 
-        Pass the snapshot that the changes were computed from as `base`: if another writer has committed since,
-        this raises `FileExistsError` rather than undo that writer's work.
+        If another writer has committed meanwhile, this raises `FileExistsError` rather than undo that writer's work.
         """
-        draft = base or self.snapshot()
-        before = _serialised(draft)
-        with self.folder.new_subfolder("data") as folder:
-            yield Transaction(draft, folder)
-        if _serialised(draft) != before:
+        with ExitStack() as undo:
+            change = Transaction(self.spark, self.folder, undo)
+            before = _serialised(change)
+            yield change
+        if _serialised(change) != before:
             if step:
-                draft.last_steps[step.writer] = step.token
-            self.folder.create_text(_commit_file(draft.version + 1), _serialised(draft))
-            draft.version += 1
+                change.last_steps[step.writer] = step.token
+            self.folder.create_text(_commit_file(change.version + 1), _serialised(change))
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty Parquet table unless it exists."""
@@ -189,14 +172,11 @@ class Store:
 
     def append(self, table: str, rows: DataFrame, step: Step | None = None) -> int:
         """Add rows, once per `step`, and return how many."""
-        snapshot = self.snapshot()
-        if snapshot.has_applied(step):
-            return 0
-        with self.transaction(step, snapshot) as change:
-            return change.append(table, rows)
+        with self.transaction(step) as change:
+            return 0 if change.has_applied(step) else change.append(table, rows)
 
     def replace(self, table: str, rows: DataFrame) -> int:
-        """Make `rows` the table, schema included."""
+        """Make `rows` the table, schema included, and return how many."""
         with self.transaction() as change:
             change.drop(table)
             return change.append(table, rows)
@@ -204,41 +184,30 @@ class Store:
     def add_missing(self, table: str, rows: DataFrame, keys: Sequence[str]) -> int:
         """Append the rows whose `keys` the table does not have yet, so that a second run adds nothing."""
         with self.transaction() as change:
-            if change.draft.parts_of(table):
-                rows = rows.join(change.draft.read(table), list(keys), "left_anti")
+            if change.folders(table):
+                rows = rows.join(change.read(table), list(keys), "left_anti")
             return change.append(table, rows)
 
-    def superseded(self) -> list[str]:
-        """The data folders that the latest commit no longer uses, for a retention job to remove.
-
-        Call it while no writer is at work, since a running transaction's folder is not in any commit yet.
-        """
-        live = {part.folder for part in self.snapshot().parts}
-        above_live = {"/".join(name.split("/")[:depth]) for name in live for depth in range(1, name.count("/") + 1)}
-        unused, pending = [], ["data"]
-        while pending:
-            parent = pending.pop()
-            for name in (f"{parent}/{child}" for child in self.folder.subfolders(parent)):
-                if name in above_live:
-                    pending.append(name)
-                elif name not in live:
-                    unused.append(self.folder / name)
-        return sorted(unused)
-
-    def _latest_version(self) -> int:
-        """Commits are numbered without gaps, so the last is found by doubling instead of listing them all."""
-        version, stride = 0, 1
-        while stride:
-            if self.folder.exists(_commit_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        return version
+    def note(self, **values) -> None:
+        """Save small JSON values, such as a model's weights, under their names."""
+        with self.transaction() as change:
+            change.notes.update(values)
 
 
 def _commit_file(version: int) -> str:
-    return f"commits/{version:08d}.json"
+    return f"_commits/{version:08d}.json"
+
+
+def _latest_version(root: Folder) -> int:
+    """Commits are numbered without gaps, so the last is found by doubling instead of listing them all."""
+    version, stride = 0, 1
+    while stride:
+        if root.exists(_commit_file(version + stride)):
+            version, stride = version + stride, stride * 2
+        else:
+            stride //= 2
+    return version
 
 
 def _serialised(snapshot: Snapshot) -> str:
-    return json.dumps({name: getattr(snapshot, name) for name in ("parts", "tables", "notes", "last_steps")})
+    return json.dumps({"tables": snapshot.tables, "last_steps": snapshot.last_steps, "notes": snapshot.notes})
