@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from rollcall.model import ADDRESS_LEAVES, LEAVES, LOG_ORDER, TIME_ORDER
 from rollcall.operators.ordering import Ordered, previous, running_sum
 from rollcall.operators.persons import topic_persons
-from rollcall.runtime import cached
+from rollcall.runtime import staged
 
 
 def _sightings(messages: DataFrame, leaves: Sequence[str]) -> Ordered:
     """Each account's persons in time order, with `leaves` in the struct `now` and the sighting before in `before`."""
     persons = topic_persons(messages, ["uuid", *leaves]).where("uuid IS NOT NULL")
-    with cached(persons.select("uuid", *TIME_ORDER, F.struct(*leaves).alias("now"))) as parsed:
+    with staged(persons.select("uuid", *TIME_ORDER, F.struct(*leaves).alias("now"))) as parsed:
         return Ordered.by(parsed, ["uuid"], TIME_ORDER).with_earlier(before=previous("now"))
 
 

@@ -15,10 +15,11 @@ from pyspark.sql import SparkSession
 
 from rollcall.jobs import erasure, evolution, loading, publishing, quality, recovery, repair, schedule, upserts
 from rollcall.locations import open_collection, open_tables, open_topic
+from rollcall.operators.lines import message_lines
 from rollcall.operators.ordering import number_rows
 from rollcall.plans.catalog import PLANS
 from rollcall.session import build_session
-from rollcall.sinks.archive import Archive, DatedArchive, message_lines
+from rollcall.sinks.archive import Archive, DatedArchive
 from rollcall.sinks.documents import FolderCollection
 from rollcall.sinks.store import Store
 from rollcall.sinks.tables import FolderTables

@@ -1,7 +1,7 @@
 """Small control files and folders on any Hadoop file system (local, HDFS, s3a, abfs, gs)."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -21,6 +21,7 @@ class Folder:
         given = self._path_class(str(uri))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(given).toString()
+        self._own_names: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
@@ -40,9 +41,10 @@ class Folder:
         entries = self._fs.listStatus(self._path(name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
-    def usage(self, name: str) -> Usage:
-        summary = self._fs.getContentSummary(self._path(name))
-        return Usage(summary.getFileCount(), summary.getLength())
+    def usage(self, names: Iterable[str]) -> Usage:
+        """The files below the named folders, and their size."""
+        summaries = [self._fs.getContentSummary(self._path(name)) for name in names]
+        return Usage(sum(found.getFileCount() for found in summaries), sum(found.getLength() for found in summaries))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
@@ -53,7 +55,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. Raises `FileExistsError` if the name is taken."""
-        with self.new_path(f"{name}.draft-") as draft:
+        with self.temporary(f"{name}.draft-") as draft:
             stream = self._fs.create(self._path(draft), False)
             try:
                 stream.write(text.encode())
@@ -68,17 +70,22 @@ class Folder:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {self / source} to {self / target}")
 
-    @contextmanager
-    def new_path(self, prefix: str, *, temporary: bool = False) -> Iterator[str]:
-        """Yield a new random name, and take back what the block wrote there if it fails or is `temporary`.
-
-        This is the only place where the library deletes files.
-        """
+    def new_name(self, prefix: str) -> str:
+        """A random name that nothing has used, and that `take_back` therefore accepts."""
         name = prefix + uuid.uuid4().hex
-        keep = False
+        self._own_names.add(name)
+        return name
+
+    def take_back(self, name: str) -> None:
+        """Delete what was written under a name from `new_name`. The library deletes nothing else."""
+        self._own_names.remove(name)
+        self._fs.delete(self._path(name), True)
+
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[str]:
+        """Yield a new name, and take back whatever is still there after the block."""
+        name = self.new_name(prefix)
         try:
             yield name
-            keep = not temporary
         finally:
-            if not keep:
-                self._fs.delete(self._path(name), True)
+            self.take_back(name)

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 def one_line(text: Column | str) -> Column:
     """Replace each CR and LF by a space. Valid JSON keeps its meaning, as it only has them between tokens."""
-    space = F.lit(" ")
-    return F.replace(F.replace(text, F.lit("\r"), space), F.lit("\n"), space)
+    text = F.col(text) if isinstance(text, str) else text
+    replaced = F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    # Few messages have a line break, and searching for one takes half the time of replacing it.
+    return F.when(text.contains("\n") | text.contains("\r"), replaced).otherwise(text)
 
 
 def match_key(text: Column | str) -> Column:

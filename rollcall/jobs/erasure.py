@@ -30,14 +30,13 @@ def _requested_by(rows: DataFrame, requests: DataFrame, row_id: list[str]) -> Da
 
 def erase_documents(collection: FolderCollection, requests: DataFrame) -> DataFrame:
     """Remove each document with a requested email, and all other documents of its account. Returns their ids."""
-    documents = collection.read()
-    identities = flatten_documents(documents, ["email", "uuid"])
+    identities = flatten_documents(collection.read(), ["email", "uuid"])
     named = _requested_by(identities, requests, ["document_id"])
     accounts = named.select("uuid").dropna().distinct()
     of_accounts = lookup(identities, accounts, ["uuid"], "left_semi", row_id=["document_id"])
     erased = checkpoint(of_accounts.unionByName(named.where("uuid IS NULL")).select("document_id"))
     if not erased.isEmpty():
-        collection.replace(documents.join(erased, "document_id", "left_anti"))
+        collection.delete(erased)
     return erased
 
 
@@ -53,7 +52,7 @@ def erase_rows(tables: RelationalTables, requests: DataFrame) -> DataFrame:
     ids = aligned.join(named, "user_id", "left_semi").selectExpr(*(f"{ID_COLUMNS[t]} AS {t}" for t in TABLES))
     erased = checkpoint(ids)
     if not erased.isEmpty():
-        tables.replace({t: stored[t].join(erased.selectExpr(f"{t} AS id"), "id", "left_anti") for t in TABLES})
+        tables.delete({table: erased.selectExpr(f"{table} AS id").dropna() for table in TABLES})
     return erased.unpivot([], list(TABLES), "table_name", "id").dropna()
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from rollcall.functions import envelopes, raw_json
-from rollcall.jobs.recovery import distinct_lines, line_document_id
 from rollcall.model import INT_LEAVES, LEAF_PATHS, LeafTree, leaf_tree
-from rollcall.runtime import cached
+from rollcall.operators.documents import line_document_id
+from rollcall.operators.lines import distinct_lines
+from rollcall.runtime import spread, staged
 from rollcall.sinks.documents import FolderCollection
 
 MAX_FIELDS = 1000
@@ -54,8 +55,8 @@ def evolve_collection(lines: DataFrame, collection: FolderCollection, max_fields
     The schema is learned from all lines. It takes the `max_fields` commonest paths with plain keys; if that leaves
     any value out, every document also keeps the person's JSON in `_raw`, so nothing is lost.
     """
-    readable = distinct_lines(lines).where(envelopes.is_readable(F.col("json_value")))
-    with cached(readable):
+    with staged(distinct_lines(lines).where(envelopes.is_readable(F.col("json_value")))) as readable:
+        readable = spread(readable)
         shape, is_complete = _learn_shape(readable, max_fields)
         texts = F.posexplode(envelopes.results(F.col("json_value"), StringType())).alias("pos", RAW_PERSON)
         persons = readable.select("line_sha256", texts).select(

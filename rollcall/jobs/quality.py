@@ -9,7 +9,7 @@ from rollcall.functions.conversions import leading_date
 from rollcall.functions.text import is_blank
 from rollcall.model import POSITION, person_type
 from rollcall.operators.persons import flat_columns, message_text, topic_persons
-from rollcall.runtime import cached, in_parallel
+from rollcall.runtime import in_parallel, staged
 from rollcall.sinks.store import Store
 
 QUARANTINED_MESSAGES = "quarantined_messages"
@@ -63,7 +63,7 @@ def with_broken_rules(persons: DataFrame) -> DataFrame:
 
 def validate_people(messages: DataFrame, store: Store) -> dict[str, int]:
     """Sort the topic's persons into a clean table and a quarantine table, which replace the earlier ones together."""
-    with cached(with_broken_rules(topic_persons(messages))) as checked, store.transaction() as change:
+    with staged(with_broken_rules(topic_persons(messages))) as checked, store.transaction() as change:
         routes = {
             CLEAN_PEOPLE: checked.where("size(rules) = 0").drop("rules"),
             QUARANTINED_PEOPLE: checked.where("size(rules) > 0"),

@@ -1,26 +1,20 @@
-"""Getting stores back in step: replaying and topping up the archive, redoing a day, and resuming after a stop."""
+"""Getting back from the raw archive what the topic and the stores have lost, and keeping that archive whole."""
 
-from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollcall.functions import envelopes
-from rollcall.functions.clock import on_utc_day, utc_day
 from rollcall.functions.text import sha256_hex
-from rollcall.model import LEAVES, LOG_ORDER, person_type
-from rollcall.operators.documents import fixed_hex
-from rollcall.operators.persons import explode_persons, flatten_documents, message_text, read_persons, topic_persons
+from rollcall.model import person_type
+from rollcall.operators.documents import line_document_id
+from rollcall.operators.lines import distinct_lines, message_lines
+from rollcall.operators.persons import explode_persons, flatten_documents, read_persons
 from rollcall.operators.skew import lookup, repeat_rows
-from rollcall.runtime import cached, checkpoint, collect_control, control_frame
-from rollcall.sinks.archive import Archive, message_lines
+from rollcall.runtime import staged
+from rollcall.sinks.archive import Archive
 from rollcall.sinks.documents import FolderCollection
-from rollcall.sinks.store import Store
-
-DATED_PEOPLE = "people"
-DELIVERED = "delivered"
-OFFSETS = "offsets"
 
 
 class Replay(NamedTuple):
@@ -28,25 +22,13 @@ class Replay(NamedTuple):
     n_unreadable_lines: int
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct `json_value`, with its `line_sha256` and `n_copies`. Tasks combine their copies first."""
-    by_digest = lines.groupBy(sha256_hex("json_value").alias("line_sha256"))
-    return by_digest.agg(F.first("json_value").alias("json_value"), F.count("*").alias("n_copies"))
-
-
-def line_document_id() -> Column:
-    """An id for the person at `pos` of a distinct line, which is the same on every replay."""
-    return F.concat(F.substring("line_sha256", 1, 32), fixed_hex("pos", 8)).alias("document_id")
-
-
 def replay_archive(lines: DataFrame, collection: FolderCollection) -> Replay:
     """Replace the collection by the persons of the archived lines. Equal lines are publish retries and load once."""
-    persons = envelopes.results(F.col("json_value"), person_type()).alias("persons")
+    parsed = distinct_lines(lines).withColumn("persons", envelopes.results(F.col("json_value"), person_type()))
     seen = Observation()
-    unreadable = F.coalesce(F.sum(F.when(F.col("persons").isNull(), F.col("n_copies"))), F.lit(0)).alias("unreadable")
-    parsed = distinct_lines(lines).select("line_sha256", "n_copies", persons).observe(seen, unreadable)
-    n_documents = collection.replace(explode_persons(parsed, "line_sha256").select(line_document_id(), "person.*"))
-    return Replay(n_documents, seen.get["unreadable"])
+    counted = parsed.observe(seen, F.expr("coalesce(sum(if(persons IS NULL, n_copies, 0)), 0) AS n_unreadable"))
+    n_documents = collection.replace(explode_persons(counted, "line_sha256").select(line_document_id(), "person.*"))
+    return Replay(n_documents, seen.get.get("n_unreadable", 0))
 
 
 def merge_archive(messages: DataFrame, archive: Archive) -> int:
@@ -55,13 +37,12 @@ def merge_archive(messages: DataFrame, archive: Archive) -> int:
     Unlike a replace, this keeps the lines whose messages have expired. Of the archive only digests are shuffled.
     """
     archived = archive.read().groupBy(sha256_hex("json_value").alias("line_sha256")).count()
-    missing = (
+    shortfall = (
         distinct_lines(message_lines(messages))
         .join(archived, "line_sha256", "left")
         .selectExpr("json_value", "n_copies - coalesce(count, 0) AS n_missing")
-        .where("n_missing > 0")
     )
-    with cached(missing):
+    with staged(shortfall.where("n_missing > 0")) as missing:
         return archive.append(repeat_rows(missing, "n_missing"))
 
 
@@ -82,83 +63,3 @@ def recover_postcodes(documents: DataFrame, lines: DataFrame) -> DataFrame:
         "coalesce(n_candidates, 0) AS n_candidates",
         "CASE WHEN n_candidates = 1 THEN candidate END AS postcode",
     )
-
-
-def _dated_persons(messages: DataFrame, as_text: list[str]) -> DataFrame:
-    persons = topic_persons(messages, as_text=as_text).withColumn("postcode", F.col("postcode").cast("string"))
-    return persons.select(*LOG_ORDER, utc_day("msg_time").alias("event_date"), *LEAVES)
-
-
-def write_dated_people(messages: DataFrame, store: Store) -> None:
-    """Replace the table of the topic's flat persons, which has one folder per UTC day of the messages."""
-    with store.transaction() as change:
-        change.drop(DATED_PEOPLE)
-        change.append_partitions(DATED_PEOPLE, _dated_persons(messages, []).selectExpr("*", "event_date AS day"), ["day"])
-
-
-def backfill_day(messages: DataFrame, store: Store, day: date) -> int:
-    """Redo one day of the dated table with postcodes read as text, and return its persons.
-
-    Only that day's messages are read, and the files of other days stay as they are. So does the day itself if the
-    topic has nobody for it, as after its messages have expired.
-    """
-    partition = f"day={day.isoformat()}"
-    persons = _dated_persons(messages.where(on_utc_day("msg_time", day)), ["postcode"])
-    with store.transaction() as change:
-        stale = [part for part in change.draft.parts_of(DATED_PEOPLE) if part.partition == partition]
-        n_persons = change.append(DATED_PEOPLE, persons, partition)
-        if n_persons:
-            change.remove(stale)
-        return n_persons
-
-
-def resume_sinks(messages: DataFrame, store: Store) -> DataFrame:
-    """Deliver to each sink in the store's `offsets` table the messages at or past its position, and report.
-
-    Each sink gets its own folder of the `delivered` table. The new offsets are worked out from what was written and
-    committed with it, so a failure neither skips nor repeats a message. The report has one row per sink and partition
-    of the topic; `maybe_lost` means that messages expired before the sink had read them.
-    """
-    with store.transaction() as change:
-        stored = change.draft.read(OFFSETS)
-        positions = collect_control(stored)
-        offsets = control_frame(store.spark, positions, stored.schema)
-        each_sink = F.explode(F.lit(sorted({row.sink for row in positions})).cast("array<string>"))
-        keys = ["sink", "msg_partition"]
-
-        wanted = messages.where(_unread_by_some_sink(positions)).withColumn("sink", each_sink)
-        due = wanted.join(F.broadcast(offsets), keys, "left").where("next_offset IS NULL OR msg_offset >= next_offset")
-        parts = change.append_partitions(DELIVERED, due.drop("next_offset").selectExpr("*", "sink AS to"), ["to"])
-
-        progress = change.draft.read(DELIVERED, parts).groupBy(*keys).agg(
-            F.count("*").alias("n_messages"),
-            F.sum(envelopes.person_count(message_text())).alias("n_persons"),
-            F.min("msg_time").alias("oldest_time"),
-            (F.max("msg_offset") + 1).alias("reached"),
-        )
-        held = messages.groupBy("msg_partition").agg(F.min("msg_offset").alias("earliest")).withColumn("sink", each_sink)
-        report = held.join(offsets, keys, "left").join(progress, keys, "left").selectExpr(
-            *keys,
-            "coalesce(n_messages, 0) AS n_messages",
-            "coalesce(n_persons, 0) AS n_persons",
-            "oldest_time",
-            "coalesce(reached, next_offset) AS next_offset",
-            "coalesce(next_offset < earliest, false) AS maybe_lost",
-        )
-        report = checkpoint(report)
-        change.replace(OFFSETS, offsets.join(report, keys, "left_anti").unionByName(report.select(*stored.columns)))
-    return report
-
-
-def _unread_by_some_sink(positions: list[Row]) -> Column:
-    """A plain filter on partition and offset, which lets the scan skip what every sink has read."""
-    n_sinks = len({row.sink for row in positions})
-    by_partition: dict[int, list[int]] = {}
-    for row in positions:
-        by_partition.setdefault(row.msg_partition, []).append(row.next_offset)
-    bounds = [
-        f"(msg_partition != {partition} OR msg_offset >= {min(offsets)}L)"
-        for partition, offsets in by_partition.items()
-        if len(offsets) == n_sinks
-    ]
-    return F.expr(" AND ".join(bounds) or "true")

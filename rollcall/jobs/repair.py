@@ -36,7 +36,7 @@ def realign(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = tables["users"].sparkSession
     numbered = in_parallel(spark, lambda table: number_rows(renamed[table], ["id"], "row_no"), TABLES)
     # Starting from the longest table makes left joins enough, and those share one partitioning.
-    longest_first = sorted(TABLES, key=lambda table: -numbered[table].n_rows)
+    longest_first = sorted(TABLES, key=lambda table: -numbered[table].n_numbers)
     people, *others = (numbered[table].rows.withColumnRenamed("id", ID_COLUMNS[table]) for table in longest_first)
     for other in others:
         people = people.join(other, "row_no", "left")
@@ -77,7 +77,7 @@ def migrate_tables(old: Mapping[str, DataFrame], new: FolderTables) -> int:
     tables["logins"] = people.rows.selectExpr("id", "login_username AS username")
     tables[ID_MAP] = lookup(stored, people.rows, values, row_id=["row_no"]).select("id", *ID_COLUMNS.values())
     new.replace(tables)
-    return people.n_rows
+    return people.n_numbers
 
 
 def dedupe_documents(collection: FolderCollection) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rollcall.files import Folder
-from rollcall.jobs.loading import Stores, branches
+from rollcall.jobs.loading import Stores, fan_out
 from rollcall.jobs.publishing import publish_responses
 from rollcall.sinks.store import Step
 from rollcall.sources.topic import Topic
@@ -41,5 +41,4 @@ def run_once(responses: DataFrame, topic: Topic, stores: Stores, journal: str, r
         return n_rows
 
     published = stage("publish", lambda: publish_responses(responses, topic, stores.rejects, step))
-    with branches(topic.read(), stores, step=step) as loads:
-        return {"publish": published, **{name: stage(name, load) for name, load in loads.items()}}
+    return {"publish": published, **fan_out(topic.read(), stores, step, stage)}

@@ -8,9 +8,9 @@ from rollcall.model import LEAVES, LOG_ORDER, RELATIONAL_LEAVES, TABLE_LIMITS, T
 from rollcall.operators.documents import document_id, nest_documents
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.persons import flatten_documents, last_per_key, latest_sightings, stored_accounts, topic_persons
-from rollcall.operators.relational import fitted_columns, has_overlong_value
+from rollcall.operators.relational import has_overlong_value
 from rollcall.operators.skew import lookup
-from rollcall.runtime import cached, checkpoint
+from rollcall.runtime import checkpoint, staged, union_all
 from rollcall.sinks.documents import FolderCollection
 from rollcall.sinks.store import Store
 from rollcall.sinks.tables import RelationalTables
@@ -18,6 +18,8 @@ from rollcall.sinks.tables import RelationalTables
 WITHOUT_ACCOUNT = "documents_without_account"
 SKIPPED_USERS = "skipped_users"
 
+_USER_COLUMNS = list(TABLE_LIMITS["users"])
+
 
 def upsert_documents(messages: DataFrame, collection: FolderCollection, rejects: Store) -> DataFrame:
     """Leave one document per account: its last person on the topic, or else its newest stored document.
@@ -25,53 +27,50 @@ def upsert_documents(messages: DataFrame, collection: FolderCollection, rejects:
     A known account keeps its document's id. Documents and persons without uuid are moved to `rejects` first. Returns
     each `uuid` with its `action`: inserted, updated, unchanged, or kept if the topic does not have it.
     """
-    documents = collection.read()
-    person = F.struct(*LEAVES)
-    with cached(topic_persons(messages).withColumn("document_id", document_id())) as persons:
-        nameless = flatten_documents(documents).unionByName(persons.drop(*TIME_ORDER)).where("uuid IS NULL")
+    incoming = topic_persons(messages).withColumn("document_id", document_id())
+    with staged(incoming) as persons, collection.rewriting() as stored:
+        nameless = flatten_documents(stored.rows).unionByName(persons.drop(*TIME_ORDER)).where("uuid IS NULL")
         rejects.add_missing(WITHOUT_ACCOUNT, nest_documents(nameless), ["document_id"])
-        old = stored_accounts(documents, LEAVES).select("uuid", F.col("document_id").alias("old_id"), person.alias("old"))
-        new = latest_sightings(persons).select("uuid", F.col("document_id").alias("new_id"), person.alias("new"))
-        merged = checkpoint(
-            old.join(new, "uuid", "full").selectExpr(
-                "coalesce(old_id, new_id) AS document_id",
-                "coalesce(new, old) AS person",
-                "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' "
-                "WHEN old = new THEN 'unchanged' ELSE 'updated' END AS action",
-            )
-        )
-    collection.replace(nest_documents(merged.select("document_id", "person.*")))
+        merged = checkpoint(_merge_accounts(stored_accounts(stored.rows, LEAVES), latest_sightings(persons)))
+        stored.replace(nest_documents(merged.select("document_id", "person.*")))
     return merged.select("person.uuid", "action")
 
 
+def _merge_accounts(stored: DataFrame, sighted: DataFrame) -> DataFrame:
+    person = f"struct({', '.join(LEAVES)})"
+    old = stored.selectExpr("uuid", "document_id AS old_id", f"{person} AS old")
+    new = sighted.selectExpr("uuid", "document_id AS new_id", f"{person} AS new")
+    return old.join(new, "uuid", "full").selectExpr(
+        "coalesce(old_id, new_id) AS document_id",
+        "coalesce(new, old) AS person",
+        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' "
+        "WHEN old = new THEN 'unchanged' ELSE 'updated' END AS action",
+    )
+
+
 def upsert_users(messages: DataFrame, tables: RelationalTables, rejects: Store) -> DataFrame:
     """Merge the last person of each email into `users`, in one commit. Returns each `id` that was written to.
 
     Every stored row with that email keeps its id and takes the new values (`action` matched); an unknown email gets
     the next id, in log order (inserted). Persons without email or with an over-long value are listed in `rejects`.
     """
-    columns = list(TABLE_LIMITS["users"])
     incoming = _last_person_per_email(messages, rejects)
-    users = tables.read()["users"].withColumn("email_key", match_key("email"))
-
-    updates = incoming.select("email_key", F.struct(*columns).alias("new"))
-    known = lookup(users, updates, ["email_key"], row_id=["id"]).selectExpr(
-        "id",
-        *(f"if(new IS NULL, {name}, new.{name}) AS {name}" for name in columns),
-        "if(new IS NULL, 'kept', 'matched') AS action",
+    stored = tables.read()["users"].select("id", match_key("email").alias("email_key"))
+    matched = lookup(stored, incoming, ["email_key"], "inner", row_id=["id"])
+    unknown = incoming.join(stored.select("email_key").distinct(), "email_key", "left_anti")
+    last_id = stored.selectExpr("coalesce(max(id), 0)").first()[0]
+    actions = {"matched": matched, "inserted": number_rows(unknown, LOG_ORDER, "id", start=last_id + 1).rows}
+    changes = checkpoint(
+        union_all(rows.select("id", *_USER_COLUMNS, F.lit(action).alias("action")) for action, rows in actions.items())
     )
-    unknown = incoming.join(users.select("email_key").distinct(), "email_key", "left_anti")
-    last_id = users.selectExpr("coalesce(max(id), 0)").first()[0]
-    added = number_rows(unknown, LOG_ORDER, "id", start=last_id + 1).rows
-    merged = checkpoint(known.unionByName(added.selectExpr("id", *columns, "'inserted' AS action")))
-    tables.replace({"users": merged.drop("action")})
-    return merged.where("action != 'kept'").select("id", "action")
+    tables.upsert("users", changes.drop("action"))
+    return changes.select("id", "action")
 
 
 def _last_person_per_email(messages: DataFrame, rejects: Store) -> DataFrame:
     keyed = topic_persons(messages, RELATIONAL_LEAVES).withColumn("email_key", match_key("email"))
     reason = F.when(F.col("email_key").isNull(), "no_email").when(has_overlong_value(), "overlong_value")
-    with cached(keyed.select(*TIME_ORDER, "email_key", *TABLE_LIMITS["users"], reason.alias("reason"))) as persons:
+    with staged(keyed.select(*TIME_ORDER, "email_key", *_USER_COLUMNS, reason.alias("reason"))) as persons:
         rejects.add_missing(SKIPPED_USERS, persons.where("reason IS NOT NULL").select(*LOG_ORDER, "reason"), LOG_ORDER)
         last = last_per_key(persons.where("reason IS NULL").drop("reason"), ["email_key"], TIME_ORDER)
-        return checkpoint(last.selectExpr("email_key", *LOG_ORDER, *fitted_columns(TABLE_LIMITS["users"])))
+        return checkpoint(last.select("email_key", *LOG_ORDER, *_USER_COLUMNS))

@@ -66,8 +66,7 @@ class CountryModel:
         folder = f"models/{uuid.uuid4().hex}" if self.classifier else None
         if folder:
             self.classifier.save(store.folder / folder)
-        with store.transaction() as change:
-            change.draft.notes.update(country_model={"countries": self.countries, "folder": folder}, country_quality=quality)
+        store.note(country_model={"countries": self.countries, "folder": folder}, country_quality=quality)
 
     @classmethod
     def load(cls, store: Store) -> "CountryModel":

@@ -107,7 +107,6 @@ def learn_person_match(reviews: DataFrame, documents: DataFrame, store: Store) -
         "avg(double(predicted = same_person)) AS accuracy",
     )
     report = quality.first().asDict()
-    with store.transaction() as change:
-        change.draft.notes.update(match_model=asdict(model), match_quality=report)
+    store.note(match_model=asdict(model), match_quality=report)
     log.info("person matching on held-out pairs: %s", report)
     return scored.select("review_id", "split", "score", "predicted")

@@ -59,8 +59,7 @@ class EnvelopeModel:
         return cls({name: ends for name, ends in ranges.first().asDict().items() if ends})
 
     def save(self, store: Store) -> None:
-        with store.transaction() as change:
-            change.draft.notes["envelope_model"] = self.ranges
+        store.note(envelope_model=self.ranges)
 
     @classmethod
     def load(cls, store: Store) -> "EnvelopeModel":

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import SECOND, period_number
-from rollcall.model import PERSONS_PER_ENVELOPE, POSITION, person_type
+from rollcall.model import PERSONS_PER_ENVELOPE, person_type
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.persons import explode_persons, nested_columns
+from rollcall.operators.persons import nested_columns
 
 
-def fixed_hex(number: Column | str, width: int) -> Column:
+def _fixed_hex(number: Column | str, width: int) -> Column:
     """A number as `width` hex digits, which sort like the number."""
     return F.lower(F.lpad(F.hex(number), width, "0"))
 
@@ -21,15 +21,20 @@ def document_id(load_tag: str = "") -> Column:
     newer record. The position makes it unique, and `load_tag` tells apart two loads of the same message.
     """
     return F.concat(
-        fixed_hex(period_number("msg_time", SECOND), 8),
-        fixed_hex(F.pmod(F.unix_micros("msg_time"), F.lit(SECOND)), 5),
-        fixed_hex("msg_partition", 8),
-        fixed_hex("msg_offset", 16),
-        fixed_hex("pos", 8),
+        _fixed_hex(period_number("msg_time", SECOND), 8),
+        _fixed_hex(F.pmod(F.unix_micros("msg_time"), F.lit(SECOND)), 5),
+        _fixed_hex("msg_partition", 8),
+        _fixed_hex("msg_offset", 16),
+        _fixed_hex("pos", 8),
         F.lit(load_tag),
     )
 
 
+def line_document_id() -> Column:
+    """An id for the person at `pos` of a distinct archived line, which is the same on every replay."""
+    return F.concat(F.substring("line_sha256", 1, 32), _fixed_hex("pos", 8)).alias("document_id")
+
+
 def origin_of_document() -> list[Column]:
     """`msg_partition` and `msg_offset`, read back from an id made by `document_id`."""
     return [
@@ -38,9 +43,8 @@ def origin_of_document() -> list[Column]:
     ]
 
 
-def person_documents(parsed: DataFrame, load_tag: str = "") -> DataFrame:
-    """One document per person of the parsed messages: an id and the nine declared fields, nested as sent."""
-    persons = explode_persons(parsed, "msg_time", *POSITION)
+def as_documents(persons: DataFrame, load_tag: str = "") -> DataFrame:
+    """One document per nested topic `person`: an id and the nine declared fields, nested as sent."""
     return persons.select(document_id(load_tag).alias("document_id"), "person.*")
 
 

@@ -21,23 +21,30 @@ _SLICE = "_slice"
 
 class Numbered(NamedTuple):
     rows: DataFrame
-    n_rows: int
+    n_numbers: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> Numbered:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1, size: str | None = None) -> Numbered:
     """Add the column `name`, counting from `start` without gaps along `order`, which must have no ties.
 
-    With an empty `order` the rows are numbered as they lie, without a shuffle.
+    With an empty `order` the rows are numbered as they lie, without a shuffle. With `size`, each row takes as many
+    numbers as that positive column says, and gets the first of them.
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     # These ids are consecutive within a slice, so adding one constant per slice closes the gaps between slices.
-    sliced = checkpoint(rows.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    slices = sorted(collect_control(sliced.groupBy(_SLICE).agg(F.min(name), F.count("*"))))
-    *starts, end = accumulate((size for _, _, size in slices), initial=start)
+    marks = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    if size:
+        units = rows.withColumn("_unit", F.expr(f"explode(sequence(1, {size}))"))
+        sliced = checkpoint(units.withColumns(marks).where("_unit = 1").drop("_unit"))
+    else:
+        sliced = checkpoint(rows.withColumns(marks))
+    slices = sorted(collect_control(sliced.groupBy(_SLICE).agg(F.min(name), F.expr(f"sum({size or 1})"))))
+    *starts, end = accumulate((taken for _, _, taken in slices), initial=start)
     shifts = {index: first - least for (index, least, _), first in zip(slices, starts, strict=True)}
     by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    return Numbered(sliced.withColumn(name, F.expr(f"{name} + array({by_slice})[{_SLICE}]")).drop(_SLICE), end - start)
+    numbered = sliced.withColumn(name, F.expr(f"{name} + array({by_slice})[{_SLICE}]"))
+    return Numbered(numbered.drop(_SLICE), end - start)
 
 
 class Running(NamedTuple):

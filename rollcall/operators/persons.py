@@ -37,9 +37,7 @@ def nested_columns() -> list[str]:
 
 
 def with_persons(messages: DataFrame, leaves: Sequence[str] = LEAVES, as_text: Sequence[str] = ()) -> DataFrame:
-    """Add `persons`, each message's parsed `results` array, unless an earlier step has done so."""
-    if "persons" in messages.columns:
-        return messages
+    """Add `persons`, each message's parsed `results` array."""
     return messages.withColumn("persons", envelopes.results(message_text(), person_type(leaves, as_text)))
 
 
@@ -49,6 +47,11 @@ def explode_persons(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.selectExpr(*keep, "posexplode(coalesce(persons, array())) AS (pos, person)")
 
 
+def nested_persons(messages: DataFrame) -> DataFrame:
+    """One row per person on the topic: its message's time and position, `pos` and the struct `person`."""
+    return explode_persons(with_persons(messages), "msg_time", *POSITION)
+
+
 def read_persons(
     rows: DataFrame,
     text: Column,

@@ -4,21 +4,15 @@ Lengths follow SQL's rule for VARCHAR(n): a value is over-long if it has more th
 trailing spaces, and spaces beyond the limit are cut silently.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.model import (
-    LEAF_LIMITS,
-    LEAF_PATHS,
-    LOG_ORDER,
-    POSITION,
-    RELATIONAL_LEAVES,
-    TABLE_LIMITS,
-    TABLES,
-)
-from rollcall.operators.persons import explode_persons, flat_columns
+from rollcall.functions.envelopes import size_or_zero
+from rollcall.model import LEAF_LIMITS, LEAF_PATHS, LOG_ORDER, POSITION, RELATIONAL_LEAVES, TABLE_LIMITS, TABLES
+from rollcall.operators.ordering import Numbered, number_rows
+from rollcall.operators.persons import explode_persons, with_persons
 
 
 def _length(value: str) -> str:
@@ -31,29 +25,46 @@ def _any_overlong(values: Mapping[str, str]) -> str:
     return f"({tests}) <=> true"
 
 
+_PERSON_IS_OVERLONG = _any_overlong({leaf: f"person.{LEAF_PATHS[leaf]}" for leaf in RELATIONAL_LEAVES})
+
+
 def has_overlong_value(leaves: Iterable[str] = RELATIONAL_LEAVES) -> Column:
     """Whether a flat row has an over-long value among `leaves`."""
     return F.expr(_any_overlong({leaf: leaf for leaf in leaves}))
 
 
-def overlong_person_count() -> Column:
-    """How many of a parsed message's `persons` have an over-long value. Needs neither explode nor shuffle."""
-    test = _any_overlong({leaf: f"person.{LEAF_PATHS[leaf]}" for leaf in RELATIONAL_LEAVES})
-    return F.expr(f"coalesce(array_size(filter(persons, person -> {test})), 0)")
+def with_person_counts(parsed: DataFrame) -> DataFrame:
+    """Add `n_persons` to parsed messages, and `n_overlong`, how many of them have an over-long value."""
+    overlong = F.expr(f"filter(persons, person -> {_PERSON_IS_OVERLONG})")
+    return parsed.withColumns({"n_persons": size_or_zero("persons"), "n_overlong": size_or_zero(overlong)})
+
 
+def checked_persons(messages: DataFrame, leaves: Sequence[str] = RELATIONAL_LEAVES) -> DataFrame:
+    """One row per nested `person`, with `pos` and its message's time, position, `n_persons` and `n_overlong`."""
+    counted = with_person_counts(with_persons(messages, leaves))
+    return explode_persons(counted, "msg_time", *POSITION, "n_persons", "n_overlong")
 
-def length_violations(parsed: DataFrame) -> DataFrame:
-    """One row per person of the parsed messages, table and column whose value is over-long."""
+
+def length_violations(persons: DataFrame) -> DataFrame:
+    """For rows of a nested `person`: one row per table and column whose value is over-long."""
     checks = ", ".join(
         f"named_struct('table_name', '{table}', 'column_name', '{column}', "
         f"'max_length', {limit}, 'actual_length', {_length(f'person.{LEAF_PATHS[column]}')})"
         for table, limits in TABLE_LIMITS.items()
         for column, limit in limits.items()
     )
-    measured = explode_persons(parsed, *POSITION).selectExpr(*LOG_ORDER, f"inline(array({checks}))")
+    measured = persons.where(_PERSON_IS_OVERLONG).selectExpr(*LOG_ORDER, f"inline(array({checks}))")
     return measured.where("actual_length > max_length")
 
 
+def first_ids(sizes: DataFrame, start: int = 1) -> Numbered:
+    """For messages with `n_persons` above 0: the serial `first_id` of each, when all persons are numbered in log order.
+
+    A person's id is that plus `pos`, so only one slim row per message is sorted and never the persons themselves.
+    """
+    return number_rows(sizes.select(*POSITION, "n_persons"), POSITION, "first_id", start, size="n_persons")
+
+
 def fitted_columns(leaves: Iterable[str] = RELATIONAL_LEAVES) -> list[str]:
     """SQL for flat leaves as the tables hold them: text, with excess spaces cut. An over-long value is an error."""
     return [
@@ -64,15 +75,9 @@ def fitted_columns(leaves: Iterable[str] = RELATIONAL_LEAVES) -> list[str]:
     ]
 
 
-def loadable_persons(parsed: DataFrame) -> DataFrame:
-    """The flat persons of parsed messages that hold no over-long value. A message loads whole or not at all."""
-    clean = with_overlong_count(parsed).withColumn("persons", F.expr("CASE WHEN n_overlong = 0 THEN persons END"))
-    return explode_persons(clean, *POSITION).selectExpr(*LOG_ORDER, *flat_columns(RELATIONAL_LEAVES, "person"))
-
-
-def with_overlong_count(parsed: DataFrame) -> DataFrame:
-    """Add `n_overlong` to parsed messages, unless an earlier step has done so."""
-    return parsed if "n_overlong" in parsed.columns else parsed.withColumn("n_overlong", overlong_person_count())
+def fitted_rows(people: DataFrame, table: str) -> DataFrame:
+    """Flat persons with an `id`, as rows of one table."""
+    return people.selectExpr("id", *fitted_columns(TABLE_LIMITS[table]))
 
 
 def table_rows(people: DataFrame, table: str, *keys: str) -> DataFrame:

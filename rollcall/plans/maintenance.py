@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import sha256_hex
-from rollcall.jobs import erasure, evolution, quality, recovery, repair, upserts
+from rollcall.jobs import backfill, erasure, evolution, quality, recovery, repair, resume, upserts
 from rollcall.model import LEAVES, LOG_ORDER, POSITION
+from rollcall.operators.lines import message_lines
 from rollcall.operators.persons import flatten_documents
 from rollcall.operators.relational import join_people
 from rollcall.plans.scratch import new_archive, new_collection, new_store, new_tables
 from rollcall.runtime import union_all
-from rollcall.sinks.archive import message_lines
 from rollcall.sources.export import Export
 
 
@@ -60,18 +60,18 @@ def merge_archive(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_day(spark: SparkSession, folder: str, day: date = date(2025, 4, 18)) -> DataFrame:
     """Write the dated table of persons, then redo `day` with postcodes as text. Returns the whole table."""
     store, messages = new_store(spark), Export(spark, folder).messages()
-    recovery.write_dated_people(messages, store)
-    recovery.backfill_day(messages, store, day)
-    return store.read(recovery.DATED_PEOPLE).select(*LOG_ORDER, "event_date", "uuid", "country", "postcode")
+    backfill.write_dated_people(messages, store)
+    backfill.backfill_day(messages, store, day)
+    return store.read(backfill.DATED_PEOPLE).select(*LOG_ORDER, "event_date", "uuid", "country", "postcode")
 
 
 def resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Resume every sink from its committed offsets. Returns backlog and possible loss per sink and partition."""
     export, store = Export(spark, folder), new_store(spark)
     with store.transaction() as change:
-        change.define(recovery.OFFSETS, export.read("sink_offsets").schema)
-        change.attach(recovery.OFFSETS, export.path("sink_offsets"))
-    return recovery.resume_sinks(export.messages(), store)
+        change.define(resume.OFFSETS, export.read("sink_offsets").schema)
+        change.attach(resume.OFFSETS, export.path("sink_offsets"))
+    return resume.resume_sinks(export.messages(), store)
 
 
 def recover_postcodes(spark: SparkSession, folder: str) -> DataFrame:

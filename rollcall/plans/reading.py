@@ -7,8 +7,8 @@ from rollcall.functions import envelopes
 from rollcall.functions.text import sha256_hex
 from rollcall.model import LOG_ORDER, POSITION, RELATIONAL_LEAVES, TABLE_LIMITS
 from rollcall.operators import documents, persons, relational
-from rollcall.operators.ordering import number_rows
-from rollcall.sinks.archive import bundle_lines
+from rollcall.operators.lines import bundle_lines
+from rollcall.runtime import checkpoint
 from rollcall.sources.export import Export
 
 
@@ -86,13 +86,16 @@ def int_to_varchar(spark: SparkSession, folder: str) -> DataFrame:
 
 def varchar_length_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every value on the topic that is too long for its relational column."""
-    return relational.length_violations(persons.with_persons(Export(spark, folder).messages(), RELATIONAL_LEAVES))
+    return relational.length_violations(relational.checked_persons(Export(spark, folder).messages()))
 
 
 def serial_ids(spark: SparkSession, folder: str) -> DataFrame:
     """All persons on the topic numbered from 1 in log order, as a serial key would number them."""
-    positions = persons.topic_persons(Export(spark, folder).messages(), leaves=()).select(*LOG_ORDER)
-    return number_rows(positions, LOG_ORDER, "id").rows.select("id", *LOG_ORDER)
+    n_persons = envelopes.person_count(persons.message_text()).alias("n_persons")
+    sizes = checkpoint(Export(spark, folder).messages().select(*POSITION, n_persons))
+    firsts = relational.first_ids(sizes.where("n_persons > 0")).rows
+    each_person = firsts.withColumn("pos", F.expr("explode(sequence(0, n_persons - 1))"))
+    return each_person.selectExpr("first_id + pos AS id", *LOG_ORDER)
 
 
 def document_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,5 +106,5 @@ def document_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def person_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each person as the JSON of a document: nested, without wrapper, with null-valued keys kept."""
-    nested = documents.person_documents(persons.with_persons(Export(spark, folder).messages()))
+    nested = documents.as_documents(persons.nested_persons(Export(spark, folder).messages()))
     return nested.select("document_id", documents.document_json().alias("json_value"))

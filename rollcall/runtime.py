@@ -65,11 +65,16 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFra
     """
     spark = rows.sparkSession
     shared = Folder(spark, shared_folder(spark))
-    with shared.new_path("rollcall-staged-", temporary=True) as name:
+    with shared.temporary("rollcall-staged-") as name:
         rows.write.options(**_STAGING_OPTIONS).parquet(shared / name, partitionBy=partition_by)
         yield spark.read.schema(rows.schema).parquet(shared / name)
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """`rows` such that every action sees the same ones. A scan of files has fixed its input; a Kafka read has not."""
+    return rows if rows.inputFiles() else checkpoint(rows)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than the cluster has cores.
 

@@ -1,6 +1,7 @@
 """The raw archive: every message, unparsed, as one line of JSON Lines files on any Hadoop file system."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,14 @@ from rollcall.functions.clock import utc_day
 from rollcall.model import POSITION
 from rollcall.operators.lines import message_lines
 from rollcall.runtime import control_frame, in_parallel
-from rollcall.sinks.store import Step, Store
+from rollcall.sinks.store import Rewrite, Step, Store
 
 LINES = "lines"
 
 _ORIGINS = "origins"
 _LINE_SCHEMA = StructType().add("json_value", StringType())
 _DATED_LINE_SCHEMA = StructType().add("json_value", StringType()).add("event_date", DateType())
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _HAS_MARK = f"startswith(json_value, '{_BYTE_ORDER_MARK}')"
 
 
@@ -63,11 +64,12 @@ class Archive:
             change.drop(_ORIGINS)
             return change.replace(LINES, as_file_content(lines))
 
-    def rewrite(self, edit: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the lines by `edit` of them. Fails rather than lose lines that were added meanwhile."""
+    @contextmanager
+    def rewriting(self) -> Iterator[Rewrite]:
+        """Read the lines in order to replace them. Fails rather than lose lines that were added meanwhile."""
         with self.store.transaction() as change:
             change.define(LINES, _LINE_SCHEMA, "text")
-            return change.replace(LINES, as_file_content(edit(change.read(LINES))))
+            yield Rewrite(change.read(LINES), lambda lines: change.replace(LINES, as_file_content(lines)))
 
     def append(self, lines: DataFrame) -> int:
         with self.store.transaction() as change:

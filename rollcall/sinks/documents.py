@@ -1,6 +1,7 @@
 """The collection of nested person documents: in MongoDB, or as Parquet or JSON Lines in a folder."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from rollcall.model import DOCUMENT_SCHEMA, person_type
 from rollcall.runtime import control_frame
-from rollcall.sinks.store import Step, Store
+from rollcall.sinks.store import Rewrite, Step, Store
 
 _DOCUMENTS = "documents"
 
@@ -55,15 +56,17 @@ class FolderCollection:
             change.define(_DOCUMENTS, documents.schema, self._format)
             return change.append(_DOCUMENTS, documents)
 
-    def rewrite(self, edit: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the documents by `edit` of them. Fails rather than lose documents that were added meanwhile."""
+    @contextmanager
+    def rewriting(self) -> Iterator[Rewrite]:
+        """Read the documents in order to replace them. Fails rather than lose documents that were added meanwhile."""
         with self.store.transaction() as change:
             change.define(_DOCUMENTS, DOCUMENT_SCHEMA, self._format)
-            return change.replace(_DOCUMENTS, edit(change.read(_DOCUMENTS)))
+            yield Rewrite(change.read(_DOCUMENTS), lambda documents: change.replace(_DOCUMENTS, documents))
 
     def delete(self, ids: DataFrame) -> None:
         """Remove the documents whose `document_id` is in `ids`."""
-        self.rewrite(lambda documents: documents.join(ids, "document_id", "left_anti"))
+        with self.rewriting() as stored:
+            stored.replace(stored.rows.join(ids, "document_id", "left_anti"))
 
 
 class MongoCollection:

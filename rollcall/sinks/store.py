@@ -13,8 +13,8 @@ Published files are never renamed, changed or deleted, which also suits object s
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from hashlib import sha256
 from threading import Lock
 from typing import NamedTuple
@@ -64,6 +64,9 @@ class Snapshot:
             raise LookupError(f"there is no table {table} in {self._root.uri}")
         return StructType.fromJson(self.tables[table]["schema"])
 
+    def file_format(self, table: str) -> str:
+        return self.tables[table]["format"]
+
     def folders(self, table: str) -> list[str]:
         """The folders written for a table, relative to the root, oldest first."""
         return self.tables[table]["folders"] if table in self.tables else []
@@ -90,9 +93,9 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that can be changed. Writes run at once, also from several threads, but show only on commit."""
 
-    def __init__(self, spark: SparkSession, root: Folder, undo: ExitStack):
+    def __init__(self, spark: SparkSession, root: Folder):
         super().__init__(spark, root)
-        self._undo = undo
+        self._writes: set[str] = set()
         self._lock = Lock()
 
     def define(self, table: str, schema: StructType, file_format="parquet", partition_by: str | None = None) -> None:
@@ -112,15 +115,19 @@ class Transaction(Snapshot):
         """Add rows, and return how many. Naming their one `partition` spares Spark sorting them by it."""
         self.define(table, rows.schema)
         layout, written = self.tables[table], Observation()
-        folder, split_by = self._undo.enter_context(self._root.new_path(f"{table}/write=")), layout["partition_by"]
+        write = self._root.new_name(f"{table}/write=")
+        self._writes.add(write)
+        folder, split_by = write, layout["partition_by"]
         if partition is not None:
-            rows, folder, split_by = rows.drop(split_by), f"{folder}/{split_by}={partition}", None
+            rows, folder, split_by = rows.drop(split_by), f"{write}/{split_by}={partition}", None
         counted = rows.observe(written, F.expr("count(*) AS n_rows"))
         counted.write.save(self._root / folder, layout["format"], partitionBy=split_by, **_WRITE_OPTIONS)
         if n_rows := written.get["n_rows"]:
             new = [f"{folder}/{name}" for name in self._root.subfolders(folder)] if split_by else [folder]
             with self._lock:
                 layout["folders"] = [*layout["folders"], *new]
+        else:
+            self._take_back(write)
         return n_rows
 
     def remove(self, table: str, folders: Sequence[str]) -> None:
@@ -135,6 +142,22 @@ class Transaction(Snapshot):
         self.tables[table].update(attached=[], folders=[])
         return self.append(table, rows)
 
+    def roll_back(self) -> None:
+        """Delete the files that this transaction wrote."""
+        for write in list(self._writes):
+            self._take_back(write)
+
+    def _take_back(self, write: str) -> None:
+        self._writes.remove(write)
+        self._root.take_back(write)
+
+
+class Rewrite(NamedTuple):
+    """A table's `rows`, and the way to `replace` them by others, which returns their number."""
+
+    rows: DataFrame
+    replace: Callable[[DataFrame], int]
+
 
 class Store:
     """A folder of tables that change by whole commits, for one writer at a time."""
@@ -156,10 +179,13 @@ class Store:
 
         If another writer has committed meanwhile, this raises `FileExistsError` rather than undo that writer's work.
         """
-        with ExitStack() as undo:
-            change = Transaction(self.spark, self.folder, undo)
-            before = _serialised(change)
+        change = Transaction(self.spark, self.folder)
+        before = _serialised(change)
+        try:
             yield change
+        except BaseException:
+            change.roll_back()
+            raise
         if _serialised(change) != before:
             if step:
                 change.last_steps[step.writer] = step.token
@@ -193,6 +219,21 @@ class Store:
         with self.transaction() as change:
             change.notes.update(values)
 
+    def superseded(self) -> list[str]:
+        """The data folders that no table uses any more. They can be deleted while no job reads or writes the store."""
+        snapshot = self.snapshot()
+        in_use = {folder for table in snapshot.tables for folder in snapshot.folders(table)}
+        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+
+        def unused_below(parent: str) -> Iterator[str]:
+            for folder in (f"{parent}/{name}" for name in self.folder.subfolders(parent)):
+                if folder in partly_in_use:
+                    yield from unused_below(folder)
+                elif "/write=" in folder and folder not in in_use:
+                    yield self.folder / folder
+
+        return [folder for table in self.folder.subfolders("") for folder in unused_below(table)]
+
 
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"

@@ -38,7 +38,7 @@ class SegmentFolder:
         """Add a segment, unless `step` has one already, and return that segment read back."""
         segment = _segment_of(step or Step("once", uuid.uuid4().hex))
         if not self._folder.exists(segment):
-            with self._folder.new_subfolder("_drafts") as draft:
+            with self._folder.temporary("_drafts/") as draft:
                 rows.write.parquet(self._folder / draft)
                 self._folder.move(draft, segment)
         return self._read(segment)

@@ -124,7 +124,7 @@ class FolderTopic:
         if self._segments.has_applied(step):
             return 0
         numbered = number_rows(messages.select("msg_value", "msg_headers"), [], "turn", start=0)
-        if numbered.n_rows:
+        if numbered.n_numbers:
             ends = ", ".join(f"{offset}L" for offset in self._end_offsets())
             positioned = numbered.rows.withColumn("topic", F.lit(self._name)).selectExpr(
                 "topic",
@@ -137,7 +137,7 @@ class FolderTopic:
                 "msg_headers",
             )
             self._segments.append(positioned, step)
-        return numbered.n_rows
+        return numbered.n_numbers
 
     def mirror(self, messages: DataFrame) -> None:
         """Append messages read from another topic, keeping their positions and times."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.functions.clock import utc_day
 from rollcall.functions.text import sha256_hex
-from rollcall.jobs.loading import Stores, fan_out
+from rollcall.jobs.loading import Stores, load_increment
 from rollcall.jobs.publishing import REJECTED_RESPONSES
 from rollcall.operators.persons import decode_messages
 from rollcall.operators.responses import as_messages, is_accepted, rejected_responses
@@ -25,7 +25,7 @@ def ingest(messages: DataFrame, stores: Stores, run: StreamRun) -> StreamingQuer
     Each store commits the increment's step with its rows, so a replay only fills in the stores that it had missed.
     """
     stores.tables.create()
-    return run.each_increment(messages, lambda new, step: fan_out(spread(new), stores, incremental=True, step=step))
+    return run.each_increment(messages, lambda new, step: load_increment(spread(new), stores, step))
 
 
 def publish(responses: DataFrame, topic: Topic, rejects: Store, run: StreamRun) -> StreamingQuery:

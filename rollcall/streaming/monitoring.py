@@ -9,10 +9,10 @@ from rollcall.functions.clock import MINUTE, period_number
 from rollcall.model import PERSONS_PER_ENVELOPE, RELATIONAL_LEAVES
 from rollcall.operators.ordering import Ordered, running_max, running_min, running_sum
 from rollcall.operators.persons import message_text, with_persons
-from rollcall.operators.relational import overlong_person_count
+from rollcall.operators.relational import with_person_counts
 from rollcall.operators.responses import is_accepted
 from rollcall.operators.skew import drop_repeats, lookup
-from rollcall.runtime import cached, checkpoint
+from rollcall.runtime import checkpoint, staged
 from rollcall.sinks.store import Step
 from rollcall.streaming.runner import EVERY_RUN, StreamRun
 from rollcall.streaming.tables import KeyedTable, MergedTable
@@ -64,15 +64,11 @@ class RejectRates(_WindowTable):
     key = "window_start"
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
-        verdicts = with_persons(messages, RELATIONAL_LEAVES).select(
-            "msg_time",
-            (envelopes.size_or_zero("persons") == 0).alias("is_void"),
-            (overlong_person_count() > 0).alias("is_overlong"),
-        )
-        hours = verdicts.groupBy(F.window("msg_time", "1 hour", EVERY_RUN)["start"].alias(self.key)).agg(
+        sizes = with_person_counts(with_persons(messages, RELATIONAL_LEAVES))
+        hours = sizes.groupBy(F.window("msg_time", "1 hour", EVERY_RUN)["start"].alias(self.key)).agg(
             F.count("*").alias("n_messages"),
-            F.count_if("is_void").alias("n_without_persons"),
-            F.count_if("is_overlong").alias("n_overlong"),
+            F.count_if(F.col("n_persons") == 0).alias("n_without_persons"),
+            F.count_if(F.col("n_overlong") > 0).alias("n_overlong"),
         )
         return hours.withColumn("reject_rate", F.expr("(n_without_persons + n_overlong) / n_messages"))
 
@@ -179,7 +175,7 @@ class PublishDelays:
         self._events.upsert(new, step)
         nearby = self._events.read().where(F.col("time").between(earliest - RETRY_PERIOD, latest + RETRY_PERIOD))
         touched = lookup(nearby, new.select("batch").distinct(), ["batch"], "left_semi", row_id=["time", "request_id"])
-        with cached(touched):
+        with staged(touched) as touched:
             # Requests after the increment cannot have changed, and some of their messages were not read.
             self._delays.upsert(match_requests(touched).where(F.col("time") <= latest).drop("time"), step)
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollcall.files import Folder
-from rollcall.runtime import cached
+from rollcall.runtime import staged
 from rollcall.sinks.store import Step
 
 EVERY_RUN = "5 minutes"
@@ -65,8 +65,7 @@ class StreamRun:
         """
 
         def compute_first(increment: DataFrame, step: Step) -> None:
-            with cached(increment):
-                increment.count()
-                apply(increment, step)
+            with staged(increment) as computed:
+                apply(computed, step)
 
         return self.each_increment(rows, compute_first, output_mode)

@@ -32,18 +32,21 @@ class MergedTable:
     def read(self) -> DataFrame:
         snapshot = self.store.snapshot()
         rows = snapshot.read(_TABLE)
-        return self._merge(rows) if len(snapshot.parts_of(_TABLE)) > 1 else rows
+        return self._merge(rows) if len(snapshot.folders(_TABLE)) > 1 else rows
 
     def upsert(self, summary: DataFrame, step: Step) -> None:
         """Merge in an increment's rows, which must be merged among themselves already. A replayed `step` is skipped."""
-        snapshot = self.store.snapshot()
-        if snapshot.has_applied(step):
-            return
-        with self.store.transaction(step, snapshot) as change:
-            change.append(_TABLE, summary)
-            sizes = [part.rows for part in change.draft.parts_of(_TABLE)]
-            if len(sizes) > MAX_PARTS or sum(sizes[1:]) > sum(sizes[:1]):
-                change.replace(_TABLE, self._merge(change.draft.read(_TABLE)))
+        with self.store.transaction(step) as change:
+            if change.has_applied(step) or not (n_rows := change.append(_TABLE, summary)):
+                return
+            sizes = [*change.notes.get("part_sizes", []), n_rows]
+            outgrown = sum(sizes[1:]) > sizes[0]
+            if outgrown or len(sizes) > MAX_PARTS:
+                first = 0 if outgrown else 1
+                parts = change.folders(_TABLE)[first:]
+                sizes[first:] = [change.append(_TABLE, self._merge(change.read(_TABLE, parts)))]
+                change.remove(_TABLE, parts)
+            change.notes["part_sizes"] = sizes
 
 
 class KeyedTable(MergedTable):
