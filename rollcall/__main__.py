@@ -1,6 +1,6 @@
 """Entry point for `python -m rollcall` and for spark-submit."""
 
-from rollcall.cli import main
+from rollcall.cli.main import main
 
 if __name__ == "__main__":
     main()

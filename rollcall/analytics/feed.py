@@ -45,14 +45,15 @@ def api_health(responses: DataFrame) -> DataFrame:
     def percentile(percent: int) -> Column:
         return F.expr(f"min(elapsed_ms) FILTER (WHERE 100 * rank >= {percent} * n_ranked) AS p{percent}_ms")
 
-    return ranked.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts), percentile(50), percentile(95))
+    totals = [F.sum(name).alias(name) for name in counts]
+    return ranked.groupBy("hour_start").agg(*totals, percentile(50), percentile(95))
 
 
 def missed_runs(responses: DataFrame) -> DataFrame:
     """The stretches of five-minute slots without an accepted response, with the requests that failed in each.
 
-    Only slots that have a request are looked at: a stretch is whatever lies between two good slots. An imagined good slot
-    on either side of the log closes the stretches at its ends.
+    Only slots that have a request are looked at: a stretch is whatever lies between two good slots. An imagined good
+    slot on either side of the log closes the stretches at its ends.
     """
     requests = request_facts(responses, period_number("requested_at", SLOT).alias("slot"), is_accepted().alias("good"))
     slots = checkpoint(requests.groupBy("slot").agg(F.max("good").alias("good"), F.count("*").alias("n_requests")))
@@ -104,8 +105,8 @@ def topic_audit(messages: DataFrame) -> DataFrame:
             sha256_hex("msg_value").alias("digest"),
         )
     )
-    in_order = Ordered.by(facts.drop("digest"), ["msg_partition"], ["msg_offset"]).with_earlier(newest=running_max("time"))
-    partitions = in_order.rows.groupBy("msg_partition").agg(
+    in_order = Ordered.by(facts.drop("digest"), ["msg_partition"], ["msg_offset"])
+    partitions = in_order.with_earlier(newest=running_max("time")).rows.groupBy("msg_partition").agg(
         F.count("*").alias("n_messages"),
         F.count("n_bytes").alias("n_values"),
         F.sum("n_bytes").alias("n_bytes"),
@@ -114,7 +115,8 @@ def topic_audit(messages: DataFrame) -> DataFrame:
         F.expr("count_if(time < newest) AS n_late"),
         F.expr("greatest(max(newest - time), 0) AS max_late_us"),
     )
-    originals = facts.where("digest IS NOT NULL").groupBy("digest").agg(F.min(F.struct("time", *POSITION)).alias("first"))
+    copies = facts.where("digest IS NOT NULL").groupBy("digest")
+    originals = copies.agg(F.min(F.struct("time", *POSITION)).alias("first"))
     return partitions.join(originals.groupBy("first.msg_partition").count(), "msg_partition", "left").selectExpr(
         "msg_partition",
         "n_messages",

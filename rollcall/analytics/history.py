@@ -40,8 +40,7 @@ def address_history(messages: DataFrame) -> DataFrame:
     own = "struct(n_moves + moved AS version, now AS address, msg_time AS seen_at, timestamp(null) AS ended_at)"
     ended = "struct(n_moves AS version, before AS address, timestamp(null) AS seen_at, msg_time AS ended_at)"
     reports = versioned.rows.selectExpr("uuid", f"inline(if(now != before, array({own}, {ended}), array({own})))")
-    return (
-        reports.select("uuid", "version", "address.*", "seen_at", "ended_at")
-        .groupBy("uuid", "version", *ADDRESS_LEAVES)
-        .agg(F.min("seen_at").alias("valid_from"), F.max("ended_at").alias("valid_to"), F.count("seen_at").alias("n_seen"))
+    versions = reports.select("*", "address.*").groupBy("uuid", "version", *ADDRESS_LEAVES)
+    return versions.agg(
+        F.min("seen_at").alias("valid_from"), F.max("ended_at").alias("valid_to"), F.count("seen_at").alias("n_seen")
     )

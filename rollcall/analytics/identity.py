@@ -101,8 +101,8 @@ def golden_records(documents: DataFrame) -> MasterData:
         *(F.max(leaf).alias(leaf) for leaf in groups),
     )
     fields = [f"{leaf}.{value}" for leaf, values in groups.items() for value in values]
-    ids = lookup(accounts.select("uuid", "component"), people.select("component", "person_id"), ["component"], row_id=["uuid"])
-    return MasterData(people.select("person_id", "n_accounts", "n_documents", *fields), ids.drop("component"))
+    ids = lookup(accounts, people.select("component", "person_id"), ["component"], row_id=["uuid"])
+    return MasterData(people.select("person_id", "n_accounts", "n_documents", *fields), ids.select("uuid", "person_id"))
 
 
 def similar_accounts(documents: DataFrame) -> DataFrame:
@@ -113,7 +113,8 @@ def similar_accounts(documents: DataFrame) -> DataFrame:
     leaves = ["first_name", "last_name", "dob_date", "country"]
     complete = stored_accounts(documents, leaves).where(" AND ".join(f"trim({leaf}) != ''" for leaf in leaves))
     name = F.concat_ws(" ", match_key("first_name"), match_key("last_name"))
-    accounts = checkpoint(complete.select("uuid", "country", F.substring("dob_date", 1, 10).alias("born"), name.alias("name")))
+    born = F.substring("dob_date", 1, 10)
+    accounts = checkpoint(complete.select("uuid", "country", born.alias("born"), name.alias("name")))
     names = checkpoint(accounts.groupBy("country", "born", "name").agg(F.count("*").alias("n_accounts")))
     namesakes = names.where("n_accounts > 1").selectExpr("struct(*) AS left", "struct(*) AS right", "0 AS distance")
     return _account_pairs(checkpoint(near_pairs(names, ["country", "born"], "name").unionByName(namesakes)), accounts)
@@ -132,5 +133,7 @@ def _account_pairs(name_pairs: DataFrame, accounts: DataFrame) -> DataFrame:
 
     pairs = side("left", f"pmod(hash(uuid), {lanes})").join(side("right", f"explode(sequence(0, {lanes} - 1))"), keys)
     return pairs.where("distance > 0 OR left_account < right_account").selectExpr(
-        "least(left_account, right_account) AS left_uuid", "greatest(left_account, right_account) AS right_uuid", "distance"
+        "least(left_account, right_account) AS left_uuid",
+        "greatest(left_account, right_account) AS right_uuid",
+        "distance",
     )

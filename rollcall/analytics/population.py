@@ -11,7 +11,7 @@ _PLACE = ("country", "state", "city")
 
 
 def people_by_place(documents: DataFrame) -> DataFrame:
-    """Accounts and their documents per city, state and country, and in all. `level` tells a subtotal from a null name."""
+    """Accounts and documents per city, state and country, and in all. `level` tells a subtotal from a null name."""
     cities = stored_accounts(documents, _PLACE).groupBy(*_PLACE)
     counts = cities.agg(F.count("*").alias("n_accounts"), F.sum("n_documents").alias("n_documents"))
     # A rollup of nothing has no grand total, so one empty place is added and taken out again at the other levels.
@@ -40,6 +40,7 @@ def registration_cohorts(documents: DataFrame) -> DataFrame:
     """Accounts by country and month of registration, with each country's running total over its months."""
     month = F.trunc(leading_date("registered_date"), "month").alias("cohort_month")
     dated = stored_accounts(documents, ["country", "registered_date"]).select("country", month)
-    counts = dated.where("cohort_month IS NOT NULL").groupBy("country", "cohort_month").agg(F.count("*").alias("n_accounts"))
+    cohorts = dated.where("cohort_month IS NOT NULL").groupBy("country", "cohort_month")
+    counts = cohorts.agg(F.count("*").alias("n_accounts"))
     so_far = Window.partitionBy("country").orderBy("cohort_month")
     return counts.withColumn("n_cumulative", F.sum("n_accounts").over(so_far))

@@ -30,7 +30,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     )
     declared = F.expr("CASE path " + " ".join(f"WHEN '{p}' THEN '{t}'" for p, t in _declared_types().items()) + " END")
     fits = (F.col("json_type") == declared) | (F.col("json_type") == "null")
-    return catalogue.withColumn("verdict", F.when(declared.isNull(), "undeclared").when(fits, "ok").otherwise("mismatch"))
+    verdict = F.when(declared.isNull(), "undeclared").when(fits, "ok").otherwise("mismatch")
+    return catalogue.withColumn("verdict", verdict)
 
 
 def leaf_profile(messages: DataFrame) -> DataFrame:
@@ -48,7 +49,8 @@ def leaf_profile(messages: DataFrame) -> DataFrame:
     )
     values = messages.select(F.inline(both_readings)).selectExpr(f"inline(array({cells})) AS (leaf, value, was_sent)")
     distinct = values.groupBy("leaf", "value").agg(F.count("*").alias("n"), F.count_if("was_sent").alias("n_sent"))
-    every_leaf = control_frame(messages.sparkSession, [(leaf, 0, 0) for leaf in LEAVES], "leaf string, n long, n_sent long")
+    zeros = [(leaf, 0, 0) for leaf in LEAVES]
+    every_leaf = control_frame(messages.sparkSession, zeros, "leaf string, n bigint, n_sent bigint")
     return (
         union_all([distinct, every_leaf])
         .groupBy("leaf")

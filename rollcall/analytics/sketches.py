@@ -33,6 +33,12 @@ def daily_account_sketches(messages: DataFrame) -> DataFrame:
     return days.agg(F.count("*").alias("n_persons"), F.hll_sketch_agg(account, _HLL_LOG_REGISTERS).alias("sketch"))
 
 
+def merge_daily_sketches(sketches: DataFrame) -> DataFrame:
+    """One row per day from several readings of the topic. `n_persons` is the most that any of them saw."""
+    days = sketches.groupBy("event_date")
+    return days.agg(F.max("n_persons").alias("n_persons"), F.hll_union_agg("sketch").alias("sketch"))
+
+
 def accounts_by_day(sketches: DataFrame) -> DataFrame:
     """From the daily sketches: the estimated accounts of each day, and of all days up to it."""
     # This window runs over one row per calendar day.
@@ -54,7 +60,8 @@ def accounts_between(sketches: DataFrame, first: date, last: date) -> int:
 def signup_age_quantiles(documents: DataFrame) -> DataFrame:
     """Per country, estimated quantiles of the accounts' age in days when they registered."""
     age = F.datediff(leading_date("registered_date"), leading_date("dob_date")).alias("age")
-    ages = stored_accounts(documents, ["country", "dob_date", "registered_date"]).select("country", age).where("age >= 0")
+    accounts = stored_accounts(documents, ["country", "dob_date", "registered_date"])
+    ages = accounts.select("country", age).where("age >= 0")
     quantiles = F.percentile_approx("age", [percent / 100 for percent in AGE_PERCENTS], _RANK_ACCURACY)
     countries = ages.groupBy("country").agg(F.count("*").alias("n_accounts"), quantiles.alias("age_days"))
     each = F.inline(F.arrays_zip(F.lit(list(AGE_PERCENTS)).alias("percent"), "age_days"))

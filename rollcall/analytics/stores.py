@@ -5,13 +5,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.model import TABLE_LIMITS
+from rollcall.model import POSITION, TABLE_LIMITS, TABLES
+from rollcall.operators.documents import origin_of_document
 from rollcall.operators.ordering import Ordered, running_max, running_sum
 from rollcall.operators.persons import flatten_documents, read_persons
 from rollcall.runtime import union_all
+from rollcall.sinks.archive import Archive
+from rollcall.sinks.tables import FolderTables
 
 
-def reconcile_stores(lines: DataFrame, users: DataFrame, documents: DataFrame) -> DataFrame:
+def reconcile_stores(lines: DataFrame, tables: Mapping[str, DataFrame], documents: DataFrame) -> DataFrame:
     """The people that archive, users table and collection do not hold equally often, with the three counts.
 
     People are compared by the six values of `users`, without the trailing spaces that the table may have cut.
@@ -19,7 +22,7 @@ def reconcile_stores(lines: DataFrame, users: DataFrame, documents: DataFrame) -
     values = list(TABLE_LIMITS["users"])
     stores = {
         "n_archive": read_persons(lines, F.col("json_value"), values),
-        "n_users": users,
+        "n_users": tables["users"],
         "n_documents": flatten_documents(documents, values),
     }
     trimmed = [f"rtrim({name}) AS {name}" for name in values]
@@ -28,6 +31,19 @@ def reconcile_stores(lines: DataFrame, users: DataFrame, documents: DataFrame) -
     return counted.where("n_archive != n_users OR n_users != n_documents")
 
 
+def trace_messages(messages: DataFrame, archive: Archive, tables: FolderTables, documents: DataFrame) -> DataFrame:
+    """For stores that a stream has filled: the lines, rows of each table and documents that came from each message."""
+    rows_by_id = union_all(rows.selectExpr("id", f"1 AS n_{table}") for table, rows in tables.read().items())
+    traces = [
+        messages.select(*POSITION),
+        archive.origins().selectExpr(*POSITION, "1 AS n_lines"),
+        rows_by_id.join(tables.origins(), "id"),
+        documents.select(*origin_of_document(), F.lit(1).alias("n_documents")),
+    ]
+    counts = ["n_lines", *(f"n_{table}" for table in TABLES), "n_documents"]
+    return union_all(traces).groupBy(*POSITION).agg(*(F.count(name).alias(name) for name in counts))
+
+
 def id_sequence_gaps(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The gaps that rolled-back loads left between each table's ids, with the number of rows before each gap."""
     ids = union_all(rows.select(F.lit(table).alias("table_name"), "id") for table, rows in tables.items())
@@ -47,9 +63,12 @@ def _runs_of_ids(ids: DataFrame) -> DataFrame:
 
     Serial ids are dense, so packing them into 64-bit words before the shuffle makes it some 64 times smaller.
     """
-    words = ids.groupBy("table_name", F.expr("id & -64 AS base")).agg(F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits"))
+    bits = F.expr("bit_or(shiftleft(1L, int(id & 63))) AS bits")
+    words = ids.groupBy("table_name", F.expr("id & -64 AS base")).agg(bits)
     set_bits = "filter(sequence(0, 63), bit -> getbit({}, bit) = 1)"
     starts = set_bits.format("bits & ~shiftleft(bits, 1)")
     ends = set_bits.format("bits & ~shiftrightunsigned(bits, 1)")
     spans = words.selectExpr("table_name", "base", f"inline(arrays_zip({starts}, {ends})) AS (start, end)")
-    return spans.selectExpr("table_name", "base + start AS first_id", "base + end AS last_id", "end - start + 1 AS n_ids")
+    return spans.selectExpr(
+        "table_name", "base + start AS first_id", "base + end AS last_id", "end - start + 1 AS n_ids"
+    )

@@ -5,7 +5,7 @@ These run as Arrow UDFs on top of the standard library's decoder.
 
 import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+# The keys that lead to a value, with None for each step into an array.
+Path = tuple[str | None, ...]
+
 _SEPARATORS = re.compile(r"[ \t\r\n,:]*")
 _SPACE = " \t\r\n"
 # One of these finishes any token that was cut: `b` is a letter, an escape and a hex digit at once.
@@ -101,62 +104,63 @@ def _kind_of_integer(value: int) -> str:
     return "int" if bits < 32 else "long" if bits < 64 else "huge"
 
 
-def count_paths(text: str) -> list[dict]:
-    """How many values of each kind sit at each path below a root object; nothing for any other text.
+def count_paths(text: str) -> list[tuple[Path, str, int]]:
+    """Each path below a root object, with a kind of value found there and how often; nothing for any other text.
 
-    A path is a list of keys, with None for a step into an array. Numbers are of kind int, long, huge or fraction.
-    All values at one path are handled together, so the work in Python is per path rather than per value.
+    Numbers are of kind int, long, huge or fraction. All values at one path are handled together, so most of the work
+    in Python is per path rather than per value.
     """
     try:
         root, _ = _decode(text.lstrip(_SPACE))
     except ValueError:
         return []
     found = []
-    pending = [([], [root])] if isinstance(root, dict) else []
+    pending = _members_by_path((), [root])
     while pending:
         path, values = pending.pop()
-        types = Counter(map(type, values))
-        kinds = Counter({_KINDS[kind]: count for kind, count in types.items() if kind is not int})
-        if int in types:
-            kinds.update(_kind_of_integer(value) for value in values if type(value) is int)
-        if path:
-            found += [{"keys": path, "kind": kind, "n_values": count} for kind, count in kinds.items()]
-        if list in types:
-            pending.append(([*path, None], [item for value in values if type(value) is list for item in value]))
-        if dict in types:
-            pending += [([*path, key], members) for key, members in _members_by_key(values).items()]
+        types = list(map(type, values))
+        for kind in set(types):
+            if kind is int:
+                sizes = Counter(_kind_of_integer(value) for value in values if type(value) is int)
+                found += [(path, *size) for size in sizes.items()]
+            else:
+                found.append((path, _KINDS[kind], types.count(kind)))
+            if kind is list:
+                pending.append(((*path, None), [item for value in values if type(value) is list for item in value]))
+            elif kind is dict:
+                pending += _members_by_path(path, values)
     return found
 
 
-def count_named_paths(text: str) -> list[dict]:
+def count_named_paths(text: str) -> list[tuple[str, str, int]]:
     """Like `count_paths`, with paths written as `results[].name.first` and all numbers as one JSON type."""
-    counts = Counter()
-    for found in count_paths(text):
-        path = "".join("[]" if key is None else f".{key}" for key in found["keys"])[1:]
-        counts[path, "number" if found["kind"] in _NUMBER_KINDS else found["kind"]] += found["n_values"]
-    return [{"path": path, "json_type": kind, "n_values": count} for (path, kind), count in counts.items()]
+    counts = defaultdict(int)
+    for keys, kind, n_values in count_paths(text):
+        path = "".join(["[]" if key is None else f".{key}" for key in keys])[1:]
+        counts[path, "number" if kind in _NUMBER_KINDS else kind] += n_values
+    return [(*path_and_type, n_values) for path_and_type, n_values in counts.items()]
 
 
-def _members_by_key(values: list) -> dict[str, list]:
-    members: dict[str, list] = {}
+def _members_by_path(path: Path, values: list) -> list[tuple[Path, list]]:
+    members = defaultdict(list)
     for value in values:
         if type(value) is dict:
             for key, member in value.items():
-                members.setdefault(key, []).append(member)
+                members[key].append(member)
     # An escape for half a surrogate pair is valid JSON but has no UTF-8 form; Spark reads it as a question mark.
-    return {key.encode(errors="replace").decode(): group for key, group in members.items()}
+    return [((*path, key.encode(errors="replace").decode()), group) for key, group in members.items()]
 
 
-def _vectorised(function: Callable, result_type: str, *columns: Column) -> Column:
+def _vectorised(function: Callable, result_type: str, text: Column, *others: Column) -> Column:
     """Apply `function` over Arrow batches. A row with a null argument gives null."""
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        rows = zip(*(array.to_pylist() for array in arrays), strict=True)
+        rows = ([value.as_py() for value in row] for row in zip(*arrays, strict=True))
         return pa.array([None if None in row else function(*row) for row in rows], arrow_type)
 
-    return F.arrow_udf(apply, data_type)(*columns)
+    return F.arrow_udf(apply, data_type)(F.make_valid_utf8(text), *others)
 
 
 def intact_persons(text: Column) -> Column:

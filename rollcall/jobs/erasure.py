@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions import envelopes, raw_json
-from rollcall.functions.text import match_key, one_line
+from rollcall.functions.text import match_key, one_line, sha256_hex
 from rollcall.jobs.repair import ID_COLUMNS, realign
 from rollcall.model import TABLES, person_type
-from rollcall.operators.persons import explode_persons, flatten_documents
+from rollcall.operators.ordering import number_rows
+from rollcall.operators.persons import flatten_documents, read_persons
 from rollcall.operators.skew import lookup
-from rollcall.runtime import checkpoint
+from rollcall.runtime import checkpoint, staged
 from rollcall.sinks.archive import Archive
 from rollcall.sinks.documents import FolderCollection
 from rollcall.sinks.store import Store
@@ -64,31 +65,36 @@ def erase_people(tables: RelationalTables, collection: FolderCollection, request
 
 
 def erase_from_archive(
-    lines: DataFrame, requests: DataFrame, archive: Archive, reports: Store | None = None
+    archive: Archive, requests: DataFrame, reports: Store | None = None, lines: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the archive by `lines` (`line_no`, `json_value`) with the requested people cut out of each envelope.
+    """Cut the requested people out of each archived envelope. Everyone else keeps their exact text.
 
-    Everyone else and all undeclared fields keep their exact text. Returns each new line with `n_persons` before and
-    `n_removed`. Unreadable lines cannot be searched: they stay as they are and are listed in `reports`.
+    Returns each `line_no` with `n_persons` before, `n_removed` and the new `json_value`. Unreadable lines cannot be
+    searched: they stay as they are and are listed in `reports`. The archive's lines are numbered as they lie, unless a
+    numbered export of them is given as `lines`.
     """
-    emails_only = envelopes.results(F.col("json_value"), person_type(["email"]))
-    searched = checkpoint(lines.select("line_no", emails_only.alias("persons")))
-    hits = _requested_by(explode_persons(searched, "line_no").select("line_no", "pos", "person.email"), requests, ["line_no"])
-    findings = searched.select("line_no", F.array_size("persons").alias("n_read")).join(
-        hits.groupBy("line_no").agg(F.collect_list("pos").alias("positions")), "line_no", "left"
-    )
-    # Python gets the text of changed lines only.
-    to_edit = F.when(F.col("positions").isNotNull(), one_line("json_value"))
-    edited = checkpoint(
-        lines.join(findings, "line_no").select(
-            "line_no",
-            "n_read",
-            envelopes.size_or_zero("positions").alias("n_removed"),
-            F.coalesce(raw_json.without_persons(to_edit, F.col("positions")), "json_value").alias("json_value"),
-        )
-    )
-    if reports:
-        reason = envelopes.unreadable_reason(F.col("json_value")).alias("reason")
-        reports.replace(UNSEARCHED_LINES, edited.where("n_read IS NULL").select("line_no", reason))
-    archive.replace(edited.select(one_line("json_value").alias("json_value")))
-    return edited.selectExpr("line_no", "coalesce(n_read, 0) AS n_persons", "n_removed", "json_value")
+    with archive.rewriting() as stored:
+        edited = _without_requested(number_rows(stored.rows, [], "line_no").rows if lines is None else lines, requests)
+        if reports:
+            reason = envelopes.unreadable_reason(F.col("json_value")).alias("reason")
+            digest = sha256_hex(one_line("json_value")).alias("line_sha256")
+            reports.replace(UNSEARCHED_LINES, edited.where("n_persons IS NULL").select("line_no", digest, reason))
+        stored.replace(edited.select(one_line("json_value").alias("json_value")))
+    return edited.fillna({"n_persons": 0})
+
+
+def _without_requested(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """Only emails meet the requests. The findings are staged, so that few of them reach the lines without a shuffle."""
+    text = F.col("json_value")
+    with staged(read_persons(lines, text, ["email"], ["line_no"])) as emails:
+        hits = _requested_by(emails, requests, ["line_no", "pos"])
+        with staged(hits.groupBy("line_no").agg(F.collect_list("pos").alias("positions"))) as findings:
+            # Python gets the text of changed lines only.
+            to_edit = F.when(F.col("positions").isNotNull(), one_line(text))
+            edited = lines.join(findings, "line_no", "left").select(
+                "line_no",
+                F.array_size(envelopes.results(text, person_type(leaves=()))).alias("n_persons"),
+                envelopes.size_or_zero("positions").alias("n_removed"),
+                F.coalesce(raw_json.without_persons(to_edit, F.col("positions")), text).alias("json_value"),
+            )
+            return checkpoint(edited)

@@ -1,145 +1,150 @@
 """Widening the person schema to what the data really holds, and reloading the documents under it.
 
-Widening only adds. Every declared field keeps its name and type, so existing readers go on working. A new key
-becomes a new field, and a key that comes with several JSON types gets one field per type: a quoted postcode lands in
-`postcode_string`, next to the integer `postcode`.
+Widening only adds. Every declared field keeps its name and type, so existing readers go on working. A new key becomes
+a new field, which is text if the key comes with several JSON types. A declared field that cannot hold all its values
+gets a sibling for the others: a quoted postcode lands in `postcode_text`, next to the integer `postcode`.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import types as T
 
 from rollcall.functions import envelopes, raw_json
-from rollcall.model import INT_LEAVES, LEAF_PATHS, LeafTree, leaf_tree
+from rollcall.functions.text import one_line
+from rollcall.model import LEAF_PATHS, person_type
 from rollcall.operators.documents import line_document_id
-from rollcall.operators.lines import distinct_lines
-from rollcall.runtime import spread, staged
+from rollcall.operators.lines import distinct_lines, message_lines
+from rollcall.runtime import repeatable
 from rollcall.sinks.documents import FolderCollection
 
 MAX_FIELDS = 1000
 MAX_DEPTH = 8
-RAW_PERSON = "_raw"
+RAW_PERSON = "raw_json"
 
-_PLAIN_KEY = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-# For each kind of JSON value: how Spark's variant schema of it starts, and the SQL type that holds a scalar.
-_KINDS = {
-    "object": ("OBJECT", None),
-    "array": ("ARRAY", None),
-    "string": ("STRING", "string"),
-    "boolean": ("BOOLEAN", "boolean"),
-    "int": ("BIGINT", "int"),
-    "long": ("BIGINT", "bigint"),
-    "fraction": ("D", "double"),
-}
+_OVERFLOW = "_text"
+# The narrowest type for a new field, by the kinds of JSON value that it can hold.
+_SCALAR_TYPES = (({"boolean"}, T.BooleanType()), ({"int", "long"}, T.LongType()), ({"int", "fraction"}, T.DoubleType()))
 
 
 @dataclass
 class _Shape:
-    """What was seen at one path: how often each kind of value, and the shapes below. None is an array's element."""
+    """The kinds of non-null value seen at one path, and the shapes below it. None stands for an array's elements."""
 
-    kinds: Counter = field(default_factory=Counter)
-    below: dict[str | None, "_Shape"] = field(default_factory=dict)
+    kinds: set[str] = field(default_factory=set)
+    below: dict[str | None, "_Shape"] = field(default_factory=lambda: defaultdict(_Shape))
 
-    def at(self, key: str | None) -> "_Shape":
-        return self.below.setdefault(key, _Shape())
 
+def evolve_collection(
+    archived: DataFrame, messages: DataFrame, collection: FolderCollection, max_fields: int = MAX_FIELDS
+) -> int:
+    """Replace the collection by the persons of archive and topic under the widened schema, and return how many.
 
-def evolve_collection(lines: DataFrame, collection: FolderCollection, max_fields: int = MAX_FIELDS) -> int:
-    """Replace the collection by the persons of the distinct `lines` under the widened schema; returns how many.
-
-    The schema is learned from all lines. It takes the `max_fields` commonest paths with plain keys; if that leaves
-    any value out, every document also keeps the person's JSON in `_raw`, so nothing is lost.
+    Equal lines load once. The schema is learned from all lines. Should they have more than `max_fields` paths, the
+    commonest become fields and every document also keeps the person's whole JSON in `raw_json`, so nothing is lost.
     """
-    with staged(distinct_lines(lines).where(envelopes.is_readable(F.col("json_value")))) as readable:
-        readable = spread(readable)
-        shape, is_complete = _learn_shape(readable, max_fields)
-        texts = F.posexplode(envelopes.results(F.col("json_value"), StringType())).alias("pos", RAW_PERSON)
-        persons = readable.select("line_sha256", texts).select(
-            line_document_id(), RAW_PERSON, F.try_parse_json(RAW_PERSON).alias("person")
-        )
-        columns = [f"{value} AS `{name}`" for name, value in _fields("person", shape, leaf_tree(), {"document_id"})]
-        return collection.replace(persons.selectExpr("document_id", *columns, *([] if is_complete else [RAW_PERSON])))
+    lines = archived.select(one_line("json_value").alias("json_value")).union(message_lines(repeatable(messages)))
+    shape, is_complete = _learn_shape(lines, max_fields)
+    wide = _widened(shape, person_type())
+
+    text = F.col("json_value")
+    typed = envelopes.results(text, wide).cast(T.ArrayType(_with_safe_names(wide, person_type())))
+    readings = F.arrays_zip(typed.alias("typed"), envelopes.results(text, T.VariantType()).alias("sent"))
+    persons = distinct_lines(lines).select("line_sha256", F.posexplode(readings).alias("pos", "reading"))
+
+    document = F.col("reading.typed")
+    for path in _overflowing(shape, person_type()):
+        sent = F.try_variant_get("reading.sent", f"$.{path}", "string")
+        document = document.withField(path + _OVERFLOW, F.when(F.col(f"reading.typed.{path}").isNull(), sent))
+    if not is_complete:
+        document = document.withField(RAW_PERSON, F.to_json("reading.sent"))
+    documents = persons.select(line_document_id(), document.alias("document")).select("document_id", "document.*")
+    return collection.replace(documents)
 
 
 def _learn_shape(lines: DataFrame, max_fields: int) -> tuple[_Shape, bool]:
-    """The shape of a person, and whether it covers every value."""
+    """The shape of a person, and whether it covers every path."""
     paths = lines.select(F.inline(raw_json.path_counts(F.col("json_value"))))
-    in_persons = paths.where("keys[0] = 'results' AND size(keys) > 2 AND kind != 'null'").selectExpr(
-        "slice(keys, 3, size(keys)) AS keys", "kind", "n_values"
-    )
-    totals = in_persons.groupBy("keys", "kind").agg(F.sum("n_values").alias("n_values"))
-    commonest = totals.orderBy(F.desc("n_values"), "keys", "kind").take(max_fields + 1)
-    shape, is_complete = _Shape(), len(commonest) <= max_fields
-    for keys, kind, n_values in commonest[:max_fields]:
-        if kind in _KINDS and len(keys) <= MAX_DEPTH and all(key is None or _PLAIN_KEY.fullmatch(key) for key in keys):
-            node = shape
-            for key in keys:
-                node = node.at(key)
-            node.kinds[kind] = n_values
-        else:
-            is_complete = False
-    return shape, is_complete
-
-
-def _fields(parent: str, shape: _Shape, declared: LeafTree, reserved: set[str]) -> Iterator[tuple[str, str]]:
-    """Name and SQL of each field of the object in the variant `parent`: the declared ones, then the new ones."""
-    taken = {*reserved, *declared}
-    for key in [*declared, *sorted(key for key in shape.below if key is not None and key not in declared)]:
-        value = f"try_variant_get({parent}, '$.{key}')"
-        below = declared[key] if isinstance(declared.get(key), dict) else {}
-        for rank, kind in enumerate(_kinds(shape.at(key), declared.get(key))):
-            name = key if rank == 0 else f"{key}_{kind}"
-            if rank or key not in declared:
-                # Spark and Parquet take names that differ only in case for the same.
-                while name.lower() in taken:
-                    name += "_"
-                taken.add(name.lower())
-            yield name, _typed(value, kind, shape.at(key), below)
-
-
-def _kinds(shape: _Shape, declared: LeafTree | str | None = None) -> list[str]:
-    """The kinds that need a field, the declared or else the commonest first. A new long field takes ints too."""
-    seen = [kind for kind, _ in shape.kinds.most_common() if kind != "int" or "long" not in shape.kinds]
-    if declared is None:
-        return seen
-    first = "object" if isinstance(declared, dict) else "int" if declared in INT_LEAVES else "string"
-    return [first, *(kind for kind in seen if kind != first)]
-
-
-def _typed(value: str, kind: str, shape: _Shape, declared: LeafTree) -> str:
-    """SQL for the variant `value` if it is of this kind. Containers without one clear content stay JSON text."""
-    prefix, sql_type = _KINDS[kind]
-    converted = f"to_json({value})"
-    if sql_type:
-        converted = f"try_cast({value} AS {sql_type})"
-    elif kind == "object":
-        if members := ", ".join(f"'{name}', {sql}" for name, sql in _fields(value, shape, declared, set())):
-            converted = f"named_struct({members})"
-    elif len(element_kinds := _kinds(shape.at(None))) == 1:
-        element = _typed("element", element_kinds[0], shape.at(None), {})
-        converted = f"transform(cast({value} AS array<variant>), element -> {element})"
-    return f"CASE WHEN startswith(schema_of_variant({value}), '{prefix}') THEN {converted} END"
+    in_persons = paths.where("size(keys) > 2 AND keys[0] = 'results' AND get(keys, 1) IS NULL")
+    totals = in_persons.groupBy("keys").agg(F.collect_set("kind").alias("kinds"), F.sum("n_values").alias("n_values"))
+    commonest = totals.orderBy(F.desc("n_values"), "keys").take(max_fields + 1)
+    person = _Shape()
+    for row in commonest[:max_fields]:
+        shape = person
+        for key in row["keys"][2:]:
+            shape = shape.below[key]
+        shape.kinds = set(row.kinds) - {"null"}
+    return person, len(commonest) <= max_fields
+
+
+def _widened(shape: _Shape, declared: T.DataType, depth: int = 0) -> T.DataType:
+    """The declared type with the new keys added to each of its structs."""
+    if not isinstance(declared, T.StructType):
+        return declared
+    new_keys = sorted(shape.below.keys() - {None, *declared.names})
+    members = {member.name: _widened(shape.below[member.name], member.dataType, depth + 1) for member in declared}
+    members.update({key: _new_type(shape.below[key], depth + 1) for key in new_keys})
+    return T.StructType([T.StructField(key, data_type) for key, data_type in members.items()])
+
+
+def _new_type(shape: _Shape, depth: int) -> T.DataType:
+    """The type of an undeclared field. Text takes any JSON value, so it is what remains when nothing else fits."""
+    if shape.below and depth < MAX_DEPTH:
+        if shape.kinds == {"object"}:
+            return _widened(shape, T.StructType(), depth)
+        if shape.kinds == {"array"}:
+            return T.ArrayType(_new_type(shape.below[None], depth + 1))
+    fitting = (data_type for kinds, data_type in _SCALAR_TYPES if shape.kinds and shape.kinds <= kinds)
+    return next(fitting, T.StringType())
+
+
+def _overflowing(shape: _Shape, declared: T.StructType) -> Iterator[str]:
+    """The paths of the declared structs and integers at which other kinds of value were seen."""
+    for member in declared:
+        seen = shape.below[member.name]
+        if isinstance(member.dataType, T.StructType):
+            yield from (f"{member.name}.{path}" for path in _overflowing(seen, member.dataType))
+            if seen.kinds - {"object"}:
+                yield member.name
+        elif isinstance(member.dataType, T.IntegerType) and seen.kinds - {"int"}:
+            yield member.name
+
+
+def _with_safe_names(data_type: T.DataType, declared: T.DataType | None = None) -> T.DataType:
+    """The same type with new keys turned into plain column names that are distinct whatever their case."""
+    if isinstance(data_type, T.ArrayType):
+        return T.ArrayType(_with_safe_names(data_type.elementType))
+    if not isinstance(data_type, T.StructType):
+        return data_type
+    known = {member.name: member.dataType for member in declared or ()}
+    taken = {"", "document_id", RAW_PERSON, *known, *(name + _OVERFLOW for name in known)}
+    renamed = T.StructType()
+    for member in data_type:
+        name = re.sub(r"\W", "_", member.name, flags=re.ASCII)
+        while member.name not in known and name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        renamed.add(name, _with_safe_names(member.dataType, known.get(member.name)))
+    return renamed
 
 
 def describe_fields(documents: DataFrame) -> DataFrame:
     """One row per leaf field of a collection: its type, whether it is declared or added, and how often it is filled."""
 
-    def leaves(schema: StructType, parents: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], str]]:
+    def leaves(schema: T.StructType, prefix: str) -> Iterator[tuple[str, str]]:
         for member in schema:
-            if isinstance(member.dataType, StructType):
-                yield from leaves(member.dataType, (*parents, member.name))
+            if isinstance(member.dataType, T.StructType):
+                yield from leaves(member.dataType, f"{prefix}{member.name}.")
             else:
-                yield (*parents, member.name), member.dataType.simpleString()
+                yield prefix + member.name, member.dataType.simpleString()
 
     rows = []
-    for names, data_type in leaves(documents.drop("document_id").schema, ()):
-        path = ".".join(names)
+    for path, data_type in leaves(documents.drop("document_id").schema, ""):
         origin = "declared" if path in LEAF_PATHS.values() else "added"
-        rows.append(f"struct('{path}', '{data_type}', '{origin}', count(*), count(`{'`.`'.join(names)}`))")
+        rows.append(f"struct('{path}', '{data_type}', '{origin}', count(*), count(`{path.replace('.', '`.`')}`))")
     described = documents.selectExpr(f"inline(array({', '.join(rows)}))")
     return described.toDF("field", "data_type", "origin", "n_documents", "n_filled")

@@ -7,8 +7,9 @@ from rollcall.functions import envelopes, raw_json
 from rollcall.functions.clock import utc_day
 from rollcall.functions.conversions import leading_date
 from rollcall.functions.text import is_blank
-from rollcall.model import POSITION, person_type
-from rollcall.operators.persons import flat_columns, message_text, topic_persons
+from rollcall.model import POSITION, RELATIONAL_LEAVES, person_type
+from rollcall.operators.persons import flat_columns, message_text, nested_persons, topic_persons
+from rollcall.operators.relational import length_violations
 from rollcall.runtime import in_parallel, staged
 from rollcall.sinks.store import Store
 
@@ -41,6 +42,11 @@ def salvage_persons(messages: DataFrame) -> DataFrame:
     return persons.selectExpr(*POSITION, "seq", *flat_columns(person="person"))
 
 
+def overlong_values(messages: DataFrame) -> DataFrame:
+    """Every value on the topic that is too long for its relational column, and would keep its message from loading."""
+    return length_violations(nested_persons(messages, RELATIONAL_LEAVES))
+
+
 def _rules(born: Column, registered: Column) -> dict[str, Column]:
     """Each rule's name, and the condition under which a person breaks it."""
     age_by_calendar = F.year(utc_day("msg_time")) - F.year(born)

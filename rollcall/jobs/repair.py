@@ -1,30 +1,23 @@
 """Cleaning up what earlier loaders left behind: drifted ids, numbers stored as floats, and repeated loads."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions import conversions
-from rollcall.functions.clock import utc_day
-from rollcall.functions.text import match_key
-from rollcall.model import LEAVES, TABLE_LIMITS, TABLES
+from rollcall.functions.text import sha256_hex
+from rollcall.model import ADDRESS_NUMBERS, LEAVES, TABLES
 from rollcall.operators.documents import nest_documents
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.persons import flatten_documents
 from rollcall.operators.relational import split_people, with_distinct_names
 from rollcall.operators.skew import lookup
-from rollcall.runtime import checkpoint, in_parallel
+from rollcall.runtime import broadcast_if_few, checkpoint, in_parallel, staged
 from rollcall.sinks.documents import FolderCollection
-from rollcall.sinks.store import Store
 from rollcall.sinks.tables import FolderTables, RelationalTables
 
 ID_COLUMNS = {"users": "user_id", "addresses": "address_id", "logins": "login_id", "contacts": "contact_id"}
 ID_MAP = "id_map"
-SHARED_ADDRESSES = "shared_addresses"
-TYPED_PEOPLE = "typed_people"
-
-_NUMBERS = ("street_number", "postcode")
 
 
 def realign(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -36,7 +29,7 @@ def realign(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = tables["users"].sparkSession
     numbered = in_parallel(spark, lambda table: number_rows(renamed[table], ["id"], "row_no"), TABLES)
     # Starting from the longest table makes left joins enough, and those share one partitioning.
-    longest_first = sorted(TABLES, key=lambda table: -numbered[table].n_numbers)
+    longest_first = sorted(TABLES, key=lambda table: -numbered[table].n_rows)
     people, *others = (numbered[table].rows.withColumnRenamed("id", ID_COLUMNS[table]) for table in longest_first)
     for other in others:
         people = people.join(other, "row_no", "left")
@@ -51,8 +44,8 @@ def _repaired(number: str) -> Column:
 
 def with_repaired_numbers(addresses: DataFrame) -> DataFrame:
     """Repair `street_number` and `postcode`, and add `n_repaired`, how many of the two changed."""
-    changed = sum((~_repaired(name).eqNullSafe(F.col(name))).cast("int") for name in _NUMBERS)
-    return addresses.withColumns({**{name: _repaired(name) for name in _NUMBERS}, "n_repaired": changed})
+    changed = sum((~_repaired(name).eqNullSafe(F.col(name))).cast("int") for name in ADDRESS_NUMBERS)
+    return addresses.withColumns({**{name: _repaired(name) for name in ADDRESS_NUMBERS}, "n_repaired": changed})
 
 
 def repair_address_numbers(tables: RelationalTables) -> DataFrame:
@@ -70,14 +63,16 @@ def migrate_tables(old: Mapping[str, DataFrame], new: FolderTables) -> int:
     The first copy of each person is kept and gets one id for all four tables. The same commit holds `id_map`, with
     one row per old person: the new `id`, and the old id in each table. The old tables are only read.
     """
-    stored = checkpoint(with_repaired_numbers(realign(old)).drop("n_repaired"))
-    values = [name for name in stored.columns if name not in ("row_no", *ID_COLUMNS.values())]
-    people = number_rows(stored.groupBy(*values).agg(F.min("row_no").alias("first_row")), ["first_row"], "id")
-    tables = split_people(people.rows)
-    tables["logins"] = people.rows.selectExpr("id", "login_username AS username")
-    tables[ID_MAP] = lookup(stored, people.rows, values, row_id=["row_no"]).select("id", *ID_COLUMNS.values())
-    new.replace(tables)
-    return people.n_numbers
+    repaired = with_repaired_numbers(realign(old)).drop("n_repaired")
+    values = repaired.drop("row_no", *ID_COLUMNS.values()).columns
+    # Copies are found, numbered and mapped by a digest, so that the values themselves are shuffled only once more.
+    with staged(repaired.withColumn("digest", F.unhex(sha256_hex(F.to_json(F.struct(*values)))))) as stored:
+        ids = number_rows(stored.groupBy("digest").agg(F.min("row_no").alias("row_no")), ["row_no"], "id")
+        people = stored.join(broadcast_if_few(ids.rows.drop("digest"), ids.n_rows), "row_no")
+        mapped = lookup(stored, ids.rows.drop("row_no"), ["digest"], row_id=["row_no"])
+        logins = people.selectExpr("id", "login_username AS username")
+        new.replace({**split_people(people), "logins": logins, ID_MAP: mapped.select("id", *ID_COLUMNS.values())})
+    return ids.n_rows
 
 
 def dedupe_documents(collection: FolderCollection) -> DataFrame:
@@ -85,53 +80,8 @@ def dedupe_documents(collection: FolderCollection) -> DataFrame:
 
     A null struct counts as a struct of nulls. Different versions of one account all stay.
     """
-    copies = flatten_documents(collection.read()).groupBy(*LEAVES)
-    kept = checkpoint(copies.agg(F.min("document_id").alias("document_id"), F.count("*").alias("n_copies")))
-    collection.replace(nest_documents(kept))
+    with collection.rewriting() as stored:
+        copies = flatten_documents(stored.rows).groupBy(*LEAVES)
+        kept = checkpoint(copies.agg(F.min("document_id").alias("document_id"), F.count("*").alias("n_copies")))
+        stored.replace(nest_documents(kept))
     return kept.select("document_id", "n_copies")
-
-
-def _comparable(name: str) -> Column:
-    text = match_key(name)
-    if name in _NUMBERS:
-        return F.regexp_replace(F.nullif(text, F.lit("nan")), r"\A([0-9]+)\.0\z", "$1")
-    return text
-
-
-def normalize_addresses(addresses: DataFrame, store: Store) -> DataFrame:
-    """Write one shared record per distinct address, and return each row's `id`, `address_id` and `n_sharing`.
-
-    Case, outer spaces and numbers stored as floats make no difference. A row without street or city could be
-    anywhere, so it stands alone.
-    """
-    parts = list(TABLE_LIMITS["addresses"])
-    keyed = addresses.select("id", *(_comparable(name).alias(name) for name in parts)).selectExpr(
-        "*", "CASE WHEN street_name IS NULL OR city IS NULL THEN id END AS lone_id"
-    )
-    keys = [*parts, "lone_id"]
-    shared = keyed.groupBy(*keys).agg(F.min("id").alias("address_id"), F.count("*").alias("n_sharing"))
-    store.replace(SHARED_ADDRESSES, shared)
-    return lookup(keyed, store.read(SHARED_ADDRESSES), keys, row_id=["id"]).select("id", "address_id", "n_sharing")
-
-
-def write_typed_people(documents: DataFrame, store: Store) -> int:
-    """Write each document's dates, coordinates and time zone offset as typed columns, and return how many rows.
-
-    Text that does not wholly fit becomes null and is counted in `n_failed`.
-    """
-    typed = {
-        "dob_date": ("birth_date", utc_day(conversions.instant("dob_date"))),
-        "registered_date": ("registered_at", conversions.instant("registered_date")),
-        "latitude": ("latitude", conversions.degrees("latitude", 90)),
-        "longitude": ("longitude", conversions.degrees("longitude", 180)),
-        "tz_offset": ("utc_offset_minutes", conversions.utc_offset_minutes("tz_offset")),
-    }
-    converted = flatten_documents(documents, ["uuid", *typed]).select(
-        "document_id", "uuid", *(value.alias(name) for name, value in typed.values()), _n_filled(typed).alias("n_given")
-    )
-    n_failed = F.col("n_given") - _n_filled(name for name, _ in typed.values())
-    return store.replace(TYPED_PEOPLE, converted.withColumn("n_failed", n_failed).drop("n_given"))
-
-
-def _n_filled(names: Iterable[str]) -> Column:
-    return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))

@@ -89,7 +89,8 @@ def learn_missing_country(documents: DataFrame, store: Store) -> DataFrame:
 
     The model is saved in the store, together with its accuracy on the held-out accounts.
     """
-    split = "CASE WHEN country IS NULL THEN 'missing' WHEN right(uuid, 1) IN ('0', '1', '2') THEN 'test' ELSE 'train' END"
+    held_out = "right(uuid, 1) IN ('0', '1', '2')"
+    split = f"CASE WHEN country IS NULL THEN 'missing' WHEN {held_out} THEN 'test' ELSE 'train' END"
     accounts = checkpoint(stored_accounts(documents, ["country", *CLUES]).withColumn("split", F.expr(split)))
     model = CountryModel.fit(accounts.where("split = 'train'"))
     guessed = model.predict(accounts)

@@ -56,7 +56,8 @@ def with_features(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     for side, key in (("a", "left_document"), ("b", "right_document")):
         described = flat.select(F.col("document_id").alias(key), traits.alias(side))
         joined = lookup(joined, described, [key], "inner", row_id=["review_id"], keys_like=pairs)
-    return joined.selectExpr(*pairs.columns, *(f"double(({sql}) <=> true) AS {name}" for name, sql in _features().items()))
+    features = [f"double(({sql}) <=> true) AS {name}" for name, sql in _features().items()]
+    return joined.selectExpr(*pairs.columns, *features)
 
 
 @dataclass(frozen=True)

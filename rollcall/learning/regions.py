@@ -42,7 +42,9 @@ def assign_regions(documents: DataFrame, n_regions: int = N_REGIONS) -> DataFram
 def _account_points(documents: DataFrame) -> DataFrame:
     """Accounts with unit vectors. Each pole, and each point of the date line, has one vector however it is written."""
     accounts = stored_accounts(documents, ["latitude", "longitude"])
-    located = accounts.select("uuid", degrees("latitude", 90).alias("latitude"), degrees("longitude", 180).alias("longitude"))
+    located = accounts.select(
+        "uuid", degrees("latitude", 90).alias("latitude"), degrees("longitude", 180).alias("longitude")
+    )
     east = "radians(CASE WHEN abs(latitude) = 90 THEN 0 WHEN longitude = -180 THEN 180 ELSE longitude END)"
     return located.dropna().selectExpr(
         "*",

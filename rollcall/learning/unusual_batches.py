@@ -40,7 +40,8 @@ _MEASURES = {
 
 def measure_envelopes(rows: DataFrame, text: Column, *keep: str) -> DataFrame:
     """Each envelope's size and measures, worked out within its row. Those of an unreadable one are null."""
-    parsed = rows.select(*keep, F.octet_length(text).cast("bigint").alias("n_bytes"), envelopes.results(text, person_type()).alias("persons"))
+    n_bytes = F.octet_length(text).cast("bigint")
+    parsed = rows.select(*keep, n_bytes.alias("n_bytes"), envelopes.results(text, person_type()).alias("persons"))
     counted = parsed.withColumn("n_persons", F.array_size("persons"))
     return counted.selectExpr(*keep, "n_bytes", "n_persons", *(f"{m.sql} AS {name}" for name, m in _MEASURES.items()))
 

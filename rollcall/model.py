@@ -35,6 +35,7 @@ LEAF_PATHS = {
 LEAVES = tuple(LEAF_PATHS)
 INT_LEAVES = ("street_number", "postcode", "dob_age", "registered_age")
 ADDRESS_LEAVES = ("street_number", "street_name", "city", "state", "country", "postcode")
+ADDRESS_NUMBERS = ("street_number", "postcode")
 
 # The text columns of each relational table, after its id, with their limits in characters.
 TABLE_LIMITS = {

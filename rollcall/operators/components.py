@@ -47,10 +47,10 @@ def _local_roots(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame
     both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").hint("rebalance", "a")
     hashed = both_ways.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
 
-    def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contract_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_contract_chunk, _chunks(batches, edges_in_memory))
 
-    return checkpoint(hashed.mapInArrow(contract, "node string, root string"))
+    return checkpoint(hashed.mapInArrow(contract_chunks, "node string, root string"))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

@@ -21,6 +21,7 @@ _SLICE = "_slice"
 
 class Numbered(NamedTuple):
     rows: DataFrame
+    n_rows: int
     n_numbers: int
 
 
@@ -39,12 +40,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
         sliced = checkpoint(units.withColumns(marks).where("_unit = 1").drop("_unit"))
     else:
         sliced = checkpoint(rows.withColumns(marks))
-    slices = sorted(collect_control(sliced.groupBy(_SLICE).agg(F.min(name), F.expr(f"sum({size or 1})"))))
-    *starts, end = accumulate((taken for _, _, taken in slices), initial=start)
-    shifts = {index: first - least for (index, least, _), first in zip(slices, starts, strict=True)}
+    summary = [f"min({name}) AS least", "count(*) AS n_rows", f"sum({size or 1}) AS n_numbers"]
+    slices = sorted(collect_control(sliced.groupBy(_SLICE).agg(*map(F.expr, summary))))
+    *starts, end = accumulate((row.n_numbers for row in slices), initial=start)
+    shifts = {row[_SLICE]: first - row.least for row, first in zip(slices, starts, strict=True)}
     by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
     numbered = sliced.withColumn(name, F.expr(f"{name} + array({by_slice})[{_SLICE}]"))
-    return Numbered(numbered.drop(_SLICE), end - start)
+    return Numbered(numbered.drop(_SLICE), sum(row.n_rows for row in slices), end - start)
 
 
 class Running(NamedTuple):

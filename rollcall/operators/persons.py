@@ -15,8 +15,12 @@ def message_text() -> Column:
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Each message as text, with its position and event time. Nothing is parsed or dropped."""
-    return messages.select(*POSITION, message_text().alias("json_value"), F.col("msg_time").alias("event_time"))
+    """Each message as text, with its position and event time. Nothing is parsed or dropped.
+
+    Bytes that are not UTF-8 become U+FFFD, since many readers of the result would stop at them.
+    """
+    text = F.make_valid_utf8(message_text())
+    return messages.select(*POSITION, text.alias("json_value"), F.col("msg_time").alias("event_time"))
 
 
 def flat_columns(leaves: Sequence[str] = LEAVES, person: str | None = None) -> list[str]:
@@ -47,9 +51,9 @@ def explode_persons(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.selectExpr(*keep, "posexplode(coalesce(persons, array())) AS (pos, person)")
 
 
-def nested_persons(messages: DataFrame) -> DataFrame:
+def nested_persons(messages: DataFrame, leaves: Sequence[str] = LEAVES) -> DataFrame:
     """One row per person on the topic: its message's time and position, `pos` and the struct `person`."""
-    return explode_persons(with_persons(messages), "msg_time", *POSITION)
+    return explode_persons(with_persons(messages, leaves), "msg_time", *POSITION)
 
 
 def read_persons(

@@ -53,7 +53,7 @@ def length_violations(persons: DataFrame) -> DataFrame:
         for table, limits in TABLE_LIMITS.items()
         for column, limit in limits.items()
     )
-    measured = persons.where(_PERSON_IS_OVERLONG).selectExpr(*LOG_ORDER, f"inline(array({checks}))")
+    measured = persons.selectExpr(*LOG_ORDER, f"inline(array({checks}))")
     return measured.where("actual_length > max_length")
 
 

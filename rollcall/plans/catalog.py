@@ -2,14 +2,19 @@
 
 import inspect
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from types import ModuleType
 
 from rollcall.plans import loading, maintenance, models, producing, reading, reports, streams
 
-PLANS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: plan
-    for module in (producing, reading, loading, maintenance, reports, models, streams)
-    for name, plan in vars(module).items()
-    if inspect.isfunction(plan) and plan.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+PLANS = public_functions(producing, reading, loading, maintenance, reports, models, streams)

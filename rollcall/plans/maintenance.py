@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import sha256_hex
-from rollcall.jobs import backfill, erasure, evolution, quality, recovery, repair, resume, upserts
+from rollcall.jobs import backfill, derived, erasure, evolution, quality, recovery, repair, resume, upserts
 from rollcall.model import LEAVES, LOG_ORDER, POSITION
 from rollcall.operators.lines import message_lines
 from rollcall.operators.persons import flatten_documents
@@ -68,9 +68,7 @@ def backfill_day(spark: SparkSession, folder: str, day: date = date(2025, 4, 18)
 def resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """Resume every sink from its committed offsets. Returns backlog and possible loss per sink and partition."""
     export, store = Export(spark, folder), new_store(spark)
-    with store.transaction() as change:
-        change.define(resume.OFFSETS, export.read("sink_offsets").schema)
-        change.attach(resume.OFFSETS, export.path("sink_offsets"))
+    store.replace(resume.OFFSETS, export.read("sink_offsets"))
     return resume.resume_sinks(export.messages(), store)
 
 
@@ -83,22 +81,22 @@ def recover_postcodes(spark: SparkSession, folder: str) -> DataFrame:
 def evolve_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Reload archive and topic under a widened schema. Returns the new collection's fields and how full each is."""
     export, collection = Export(spark, folder), new_collection(spark)
-    lines = export.read("archive_lines").select("json_value").union(message_lines(export.read("topic_records")))
-    evolution.evolve_collection(lines, collection)
+    evolution.evolve_collection(export.archive_lines(), export.messages(), collection)
     return evolution.describe_fields(collection.read())
 
 
 def erase_people(spark: SparkSession, folder: str) -> DataFrame:
     """Erase the people who asked for it from collection and tables. Returns every removed row."""
     export = Export(spark, folder)
-    return erasure.erase_people(new_tables(spark, export), new_collection(spark, export), export.read("erasure_requests"))
+    requests = export.read("erasure_requests")
+    return erasure.erase_people(new_tables(spark, export), new_collection(spark, export), requests)
 
 
 def erase_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the people who asked for it out of the archived envelopes. Returns every line as it then reads."""
     export = Export(spark, folder)
     requests = export.read("erasure_requests")
-    return erasure.erase_from_archive(export.archive_lines(), requests, new_archive(spark), new_store(spark))
+    return erasure.erase_from_archive(new_archive(spark), requests, new_store(spark), export.archive_lines())
 
 
 def upsert_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,11 +145,11 @@ def migrate_stored_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Give equal addresses one shared record. Returns the record of every stored row."""
-    return repair.normalize_addresses(Export(spark, folder).read("stored_addresses"), new_store(spark))
+    return derived.normalize_addresses(Export(spark, folder).read("stored_addresses"), new_store(spark))
 
 
 def typed_people(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' dates, coordinates and offsets as typed columns. Returns that table."""
     store = new_store(spark)
-    repair.write_typed_people(Export(spark, folder).documents(), store)
-    return store.read(repair.TYPED_PEOPLE)
+    derived.write_typed_people(Export(spark, folder).documents(), store)
+    return store.read(derived.TYPED_PEOPLE)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions import envelopes
 from rollcall.functions.text import sha256_hex
+from rollcall.jobs.quality import overlong_values
 from rollcall.model import LOG_ORDER, POSITION, RELATIONAL_LEAVES, TABLE_LIMITS
 from rollcall.operators import documents, persons, relational
 from rollcall.operators.lines import bundle_lines
@@ -86,7 +87,7 @@ def int_to_varchar(spark: SparkSession, folder: str) -> DataFrame:
 
 def varchar_length_check(spark: SparkSession, folder: str) -> DataFrame:
     """Every value on the topic that is too long for its relational column."""
-    return relational.length_violations(relational.checked_persons(Export(spark, folder).messages()))
+    return overlong_values(Export(spark, folder).messages())
 
 
 def serial_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analytics import feed, history, identity, population, profiling, sketches, stores
+from rollcall.jobs import derived
 from rollcall.plans.scratch import new_store
-from rollcall.runtime import in_parallel
 from rollcall.sources.export import Export
 
 
@@ -32,7 +32,7 @@ def topic_audit(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_stores(spark: SparkSession, folder: str) -> DataFrame:
     """The people that are missing or repeated in archive, users table or collection."""
     export = Export(spark, folder)
-    return stores.reconcile_stores(export.archive_lines(), export.read("stored_users"), export.documents())
+    return stores.reconcile_stores(export.archive_lines(), export.tables(), export.documents())
 
 
 def id_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +58,8 @@ def person_changes(spark: SparkSession, folder: str) -> DataFrame:
 def address_history(spark: SparkSession, folder: str) -> DataFrame:
     """Write each account's addresses as versions with validity periods. Returns that table."""
     store = new_store(spark)
-    store.replace("address_history", history.address_history(Export(spark, folder).messages()))
-    return store.read("address_history")
+    derived.write_address_history(Export(spark, folder).messages(), store)
+    return store.read(derived.ADDRESS_HISTORY)
 
 
 def username_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +77,8 @@ def identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write one master record per real person, and the map from accounts to them. Returns the master table."""
     store = new_store(spark)
-    tables = identity.golden_records(Export(spark, folder).documents())._asdict()
-    with store.transaction() as change:
-        in_parallel(spark, lambda name: change.replace(name, tables[name]), tables)
-    return store.read("people")
+    derived.write_golden_records(Export(spark, folder).documents(), store)
+    return store.read(derived.MASTER_PEOPLE)
 
 
 def similar_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,8 +104,8 @@ def registration_cohorts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Save a sketch of each day's accounts. Returns the estimates per day and to date that follow from them."""
     store = new_store(spark)
-    store.replace("account_sketches", sketches.daily_account_sketches(Export(spark, folder).messages()))
-    return sketches.accounts_by_day(store.read("account_sketches"))
+    derived.update_account_sketches(Export(spark, folder).messages(), store)
+    return sketches.accounts_by_day(store.read(derived.ACCOUNT_SKETCHES))
 
 
 def approx_signup_age_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,7 +47,8 @@ def new_collection(spark: SparkSession, export: Export | None = None) -> FolderC
 
 
 def new_stores(spark: SparkSession, export: Export | None = None) -> Stores:
-    return Stores(new_archive(spark, export), new_tables(spark, export), new_collection(spark, export), new_store(spark))
+    archive, tables, collection = new_archive(spark, export), new_tables(spark, export), new_collection(spark, export)
+    return Stores(archive, tables, collection, rejects=new_store(spark))
 
 
 def contents(stores: Stores) -> dict[str, DataFrame]:

@@ -10,7 +10,9 @@ cells AS (
                      WHEN 'postcode' THEN raw ->> '$.location.postcode'
                      WHEN 'dob_age' THEN raw ->> '$.dob.age'
                      WHEN 'registered_age' THEN raw ->> '$.registered.age' END AS sent
-    FROM (SELECT *, unnest(json_keys(fields)) AS leaf FROM (SELECT pos, raw, to_json(person) AS fields FROM topic_persons))
+    FROM (
+        SELECT *, unnest(json_keys(fields)) AS leaf FROM (SELECT pos, raw, to_json(person) AS fields FROM topic_persons)
+    )
 )
 SELECT leaf, count(pos) AS n_persons, count(pos) - count(content) AS n_null,
        count(sent) FILTER (content IS NULL) AS n_lost, count(*) FILTER (trim(content, ' ') = '') AS n_blank,

@@ -7,6 +7,7 @@ stores(store, rows_before, rows_written) AS (
     UNION ALL SELECT 'addresses', count(*), (FROM loaded) FROM stored_addresses
     UNION ALL SELECT 'logins', count(*), (FROM loaded) FROM stored_logins
     UNION ALL SELECT 'contacts', count(*), (FROM loaded) FROM stored_contacts
-    UNION ALL SELECT 'documents', count(*), (SELECT count(*) FROM elements WHERE source <> 'archive') FROM stored_documents
+    UNION ALL
+    SELECT 'documents', count(*), (SELECT count(*) FROM elements WHERE source <> 'archive') FROM stored_documents
 )
 SELECT *, if(store = 'archive', 0, rows_before) + rows_written AS rows_after FROM stores

@@ -1,6 +1,7 @@
 WITH RECURSIVE
 walk AS (
-    SELECT msg_partition, msg_offset, msg_time, '' AS route, root AS node FROM topic_envelopes WHERE json_type(root) = 'OBJECT'
+    SELECT msg_partition, msg_offset, msg_time, '' AS route, root AS node
+    FROM topic_envelopes WHERE json_type(root) = 'OBJECT'
     UNION ALL
     SELECT msg_partition, msg_offset, msg_time,
            route || coalesce('.' || unnest(json_keys(node)), '[]'),

@@ -4,7 +4,8 @@ named AS (
            string_split(lower(replace(trim(first_name, ' '), 'İ', 'i̇')) || ' '
                         || lower(replace(trim(last_name, ' '), 'İ', 'i̇')), '') AS letters
     FROM accounts
-    WHERE trim(first_name, ' ') <> '' AND trim(last_name, ' ') <> '' AND trim(dob_date, ' ') <> '' AND trim(country, ' ') <> ''
+    WHERE trim(first_name, ' ') <> '' AND trim(last_name, ' ') <> ''
+      AND trim(dob_date, ' ') <> '' AND trim(country, ' ') <> ''
 ),
 pairs AS (
     SELECT a.uuid AS left_uuid, b.uuid AS right_uuid, a.letters AS one, b.letters AS other,

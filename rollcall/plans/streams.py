@@ -7,43 +7,23 @@ from rollcall.functions import envelopes
 from rollcall.functions.clock import SLOT, period_start
 from rollcall.functions.text import sha256_hex
 from rollcall.jobs.publishing import REJECTED_RESPONSES
-from rollcall.model import POSITION, TABLES
-from rollcall.operators.documents import origin_of_document
+from rollcall.model import POSITION
 from rollcall.operators.persons import message_text
 from rollcall.operators.responses import with_request
-from rollcall.plans.scratch import new_store, new_stores, new_topic
+from rollcall.plans.scratch import new_store, new_topic
 from rollcall.runtime import scratch_folder, union_all
 from rollcall.sources.export import Export
-from rollcall.streaming import accounts, ingest, monitoring
+from rollcall.streaming import accounts, ingest
+from rollcall.streaming.delays import PublishDelays
+from rollcall.streaming.outages import Outages
 from rollcall.streaming.runner import StreamRun
+from rollcall.streaming.windows import LoadCounts, RejectRates
 
 
 def _until_caught_up(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_folder(spark))
 
 
-def incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the older messages, stop, and restart for the newer ones. Returns what the stores hold of each message."""
-    messages = Export(spark, folder).read("topic_records")
-    topic, stores, run = new_topic(spark), new_stores(spark), _until_caught_up(spark)
-    time = F.unix_seconds("msg_time")
-    middle = messages.select(F.avg(time)).first()[0]
-    for arrivals in (time <= middle, time > middle):
-        topic.mirror(messages.where(arrivals))
-        ingest.ingest(topic.stream(), stores, run).awaitTermination()
-
-    tables = stores.tables.read()
-    rows_by_id = union_all(tables[table].selectExpr("id", f"1 AS n_{table}") for table in TABLES)
-    traces = [
-        messages.select(*POSITION),
-        stores.archive.origins().selectExpr(*POSITION, "1 AS n_lines"),
-        rows_by_id.join(stores.tables.origins(), "id"),
-        stores.collection.read().select(*origin_of_document(), F.lit(1).alias("n_documents")),
-    ]
-    counts = ["n_lines", *(f"n_{table}" for table in TABLES), "n_documents"]
-    return union_all(traces).groupBy(*POSITION).agg(*(F.count(name).alias(name) for name in counts))
-
-
 def stream_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the response stream to an empty topic. Returns requests, messages and persons per five-minute slot."""
     topic, rejects = new_topic(spark), new_store(spark)
@@ -98,27 +78,28 @@ def stream_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and documents per five-minute run window of the topic stream."""
-    counts = monitoring.LoadCounts(spark, scratch_folder(spark))
+    counts = LoadCounts(spark, scratch_folder(spark))
     counts.follow(Export(spark, folder).stream("topic_records"), _until_caught_up(spark)).awaitTermination()
     return counts.read()
 
 
 def stream_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The share of the topic stream's messages that load nobody into the tables, over a sliding hour."""
-    rates = monitoring.RejectRates(spark, scratch_folder(spark))
+    rates = RejectRates(spark, scratch_folder(spark))
     rates.follow(Export(spark, folder).stream("topic_records"), _until_caught_up(spark)).awaitTermination()
     return rates.read()
 
 
 def stream_publish_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted response's delay on its way to the topic, from both streams."""
-    export, delays = Export(spark, folder), monitoring.PublishDelays(spark, scratch_folder(spark))
-    delays.follow(export.stream("api_responses"), export.stream("topic_records"), _until_caught_up(spark)).awaitTermination()
+    export, delays = Export(spark, folder), PublishDelays(spark, scratch_folder(spark))
+    responses, messages = export.stream("api_responses"), export.stream("topic_records")
+    delays.follow(responses, messages, _until_caught_up(spark)).awaitTermination()
     return delays.read()
 
 
 def stream_api_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The failed requests of the response stream, grouped into outages."""
-    outages = monitoring.Outages(spark, scratch_folder(spark))
+    outages = Outages(spark, scratch_folder(spark))
     outages.follow(Export(spark, folder).stream("api_responses"), _until_caught_up(spark)).awaitTermination()
     return outages.read()

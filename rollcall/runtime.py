@@ -24,10 +24,13 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONTROL_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
+
+# A small dictionary still serves columns like country, and is given up early on names and emails, where building it
+# would double the time of the write.
+WRITE_OPTIONS = {"parquet.dictionary.page.size": "32768", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _MAX_PARALLEL_ACTIONS = 8
-# A staged table is read only a few times, which does not repay building dictionaries.
-_STAGING_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,7 +69,7 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFra
     spark = rows.sparkSession
     shared = Folder(spark, shared_folder(spark))
     with shared.temporary("rollcall-staged-") as name:
-        rows.write.options(**_STAGING_OPTIONS).parquet(shared / name, partitionBy=partition_by)
+        rows.write.options(**WRITE_OPTIONS).parquet(shared / name, partitionBy=partition_by)
         yield spark.read.schema(rows.schema).parquet(shared / name)
 
 
@@ -84,6 +87,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark `n_rows` rows of a few numbers each for a broadcast, if that is at most some 50 MB. More are shuffled."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives to a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

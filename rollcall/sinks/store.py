@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rollcall.files import Folder
-from rollcall.runtime import control_frame
+from rollcall.runtime import WRITE_OPTIONS, control_frame
 
-_WRITE_OPTIONS = {"ignoreNullFields": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_OPTIONS = {**WRITE_OPTIONS, "ignoreNullFields": "false"}
 
 
 class Step(NamedTuple):

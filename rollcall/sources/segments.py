@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.files import Folder
+from rollcall.runtime import WRITE_OPTIONS
 from rollcall.sinks.store import Step
 
 # Bounds an increment, so that a stream catching up on a backlog commits its progress along the way.
@@ -39,7 +40,7 @@ class SegmentFolder:
         segment = _segment_of(step or Step("once", uuid.uuid4().hex))
         if not self._folder.exists(segment):
             with self._folder.temporary("_drafts/") as draft:
-                rows.write.parquet(self._folder / draft)
+                rows.write.options(**WRITE_OPTIONS).parquet(self._folder / draft)
                 self._folder.move(draft, segment)
         return self._read(segment)
 

@@ -77,16 +77,16 @@ class KafkaTopic:
 
     def read(self) -> DataFrame:
         options = self._read_options(endingOffsets="latest")
-        return self.spark.read.format("kafka").options(**options).load().selectExpr(*_FROM_KAFKA)
+        return self.spark.read.load(format="kafka", **options).selectExpr(*_FROM_KAFKA)
 
     def stream(self) -> DataFrame:
         options = self._read_options(maxOffsetsPerTrigger=str(_MAX_MESSAGES_PER_INCREMENT))
-        return self.spark.readStream.format("kafka").options(**options).load().selectExpr(*_FROM_KAFKA)
+        return self.spark.readStream.load(format="kafka", **options).selectExpr(*_FROM_KAFKA)
 
     def publish(self, messages: DataFrame, step: Step | None = None) -> int:
         sent = Observation()
         records = messages.selectExpr(*_TO_KAFKA).observe(sent, F.count("*").alias("rows"))
-        records.write.format("kafka").options(**self._options, topic=self._name).mode("append").save()
+        records.write.save(format="kafka", mode="append", topic=self._name, **self._options)
         return sent.get["rows"]
 
 
@@ -124,7 +124,7 @@ class FolderTopic:
         if self._segments.has_applied(step):
             return 0
         numbered = number_rows(messages.select("msg_value", "msg_headers"), [], "turn", start=0)
-        if numbered.n_numbers:
+        if numbered.n_rows:
             ends = ", ".join(f"{offset}L" for offset in self._end_offsets())
             positioned = numbered.rows.withColumn("topic", F.lit(self._name)).selectExpr(
                 "topic",
@@ -137,7 +137,7 @@ class FolderTopic:
                 "msg_headers",
             )
             self._segments.append(positioned, step)
-        return numbered.n_numbers
+        return numbered.n_rows
 
     def mirror(self, messages: DataFrame) -> None:
         """Append messages read from another topic, keeping their positions and times."""

@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollcall.model import LEAVES, LOG_ORDER
 from rollcall.operators.persons import flatten_documents, last_per_key, topic_persons
-from rollcall.operators.skew import drop_repeats
-from rollcall.runtime import spread
+from rollcall.runtime import spread, staged
 from rollcall.sinks.store import Step, Store
 from rollcall.streaming.runner import StreamRun
 from rollcall.streaming.tables import MergedTable
@@ -16,7 +15,8 @@ NEW_ACCOUNTS = "new_accounts"
 
 
 def _merge_sightings(rows: DataFrame) -> DataFrame:
-    return last_per_key(rows, ["uuid"], ["last_seen", *LOG_ORDER], first_seen=F.min("first_seen"), n_seen=F.sum("n_seen"))
+    totals = {"first_seen": F.min("first_seen"), "n_seen": F.sum("n_seen")}
+    return last_per_key(rows, ["uuid"], ["last_seen", *LOG_ORDER], **totals)
 
 
 def _summarise(messages: DataFrame) -> DataFrame:
@@ -42,14 +42,19 @@ class CurrentPeople:
 
 
 def announce_new_accounts(messages: DataFrame, documents: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
-    """Append one row for each account that `documents` does not have, in the increment that first brings it."""
-    first_sightings = drop_repeats(
-        topic_persons(messages, ["uuid", "email"]).where("uuid IS NOT NULL").select("uuid", *LOG_ORDER, "email"), ["uuid"]
-    )
-    known = flatten_documents(documents, ["uuid"]).select("uuid").distinct()
+    """Append one row for each account that `documents` does not have, in the increment that first brings it.
 
-    def announce(sighted: DataFrame, step: Step) -> None:
-        store.append(NEW_ACCOUNTS, sighted.join(known, "uuid", "left_anti"), step)
-
-    store.create(NEW_ACCOUNTS, first_sightings.schema)
-    return run.each_stateful_increment(first_sightings, announce)
+    The announcements are their own state: an account is announced unless it is stored or has been announced before.
+    """
+    sightings = topic_persons(messages, ["uuid", "email"]).where("uuid IS NOT NULL").select("uuid", *LOG_ORDER, "email")
+    stored = flatten_documents(documents, ["uuid"]).select("uuid")
+
+    def announce(increment: DataFrame, step: Step) -> None:
+        known = stored.union(store.read(NEW_ACCOUNTS).select("uuid")).distinct()
+        with staged(last_per_key(increment, ["uuid"], LOG_ORDER)) as sighted:
+            # Spark broadcasts a small increment to the known accounts, which are then scanned but never shuffled.
+            recognised = known.join(sighted, "uuid", "left_semi")
+            store.append(NEW_ACCOUNTS, sighted.join(recognised, "uuid", "left_anti"), step)
+
+    store.create(NEW_ACCOUNTS, sightings.schema)
+    return run.each_increment(sightings, announce)

@@ -44,7 +44,8 @@ def drop_retries(messages: DataFrame, output: Topic, run: StreamRun) -> Streamin
     valued = messages.where("msg_value IS NOT NULL").withColumn("digest", F.unhex(sha256_hex("msg_value")))
     position = "map('source_partition', string(msg_partition), 'source_offset', string(msg_offset))"
     others = "map_filter(coalesce(msg_headers, map()), (name, _) -> name NOT IN ('source_partition', 'source_offset'))"
-    passed = drop_repeats(valued, ["digest"]).selectExpr("msg_value", f"map_concat({others}, {position}) AS msg_headers")
+    headers = f"map_concat({others}, {position}) AS msg_headers"
+    passed = drop_repeats(valued, ["digest"]).selectExpr("msg_value", headers)
     return run.each_stateful_increment(passed, output.publish)
 
 

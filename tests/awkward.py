@@ -57,6 +57,8 @@ UNREADABLE = [
     '{"info": {"batch": "bad-escape"}, "results": [{"cell": "a\\q}]}',
 ]
 
+_MISSHAPEN = {"name": "flat", "location": [1], "dob": None, "Email": "x", "tags": [[1], {"a.b": 2}]}
+
 READABLE = [
     envelope(_ada(), _ada(), None, {}, batch="b1"),
     envelope(batch="empty"),
@@ -64,7 +66,7 @@ READABLE = [
     json.dumps({"results": [_ada(email=" ZOE@mail.example ", username="ZOE1 ", uuid="U-ADA")]}, indent=1) + "\r\n",
     envelope(
         _ada(uuid="u-types", street_number=12.0, postcode=3_000_000_000, dob_age="35", phone=5550100, cell=True),
-        {**_ada(uuid="u-shapes"), "name": "flat", "location": [1], "dob": None, "Email": "x", "tags": [[1], {"a.b": 2}]},
+        {**_ada(uuid="u-shapes"), **_MISSHAPEN},
         _ada(uuid="u-types", street_number={"number": 1}, postcode=-7, registered_age=1.5, title=""),
         batch="b2",
     ),
@@ -124,18 +126,21 @@ def _documents() -> list[dict]:
         for n in range(size)
     ]
     names = ["Zoë", "zoë ", "Zoe", "Zo", "oZë", "Zoëëë", "Zoë", "😀oë", "Maria", " "]
-    namesakes = [{**ADA, "uuid": f"name-{n}", "first_name": name, "email": None, "cell": ""} for n, name in enumerate(names)]
+    namesakes = [
+        {**ADA, "uuid": f"name-{n}", "first_name": name, "email": None, "cell": ""} for n, name in enumerate(names)
+    ]
+    at_the_limit = {"gender": "é" * 10, "username": "u" * 100 + "   "}
     others = [
         ADA,
         ADA,
         {**ADA, "postcode": None, "email": "older@mail.example"},
         {**ADA, "postcode": None, "city": "Elsewhere", "phone": " ", "gender": " FEMALE "},
         {**ADA, "uuid": None, "postcode": None, "email": " Zoe@Mail.Example"},
-        {**ADA, "uuid": "u-edge", "gender": "é" * 10, "username": "u" * 100 + "   ", "email": "edge@mail.example", "cell": " "},
+        {**ADA, **at_the_limit, "uuid": "u-edge", "email": "edge@mail.example", "cell": " "},
         {"uuid": "u-rules", "username": "i̇", "email": "5550101"},
         {},
         {"first_name": None, "street_name": None},
-        {"uuid": "t1", "latitude": "90", "longitude": "-180", "tz_offset": "-3:30", "dob_age": 120, "country": "nowhere"},
+        {"uuid": "t1", "latitude": "90", "longitude": "-180", "tz_offset": "-3:30", "dob_age": 120, "country": "no"},
         {"uuid": "t2", "latitude": "90.1", "longitude": "1e1", "tz_offset": "14:01", "dob_age": 121, "city": " "},
         {"uuid": "t3", "latitude": "1.", "longitude": "+5", "tz_offset": "-0:05", "dob_age": -1, "gender": " "},
         {"uuid": "t4", "latitude": "1\n", "tz_offset": "1:60", "dob_date": "2024-02-29T23:59:59.000Z", "dob_age": 0},
@@ -147,11 +152,12 @@ def _documents() -> list[dict]:
 
 def _stored_tables() -> dict[str, list[dict]]:
     user = {name: ADA[name] for name in ("gender", "first_name", "last_name", "title", "email", "username")}
-    users = [user, {**user, "title": "Ms  "}, {}, {"email": " EDGE@mail.example"}, {"gender": "x" * 11}, user, user, {"email": ""}]
+    users = [user, {**user, "title": "Ms  "}, {}, {"email": " EDGE@mail.example"}, {"gender": "x" * 11}]
+    users += [user, user, {"email": ""}]
     address = {"street_name": "Sample Road", "city": "Testville", "state": "", "country": "Nowhere"}
     numbers = [("12.0", "NaN"), ("12", "nan"), ("-3.0", "007.0"), ("12.5", " 1.0"), ("1.0\n", ""), ("12", None)]
     addresses = [{**address, "street_number": number, "postcode": postcode} for number, postcode in numbers]
-    addresses += [{**addresses[0], "street_name": " SAMPLE ROAD ", "state": None}, {"city": "Testville"}, {"city": "Testville"}]
+    addresses += [{**addresses[0], "street_name": " SAMPLE ROAD ", "state": None}, *[{"city": "Testville"}] * 2]
     ids = {
         "users": [-70, -64, 0, 1, 63, 64, 66, 2**40],
         "addresses": [-70, 2, 3, 4, 5, 200, 201, 202, 2**41],
@@ -167,8 +173,10 @@ def _stored_tables() -> dict[str, list[dict]]:
 
 def tables() -> dict[str, list[dict]]:
     lines = [*READABLE, *UNREADABLE, OVERLONG, READABLE[1], READABLE[1], "only archived"]
-    positions = [("archive", 0, 101), ("archive", 7, 5), ("archive", 9, 7), ("archive", 30, 1), ("Archive/2 ", 0, 104), ("", 0, 98)]
-    emails = ["ZOE@mail.example ", "zoe@mail.example", "edge@mail.example", "hot1@mail.example", "", " ", None, "nobody"]
+    positions = [("archive", 0, 101), ("archive", 7, 5), ("archive", 9, 7), ("archive", 30, 1)]
+    positions += [("Archive/2 ", 0, 104), ("", 0, 98)]
+    emails = ["ZOE@mail.example ", "zoe@mail.example", "edge@mail.example", "hot1@mail.example", "", " ", None, "?"]
+    requests = [{"erasure_id": n, "email": email, "received_at": at()} for n, email in enumerate(emails)]
     pairs = [(n, n + 1, [True, False, None][n % 3]) for n in range(60, 94)] + [(1, 999, True), (81, 81, True)]
     return {
         "topic_records": _topic(),
@@ -177,7 +185,7 @@ def tables() -> dict[str, list[dict]]:
         "stored_documents": _documents(),
         **_stored_tables(),
         "sink_offsets": [{"sink": sink, "msg_partition": part, "next_offset": n} for sink, part, n in positions],
-        "erasure_requests": [{"erasure_id": n, "email": email, "received_at": at()} for n, email in enumerate(emails)] * 2,
+        "erasure_requests": requests * 2,
         "match_reviews": [
             {"review_id": n, "left_document": f"{left:024x}", "right_document": f"{right:024x}", "same_person": verdict}
             for n, (left, right, verdict) in enumerate(pairs)
