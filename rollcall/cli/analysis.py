@@ -138,7 +138,7 @@ def train_envelopes(archive, store):
     """Learn from the archive what usual envelopes look like, and save the model."""
     model = EnvelopeModel.fit(archive.read())
     model.save(store)
-    return model.ranges
+    return model.quantiles
 
 
 def flag_messages(topic, store, output=None):

@@ -1,8 +1,8 @@
 """Messages that do not look like the envelopes in the archive.
 
-Each envelope is reduced to a few measures of size and content. The model is the usual range of each measure, taken
-from quantiles so that the odd lines in the archive do not stretch it. A message scores by how far its worst measure
-lies outside that range, and that measure is given as the reason.
+Each envelope is reduced to a few measures of size and content, and the model is a few quantiles of each. A value is
+unusual if it is both far from the middle half of the archive and rare in it: the first keeps small deviations from
+counting, the second keeps everyday flaws from counting. A message scores by its worst measure, which is the reason.
 """
 
 from dataclasses import dataclass
@@ -16,7 +16,11 @@ from rollcall.model import LEAF_PATHS, POSITION, person_type
 from rollcall.operators.persons import message_text
 from rollcall.sinks.store import Store
 
-_USUAL_QUANTILES = [0.05, 0.95]
+_QUANTILES = [0.05, 0.25, 0.75, 0.95]
+# Tukey's fence for values that are far out, in widths of the middle half.
+_FENCE = 3
+# A value that only equals a tail quantile may be a common one.
+_BEYOND = 1.001
 _N_FILLED = " + ".join(f"int(person.{path} IS NOT NULL)" for path in LEAF_PATHS.values())
 _LONGEST = ", ".join(f"char_length(string(person.{path}))" for path in LEAF_PATHS.values())
 
@@ -48,19 +52,19 @@ def measure_envelopes(rows: DataFrame, text: Column, *keep: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class EnvelopeModel:
-    """The low and high end of each measure's usual range. A measure without any example has none."""
+    """The 5%, 25%, 75% and 95% quantile of each measure. A measure without any example has none."""
 
-    ranges: dict[str, list[float]]
+    quantiles: dict[str, list[float]]
 
     @classmethod
     def fit(cls, lines: DataFrame) -> "EnvelopeModel":
         """Learn from archived lines, in one pass."""
         measured = measure_envelopes(lines, F.col("json_value"))
-        ranges = measured.select(*(F.percentile_approx(name, _USUAL_QUANTILES).alias(name) for name in _MEASURES))
-        return cls({name: ends for name, ends in ranges.first().asDict().items() if ends})
+        quantiles = measured.select(*(F.percentile_approx(name, _QUANTILES).alias(name) for name in _MEASURES))
+        return cls({name: found for name, found in quantiles.first().asDict().items() if found})
 
     def save(self, store: Store) -> None:
-        store.note(envelope_model=self.ranges)
+        store.note(envelope_model=self.quantiles)
 
     @classmethod
     def load(cls, store: Store) -> "EnvelopeModel":
@@ -69,14 +73,18 @@ class EnvelopeModel:
     def score(self, messages: DataFrame) -> DataFrame:
         """Each message with its `score`, whether that makes it `unusual`, and if so the `reason`.
 
-        The score is 0 inside all usual ranges and reaches 1, unusual, a whole range's width outside of one. An
-        unreadable message scores 1. Nothing is shuffled, so this works on a stream too.
+        The score is 0 in the middle half of every measure, and reaches 1 where a measure becomes unusual. A message
+        without persons scores at least 1. Nothing is shuffled, so this works on a stream too.
         """
-        findings = ["struct(double(n_persons IS NULL) AS score, 'unreadable' AS reason)"]
-        for name, (low, high) in self.ranges.items():
-            margin = max(high - low, _MEASURES[name].least_margin)
-            findings.append(f"struct(({low!r}D - {name}) / {margin!r}D AS score, 'low_{name}' AS reason)")
-            findings.append(f"struct(({name} - {high!r}D) / {margin!r}D AS score, 'high_{name}' AS reason)")
+        findings = [
+            "struct(double(n_persons IS NULL) AS score, 'unreadable' AS reason)",
+            "struct(double(n_persons = 0) AS score, 'low_person_count' AS reason)",
+        ]
+        for name, (rare_low, low, high, rare_high) in self.quantiles.items():
+            far = max(_FENCE * (high - low), _MEASURES[name].least_margin)
+            below, above = max(far, _BEYOND * (low - rare_low)), max(far, _BEYOND * (rare_high - high))
+            findings.append(f"struct(({low!r}D - {name}) / {below!r}D AS score, 'low_{name}' AS reason)")
+            findings.append(f"struct(({name} - {high!r}D) / {above!r}D AS score, 'high_{name}' AS reason)")
         measured = measure_envelopes(messages, message_text(), *POSITION, "msg_time")
         return measured.withColumn("worst", F.expr(f"array_max(array({', '.join(findings)}))")).selectExpr(
             *POSITION,

@@ -3,16 +3,25 @@ from pathlib import Path
 
 import pytest
 
+from rollcall.jobs.loading import Stores
 from rollcall.session import build_session
+from rollcall.sinks.archive import Archive
+from rollcall.sinks.documents import FolderCollection
+from rollcall.sinks.store import Store
+from rollcall.sinks.tables import FolderTables
+from rollcall.sources.topic import FolderTopic
 from tests import awkward
 from tests.support import settings, write_export
 
+# These plan small inputs the way large ones are: no merging of small partitions, and no automatic broadcasts.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
         "rollcall-tests",
-        "local[4]",
+        "local[8]",
         {
             "spark.driver.memory": "6g",
             "spark.default.parallelism": "2",
@@ -29,9 +38,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small inputs the way large ones are: no merging of small partitions, and no automatic broadcasts."""
-    large = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 
@@ -55,9 +62,38 @@ def empty_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def export(request) -> str:
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def export(spark, request):
     """Each export in turn. The awkward one is tiny, so it is also made to spread over many partitions."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_export")
+    with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):
+        yield request.getfixturevalue(f"{request.param}_export")
+
+
+@pytest.fixture
+def store(spark, tmp_path) -> Store:
+    return Store(spark, tmp_path / "store")
+
+
+@pytest.fixture
+def topic(spark, tmp_path) -> FolderTopic:
+    return FolderTopic(spark, tmp_path / "topic", partitions=2)
+
+
+@pytest.fixture
+def archive(spark, tmp_path) -> Archive:
+    return Archive(spark, tmp_path / "archive")
+
+
+@pytest.fixture
+def tables(spark, tmp_path) -> FolderTables:
+    return FolderTables(spark, tmp_path / "tables")
+
+
+@pytest.fixture
+def collection(spark, tmp_path) -> FolderCollection:
+    return FolderCollection(spark, tmp_path / "collection")
+
+
+@pytest.fixture
+def stores(archive, tables, collection, store) -> Stores:
+    return Stores(archive, tables, collection, rejects=store)

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rollcall.model import DOCUMENT_SCHEMA, LEAF_PATHS, TABLES, table_schema
+from rollcall.model import DOCUMENT_SCHEMA, INT_LEAVES, LEAF_PATHS, TABLES, table_schema
 from rollcall.plans import with_shared_terms
 
 START = datetime(2025, 4, 18, tzinfo=UTC)
@@ -111,6 +111,14 @@ def lines_of(spark, *texts: str) -> DataFrame:
     return frame(spark, "archive_lines", [{"line_no": n, "json_value": text} for n, text in enumerate(texts)])
 
 
+def documents_of(spark, *leaves: dict) -> DataFrame:
+    return frame(spark, "stored_documents", [document(number, **given) for number, given in enumerate(leaves)])
+
+
+def erasures_of(spark, *emails: str) -> DataFrame:
+    return frame(spark, "erasure_requests", [{"erasure_id": n, "email": email} for n, email in enumerate(emails)])
+
+
 def write_export(folder: Path, **tables) -> str:
     """An export with the given records; the other tables are empty."""
     for table in ARROW_SCHEMAS:
@@ -118,6 +126,40 @@ def write_export(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def exported(folder: str, table: str) -> list[dict]:
+    return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
+
+
+def root_of(text: str | bytes | None):
+    """The JSON value that a text begins with, or None."""
+    text = text.decode() if isinstance(text, bytes) else text or ""
+    try:
+        return json.JSONDecoder().raw_decode(text.lstrip(" \t\r\n"))[0]
+    except ValueError:
+        return None
+
+
+def persons_in(text: str | bytes | None) -> list:
+    """The elements of a readable `results` array, found in plain Python."""
+    root = root_of(text)
+    results = root.get("results") if isinstance(root, dict) else None
+    return results if isinstance(results, list) and all(isinstance(item, dict | None) for item in results) else []
+
+
+def leaves_of(sent: dict | None) -> tuple:
+    """A person's 23 leaves, read in plain Python."""
+
+    def read(leaf: str):
+        value = sent
+        for key in LEAF_PATHS[leaf].split("."):
+            value = value.get(key) if isinstance(value, dict) else None
+        if leaf in INT_LEAVES:
+            return value if type(value) is int and -(2**31) <= value < 2**31 else None
+        return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"))
+
+    return tuple(map(read, LEAF_PATHS))
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
@@ -152,6 +194,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert not extra and not missing, f"{len(extra)} extra: {extra[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
+def table_contents(tables) -> dict[str, Counter]:
+    return {name: bag(rows) for name, rows in tables.read().items()}
+
+
+def fail(*args, **kwargs):
+    """Stands in for any step that is meant to break."""
+    raise OSError("made-up failure")
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
