@@ -1,7 +1,8 @@
 """What the topic really holds, measured against the declared schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from rollcall.functions import envelopes, raw_json
 from rollcall.model import INT_LEAVES, LEAF_PATHS, LEAVES, person_type
@@ -37,17 +38,18 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 def leaf_profile(messages: DataFrame) -> DataFrame:
     """One row per declared leaf: nulls, values lost to its type, blanks, exact distinct values and greatest length.
 
-    Only an int leaf can lose a value, so those four are read a second time as text to see what was sent.
+    Only an int leaf can lose a value, so those four are read as variants, which show what was sent.
     """
-    both_readings = F.arrays_zip(
-        envelopes.results(message_text(), person_type()).alias("read"),
-        envelopes.results(message_text(), person_type(INT_LEAVES, as_text=INT_LEAVES)).alias("sent"),
-    )
-    cells = ", ".join(
-        f"struct('{leaf}', string(read.{path}), {f'sent.{path} IS NOT NULL' if leaf in INT_LEAVES else 'false'})"
-        for leaf, path in LEAF_PATHS.items()
-    )
-    values = messages.select(F.inline(both_readings)).selectExpr(f"inline(array({cells})) AS (leaf, value, was_sent)")
+
+    def cell(leaf: str) -> Column:
+        value, was_sent = F.col(LEAF_PATHS[leaf]), F.lit(False)
+        if leaf in INT_LEAVES:
+            value, was_sent = envelopes.integer(value).cast("string"), value.isNotNull() & ~F.is_variant_null(value)
+        return F.struct(F.lit(leaf).alias("leaf"), value.alias("value"), was_sent.alias("was_sent"))
+
+    as_sent = person_type(**dict.fromkeys(INT_LEAVES, VariantType()))
+    persons = messages.select(F.inline(envelopes.results(message_text(), as_sent)))
+    values = persons.select(F.inline(F.array(*map(cell, LEAVES))))
     distinct = values.groupBy("leaf", "value").agg(F.count("*").alias("n"), F.count_if("was_sent").alias("n_sent"))
     zeros = [(leaf, 0, 0) for leaf in LEAVES]
     every_leaf = control_frame(messages.sparkSession, zeros, "leaf string, n bigint, n_sent bigint")

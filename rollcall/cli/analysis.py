@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from rollcall.analytics import feed, history, identity, population, profiling, sketches, stores
-from rollcall.jobs import derived, quality, recovery, repair
+from rollcall.jobs import derived, erasure, quality, recovery, repair
 from rollcall.learning import country, person_match, regions
 from rollcall.learning.unusual_batches import EnvelopeModel
 from rollcall.operators.persons import topic_persons
@@ -75,6 +75,11 @@ def plan(spark, name, export, output=None):
     _deliver(_named(PLANS, name)(spark, export), output)
 
 
+def audit_erasures(erasures, topic, archive, tables, collection, output=None):
+    """Report where the email of each erasure request is still held."""
+    _deliver(erasure.audit_erasures(erasures, topic.read(), archive.read(), tables.read(), collection.read()), output)
+
+
 def read_table(store, table, output=None):
     """Read one table of any folder store."""
     _deliver(store.read(table), output)

@@ -57,6 +57,11 @@ def replay_archive(archive, collection_folder):
     return recovery.replay_archive(archive.read(), collection_folder)._asdict()
 
 
+def restore_missing_documents(archive, collection):
+    """Add the archived persons that loads have missed to the collection."""
+    return {"documents": recovery.restore_missing_documents(archive.read(), collection)}
+
+
 def merge_archive(topic, archive):
     """Add the topic's missing lines to the archive, keeping those whose messages have expired."""
     return {"added": recovery.merge_archive(topic.read(), archive)}

@@ -58,6 +58,11 @@ def batch_token(text: Column) -> Column:
     return F.transform(F.array(value), lambda v: F.when(F.schema_of_variant(v) == "STRING", v.cast("string")))[0]
 
 
+def integer(value: Column) -> Column:
+    """A variant as an int if it is a JSON integer within 32 bits. Anything else, such as "123" or 12.0, gives null."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+
+
 def parse_person(text: Column, person: StructType) -> Column:
     """Read the JSON text of a single person."""
     return F.from_json(text, person, _STRICT_JSON)

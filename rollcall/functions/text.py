@@ -1,5 +1,7 @@
 """Text normalisation and digests."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +32,8 @@ def is_blank(text: Column | str) -> Column:
 def sha256_hex(value: Column | str) -> Column:
     """The SHA-256 of bytes or UTF-8 text, in lower-case hex. Shuffles carry it in place of a whole message."""
     return F.sha2(value, 256)
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """32 bytes that stand for the values of several columns. Null differs from empty text."""
+    return F.unhex(sha256_hex(F.to_json(F.struct(*columns))))

@@ -7,7 +7,7 @@ from rollcall.runtime import in_parallel
 from rollcall.sinks.archive import as_file_content
 from rollcall.sinks.store import Store
 
-TARGET_FILE_BYTES = 256 << 20
+TARGET_FILE_BYTES = 128 << 20
 
 
 class FileCounts(NamedTuple):

@@ -4,6 +4,8 @@ Folder stores stop serving the erased rows at once, but keep the old files until
 `Store.superseded` lists are removed.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from rollcall.functions.text import match_key, one_line, sha256_hex
 from rollcall.jobs.repair import ID_COLUMNS, realign
 from rollcall.model import TABLES, person_type
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.persons import flatten_documents, read_persons
+from rollcall.operators.persons import flatten_documents, read_persons, topic_persons
 from rollcall.operators.skew import lookup
-from rollcall.runtime import checkpoint, staged
+from rollcall.runtime import broadcast_if_few, checkpoint, staged, union_all
 from rollcall.sinks.archive import Archive
 from rollcall.sinks.documents import FolderCollection
 from rollcall.sinks.store import Store
@@ -36,8 +38,8 @@ def erase_documents(collection: FolderCollection, requests: DataFrame) -> DataFr
     accounts = named.select("uuid").dropna().distinct()
     of_accounts = lookup(identities, accounts, ["uuid"], "left_semi", row_id=["document_id"])
     erased = checkpoint(of_accounts.unionByName(named.where("uuid IS NULL")).select("document_id"))
-    if not erased.isEmpty():
-        collection.delete(erased)
+    if n_erased := erased.count():
+        collection.delete(broadcast_if_few(erased, n_erased))
     return erased
 
 
@@ -52,8 +54,8 @@ def erase_rows(tables: RelationalTables, requests: DataFrame) -> DataFrame:
     aligned = realign({table: rows.select("id") for table, rows in stored.items()})
     ids = aligned.join(named, "user_id", "left_semi").selectExpr(*(f"{ID_COLUMNS[t]} AS {t}" for t in TABLES))
     erased = checkpoint(ids)
-    if not erased.isEmpty():
-        tables.delete({table: erased.selectExpr(f"{table} AS id").dropna() for table in TABLES})
+    if n_erased := erased.count():
+        tables.delete({t: broadcast_if_few(erased.selectExpr(f"{t} AS id").dropna(), n_erased) for t in TABLES})
     return erased.unpivot([], list(TABLES), "table_name", "id").dropna()
 
 
@@ -98,3 +100,32 @@ def _without_requested(lines: DataFrame, requests: DataFrame) -> DataFrame:
                 F.coalesce(raw_json.without_persons(to_edit, F.col("positions")), text).alias("json_value"),
             )
             return checkpoint(edited)
+
+
+def audit_erasures(
+    requests: DataFrame, messages: DataFrame, lines: DataFrame, tables: Mapping[str, DataFrame], documents: DataFrame
+) -> DataFrame:
+    """For each erasure request: the records with its email on the topic, in the archive, in `users` and in documents.
+
+    `status` is `stored` while any store has one, `on_topic` if the next full load would bring the person back,
+    `clear` if there is none, and `no_email` for a request that cannot match anything.
+    """
+    places = {
+        "n_topic": topic_persons(messages, ["email"]),
+        "n_archive": read_persons(lines, F.col("json_value"), ["email"]),
+        "n_users": tables["users"],
+        "n_documents": documents,
+    }
+    email = match_key("email").alias("email")
+    pooled = union_all(rows.select(email, F.lit(1).alias(count)) for count, rows in places.items())
+    held = pooled.where("email IS NOT NULL").groupBy("email").agg(*(F.count(count).alias(count) for count in places))
+    asked = requests.select("erasure_id", "received_at", email).distinct()
+    # When the requests are few enough to broadcast, Spark applies this join first and shuffles only their records.
+    of_askers = held.join(asked.select("email").distinct(), "email", "left_semi")
+    return lookup(asked, of_askers, ["email"], row_id=["erasure_id"]).selectExpr(
+        "erasure_id",
+        "received_at",
+        *(f"coalesce({count}, 0) AS {count}" for count in places),
+        "CASE WHEN email IS NULL THEN 'no_email' WHEN n_archive + n_users + n_documents > 0 THEN 'stored' "
+        "WHEN n_topic > 0 THEN 'on_topic' ELSE 'clear' END AS status",
+    )

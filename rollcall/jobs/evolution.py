@@ -27,6 +27,8 @@ MAX_DEPTH = 8
 RAW_PERSON = "raw_json"
 
 _OVERFLOW = "_text"
+# The declared types that lose all but one kind of JSON value.
+_ONLY_KIND = {T.StructType: "object", T.IntegerType: "int"}
 # The narrowest type for a new field, by the kinds of JSON value that it can hold.
 _SCALAR_TYPES = (({"boolean"}, T.BooleanType()), ({"int", "long"}, T.LongType()), ({"int", "fraction"}, T.DoubleType()))
 
@@ -50,20 +52,18 @@ def evolve_collection(
     lines = archived.select(one_line("json_value").alias("json_value")).union(message_lines(repeatable(messages)))
     shape, is_complete = _learn_shape(lines, max_fields)
     wide = _widened(shape, person_type())
+    named = _with_safe_names(wide, person_type())
 
     text = F.col("json_value")
-    typed = envelopes.results(text, wide).cast(T.ArrayType(_with_safe_names(wide, person_type())))
-    readings = F.arrays_zip(typed.alias("typed"), envelopes.results(text, T.VariantType()).alias("sent"))
-    persons = distinct_lines(lines).select("line_sha256", F.posexplode(readings).alias("pos", "reading"))
-
-    document = F.col("reading.typed")
-    for path in _overflowing(shape, person_type()):
-        sent = F.try_variant_get("reading.sent", f"$.{path}", "string")
-        document = document.withField(path + _OVERFLOW, F.when(F.col(f"reading.typed.{path}").isNull(), sent))
+    typed = envelopes.results(text, wide).cast(T.ArrayType(named)).alias("typed")
+    readings = F.arrays_zip(typed, envelopes.results(text, T.VariantType()).alias("sent"))
+    persons = distinct_lines(lines).select("line_sha256", F.posexplode(readings).alias("pos", "readings"))
+
+    fields = dict(_fields(shape, person_type(), named, ()))
     if not is_complete:
-        document = document.withField(RAW_PERSON, F.to_json("reading.sent"))
-    documents = persons.select(line_document_id(), document.alias("document")).select("document_id", "document.*")
-    return collection.replace(documents)
+        fields[RAW_PERSON] = "to_json(sent)"
+    columns = [f"{sql} AS `{name}`" for name, sql in fields.items()]
+    return collection.replace(persons.select(line_document_id(), "readings.*").selectExpr("document_id", *columns))
 
 
 def _learn_shape(lines: DataFrame, max_fields: int) -> tuple[_Shape, bool]:
@@ -102,16 +102,22 @@ def _new_type(shape: _Shape, depth: int) -> T.DataType:
     return next(fitting, T.StringType())
 
 
-def _overflowing(shape: _Shape, declared: T.StructType) -> Iterator[str]:
-    """The paths of the declared structs and integers at which other kinds of value were seen."""
-    for member in declared:
-        seen = shape.below[member.name]
-        if isinstance(member.dataType, T.StructType):
-            yield from (f"{member.name}.{path}" for path in _overflowing(seen, member.dataType))
-            if seen.kinds - {"object"}:
-                yield member.name
-        elif isinstance(member.dataType, T.IntegerType) and seen.kinds - {"int"}:
-            yield member.name
+def _fields(shape: _Shape, declared: T.StructType, wide: T.StructType, parents: tuple) -> Iterator[tuple[str, str]]:
+    """Name and SQL of each field of a declared struct, from a person read both as `typed` and as the variant `sent`."""
+    for name in wide.names:
+        keys = (*parents, name)
+        typed = "typed." + ".".join(f"`{key}`" for key in keys)
+        declared_type = declared[name].dataType if name in declared.names else None
+        if isinstance(declared_type, T.StructType):
+            members = _fields(shape.below[name], declared_type, wide[name].dataType, keys)
+            struct = ", ".join(f"'{member}', {sql}" for member, sql in members)
+            yield name, f"CASE WHEN {typed} IS NOT NULL THEN named_struct({struct}) END"
+        else:
+            yield name, typed
+        held = _ONLY_KIND.get(type(declared_type))
+        if held and shape.below[name].kinds - {held}:
+            other = f"try_variant_get(sent, '$.{'.'.join(keys)}', 'string')"
+            yield name + _OVERFLOW, f"CASE WHEN {typed} IS NULL THEN {other} END"
 
 
 def _with_safe_names(data_type: T.DataType, declared: T.DataType | None = None) -> T.DataType:

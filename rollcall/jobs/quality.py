@@ -18,14 +18,9 @@ CLEAN_PEOPLE = "clean_people"
 QUARANTINED_PEOPLE = "quarantined_people"
 
 
-def unreadable_messages(messages: DataFrame) -> DataFrame:
-    """The messages without a readable `results` array, which the loaders pass over."""
-    return messages.where(~envelopes.is_readable(message_text()))
-
-
 def quarantine_messages(messages: DataFrame, store: Store) -> int:
     """Keep each unreadable message, with its original bytes and the reason, and return how many were new."""
-    reasoned = unreadable_messages(messages).select(
+    reasoned = messages.where(~envelopes.is_readable(message_text())).select(
         *POSITION, "msg_time", "msg_value", envelopes.unreadable_reason(message_text()).alias("reason")
     )
     return store.add_missing(QUARANTINED_MESSAGES, reasoned, POSITION)
@@ -34,10 +29,10 @@ def quarantine_messages(messages: DataFrame, store: Store) -> int:
 def salvage_persons(messages: DataFrame) -> DataFrame:
     """The intact persons of cut-off or misshapen messages, numbered by `seq` within each message.
 
-    Only unreadable messages reach Python, which merely finds each person's text; Spark then reads it as usual.
+    Only messages without persons reach Python, which merely finds each person's text; Spark then reads it as usual.
     """
     found = F.posexplode(raw_json.intact_persons(message_text())).alias("seq", "text")
-    texts = unreadable_messages(messages).select(*POSITION, found)
+    texts = messages.where(envelopes.person_count(message_text()) == 0).select(*POSITION, found)
     persons = texts.select(*POSITION, "seq", envelopes.parse_person(F.col("text"), person_type()).alias("person"))
     return persons.selectExpr(*POSITION, "seq", *flat_columns(person="person"))
 

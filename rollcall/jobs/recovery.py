@@ -5,16 +5,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rollcall.functions import envelopes
-from rollcall.functions.text import sha256_hex
-from rollcall.model import person_type
-from rollcall.operators.documents import line_document_id
+from rollcall.functions.text import row_digest, sha256_hex
+from rollcall.model import LEAVES
+from rollcall.operators.documents import line_document_id, nest_documents, undated_document_id
 from rollcall.operators.lines import distinct_lines, message_lines
-from rollcall.operators.persons import explode_persons, flatten_documents, read_persons
+from rollcall.operators.persons import explode_persons, flatten_documents, parse_persons, read_persons
 from rollcall.operators.skew import lookup, repeat_rows
 from rollcall.runtime import staged
 from rollcall.sinks.archive import Archive
-from rollcall.sinks.documents import FolderCollection
+from rollcall.sinks.documents import Collection, FolderCollection
 
 
 class Replay(NamedTuple):
@@ -24,13 +23,26 @@ class Replay(NamedTuple):
 
 def replay_archive(lines: DataFrame, collection: FolderCollection) -> Replay:
     """Replace the collection by the persons of the archived lines. Equal lines are publish retries and load once."""
-    parsed = distinct_lines(lines).withColumn("persons", envelopes.results(F.col("json_value"), person_type()))
+    parsed = distinct_lines(lines).select("*", parse_persons(F.col("json_value")))
     seen = Observation()
     counted = parsed.observe(seen, F.expr("coalesce(sum(if(persons IS NULL, n_copies, 0)), 0) AS n_unreadable"))
     n_documents = collection.replace(explode_persons(counted, "line_sha256").select(line_document_id(), "person.*"))
     return Replay(n_documents, seen.get.get("n_unreadable", 0))
 
 
+def restore_missing_documents(lines: DataFrame, collection: Collection) -> int:
+    """Append the archived persons that no document equals in all 23 leaves, each once, and return how many.
+
+    This makes up for loads that were missed, without the full rebuild of a replay. Of the collection only digests are
+    shuffled.
+    """
+    digest = row_digest(LEAVES).alias("digest")
+    archived = read_persons(lines, F.col("json_value")).drop("pos").distinct().select("*", digest)
+    stored = flatten_documents(collection.read()).select(digest).distinct()
+    missing = archived.join(stored, "digest", "left_anti")
+    return collection.append(nest_documents(missing.withColumn("document_id", undated_document_id(F.hex("digest")))))
+
+
 def merge_archive(messages: DataFrame, archive: Archive) -> int:
     """Add the copies of each line that the topic has more of than the archive, and return how many.
 

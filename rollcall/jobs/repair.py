@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import sha256_hex
+from rollcall.functions.text import row_digest
 from rollcall.model import ADDRESS_NUMBERS, LEAVES, TABLES
 from rollcall.operators.documents import nest_documents
 from rollcall.operators.ordering import number_rows
@@ -66,7 +66,7 @@ def migrate_tables(old: Mapping[str, DataFrame], new: FolderTables) -> int:
     repaired = with_repaired_numbers(realign(old)).drop("n_repaired")
     values = repaired.drop("row_no", *ID_COLUMNS.values()).columns
     # Copies are found, numbered and mapped by a digest, so that the values themselves are shuffled only once more.
-    with staged(repaired.withColumn("digest", F.unhex(sha256_hex(F.to_json(F.struct(*values)))))) as stored:
+    with staged(repaired.withColumn("digest", row_digest(values))) as stored:
         ids = number_rows(stored.groupBy("digest").agg(F.min("row_no").alias("row_no")), ["row_no"], "id")
         people = stored.join(broadcast_if_few(ids.rows.drop("digest"), ids.n_rows), "row_no")
         mapped = lookup(stored, ids.rows.drop("row_no"), ["digest"], row_id=["row_no"])

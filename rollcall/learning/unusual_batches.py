@@ -17,6 +17,7 @@ from rollcall.operators.persons import message_text
 from rollcall.sinks.store import Store
 
 _QUANTILES = [0.05, 0.25, 0.75, 0.95]
+_RANK_ACCURACY = 1000
 # Tukey's fence for values that are far out, in widths of the middle half.
 _FENCE = 3
 # A value that only equals a tail quantile may be a common one.
@@ -60,8 +61,8 @@ class EnvelopeModel:
     def fit(cls, lines: DataFrame) -> "EnvelopeModel":
         """Learn from archived lines, in one pass."""
         measured = measure_envelopes(lines, F.col("json_value"))
-        quantiles = measured.select(*(F.percentile_approx(name, _QUANTILES).alias(name) for name in _MEASURES))
-        return cls({name: found for name, found in quantiles.first().asDict().items() if found})
+        quantiles = [F.percentile_approx(name, _QUANTILES, _RANK_ACCURACY).alias(name) for name in _MEASURES]
+        return cls({name: found for name, found in measured.select(*quantiles).first().asDict().items() if found})
 
     def save(self, store: Store) -> None:
         store.note(envelope_model=self.quantiles)

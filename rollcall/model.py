@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType
 
 PERSONS_PER_ENVELOPE = 30
 
@@ -68,17 +68,17 @@ def leaf_tree(leaves: Iterable[str] = LEAVES) -> LeafTree:
     return tree
 
 
-def person_type(leaves: Iterable[str] = LEAVES, as_text: Iterable[str] = ()) -> StructType:
-    """The nested type of a person, cut down to `leaves`, with the int leaves in `as_text` read as strings.
+def person_type(leaves: Iterable[str] = LEAVES, **retyped: DataType) -> StructType:
+    """The nested type of a person, cut down to `leaves`, with other than their declared types for those `retyped`.
 
     Spark does not prune JSON fields below an array, so readers name the leaves they need and the parser
     skips the rest.
     """
-    numeric = set(INT_LEAVES) - set(as_text)
+    types = {**dict.fromkeys(INT_LEAVES, IntegerType()), **retyped}
 
-    def type_of(node: LeafTree | str):
+    def type_of(node: LeafTree | str) -> DataType:
         if isinstance(node, str):
-            return IntegerType() if node in numeric else StringType()
+            return types.get(node, StringType())
         return StructType([StructField(key, type_of(child)) for key, child in node.items()])
 
     return type_of(leaf_tree(leaves))

@@ -10,8 +10,8 @@ from rollcall.operators.persons import nested_columns
 
 
 def _fixed_hex(number: Column | str, width: int) -> Column:
-    """A number as `width` hex digits, which sort like the number."""
-    return F.lower(F.lpad(F.hex(number), width, "0"))
+    """The last `width` hex digits of a number. They sort like the number, unless it is negative."""
+    return F.lower(F.substring(F.lpad(F.hex(number), 16, "0"), 17 - width, width))
 
 
 def document_id(load_tag: str = "") -> Column:
@@ -30,9 +30,14 @@ def document_id(load_tag: str = "") -> Column:
     )
 
 
+def undated_document_id(hex_digits: Column) -> Column:
+    """An id for an archived person, whose time is unknown. It sorts before the ids of all dated documents."""
+    return F.concat(_fixed_hex(F.lit(0), 8), F.lower(hex_digits))
+
+
 def line_document_id() -> Column:
-    """An id for the person at `pos` of a distinct archived line, which is the same on every replay."""
-    return F.concat(F.substring("line_sha256", 1, 32), _fixed_hex("pos", 8)).alias("document_id")
+    """The id for the person at `pos` of a distinct archived line, which is the same on every replay."""
+    return undated_document_id(F.concat(F.substring("line_sha256", 1, 32), _fixed_hex("pos", 8))).alias("document_id")
 
 
 def origin_of_document() -> list[Column]:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, VariantType
 
 from rollcall.functions import envelopes
 from rollcall.model import LEAF_PATHS, LEAVES, POSITION, TIME_ORDER, LeafTree, leaf_tree, person_type
@@ -40,15 +41,29 @@ def nested_columns() -> list[str]:
     return [f"{build(node)} AS {key}" for key, node in leaf_tree().items()]
 
 
-def with_persons(messages: DataFrame, leaves: Sequence[str] = LEAVES, as_text: Sequence[str] = ()) -> DataFrame:
+def parse_persons(text: Column, leaves: Sequence[str] = LEAVES, as_text: Sequence[str] = ()) -> Column:
+    """An envelope's `results` as the array `persons`, with the int leaves in `as_text` read as strings.
+
+    Quoted postcodes are so common that reading them as integers would cost nearly every envelope several parser errors
+    and a second syntax check. The postcode therefore stays a variant until `explode_persons`.
+    """
+    retyped = {"postcode": VariantType(), **dict.fromkeys(as_text, StringType())}
+    return envelopes.results(text, person_type(leaves, **retyped)).alias("persons")
+
+
+def with_persons(messages: DataFrame, leaves: Sequence[str] = LEAVES) -> DataFrame:
     """Add `persons`, each message's parsed `results` array."""
-    return messages.withColumn("persons", envelopes.results(message_text(), person_type(leaves, as_text)))
+    return messages.select("*", parse_persons(message_text(), leaves))
 
 
 def explode_persons(parsed: DataFrame, *keep: str) -> DataFrame:
     """One row per element of `persons`: the `keep` columns, its index `pos`, and the struct `person`."""
     # Exploding a bare column makes Catalyst infer a not-empty filter, which would repeat the parse twice.
-    return parsed.selectExpr(*keep, "posexplode(coalesce(persons, array())) AS (pos, person)")
+    persons = parsed.selectExpr(*keep, "posexplode(coalesce(persons, array())) AS (pos, person)")
+    if "postcode:variant" not in persons.schema["person"].simpleString():
+        return persons
+    path = LEAF_PATHS["postcode"]
+    return persons.withColumn("person", F.col("person").withField(path, envelopes.integer(F.col(f"person.{path}"))))
 
 
 def nested_persons(messages: DataFrame, leaves: Sequence[str] = LEAVES) -> DataFrame:
@@ -64,7 +79,7 @@ def read_persons(
     as_text: Sequence[str] = (),
 ) -> DataFrame:
     """One row per person in the envelope `text`: the `keep` columns, `pos` and the flat `leaves`."""
-    parsed = rows.select(*keep, envelopes.results(text, person_type(leaves, as_text)).alias("persons"))
+    parsed = rows.select(*keep, parse_persons(text, leaves, as_text))
     return explode_persons(parsed, *keep).selectExpr(*keep, "pos", *flat_columns(leaves, "person"))
 
 

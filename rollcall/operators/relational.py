@@ -10,7 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.envelopes import size_or_zero
-from rollcall.model import LEAF_LIMITS, LEAF_PATHS, LOG_ORDER, POSITION, RELATIONAL_LEAVES, TABLE_LIMITS, TABLES
+from rollcall.model import (
+    INT_LEAVES,
+    LEAF_LIMITS,
+    LEAF_PATHS,
+    LOG_ORDER,
+    POSITION,
+    RELATIONAL_LEAVES,
+    TABLE_LIMITS,
+    TABLES,
+)
 from rollcall.operators.ordering import Numbered, number_rows
 from rollcall.operators.persons import explode_persons, with_persons
 
@@ -25,9 +34,6 @@ def _any_overlong(values: Mapping[str, str]) -> str:
     return f"({tests}) <=> true"
 
 
-_PERSON_IS_OVERLONG = _any_overlong({leaf: f"person.{LEAF_PATHS[leaf]}" for leaf in RELATIONAL_LEAVES})
-
-
 def has_overlong_value(leaves: Iterable[str] = RELATIONAL_LEAVES) -> Column:
     """Whether a flat row has an over-long value among `leaves`."""
     return F.expr(_any_overlong({leaf: leaf for leaf in leaves}))
@@ -35,7 +41,9 @@ def has_overlong_value(leaves: Iterable[str] = RELATIONAL_LEAVES) -> Column:
 
 def with_person_counts(parsed: DataFrame) -> DataFrame:
     """Add `n_persons` to parsed messages, and `n_overlong`, how many of them have an over-long value."""
-    overlong = F.expr(f"filter(persons, person -> {_PERSON_IS_OVERLONG})")
+    # An integer has at most 11 characters, which both number columns can hold.
+    texts = {leaf: f"person.{LEAF_PATHS[leaf]}" for leaf in RELATIONAL_LEAVES if leaf not in INT_LEAVES}
+    overlong = F.expr(f"filter(persons, person -> {_any_overlong(texts)})")
     return parsed.withColumns({"n_persons": size_or_zero("persons"), "n_overlong": size_or_zero(overlong)})
 
 

@@ -43,6 +43,14 @@ def replay_archive(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_documents(collection.read()).drop("document_id")
 
 
+def restore_missing_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the archived persons that loads have missed to the stored collection. Returns the leaves of all documents."""
+    export = Export(spark, folder)
+    collection = new_collection(spark, export)
+    recovery.restore_missing_documents(export.archive_lines(), collection)
+    return flatten_documents(collection.read()).drop("document_id")
+
+
 def merge_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Top up the archive from the topic. Returns each text's copies on both sides and in the merged archive."""
     export = Export(spark, folder)
@@ -99,6 +107,13 @@ def erase_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     return erasure.erase_from_archive(new_archive(spark), requests, new_store(spark), export.archive_lines())
 
 
+def erasure_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the email of each erasure request is still held: on the topic or in any of the stores."""
+    export = Export(spark, folder)
+    stores = export.archive_lines(), export.tables(), export.documents()
+    return erasure.audit_erasures(export.read("erasure_requests"), export.messages(), *stores)
+
+
 def upsert_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the topic into the stored collection by account. Returns the collection with what happened to each."""
     export = Export(spark, folder)

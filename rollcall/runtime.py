@@ -88,7 +88,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark `n_rows` rows of a few numbers each for a broadcast, if that is at most some 50 MB. More are shuffled."""
+    """Mark `n_rows` rows of a few ids each for a broadcast, if that stays below some 100 MB. More are shuffled."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 

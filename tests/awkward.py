@@ -97,6 +97,9 @@ def _topic() -> list[dict]:
         message(4, READABLE[2], at(days=1, microseconds=-1), partition=9),
         message(5, None, at(days=2), partition=11),
         message(6, READABLE[5], at(days=3), partition=9),
+        message(7, json.dumps({"Results": [_ada(uuid="u-shadowed")], "results": []}), at(days=3), partition=9),
+        message(-101, READABLE[3], at(days=3), partition=-1),
+        message(-101, READABLE[3], at(days=3), partition=-2),
     ]
 
 

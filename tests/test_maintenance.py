@@ -7,7 +7,9 @@ import pytest
 
 from rollcall.analytics.sketches import accounts_between
 from rollcall.jobs import backfill, derived, erasure, evolution, quality, recovery, repair, resume, upserts
+from rollcall.jobs.loading import load_documents
 from rollcall.model import TABLES
+from rollcall.operators.persons import stored_accounts
 from rollcall.runtime import control_frame
 from rollcall.sinks.store import Transaction
 from rollcall.sinks.tables import FolderTables
@@ -60,6 +62,13 @@ def test_a_second_replay_leaves_the_same_documents(spark, collection):
     assert values(collection.read(), "document_id") == ids
 
 
+def test_a_restored_person_is_added_once_and_never_counts_as_the_newest(spark, collection):
+    load_documents(messages_of(spark, envelope(person(uuid="a", city="New"))), collection)
+    lines = lines_of(spark, envelope(person(uuid="a", city="New"), *[person(uuid="a", city="Old")] * 2))
+    assert [recovery.restore_missing_documents(lines, collection) for _ in range(2)] == [1, 0]
+    assert list(bag(stored_accounts(collection.read(), ["city"]).select("city", "n_documents"))) == [("New", 2)]
+
+
 def test_merging_keeps_expired_lines_and_adds_each_line_once(spark, archive):
     archive.replace(lines_of(spark, "expired", "both"))
     messages = messages_of(spark, "both", "both", "new", None)
