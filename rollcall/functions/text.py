@@ -34,6 +34,6 @@ def sha256_hex(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
-def row_digest(columns: Sequence[str]) -> Column:
+def row_digest(columns: Sequence[Column | str]) -> Column:
     """32 bytes that stand for the values of several columns. Null differs from empty text."""
     return F.unhex(sha256_hex(F.to_json(F.struct(*columns))))

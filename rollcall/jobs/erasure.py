@@ -1,7 +1,7 @@
 """Removing the people who asked for it. Emails match after trimming and lower-casing; blank ones match nothing.
 
-Folder stores stop serving the erased rows at once, but keep the old files until the folders that
-`Store.superseded` lists are removed.
+Folder stores stop serving the erased rows at once. The erasure is complete when the folders that `Store.superseded`
+lists, and any files that had been attached to the store, are removed as well.
 """
 
 from collections.abc import Mapping

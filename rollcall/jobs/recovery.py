@@ -5,9 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import row_digest, sha256_hex
-from rollcall.model import LEAVES
-from rollcall.operators.documents import line_document_id, nest_documents, undated_document_id
+from rollcall.functions.text import sha256_hex
+from rollcall.operators.documents import leaves_digest, line_document_id, undated_document_id
 from rollcall.operators.lines import distinct_lines, message_lines
 from rollcall.operators.persons import explode_persons, flatten_documents, parse_persons, read_persons
 from rollcall.operators.skew import lookup, repeat_rows
@@ -36,11 +35,11 @@ def restore_missing_documents(lines: DataFrame, collection: Collection) -> int:
     This makes up for loads that were missed, without the full rebuild of a replay. Of the collection only digests are
     shuffled.
     """
-    digest = row_digest(LEAVES).alias("digest")
-    archived = read_persons(lines, F.col("json_value")).drop("pos").distinct().select("*", digest)
-    stored = flatten_documents(collection.read()).select(digest).distinct()
-    missing = archived.join(stored, "digest", "left_anti")
-    return collection.append(nest_documents(missing.withColumn("document_id", undated_document_id(F.hex("digest")))))
+    persons = explode_persons(lines.select(parse_persons(F.col("json_value")))).select("person.*")
+    archived = persons.select("*", leaves_digest()).dropDuplicates(["digest"])
+    missing = archived.join(collection.read().select(leaves_digest()).distinct(), "digest", "left_anti")
+    document_id = undated_document_id(F.hex("digest")).alias("document_id")
+    return collection.append(missing.select(document_id, *persons.columns))
 
 
 def merge_archive(messages: DataFrame, archive: Archive) -> int:

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import row_digest
-from rollcall.model import ADDRESS_NUMBERS, LEAVES, TABLES
-from rollcall.operators.documents import nest_documents
+from rollcall.model import ADDRESS_NUMBERS, TABLES
+from rollcall.operators.documents import leaves_digest
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.persons import flatten_documents
 from rollcall.operators.relational import split_people, with_distinct_names
 from rollcall.operators.skew import lookup
 from rollcall.runtime import broadcast_if_few, checkpoint, in_parallel, staged
@@ -78,10 +77,11 @@ def migrate_tables(old: Mapping[str, DataFrame], new: FolderTables) -> int:
 def dedupe_documents(collection: FolderCollection) -> DataFrame:
     """Of all documents with the same 23 leaves, keep only the oldest. Returns each kept `document_id` and `n_copies`.
 
-    A null struct counts as a struct of nulls. Different versions of one account all stay.
+    Different versions of one account all stay.
     """
     with collection.rewriting() as stored:
-        copies = flatten_documents(stored.rows).groupBy(*LEAVES)
-        kept = checkpoint(copies.agg(F.min("document_id").alias("document_id"), F.count("*").alias("n_copies")))
-        stored.replace(nest_documents(kept))
+        oldest = F.min_by(F.struct(*stored.rows.columns), "document_id").alias("oldest")
+        copies = stored.rows.groupBy(leaves_digest()).agg(oldest, F.count("*").alias("n_copies"))
+        kept = checkpoint(copies.select("oldest.*", "n_copies"))
+        stored.replace(kept.drop("n_copies"))
     return kept.select("document_id", "n_copies")

@@ -1,13 +1,13 @@
 """Merging the topic into the stores, so that a re-run updates people instead of repeating them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import match_key
-from rollcall.model import LEAVES, LOG_ORDER, RELATIONAL_LEAVES, TABLE_LIMITS, TIME_ORDER
-from rollcall.operators.documents import document_id, nest_documents
+from rollcall.model import LEAF_PATHS, LOG_ORDER, RELATIONAL_LEAVES, TABLE_LIMITS, TIME_ORDER
+from rollcall.operators.documents import as_documents
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.persons import flatten_documents, last_per_key, latest_sightings, stored_accounts, topic_persons
+from rollcall.operators.persons import last_per_key, nested_persons, topic_persons
 from rollcall.operators.relational import has_overlong_value
 from rollcall.operators.skew import lookup
 from rollcall.runtime import checkpoint, staged, union_all
@@ -27,25 +27,29 @@ def upsert_documents(messages: DataFrame, collection: FolderCollection, rejects:
     A known account keeps its document's id. Documents and persons without uuid are moved to `rejects` first. Returns
     each `uuid` with its `action`: inserted, updated, unchanged, or kept if the topic does not have it.
     """
-    incoming = topic_persons(messages).withColumn("document_id", document_id())
-    with staged(incoming) as persons, collection.rewriting() as stored:
-        nameless = flatten_documents(stored.rows).unionByName(persons.drop(*TIME_ORDER)).where("uuid IS NULL")
-        rejects.add_missing(WITHOUT_ACCOUNT, nest_documents(nameless), ["document_id"])
-        merged = checkpoint(_merge_accounts(stored_accounts(stored.rows, LEAVES), latest_sightings(persons)))
-        stored.replace(nest_documents(merged.select("document_id", "person.*")))
-    return merged.select("person.uuid", "action")
+    with staged(as_documents(nested_persons(messages), keep=TIME_ORDER)) as incoming, collection.rewriting() as stored:
+        pooled, fields = union_all([stored.rows, incoming]), stored.rows.columns
+        rejects.add_missing(WITHOUT_ACCOUNT, pooled.where("login.uuid IS NULL").select(*fields), ["document_id"])
+        merged = checkpoint(_merge_accounts(pooled.where("login.uuid IS NOT NULL"), F.struct(*fields)))
+        stored.replace(merged.select("document.*"))
+    return merged.select("uuid", "action")
 
 
-def _merge_accounts(stored: DataFrame, sighted: DataFrame) -> DataFrame:
-    person = f"struct({', '.join(LEAVES)})"
-    old = stored.selectExpr("uuid", "document_id AS old_id", f"{person} AS old")
-    new = sighted.selectExpr("uuid", "document_id AS new_id", f"{person} AS new")
-    return old.join(new, "uuid", "full").selectExpr(
-        "coalesce(old_id, new_id) AS document_id",
-        "coalesce(new, old) AS person",
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' "
-        "WHEN old = new THEN 'unchanged' ELSE 'updated' END AS action",
+def _merge_accounts(pooled: DataFrame, document: Column) -> DataFrame:
+    """One aggregate finds each account's `old` stored and `new` incoming document, so a hot account shrinks early."""
+    is_stored = F.col("pos").isNull()
+    accounts = pooled.groupBy("login.uuid").agg(
+        F.max_by(document, F.when(is_stored, F.col("document_id"))).alias("old"),
+        F.max_by(document, F.when(~is_stored, F.struct(*TIME_ORDER))).alias("new"),
     )
+    same = " AND ".join(f"old.{path} <=> new.{path}" for path in LEAF_PATHS.values())
+    action = F.expr(
+        f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' WHEN {same} THEN 'unchanged' "
+        "ELSE 'updated' END"
+    )
+    updated = F.when(F.col("action") == "updated", F.col("new").withField("document_id", F.col("old.document_id")))
+    judged = accounts.withColumn("action", action)
+    return judged.select("uuid", "action", F.coalesce(updated, "old", "new").alias("document"))
 
 
 def upsert_users(messages: DataFrame, tables: RelationalTables, rejects: Store) -> DataFrame:

@@ -53,20 +53,6 @@ POSITION = ("msg_partition", "msg_offset")
 LOG_ORDER = (*POSITION, "pos")
 TIME_ORDER = ("msg_time", *LOG_ORDER)
 
-LeafTree = dict[str, "LeafTree | str"]
-
-
-def leaf_tree(leaves: Iterable[str] = LEAVES) -> LeafTree:
-    """Nest the given leaves by JSON key. The tips of the tree are flat leaf names."""
-    tree: LeafTree = {}
-    for leaf in leaves:
-        *parents, key = LEAF_PATHS[leaf].split(".")
-        branch = tree
-        for parent in parents:
-            branch = branch.setdefault(parent, {})
-        branch[key] = leaf
-    return tree
-
 
 def person_type(leaves: Iterable[str] = LEAVES, **retyped: DataType) -> StructType:
     """The nested type of a person, cut down to `leaves`, with other than their declared types for those `retyped`.
@@ -75,13 +61,16 @@ def person_type(leaves: Iterable[str] = LEAVES, **retyped: DataType) -> StructTy
     skips the rest.
     """
     types = {**dict.fromkeys(INT_LEAVES, IntegerType()), **retyped}
-
-    def type_of(node: LeafTree | str) -> DataType:
-        if isinstance(node, str):
-            return types.get(node, StringType())
-        return StructType([StructField(key, type_of(child)) for key, child in node.items()])
-
-    return type_of(leaf_tree(leaves))
+    person = StructType()
+    for leaf in leaves:
+        *parents, key = LEAF_PATHS[leaf].split(".")
+        struct = person
+        for parent in parents:
+            if parent not in struct.names:
+                struct.add(parent, StructType())
+            struct = struct[parent].dataType
+        struct.add(key, types.get(leaf, StringType()))
+    return person
 
 
 def table_schema(table: str) -> StructType:

@@ -1,12 +1,14 @@
 """From persons to nested documents, and from documents back to envelopes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.clock import SECOND, period_number
-from rollcall.model import PERSONS_PER_ENVELOPE, person_type
+from rollcall.functions.text import row_digest
+from rollcall.model import LEAF_PATHS, PERSONS_PER_ENVELOPE, person_type
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.persons import nested_columns
 
 
 def _fixed_hex(number: Column | str, width: int) -> Column:
@@ -48,14 +50,14 @@ def origin_of_document() -> list[Column]:
     ]
 
 
-def as_documents(persons: DataFrame, load_tag: str = "") -> DataFrame:
+def as_documents(persons: DataFrame, load_tag: str = "", keep: Sequence[str] = ()) -> DataFrame:
     """One document per nested topic `person`: an id and the nine declared fields, nested as sent."""
-    return persons.select(document_id(load_tag).alias("document_id"), "person.*")
+    return persons.select(document_id(load_tag).alias("document_id"), "person.*", *keep)
 
 
-def nest_documents(flat: DataFrame) -> DataFrame:
-    """Documents from rows of a `document_id` and the flat leaves."""
-    return flat.selectExpr("document_id", *nested_columns())
+def leaves_digest() -> Column:
+    """A digest that is equal for documents with the same 23 leaves. A null struct counts as a struct of nulls."""
+    return row_digest([F.col(path).alias(leaf) for leaf, path in LEAF_PATHS.items()]).alias("digest")
 
 
 def document_json() -> Column:

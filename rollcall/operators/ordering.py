@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.runtime import checkpoint, collect_control, control_frame
+from rollcall.runtime import checkpoint, collect_control, constant_array, control_frame
 
 _SLICE = "_slice"
 
@@ -44,8 +44,8 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     slices = sorted(collect_control(sliced.groupBy(_SLICE).agg(*map(F.expr, summary))))
     *starts, end = accumulate((row.n_numbers for row in slices), initial=start)
     shifts = {row[_SLICE]: first - row.least for row, first in zip(slices, starts, strict=True)}
-    by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    numbered = sliced.withColumn(name, F.expr(f"{name} + array({by_slice})[{_SLICE}]"))
+    by_slice = constant_array([shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)])
+    numbered = sliced.withColumn(name, F.col(name) + by_slice[F.col(_SLICE)])
     return Numbered(numbered.drop(_SLICE), sum(row.n_rows for row in slices), end - start)
 
 

@@ -1,4 +1,4 @@
-"""From messages to persons, and between the flat and the nested shape of a person."""
+"""From messages and documents to persons, nested or flat, and from persons to accounts."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, VariantType
 
 from rollcall.functions import envelopes
-from rollcall.model import LEAF_PATHS, LEAVES, POSITION, TIME_ORDER, LeafTree, leaf_tree, person_type
+from rollcall.model import LEAF_PATHS, LEAVES, POSITION, person_type
 
 
 def message_text() -> Column:
@@ -30,17 +30,6 @@ def flat_columns(leaves: Sequence[str] = LEAVES, person: str | None = None) -> l
     return [f"{prefix}{LEAF_PATHS[leaf]} AS {leaf}" for leaf in leaves]
 
 
-def nested_columns() -> list[str]:
-    """SQL for the nine top-level fields of a document, built from the flat leaves."""
-
-    def build(node: LeafTree | str) -> str:
-        if isinstance(node, str):
-            return node
-        return "named_struct(" + ", ".join(f"'{key}', {build(child)}" for key, child in node.items()) + ")"
-
-    return [f"{build(node)} AS {key}" for key, node in leaf_tree().items()]
-
-
 def parse_persons(text: Column, leaves: Sequence[str] = LEAVES, as_text: Sequence[str] = ()) -> Column:
     """An envelope's `results` as the array `persons`, with the int leaves in `as_text` read as strings.
 
@@ -108,8 +97,3 @@ def stored_accounts(documents: DataFrame, leaves: Sequence[str]) -> DataFrame:
     """Each account (non-null uuid) by its newest document: `uuid`, `document_id`, `leaves` and `n_documents`."""
     known = flatten_documents(documents, list(dict.fromkeys(["uuid", *leaves]))).where("uuid IS NOT NULL")
     return last_per_key(known, ["uuid"], ["document_id"], n_documents=F.count("*"))
-
-
-def latest_sightings(persons: DataFrame) -> DataFrame:
-    """Each account's last topic person in time order."""
-    return last_per_key(persons.where("uuid IS NOT NULL"), ["uuid"], TIME_ORDER)

@@ -13,7 +13,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -84,7 +84,7 @@ def spread(scan: DataFrame) -> DataFrame:
     Parsing costs far more than reading, so this pays for small inputs. Large ones are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -125,6 +125,11 @@ def control_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructT
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def constant_array(numbers: Sequence[int]) -> Column:
+    """Control numbers as an array column. Sent as one text, it is quick to plan even with a number for every task."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is null in its rows."""
     stacked, *others = frames

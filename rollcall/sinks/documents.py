@@ -52,8 +52,9 @@ class FolderCollection:
     def replace(self, documents: DataFrame) -> int:
         """Swap in new documents, which may have a wider schema, and return how many."""
         with self.store.transaction() as change:
+            file_format = change.file_format(_DOCUMENTS) if _DOCUMENTS in change.tables else self._format
             change.drop(_DOCUMENTS)
-            change.define(_DOCUMENTS, documents.schema, self._format)
+            change.define(_DOCUMENTS, documents.schema, file_format)
             return change.append(_DOCUMENTS, documents)
 
     @contextmanager

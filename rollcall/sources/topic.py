@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.operators.ordering import number_rows
-from rollcall.runtime import collect_control, spread
+from rollcall.runtime import collect_control, constant_array, spread
 from rollcall.sinks.store import Step
 from rollcall.sources.segments import SegmentFolder
 
@@ -125,11 +125,11 @@ class FolderTopic:
             return 0
         numbered = number_rows(messages.select("msg_value", "msg_headers"), [], "turn", start=0)
         if numbered.n_rows:
-            ends = ", ".join(f"{offset}L" for offset in self._end_offsets())
-            positioned = numbered.rows.withColumn("topic", F.lit(self._name)).selectExpr(
+            constants = {"topic": F.lit(self._name), "ends": constant_array(self._end_offsets())}
+            positioned = numbered.rows.withColumns(constants).selectExpr(
                 "topic",
                 f"int(turn % {self._partitions}) AS msg_partition",
-                f"array({ends})[msg_partition] + turn div {self._partitions} AS msg_offset",
+                f"ends[msg_partition] + turn div {self._partitions} AS msg_offset",
                 "current_timestamp() AS msg_time",
                 "0 AS msg_time_type",
                 "binary(null) AS msg_key",

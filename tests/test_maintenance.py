@@ -197,6 +197,19 @@ def test_widening_keeps_new_fields_and_conflicting_types(spark, collection):
     ]
 
 
+def test_added_fields_survive_later_loads_merges_and_cleaning(spark, collection, store):
+    def added() -> list[tuple]:
+        return sorted(bag(collection.read().select("login.uuid", "nat", "location.postcode_text")).elements())
+
+    sent = [{**person(uuid=uuid, postcode="AB1"), "nat": "XX"} for uuid in "abc"]
+    evolution.evolve_collection(lines_of(spark, envelope(*sent)), messages_of(spark), collection)
+    load_documents(messages_of(spark, envelope(*sent)), collection)
+    repair.dedupe_documents(collection)
+    assert added() == [(uuid, "XX", "AB1") for uuid in "abc"]
+    upserts.upsert_documents(messages_of(spark, envelope(sent[1], person(uuid="c", cell="1"))), collection, store)
+    assert added() == [("a", "XX", "AB1"), ("b", "XX", "AB1"), ("c", None, None)]
+
+
 def test_fields_beyond_the_widest_schema_stay_in_the_raw_json(spark, collection):
     sent = {f"key{n}": n for n in range(9)}
     evolution.evolve_collection(lines_of(spark, envelope(sent)), messages_of(spark), collection, max_fields=3)
