@@ -53,29 +53,26 @@ def username_conflicts(documents: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _linked_accounts(records: DataFrame) -> DataFrame:
-    """The `uuid` and `component` of each account that shares an email or a cell number with another.
+    """The `uuid`, `cluster_id` and `cluster_size` of each account that shares an email or a cell number with another.
 
     A contact's holders are linked to the least of them, which connects them with one edge each.
     """
     contacts = F.array(F.concat(F.lit("email:"), match_key("email")), F.concat(F.lit("cell:"), digits("cell")))
     held = checkpoint(records.select("uuid", F.explode(contacts).alias("contact")).dropna().distinct())
-    shared = held.groupBy("contact").agg(F.count("*").alias("n_accounts"), F.min("uuid").alias("hub"))
-    linking = shared.where(F.col("n_accounts").between(2, MAX_ACCOUNTS_PER_CONTACT))
-    edges = lookup(held, linking, ["contact"], "inner", row_id=["uuid"]).where("uuid != hub")
-    return connected_components(edges.selectExpr("hub AS a", "uuid AS b")).withColumnRenamed("node", "uuid")
-
-
-def _with_component(accounts: DataFrame, records: DataFrame) -> DataFrame:
-    linked = accounts.join(_linked_accounts(records), "uuid", "left")
-    return checkpoint(linked.withColumn("component", F.coalesce("component", "uuid")))
+    linking = held.groupBy("contact").count().where(F.col("count").between(2, MAX_ACCOUNTS_PER_CONTACT))
+    # Placeholders are gone after this join, so the window never has more than a few rows.
+    links = lookup(held, linking, ["contact"], "left_semi", row_id=["uuid"])
+    edges = links.selectExpr("min(uuid) OVER (PARTITION BY contact) AS a", "uuid AS b").where("a != b")
+    members = connected_components(edges).withColumnRenamed("node", "uuid")
+    clusters = members.groupBy("component").agg(F.min("uuid").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return lookup(members, clusters, ["component"], row_id=["uuid"]).drop("component")
 
 
 def identity_clusters(documents: DataFrame, messages: DataFrame) -> DataFrame:
     """Each account with its cluster: all accounts that chains of shared emails and cell numbers lead to."""
-    records = checkpoint(_pooled(documents, messages, ["email", "cell"]).drop("is_stored").distinct())
-    accounts = _with_component(records.select("uuid").distinct(), records)
-    clusters = accounts.groupBy("component").agg(F.min("uuid").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return lookup(accounts, clusters, ["component"], row_id=["uuid"]).drop("component")
+    records = checkpoint(_pooled(documents, messages, ["email", "cell"]))
+    accounts = records.select("uuid").distinct().join(_linked_accounts(records), "uuid", "left")
+    return accounts.withColumn("cluster_id", F.coalesce("cluster_id", "uuid")).fillna({"cluster_size": 1})
 
 
 def golden_records(documents: DataFrame) -> MasterData:
@@ -93,16 +90,16 @@ def golden_records(documents: DataFrame) -> MasterData:
     by_account = records.groupBy("uuid").agg(
         F.count("*").alias("n_documents"), *(newest(leaf, *values) for leaf, values in groups.items())
     )
-    accounts = _with_component(by_account, records)
-    people = accounts.groupBy("component").agg(
-        F.min("uuid").alias("person_id"),
+    linked = by_account.join(_linked_accounts(records), "uuid", "left")
+    accounts = checkpoint(linked.withColumn("person_id", F.coalesce("cluster_id", "uuid")))
+    people = accounts.groupBy("person_id").agg(
         F.count("*").alias("n_accounts"),
         F.sum("n_documents").alias("n_documents"),
         *(F.max(leaf).alias(leaf) for leaf in groups),
     )
     fields = [f"{leaf}.{value}" for leaf, values in groups.items() for value in values]
-    ids = lookup(accounts, people.select("component", "person_id"), ["component"], row_id=["uuid"])
-    return MasterData(people.select("person_id", "n_accounts", "n_documents", *fields), ids.select("uuid", "person_id"))
+    masters = people.select("person_id", "n_accounts", "n_documents", *fields)
+    return MasterData(masters, accounts.select("uuid", "person_id"))
 
 
 def similar_accounts(documents: DataFrame) -> DataFrame:

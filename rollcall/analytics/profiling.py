@@ -9,6 +9,9 @@ from rollcall.model import INT_LEAVES, LEAF_PATHS, LEAVES, person_type
 from rollcall.operators.persons import message_text
 from rollcall.runtime import control_frame, union_all
 
+# Stands for a lost value among the decimal texts of an int leaf.
+_LOST = "lost"
+
 
 def _declared_types() -> dict[str, str]:
     """The JSON type of every declared path."""
@@ -41,25 +44,26 @@ def leaf_profile(messages: DataFrame) -> DataFrame:
     Only an int leaf can lose a value, so those four are read as variants, which show what was sent.
     """
 
-    def cell(leaf: str) -> Column:
-        value, was_sent = F.col(LEAF_PATHS[leaf]), F.lit(False)
+    def as_text(leaf: str) -> Column:
+        value = F.col(LEAF_PATHS[leaf])
         if leaf in INT_LEAVES:
-            value, was_sent = envelopes.integer(value).cast("string"), value.isNotNull() & ~F.is_variant_null(value)
-        return F.struct(F.lit(leaf).alias("leaf"), value.alias("value"), was_sent.alias("was_sent"))
+            was_sent = value.isNotNull() & ~F.is_variant_null(value)
+            value = F.coalesce(envelopes.integer(value).cast("string"), F.when(was_sent, _LOST))
+        return value.alias(leaf)
 
     as_sent = person_type(**dict.fromkeys(INT_LEAVES, VariantType()))
-    persons = messages.select(F.inline(envelopes.results(message_text(), as_sent)))
-    values = persons.select(F.inline(F.array(*map(cell, LEAVES))))
-    distinct = values.groupBy("leaf", "value").agg(F.count("*").alias("n"), F.count_if("was_sent").alias("n_sent"))
-    zeros = [(leaf, 0, 0) for leaf in LEAVES]
-    every_leaf = control_frame(messages.sparkSession, zeros, "leaf string, n bigint, n_sent bigint")
+    persons = messages.select(F.inline(envelopes.results(message_text(), as_sent))).select(*map(as_text, LEAVES))
+    counted = persons.unpivot([], list(LEAVES), "leaf", "value").groupBy("leaf", "value").agg(F.count("*").alias("n"))
+    is_lost = F.col("leaf").isin(*INT_LEAVES) & F.col("value").eqNullSafe(_LOST)
+    distinct = counted.select("leaf", "n", is_lost.alias("is_lost"), F.when(~is_lost, F.col("value")).alias("value"))
+    every_leaf = control_frame(messages.sparkSession, [(leaf, 0) for leaf in LEAVES], "leaf string, n bigint")
     return (
         union_all([distinct, every_leaf])
         .groupBy("leaf")
         .agg(
             F.expr("sum(n) AS n_persons"),
             F.expr("sum(if(value IS NULL, n, 0)) AS n_null"),
-            F.expr("sum(if(value IS NULL, n_sent, 0)) AS n_lost"),
+            F.expr("sum(if(is_lost, n, 0)) AS n_lost"),
             F.expr("sum(if(trim(value) = '', n, 0)) AS n_blank"),
             F.expr("count(value) AS n_distinct"),
             F.expr("max(char_length(value)) AS max_length"),

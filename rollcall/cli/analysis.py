@@ -136,7 +136,7 @@ def train_countries(collection, store, output=None):
 def guess_countries(topic, store, output=None):
     """Guess the country of the topic's persons that have none, with the saved model."""
     persons = topic_persons(topic.read(), ["uuid", "country", *country.CLUES]).where("country IS NULL")
-    _deliver(country.CountryModel.load(store).predict(persons), output)
+    _deliver(country.CountryModel.load(store).predict(country.with_features(persons)).drop("features"), output)
 
 
 def train_envelopes(archive, store):

@@ -1,5 +1,6 @@
 """Getting back from the raw archive what the topic and the stores have lost, and keeping that archive whole."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -14,6 +15,8 @@ from rollcall.runtime import staged
 from rollcall.sinks.archive import Archive
 from rollcall.sinks.documents import Collection, FolderCollection
 
+log = logging.getLogger(__name__)
+
 
 class Replay(NamedTuple):
     n_documents: int
@@ -26,7 +29,9 @@ def replay_archive(lines: DataFrame, collection: FolderCollection) -> Replay:
     seen = Observation()
     counted = parsed.observe(seen, F.expr("coalesce(sum(if(persons IS NULL, n_copies, 0)), 0) AS n_unreadable"))
     n_documents = collection.replace(explode_persons(counted, "line_sha256").select(line_document_id(), "person.*"))
-    return Replay(n_documents, seen.get.get("n_unreadable", 0))
+    replay = Replay(n_documents, seen.get.get("n_unreadable", 0))
+    log.info("replayed %d documents; %d lines were unreadable", *replay)
+    return replay
 
 
 def restore_missing_documents(lines: DataFrame, collection: Collection) -> int:

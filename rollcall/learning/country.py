@@ -39,10 +39,11 @@ def _number_format(leaf: str) -> Column:
     return F.array(F.concat_ws("", F.lit("#"), masked))
 
 
-def _with_features(persons: DataFrame) -> DataFrame:
+def with_features(persons: DataFrame) -> DataFrame:
+    """Add the vector `features` to rows with the `CLUES`."""
     tokens = F.concat(*_name_grams("first_name"), *_name_grams("last_name"), *map(_number_format, ("phone", "cell")))
     hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_HASH_BUCKETS)
-    return hashing.transform(persons.withColumn("_tokens", tokens))
+    return hashing.transform(persons.withColumn("_tokens", tokens)).drop("_tokens")
 
 
 @dataclass(frozen=True)
@@ -54,13 +55,13 @@ class CountryModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "CountryModel":
-        """Learn from rows with the `CLUES` and a `country`."""
+        """Learn from rows with `features` and a `country`."""
         commonest = examples.groupBy("country").count().orderBy(F.desc("count"), "country").take(MAX_COUNTRIES)
         countries = [row.country for row in commonest]
         if not countries:
             return cls([], None)
         labelled = examples.withColumn("label", F.array_position(F.lit(countries), F.col("country")) - 1.0)
-        return cls(countries, NaiveBayes(smoothing=0.05).fit(_with_features(labelled.where("label >= 0"))))
+        return cls(countries, NaiveBayes(smoothing=0.05).fit(labelled.where("label >= 0")))
 
     def save(self, store: Store, quality: dict) -> None:
         folder = f"models/{uuid.uuid4().hex}" if self.classifier else None
@@ -74,10 +75,10 @@ class CountryModel:
         return cls(saved["countries"], saved["folder"] and NaiveBayesModel.load(store.folder / saved["folder"]))
 
     def predict(self, persons: DataFrame) -> DataFrame:
-        """Add `predicted_country` and its `confidence` to rows with the `CLUES`."""
+        """Add `predicted_country` and its `confidence` to rows with `features`."""
         if self.classifier is None:
             return persons.selectExpr("*", "string(null) AS predicted_country", "double(null) AS confidence")
-        return self.classifier.transform(_with_features(persons)).select(
+        return self.classifier.transform(persons).select(
             *persons.columns,
             F.lit(self.countries)[F.col("prediction").cast("int")].alias("predicted_country"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
@@ -91,7 +92,8 @@ def learn_missing_country(documents: DataFrame, store: Store) -> DataFrame:
     """
     held_out = "right(uuid, 1) IN ('0', '1', '2')"
     split = f"CASE WHEN country IS NULL THEN 'missing' WHEN {held_out} THEN 'test' ELSE 'train' END"
-    accounts = checkpoint(stored_accounts(documents, ["country", *CLUES]).withColumn("split", F.expr(split)))
+    described = with_features(stored_accounts(documents, ["country", *CLUES]))
+    accounts = checkpoint(described.selectExpr("uuid", "country", "features", f"{split} AS split"))
     model = CountryModel.fit(accounts.where("split = 'train'"))
     guessed = model.predict(accounts)
     quality = guessed.where("split = 'test'").selectExpr(

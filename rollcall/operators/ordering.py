@@ -20,6 +20,8 @@ _SLICE = "_slice"
 
 
 class Numbered(NamedTuple):
+    """Numbered rows, how many there are, and how many numbers they took."""
+
     rows: DataFrame
     n_rows: int
     n_numbers: int

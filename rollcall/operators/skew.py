@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.runtime import shuffle_partitions
+from rollcall.runtime import shuffle_partitions, will_be_broadcast
 
 # A key with more than one in this many rows is salted. Adaptive execution evens out the milder skew.
 _MAX_HOT_KEYS = 200
@@ -31,18 +31,23 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key. Null keys are equal to each other.
 
-    The rows of a hot key are dealt over many lanes by their `row_id`, and the table's row for that key is copied
-    to every lane; other keys cost nothing extra. Finding the hot keys takes one more pass over the key columns of
-    `rows`, or of `keys_like`, a cheaper frame with the same keys. Whether `table` is small enough to broadcast is left
-    to Spark.
+    A small table is broadcast, and then skew does not matter. Otherwise the rows of a hot key are dealt over many lanes
+    by their `row_id`, and the table's row for that key is copied to every lane; other keys cost nothing extra. Finding
+    the hot keys takes one more pass over the key columns of `rows`, or of `keys_like`, a cheaper frame with those keys.
     """
+    if will_be_broadcast(table):
+        return _join_with_nulls(rows, table, keys, how)
     is_hot = F.xxhash64(*keys).isin(_hot_hashes(rows if keys_like is None else keys_like, keys))
     lanes = F.when(is_hot, _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
-    aliases = {name: f"_table_{name}" for name in (*keys, "_lane")}
-    left = rows.withColumn("_lane", F.pmod(F.hash(*row_id), lanes))
-    right = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).withColumnsRenamed(aliases)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(*row_id), lanes))
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return _join_with_nulls(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+
+
+def _join_with_nulls(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {name: f"_table_{name}" for name in keys}
     same_key = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
-    return left.join(right, same_key, how).drop("_lane", *aliases.values())
+    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

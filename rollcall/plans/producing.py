@@ -14,18 +14,18 @@ from rollcall.sources.export import Export
 
 def accept_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The requests that may be published: status 200, and a body that is one valid JSON value."""
-    accepted = Export(spark, folder).responses().where(responses.is_accepted())
+    accepted = Export(spark, folder).read("api_responses").where(responses.is_accepted())
     return responses.request_facts(accepted, "requested_at", F.octet_length("body").cast("bigint").alias("body_bytes"))
 
 
 def rejected_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The other requests, each with the reason why it is not published."""
-    return responses.rejected_responses(Export(spark, folder).responses())
+    return responses.rejected_responses(Export(spark, folder).read("api_responses"))
 
 
 def encode_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted body as the one line of JSON that is published, with nulls and undeclared fields kept."""
-    accepted = responses.accepted_once(Export(spark, folder).responses())
+    accepted = responses.accepted_once(Export(spark, folder).read("api_responses"))
     return accepted.select("request_id", one_line("body").alias("json_value"))
 
 
@@ -37,7 +37,7 @@ def sent_names(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_and_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the landed responses to an empty topic. Returns its messages, with their persons and batch token."""
     topic = new_topic(spark)
-    publishing.publish_responses(Export(spark, folder).responses(), topic, new_store(spark))
+    publishing.publish_responses(Export(spark, folder).read("api_responses"), topic, new_store(spark))
     return responses.with_request(topic.read()).select(
         "request_id",
         message_text().alias("json_value"),
@@ -50,7 +50,7 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the landed responses to the exported topic. Returns where each new message went."""
     export = Export(spark, folder)
     topic = new_topic(spark, export)
-    publishing.publish_responses(export.responses(), topic)
+    publishing.publish_responses(export.read("api_responses"), topic)
     published = responses.with_request(topic.read()).where("request_id IS NOT NULL")
     return published.select("request_id", "msg_partition", "msg_offset", F.octet_length("msg_value").alias("n_bytes"))
 

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from math import ceil
 from typing import TypeVar
 
 import pyarrow as pa
@@ -31,6 +32,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 WRITE_OPTIONS = {"parquet.dictionary.page.size": "32768", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _MAX_PARALLEL_ACTIONS = 8
+_BYTES_PER_PARSING_TASK = 1 << 20
+# By default, Spark does not cut files into smaller splits than this.
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -78,13 +82,26 @@ def repeatable(rows: DataFrame) -> DataFrame:
     return rows if rows.inputFiles() else checkpoint(rows)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: that of the files for a scan, and huge where it is unknown."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than the cluster has cores.
+    """Share out a scan of envelopes that is too small for Spark to give every core a split.
 
-    Parsing costs far more than reading, so this pays for small inputs. Large ones are never shuffled.
+    Parsing costs far more than reading, so a megabyte of compressed JSON is worth a task. Large scans are never
+    shuffled, and neither are tiny ones, which would only leave tiny files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(scan)
+    if _BYTES_PER_PARSING_TASK < size < cores * _LEAST_SPLIT_BYTES:
+        return scan.repartition(min(cores, ceil(size / _BYTES_PER_PARSING_TASK)))
+    return scan
+
+
+def will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark finds `table` small enough to broadcast in a join."""
+    return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:

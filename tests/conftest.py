@@ -10,7 +10,7 @@ from rollcall.sinks.documents import FolderCollection
 from rollcall.sinks.store import Store
 from rollcall.sinks.tables import FolderTables
 from rollcall.sources.topic import FolderTopic
-from tests import awkward
+from tests import awkward, scrambled
 from tests.support import settings, write_export
 
 # These plan small inputs the way large ones are: no merging of small partitions, and no automatic broadcasts.
@@ -57,12 +57,17 @@ def awkward_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def scrambled_export(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("scrambled"), **scrambled.tables())
+
+
 @pytest.fixture(scope="session")
 def empty_export(tmp_path_factory) -> str:
     return write_export(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "scrambled", "empty"])
 def export(spark, request):
     """Each export in turn. The awkward one is tiny, so it is also made to spread over many partitions."""
     with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}):

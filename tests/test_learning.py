@@ -42,7 +42,8 @@ def test_countries_are_guessed_well_and_alike_by_a_saved_model(large, store):
     assert store.snapshot().notes["country_quality"]["accuracy"] == pytest.approx(accuracy)
     assert accuracy >= 0.85
 
-    again = country.CountryModel.load(store).predict(stored_accounts(large.documents(), country.CLUES))
+    accounts = country.with_features(stored_accounts(large.documents(), country.CLUES))
+    again = country.CountryModel.load(store).predict(accounts)
     assert bag(again.select("uuid", "predicted_country", "confidence")) == bag(guessed.drop("split", "country"))
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from rollcall.files import Folder
 from rollcall.jobs.compaction import compact
-from rollcall.runtime import collect_control, repeatable, shared_folder, staged
+from rollcall.runtime import collect_control, repeatable, shared_folder, spread, staged
 from rollcall.sinks.store import Step
 from tests.support import data_files, values
 
@@ -96,6 +96,12 @@ def test_a_source_that_changes_is_read_only_once(spark):
     assert values(rows, "value") == values(rows, "value")
 
 
+def test_only_a_scan_that_is_neither_tiny_nor_large_is_spread(spark):
+    tiny, small, large = (spark.range(size // 8, numPartitions=1) for size in (1 << 10, 2 << 20, 1 << 40))
+    assert spread(tiny) is tiny and spread(large) is large
+    assert spread(small).rdd.getNumPartitions() == 2
+
+
 def test_a_control_table_that_is_not_small_is_an_error(spark):
     with pytest.raises(ValueError, match="at most 3 control rows"):
         collect_control(spark.range(4), limit=3)
