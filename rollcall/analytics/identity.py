@@ -114,7 +114,7 @@ def similar_accounts(documents: DataFrame) -> DataFrame:
     accounts = checkpoint(complete.select("uuid", "country", born.alias("born"), name.alias("name")))
     names = checkpoint(accounts.groupBy("country", "born", "name").agg(F.count("*").alias("n_accounts")))
     namesakes = names.where("n_accounts > 1").selectExpr("struct(*) AS left", "struct(*) AS right", "0 AS distance")
-    return _account_pairs(checkpoint(near_pairs(names, ["country", "born"], "name").unionByName(namesakes)), accounts)
+    return _account_pairs(near_pairs(names, ["country", "born"], "name").unionByName(namesakes), accounts)
 
 
 def _account_pairs(name_pairs: DataFrame, accounts: DataFrame) -> DataFrame:

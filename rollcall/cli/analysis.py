@@ -12,6 +12,9 @@ from rollcall.learning.unusual_batches import EnvelopeModel
 from rollcall.operators.persons import topic_persons
 from rollcall.operators.responses import sent_names
 from rollcall.plans.catalog import PLANS
+from rollcall.streaming.accounts import CurrentPeople
+from rollcall.streaming.delays import PublishDelays
+from rollcall.streaming.windows import LoadCounts, RejectRates
 
 REPORTS = {
     "sent_names": sent_names,
@@ -38,6 +41,8 @@ REPORTS = {
     "approx_signup_age_quantiles": sketches.signup_age_quantiles,
     "approx_frequent_values": sketches.frequent_values,
 }
+# These are stored in parts, which their classes merge on reading.
+LIVE_TABLES = {table.name: table for table in (CurrentPeople, LoadCounts, RejectRates, PublishDelays)}
 
 
 def _named(choices: Mapping[str, Callable], name: str) -> Callable:
@@ -81,8 +86,8 @@ def audit_erasures(erasures, topic, archive, tables, collection, output=None):
 
 
 def read_table(store, table, output=None):
-    """Read one table of any folder store."""
-    _deliver(store.read(table), output)
+    """Read one table of any folder store, including those that a stream keeps up to date."""
+    _deliver(LIVE_TABLES[table](store).read() if table in LIVE_TABLES else store.read(table), output)
 
 
 def write_typed_people(collection, store):

@@ -131,7 +131,8 @@ def evolve_schema(archive, topic, collection_folder):
 
 def compact(store):
     """Merge the small files of an archive or any other folder store. A dated archive is merged day by day."""
-    return {table: compaction.compact(store, table) for table in store.snapshot().tables}
+    counts = [files for table in store.snapshot().tables for files in compaction.compact(store, table).values()]
+    return {"files_before": sum(files.before for files in counts), "files_after": sum(files.after for files in counts)}
 
 
 def superseded(store):

@@ -34,9 +34,9 @@ def stream_archive(topic, output, checkpoint, once=False):
     streams.archive_by_day(topic.stream(), output, _run(checkpoint, once)).awaitTermination()
 
 
-def stream_current_people(spark, topic, output, checkpoint, once=False):
+def stream_current_people(topic, store, checkpoint, once=False):
     """Keep a table of every account's current record."""
-    accounts.CurrentPeople(spark, output).follow(topic.stream(), _run(checkpoint, once)).awaitTermination()
+    accounts.CurrentPeople(store).follow(topic.stream(), _run(checkpoint, once)).awaitTermination()
 
 
 def stream_new_accounts(topic, collection, store, checkpoint, once=False):
@@ -44,21 +44,21 @@ def stream_new_accounts(topic, collection, store, checkpoint, once=False):
     accounts.announce_new_accounts(topic.stream(), collection.read(), store, _run(checkpoint, once)).awaitTermination()
 
 
-def stream_load_counts(spark, topic, output, checkpoint, once=False):
+def stream_load_counts(topic, store, checkpoint, once=False):
     """Keep a table of messages and documents per five minutes."""
-    LoadCounts(spark, output).follow(topic.stream(), _run(checkpoint, once)).awaitTermination()
+    LoadCounts(store).follow(topic.stream(), _run(checkpoint, once)).awaitTermination()
 
 
-def stream_reject_rate(spark, topic, output, checkpoint, once=False):
+def stream_reject_rate(topic, store, checkpoint, once=False):
     """Keep a table of the share of messages that load nobody, over a sliding hour."""
-    RejectRates(spark, output).follow(topic.stream(), _run(checkpoint, once)).awaitTermination()
+    RejectRates(store).follow(topic.stream(), _run(checkpoint, once)).awaitTermination()
 
 
-def stream_publish_delays(spark, responses, topic, output, checkpoint, once=False):
+def stream_publish_delays(responses, topic, store, checkpoint, once=False):
     """Keep a table of how long each accepted response took to reach the topic."""
-    PublishDelays(spark, output).follow(responses.stream(), topic.stream(), _run(checkpoint, once)).awaitTermination()
+    PublishDelays(store).follow(responses.stream(), topic.stream(), _run(checkpoint, once)).awaitTermination()
 
 
-def stream_api_outages(spark, responses, output, checkpoint, once=False):
+def stream_api_outages(responses, store, checkpoint, once=False):
     """Keep a table of the API's outages."""
-    Outages(spark, output).follow(responses.stream(), _run(checkpoint, once)).awaitTermination()
+    Outages(store).follow(responses.stream(), _run(checkpoint, once)).awaitTermination()

@@ -7,12 +7,13 @@ to what is left, which is still at most two edits apart, until every bucket is s
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import lookup
-from rollcall.runtime import checkpoint, union_all
+from rollcall.runtime import checkpoint, staged, union_all
 
 MAX_EDITS = 2
 BUCKET_ROWS = 256
@@ -40,16 +41,22 @@ def near_pairs(items: DataFrame, block: Sequence[str], text: str, bucket_rows: i
         F.lit(True).alias("is_own"),
     )
     settled = []
-    while True:
-        pieces = _by_piece(pending)
-        crowded = checkpoint(_crowded_buckets(pieces, bucket_rows))
-        if crowded.isEmpty():
-            settled.append(pieces)
-            break
-        marked = checkpoint(lookup(pieces, crowded, ["bucket"], row_id=["item"]))
-        settled.append(marked.where("has_owner IS NULL").drop("has_owner"))
-        pending = marked.where("has_owner").drop("has_owner")
-    return _compare_within_buckets(union_all(settled), block, text)
+    with ExitStack() as stages:
+
+        def stage(rows: DataFrame) -> DataFrame:
+            return stages.enter_context(staged(rows))
+
+        while True:
+            pieces = _by_piece(pending)
+            crowded = stage(_crowded_buckets(pieces, bucket_rows))
+            if crowded.isEmpty():
+                return checkpoint(_compare_within_buckets(union_all([*settled, pieces]), block, text))
+            marked = lookup(pieces, crowded, ["bucket"], row_id=["item"])
+            settled.append(marked.where("has_owner IS NULL").drop("has_owner"))
+            crowds = stage(marked.where("has_owner").drop("has_owner").distinct())
+            pending = lookup(crowds, stage(_common_ends(crowds)), ["bucket"], row_id=["item"]).selectExpr(
+                "item", "bucket", "substring(rest, head + 1, char_length(rest) - head - tail) AS rest", "is_own"
+            )
 
 
 def _by_piece(pending: DataFrame) -> DataFrame:
@@ -84,6 +91,18 @@ def _crowded_buckets(pieces: DataFrame, bucket_rows: int) -> DataFrame:
     return crowded.selectExpr("bucket", "unshared IS NOT NULL AS has_owner")
 
 
+def _common_ends(crowds: DataFrame) -> DataFrame:
+    """How many characters all texts of a bucket share at their `head` and `tail`. Cutting them changes no distance."""
+
+    def shared_start(text: str) -> str:
+        agree = f"zip_with(split(min({text}), ''), split(max({text}), ''), (a, b) -> a <=> b)"
+        return f"int(least(array_position(array_append({agree}, false), false) - 1, min(char_length(rest))))"
+
+    ends = [f"{shared_start('rest')} AS head", f"{shared_start('reverse(rest)')} AS tail"]
+    measured = crowds.groupBy("bucket").agg(F.min(F.char_length("rest")).alias("shortest"), *map(F.expr, ends))
+    return measured.selectExpr("bucket", "head", "least(tail, shortest - head) AS tail")
+
+
 def _compare_within_buckets(pieces: DataFrame, block: Sequence[str], text: str) -> DataFrame:
     owners = pieces.where("is_own").selectExpr("bucket", "item AS left")
     candidates = owners.join(pieces.selectExpr("bucket", "item AS right"), "bucket")

@@ -63,7 +63,7 @@ def stream_dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_current_people(spark: SparkSession, folder: str) -> DataFrame:
     """The current record of every account, kept up from the topic stream."""
-    people = accounts.CurrentPeople(spark, scratch_folder(spark))
+    people = accounts.CurrentPeople(new_store(spark))
     people.follow(Export(spark, folder).stream("topic_records"), _until_caught_up(spark)).awaitTermination()
     return people.read()
 
@@ -78,21 +78,21 @@ def stream_new_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages and documents per five-minute run window of the topic stream."""
-    counts = LoadCounts(spark, scratch_folder(spark))
+    counts = LoadCounts(new_store(spark))
     counts.follow(Export(spark, folder).stream("topic_records"), _until_caught_up(spark)).awaitTermination()
     return counts.read()
 
 
 def stream_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The share of the topic stream's messages that load nobody into the tables, over a sliding hour."""
-    rates = RejectRates(spark, scratch_folder(spark))
+    rates = RejectRates(new_store(spark))
     rates.follow(Export(spark, folder).stream("topic_records"), _until_caught_up(spark)).awaitTermination()
     return rates.read()
 
 
 def stream_publish_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted response's delay on its way to the topic, from both streams."""
-    export, delays = Export(spark, folder), PublishDelays(spark, scratch_folder(spark))
+    export, delays = Export(spark, folder), PublishDelays(new_store(spark))
     responses, messages = export.stream("api_responses"), export.stream("topic_records")
     delays.follow(responses, messages, _until_caught_up(spark)).awaitTermination()
     return delays.read()
@@ -100,6 +100,6 @@ def stream_publish_delays(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_api_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The failed requests of the response stream, grouped into outages."""
-    outages = Outages(spark, scratch_folder(spark))
+    outages = Outages(new_store(spark))
     outages.follow(Export(spark, folder).stream("api_responses"), _until_caught_up(spark)).awaitTermination()
     return outages.read()

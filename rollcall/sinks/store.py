@@ -61,7 +61,7 @@ class Snapshot:
 
     def schema(self, table: str) -> StructType:
         if table not in self.tables:
-            raise LookupError(f"there is no table {table} in {self._root.uri}")
+            raise LookupError(f"there is no table {table} in {self._root.uri}, which has {sorted(self.tables)}")
         return StructType.fromJson(self.tables[table]["schema"])
 
     def file_format(self, table: str) -> str:

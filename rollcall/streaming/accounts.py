@@ -1,6 +1,6 @@
 """Following accounts on the topic stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,8 +30,10 @@ class CurrentPeople:
     The table is its own state: the stream keeps no second copy of the records.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = MergedTable(spark, root, _merge_sightings)
+    name = "current_people"
+
+    def __init__(self, store: Store):
+        self._table = MergedTable(store, self.name, _merge_sightings)
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         self._table.create(_summarise(messages))

@@ -1,6 +1,6 @@
 """How long each accepted response takes to reach the topic, from the response stream and the topic stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from rollcall.operators.persons import message_text
 from rollcall.operators.responses import is_accepted
 from rollcall.operators.skew import lookup
 from rollcall.runtime import staged
-from rollcall.sinks.store import Step
+from rollcall.sinks.store import Step, Store
 from rollcall.streaming.runner import StreamRun
 from rollcall.streaming.tables import KeyedTable, MergedTable
 
@@ -56,9 +56,11 @@ class PublishDelays:
     than in the state of a stream-to-stream join. An increment rematches only its own tokens, near its own times.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._events = MergedTable(spark, f"{root}/events", _merge_events)
-        self._delays = KeyedTable(spark, f"{root}/delays", ["request_id"])
+    name = "publish_delays"
+
+    def __init__(self, store: Store):
+        self._events = MergedTable(store, "publish_events", _merge_events)
+        self._delays = KeyedTable(store, self.name, ["request_id"])
 
     def follow(self, responses: DataFrame, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         asked = responses.where(is_accepted()).select(

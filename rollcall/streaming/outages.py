@@ -1,6 +1,6 @@
 """Failed API requests, grouped into outages as they land."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,8 +49,8 @@ class Outages:
     increment is merged with the table, which has at most one row for every ten minutes, and replaces it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._store = Store(spark, root)
+    def __init__(self, store: Store):
+        self._store = store
 
     def follow(self, responses: DataFrame, run: StreamRun) -> StreamingQuery:
         failures = responses.where(~is_accepted()).selectExpr(

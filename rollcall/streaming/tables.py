@@ -1,8 +1,8 @@
-"""A table that a stream keeps up to date at a cost that follows the increment, not the table."""
+"""Tables that a stream keeps up to date at a cost that follows the increment, not the table."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.persons import last_per_key
@@ -10,7 +10,6 @@ from rollcall.sinks.store import Step, Store
 
 MAX_PARTS = 64
 
-_TABLE = "rows"
 _COMMIT = "_commit"
 
 
@@ -21,42 +20,46 @@ class MergedTable:
     place. `merge` must be associative and keep the columns.
     """
 
-    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame]):
-        self.store = Store(spark, root)
+    def __init__(self, store: Store, name: str, merge: Callable[[DataFrame], DataFrame]):
+        self._store = store
+        self._name = name
         self._merge = merge
 
     def create(self, like: DataFrame) -> None:
         """Make the table readable before the first increment, with the columns of `like`."""
-        self.store.create(_TABLE, like.schema)
+        self._store.create(self._name, like.schema)
 
     def read(self) -> DataFrame:
-        snapshot = self.store.snapshot()
-        rows = snapshot.read(_TABLE)
-        return self._merge(rows) if len(snapshot.folders(_TABLE)) > 1 else rows
+        snapshot = self._store.snapshot()
+        rows = snapshot.read(self._name)
+        return self._merge(rows) if len(snapshot.notes.get(self._name, [])) > 1 else rows
 
     def upsert(self, summary: DataFrame, step: Step) -> None:
         """Merge in an increment's rows, which must be merged among themselves already. A replayed `step` is skipped."""
-        with self.store.transaction(step) as change:
-            if change.has_applied(step) or not (n_rows := change.append(_TABLE, summary)):
+        name = self._name
+        step = Step(f"{step.writer}/{name}", step.token)
+        with self._store.transaction(step) as change:
+            if change.has_applied(step) or not (n_rows := change.append(name, summary)):
                 return
-            sizes = [*change.notes.get("part_sizes", []), n_rows]
-            outgrown = sum(sizes[1:]) > sizes[0]
-            if outgrown or len(sizes) > MAX_PARTS:
-                first = 0 if outgrown else 1
-                parts = change.folders(_TABLE)[first:]
-                sizes[first:] = [change.append(_TABLE, self._merge(change.read(_TABLE, parts)))]
-                change.remove(_TABLE, parts)
-            change.notes["part_sizes"] = sizes
+            # The table's note lists the rows of each part, oldest first.
+            sizes = [*change.notes.get(name, []), n_rows]
+            if sum(sizes[1:]) > sizes[0]:
+                sizes = [change.replace(name, self._merge(change.read(name)))]
+            elif len(sizes) > MAX_PARTS:
+                newer = change.folders(name)[1:]
+                sizes[1:] = [change.append(name, self._merge(change.read(name, newer)))]
+                change.remove(name, newer)
+            change.notes[name] = sizes
 
 
 class KeyedTable(MergedTable):
     """A table in which each increment's row for a key replaces the earlier one."""
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
-        super().__init__(spark, root, lambda rows: last_per_key(rows, keys, [_COMMIT]))
+    def __init__(self, store: Store, name: str, keys: Sequence[str]):
+        super().__init__(store, name, lambda rows: last_per_key(rows, keys, [_COMMIT]))
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_COMMIT, F.lit(self.store.snapshot().version).cast("bigint"))
+        return rows.withColumn(_COMMIT, F.lit(self._store.snapshot().version).cast("bigint"))
 
     def create(self, like: DataFrame) -> None:
         super().create(self._stamped(like))

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,6 +10,7 @@ from rollcall.functions import envelopes
 from rollcall.model import PERSONS_PER_ENVELOPE, RELATIONAL_LEAVES
 from rollcall.operators.persons import message_text, with_persons
 from rollcall.operators.relational import with_person_counts
+from rollcall.sinks.store import Store
 from rollcall.streaming.runner import EVERY_RUN, StreamRun
 from rollcall.streaming.tables import KeyedTable
 
@@ -17,10 +18,11 @@ from rollcall.streaming.tables import KeyedTable
 class _WindowTable(ABC):
     """A windowed aggregate without watermark, so a late message still updates its own windows."""
 
+    name: str
     key: str
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = KeyedTable(spark, root, [self.key])
+    def __init__(self, store: Store):
+        self._table = KeyedTable(store, self.name, [self.key])
 
     @abstractmethod
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -38,6 +40,7 @@ class _WindowTable(ABC):
 class LoadCounts(_WindowTable):
     """Messages and documents per five-minute run window, marking the windows with nothing to load."""
 
+    name = "load_counts"
     key = "slot_start"
 
     def aggregate(self, messages: DataFrame) -> DataFrame:
@@ -54,6 +57,7 @@ class LoadCounts(_WindowTable):
 class RejectRates(_WindowTable):
     """The share of messages that load nobody into the relational tables, over an hour that slides by five minutes."""
 
+    name = "reject_rates"
     key = "window_start"
 
     def aggregate(self, messages: DataFrame) -> DataFrame:

@@ -92,6 +92,15 @@ def test_reports_and_saved_models_run_on_attached_files(call, api, sample_export
     assert pq.read_table(tmp_path / "guessed")["uuid"].to_pylist() == ["bob"]
 
 
+def test_a_live_table_is_read_with_its_increments_merged(call, api, tmp_path):
+    for persons in ([ADA, BOB], [ADA]):
+        call("fetch-and-publish", endpoint=api(*persons))
+        call("stream-current-people", "--once")
+    call("read-table", table="current_people", output=tmp_path / "read")
+    people = pq.read_table(tmp_path / "read").sort_by("uuid")
+    assert people.select(["uuid", "n_seen"]).to_pydict() == {"uuid": ["ada", "bob"], "n_seen": [2, 1]}
+
+
 def test_a_report_says_which_store_it_lacks(call):
     with pytest.raises(ValueError, match="needs the address of the responses"):
         call("report", name="api_health")

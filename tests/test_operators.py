@@ -104,3 +104,12 @@ def test_near_pairs_are_exactly_those_within_two_edits(spark, bucket_rows):
         for (block, a), (other_block, b) in combinations(items, 2)
         if block == other_block and edit_distance(a, b) <= 2
     )
+
+
+def test_a_crowd_of_long_texts_is_told_apart_by_their_middles(spark):
+    draw = random.Random(4)
+    middles = sorted({"".join(draw.choices("abcd", k=draw.randrange(4, 8))) for _ in range(150)})
+    rows = [(0, middle, "xy" * 300 + middle + "z" * 600) for middle in middles]
+    pairs = near_pairs(shuffled(spark, rows, "block int, middle string, text string"), ["block"], "text", 32)
+    found = pairs.selectExpr("least(left, right).middle", "greatest(left, right).middle")
+    assert bag(found) == Counter(pair for pair in combinations(middles, 2) if edit_distance(*pair) <= 2)

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from rollcall import plans
 from rollcall.analytics.stores import trace_messages
 from rollcall.functions.text import sha256_hex
+from rollcall.jobs.compaction import compact
 from rollcall.jobs.publishing import REJECTED_RESPONSES
 from rollcall.operators.persons import flatten_documents
 from rollcall.operators.relational import join_people
@@ -133,8 +134,8 @@ def test_nobody_is_announced_twice(feed, spark, topic, store, awkward_export):
         ("stream_publish_delays", PublishDelays, ["responses", "topic"]),
     ],
 )
-def test_live_table_ends_up_as_stated(feed, spark, tmp_path, awkward_export, request, plan, live_table, sources):
-    table = live_table(spark, tmp_path / "table")
+def test_live_table_ends_up_as_stated(feed, store, awkward_export, request, plan, live_table, sources):
+    table = live_table(store)
     feed(lambda run: table.follow(*(request.getfixturevalue(source).stream() for source in sources), run))
     assert_same_rows(table.read(), run_sql(awkward_export, plans.expected_sql(plan)))
 
@@ -149,18 +150,19 @@ def test_the_daily_archive_grows_without_rewriting_files(spark, topic, run, tmp_
     assert_same_rows(archived.drop("json_value"), run_sql(awkward_export, plans.expected_sql("stream_archive")))
 
 
-def test_a_late_failure_joins_two_outages(spark, responses, run, tmp_path):
-    outages = Outages(spark, tmp_path / "outages")
+def test_a_late_failure_joins_two_outages(spark, responses, run, store):
+    outages = Outages(store)
     for minutes, sizes in (([0, 20], [1, 1]), ([10], [3])):
         responses.append(frame(spark, "api_responses", [response(n, None, 500, at(n)) for n in minutes]))
         outages.follow(responses.stream(), run).awaitTermination()
         assert values(outages.read(), "n_failures") == sizes
 
 
-def test_a_live_table_stays_in_few_parts(spark, tmp_path, monkeypatch):
+def test_a_live_table_stays_in_few_parts_and_survives_compaction(spark, store, monkeypatch):
     monkeypatch.setattr(stream_tables, "MAX_PARTS", 3)
-    table = stream_tables.KeyedTable(spark, tmp_path, ["id"])
+    table = stream_tables.KeyedTable(store, "turns", ["id"])
     for turn, size in enumerate([100, 5, 4, 3, 2, 1]):
         table.upsert(spark.range(0, size, 1, 1).selectExpr("id", f"{turn} AS turn"), Step("test", str(turn)))
         assert len(table.read().inputFiles()) <= 3
+    compact(store, "turns")
     assert Counter(values(table.read(), "turn")) == {0: 95, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
