@@ -22,6 +22,8 @@ _PAIRS_PER_TASK = 1_000_000
 
 
 class MasterData(NamedTuple):
+    """One master record per person, and the `person_id` of each account."""
+
     people: DataFrame
     accounts: DataFrame
 

@@ -11,6 +11,8 @@ TARGET_FILE_BYTES = 128 << 20
 
 
 class FileCounts(NamedTuple):
+    """A partition's files before and after compaction."""
+
     before: int
     after: int
 

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 
 class Replay(NamedTuple):
+    """The documents that a replay wrote, and the archived lines that it could not read, copies included."""
+
     n_documents: int
     n_unreadable_lines: int
 

@@ -64,6 +64,7 @@ class CountryModel:
         return cls(countries, NaiveBayes(smoothing=0.05).fit(labelled.where("label >= 0")))
 
     def save(self, store: Store, quality: dict) -> None:
+        """Save the model next to any earlier one, and make it the current one together with its `quality`."""
         folder = f"models/{uuid.uuid4().hex}" if self.classifier else None
         if folder:
             self.classifier.save(store.folder / folder)
@@ -71,6 +72,7 @@ class CountryModel:
 
     @classmethod
     def load(cls, store: Store) -> "CountryModel":
+        """The store's current model."""
         saved = store.snapshot().notes["country_model"]
         return cls(saved["countries"], saved["folder"] and NaiveBayesModel.load(store.folder / saved["folder"]))
 

@@ -83,6 +83,7 @@ class MatchModel:
 
     @classmethod
     def load(cls, store: Store) -> "MatchModel":
+        """The store's current model."""
         return cls(**store.snapshot().notes["match_model"])
 
     def score(self, pairs: DataFrame) -> DataFrame:

@@ -65,10 +65,12 @@ class EnvelopeModel:
         return cls({name: found for name, found in measured.select(*quantiles).first().asDict().items() if found})
 
     def save(self, store: Store) -> None:
+        """Make this the store's current model."""
         store.note(envelope_model=self.quantiles)
 
     @classmethod
     def load(cls, store: Store) -> "EnvelopeModel":
+        """The store's current model."""
         return cls(store.snapshot().notes["envelope_model"])
 
     def score(self, messages: DataFrame) -> DataFrame:

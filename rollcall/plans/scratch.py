@@ -18,10 +18,12 @@ from rollcall.sources.topic import FolderTopic
 
 
 def new_store(spark: SparkSession) -> Store:
+    """An empty store."""
     return Store(spark, scratch_folder(spark))
 
 
 def new_archive(spark: SparkSession, export: Export | None = None) -> Archive:
+    """An archive, with the export's lines written to it as JSON Lines."""
     archive = Archive(spark, scratch_folder(spark))
     if export:
         archive.replace(export.read("archive_lines").select(one_line("json_value").alias("json_value")))
@@ -29,10 +31,12 @@ def new_archive(spark: SparkSession, export: Export | None = None) -> Archive:
 
 
 def new_topic(spark: SparkSession, export: Export | None = None) -> FolderTopic:
+    """A topic that goes on from the export's messages."""
     return FolderTopic(spark, scratch_folder(spark), history=export.read("topic_records") if export else None)
 
 
 def new_tables(spark: SparkSession, export: Export | None = None, names: Sequence[str] = TABLES) -> FolderTables:
+    """The four tables, with the export's rows attached to those in `names`."""
     tables = FolderTables(spark, scratch_folder(spark))
     if export:
         tables.attach({table: export.path(f"stored_{table}") for table in names})
@@ -40,6 +44,7 @@ def new_tables(spark: SparkSession, export: Export | None = None, names: Sequenc
 
 
 def new_collection(spark: SparkSession, export: Export | None = None) -> FolderCollection:
+    """A collection with the export's documents attached."""
     collection = FolderCollection(spark, scratch_folder(spark))
     if export:
         collection.attach(export.path("stored_documents"))
@@ -47,6 +52,7 @@ def new_collection(spark: SparkSession, export: Export | None = None) -> FolderC
 
 
 def new_stores(spark: SparkSession, export: Export | None = None) -> Stores:
+    """Archive, tables and collection as in the export, and an empty store for rejects."""
     archive, tables, collection = new_archive(spark, export), new_tables(spark, export), new_collection(spark, export)
     return Stores(archive, tables, collection, rejects=new_store(spark))
 

@@ -51,6 +51,7 @@ class Archive:
             change.attach(LINES, uri)
 
     def read(self) -> DataFrame:
+        """Every line, in no particular order."""
         return _read_or_empty(self.store, LINES, _LINE_SCHEMA)
 
     def origins(self) -> DataFrame:
@@ -72,6 +73,7 @@ class Archive:
             yield Rewrite(change.read(LINES), lambda lines: change.replace(LINES, as_file_content(lines)))
 
     def append(self, lines: DataFrame) -> int:
+        """Add lines, and return how many."""
         with self.store.transaction() as change:
             change.define(LINES, _LINE_SCHEMA, "text")
             return change.append(LINES, as_file_content(lines))

@@ -25,7 +25,7 @@ class Collection(Protocol):
         """Insert documents with their null-valued keys, and return how many. A repeated `step` adds none."""
 
 
-class FolderCollection:
+class FolderCollection(Collection):
     """Documents in a store, as `parquet` or as `json` lines that other tools can import."""
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
@@ -70,7 +70,7 @@ class FolderCollection:
             stored.replace(stored.rows.join(ids, "document_id", "left_anti"))
 
 
-class MongoCollection:
+class MongoCollection(Collection):
     """A MongoDB collection, through version 10 of its Spark connector.
 
     The connector upserts on `_id`, and ids are the same when a task or a step is retried, so a retry adds nothing.

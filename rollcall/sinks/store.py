@@ -57,6 +57,7 @@ class Snapshot:
         self.notes: dict = saved.get("notes", {})
 
     def has_applied(self, step: Step | None) -> bool:
+        """Whether `step` is the last one that its writer committed."""
         return step is not None and self.last_steps.get(step.writer) == step.token
 
     def schema(self, table: str) -> StructType:
@@ -171,6 +172,7 @@ class Store:
         return Snapshot(self.spark, self.folder)
 
     def read(self, table: str) -> DataFrame:
+        """One table as of the latest commit."""
         return self.snapshot().read(table)
 
     @contextmanager

@@ -35,19 +35,25 @@ class Export:
 
     def stream(self, table: str) -> DataFrame:
         # The file source takes a single file only when it is named by a pattern.
+        """The table as a file stream."""
         return stream_parquet(self.spark, f"{self._folder}/{{{table}}}.parquet", SCHEMAS[table])
 
     def responses(self) -> DataFrame:
+        """The API log, shared out for parsing."""
         return spread(self.read("api_responses"))
 
     def messages(self) -> DataFrame:
+        """The topic, shared out for parsing."""
         return spread(self.read("topic_records"))
 
     def archive_lines(self) -> DataFrame:
+        """The numbered lines of the archive, shared out for parsing."""
         return spread(self.read("archive_lines"))
 
     def tables(self) -> dict[str, DataFrame]:
+        """The four relational tables by name."""
         return {table: self.read(f"stored_{table}") for table in TABLES}
 
     def documents(self) -> DataFrame:
+        """The nested documents of the collection."""
         return self.read("stored_documents")

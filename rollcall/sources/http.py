@@ -35,12 +35,15 @@ class Endpoint:
     connections_per_task: int = 4
 
     def request_url(self) -> str:
+        """The URL with the number of persons set as its `results` parameter."""
         parts = urlsplit(self.url)
         others = [(key, value) for key, value in parse_qsl(parts.query, keep_blank_values=True) if key != "results"]
         return parts._replace(query=urlencode([*others, ("results", self.persons)])).geturl()
 
 
 class Answer(NamedTuple):
+    """What came back for one request. `status` is None if nothing did."""
+
     status: int | None
     body: str | None
     error: str | None = None

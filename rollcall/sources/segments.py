@@ -33,6 +33,7 @@ class SegmentFolder:
         self._folder.make(_SEGMENTS)
 
     def has_applied(self, step: Step | None) -> bool:
+        """Whether `step` has added its segment."""
         return step is not None and self._folder.exists(_segment_of(step))
 
     def append(self, rows: DataFrame, step: Step | None = None) -> DataFrame:
@@ -45,9 +46,11 @@ class SegmentFolder:
         return self._read(segment)
 
     def read(self) -> DataFrame:
+        """The rows of all segments."""
         return self._read(_SEGMENTS)
 
     def stream(self) -> DataFrame:
+        """The rows of all segments, present and future, as a stream."""
         return stream_parquet(self.spark, self._folder / _SEGMENTS, self._schema)
 
     def _read(self, name: str) -> DataFrame:

@@ -51,7 +51,7 @@ class Topic(Protocol):
         """Append rows of `msg_value` and `msg_headers` as keyless messages, and return how many. Failure raises."""
 
 
-class KafkaTopic:
+class KafkaTopic(Topic):
     """A Kafka topic, through the spark-sql-kafka connector. `options` go to the connector, such as `kafka.sasl.*`.
 
     Spark's Kafka writer delivers at least once: a retried task publishes its messages again. The `request_id` header
@@ -90,7 +90,7 @@ class KafkaTopic:
         return sent.get["rows"]
 
 
-class FolderTopic:
+class FolderTopic(Topic):
     """A topic kept as Parquet segments, for one publisher at a time.
 
     `history` holds messages exported from a broker; batch reads include them, and new offsets follow theirs.

@@ -36,10 +36,12 @@ class CurrentPeople:
         self._table = MergedTable(store, self.name, _merge_sightings)
 
     def follow(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Start keeping the table up to date from the topic stream."""
         self._table.create(_summarise(messages))
         return run.each_increment(messages, lambda new, step: self._table.upsert(_summarise(spread(new)), step))
 
     def read(self) -> DataFrame:
+        """Each account's leaves, when it was first and last seen, and how often."""
         return self._table.read().select(*LEAVES, "first_seen", "last_seen", "n_seen")
 
 

@@ -63,6 +63,7 @@ class PublishDelays:
         self._delays = KeyedTable(store, self.name, ["request_id"])
 
     def follow(self, responses: DataFrame, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Start keeping the table up to date from both streams."""
         asked = responses.where(is_accepted()).select(
             envelopes.batch_token(F.col("body")), F.unix_micros("requested_at"), "request_id", F.lit(0)
         )
@@ -88,4 +89,5 @@ class PublishDelays:
             self._delays.upsert(match_requests(touched).where(F.col("time") <= latest).drop("time"), step)
 
     def read(self) -> DataFrame:
+        """Each `request_id` with `n_matches`, `delay_us` and `overdue`."""
         return self._delays.read()

@@ -53,6 +53,7 @@ class Outages:
         self._store = store
 
     def follow(self, responses: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Start keeping the table up to date from the response stream. A request counts once however often it lands."""
         failures = responses.where(~is_accepted()).selectExpr(
             "request_id",
             "requested_at AS first_failure",
@@ -70,4 +71,5 @@ class Outages:
                 change.replace(_OUTAGES, merge_outages(change.read(_OUTAGES).unionByName(failures)))
 
     def read(self) -> DataFrame:
+        """Each outage's first and last failure, its failures, and how many of them got no answer at all."""
         return self._store.read(_OUTAGES)

@@ -30,6 +30,7 @@ class MergedTable:
         self._store.create(self._name, like.schema)
 
     def read(self) -> DataFrame:
+        """The rows of all increments so far, merged."""
         snapshot = self._store.snapshot()
         rows = snapshot.read(self._name)
         return self._merge(rows) if len(snapshot.notes.get(self._name, [])) > 1 else rows
