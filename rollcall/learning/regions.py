@@ -5,7 +5,7 @@ to a coarse grid of the globe, which has a fixed number of cells, and the passes
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.conversions import degrees
@@ -16,7 +16,8 @@ N_REGIONS = 12
 
 # At most 181 x 361 cells, whatever the number of accounts.
 _GRID_DEGREES = 1
-_SETTLED = np.radians(0.02)
+# Every centre ends up within a tenth of a degree of its members' mean.
+_SETTLED = np.radians(0.08)
 _MAX_PASSES = 500
 _AXES = ("x", "y", "z")
 
@@ -30,7 +31,7 @@ def assign_regions(documents: DataFrame, n_regions: int = N_REGIONS) -> DataFram
     centres = _polish(points, _fit_to_grid(points, n_regions), n_regions)
     latitudes = np.degrees(np.arctan2(centres[:, 2], np.hypot(centres[:, 0], centres[:, 1])))
     longitudes = np.degrees(np.arctan2(centres[:, 1], centres[:, 0]))
-    assigned = points.select("uuid", "latitude", "longitude", _nearest(centres)["region"].alias("region_id"))
+    assigned = _with_nearest(points, centres).select("uuid", "latitude", "longitude", "region_id")
     return assigned.withColumns(
         {
             "centre_latitude": F.lit(latitudes.tolist())[F.col("region_id")],
@@ -54,13 +55,15 @@ def _account_points(documents: DataFrame) -> DataFrame:
     )
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The `region` with the nearest centre and the `gap` to it, as squared chord, which orders like the arc."""
-    options = []
-    for region, centre in enumerate(centres.tolist()):
-        gap = " + ".join(f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(_AXES, centre, strict=True))
-        options.append(f"struct({gap} AS gap, {region} AS region)")
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the `region_id` of the nearest centre and the `gap` to it, as squared chord, which orders like the arc."""
+
+    def gap_to(centre: list[float]) -> str:
+        offsets = [f"({axis} - ({value!r}D))" for axis, value in zip(_AXES, centre, strict=True)]
+        return " + ".join(f"{offset} * {offset}" for offset in offsets)
+
+    measured = points.selectExpr("*", f"array({', '.join(map(gap_to, centres.tolist()))}) AS gaps")
+    return measured.selectExpr("*", "array_min(gaps) AS gap", "int(array_position(gaps, gap) - 1) AS region_id")
 
 
 def _directions(sums: np.ndarray, fallback: np.ndarray) -> np.ndarray:
@@ -98,21 +101,26 @@ def _fit_to_grid(points: DataFrame, n_regions: int) -> np.ndarray:
 
 def _polish(points: DataFrame, centres: np.ndarray, n_regions: int) -> np.ndarray:
     """Lloyd's iterations over all accounts, until no centre is off its members' mean and no region is missing."""
-    place = F.struct(*_AXES)
     for _ in range(_MAX_PASSES):
-        members = points.withColumn("nearest", _nearest(centres)).groupBy("nearest.region")
-        summary = members.agg(
-            F.array(*(F.sum(axis) for axis in _AXES)).alias("total"),
-            (F.min(place) != F.max(place)).alias("can_split"),
-            F.max(F.struct("nearest.gap", *_AXES)).alias("farthest"),
-        )
-        regions = sorted(collect_control(summary))
+        members = _with_nearest(points, centres)
+        regions = sorted(collect_control(members.groupBy("region_id").sum(*_AXES)))
         if not regions:
             return centres
-        used = centres[[row.region for row in regions]]
-        means = _directions(np.array([row.total for row in regions]), used)
-        spare = sorted((row.farthest for row in regions if row.can_split), reverse=True)[: n_regions - len(regions)]
+        used = centres[[row.region_id for row in regions]]
+        means = _directions(np.array([row[1:] for row in regions]), used)
+        n_missing = n_regions - len(regions)
+        spare = _outermost_points(members)[:n_missing] if n_missing else []
         if not spare and np.linalg.norm(means - used, axis=1).max() <= _SETTLED:
             return used
-        centres = np.vstack([means, *(point[1:] for point in spare)])
+        centres = np.vstack([means, *spare])
     raise RuntimeError(f"the regions did not settle in {_MAX_PASSES} passes")
+
+
+def _outermost_points(members: DataFrame) -> list[tuple[float, float, float]]:
+    """Where new centres could go: the outermost point of each region that has several, farthest first."""
+    place = F.struct(*_AXES)
+    extents = members.groupBy("region_id").agg(
+        (F.min(place) != F.max(place)).alias("has_several"), F.max(F.struct("gap", *_AXES)).alias("outermost")
+    )
+    found = collect_control(extents.where("has_several").select("outermost.*"))
+    return [row[1:] for row in sorted(found, reverse=True)]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.operators.skew import lookup
-from rollcall.runtime import checkpoint, staged, union_all
+from rollcall.runtime import checkpoint, shuffle_partitions, staged, union_all
 
 MAX_EDITS = 2
 BUCKET_ROWS = 256
@@ -104,8 +104,10 @@ def _common_ends(crowds: DataFrame) -> DataFrame:
 
 
 def _compare_within_buckets(pieces: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    owners = pieces.where("is_own").selectExpr("bucket", "item AS left")
-    candidates = owners.join(pieces.selectExpr("bucket", "item AS right"), "bucket")
+    # Spark sizes this join by the few texts rather than their many pieces, and would broadcast it into a few tasks.
+    by_bucket = pieces.repartition(shuffle_partitions(pieces.sparkSession), "bucket")
+    owners = by_bucket.where("is_own").selectExpr("bucket", "item AS left")
+    candidates = owners.hint("merge").join(by_bucket.selectExpr("bucket", "item AS right"), "bucket")
     same_block = " AND ".join(f"left.{name} <=> right.{name}" for name in block)
     left, right = F.col(f"left.{text}"), F.col(f"right.{text}")
     return (

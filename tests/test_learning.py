@@ -1,5 +1,8 @@
 """The models' quality on held-out data, and scoring with a saved model. Hand-built persons are made up."""
 
+import random
+from unittest.mock import Mock
+
 import pytest
 
 from rollcall.learning import country, person_match, regions
@@ -79,3 +82,14 @@ def test_unusual_envelopes_are_flagged_for_the_right_reason(spark, large, data_d
     }
     judged = model.score(messages_of(spark, *cases.values())).orderBy("msg_offset")
     assert [row["reason"] for row in records(judged)] == list(cases)
+
+
+def test_evenly_spread_points_settle_in_a_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(regions, "_with_nearest", passes := Mock(wraps=regions._with_nearest))
+    draw = random.Random(0)
+    accounts = [
+        {"uuid": str(n), "latitude": f"{draw.uniform(-90, 90):.4f}", "longitude": f"{draw.uniform(-180, 180):.4f}"}
+        for n in range(100_000)
+    ]
+    assert len(set(values(regions.assign_regions(documents_of(spark, *accounts)), "region_id"))) == 12
+    assert passes.call_count < 20
