@@ -1,24 +1,24 @@
 """Delivering to each sink what it has not read yet, by the offsets that it committed before a stop."""
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import batched
+from math import ceil
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rollcall.functions import envelopes
 from rollcall.operators.persons import message_text
-from rollcall.runtime import collect_control, control_frame, in_parallel, repeatable
+from rollcall.runtime import checkpoint, collect_control, control_frame, in_parallel, repeatable
 from rollcall.sinks.store import Store
 
 OFFSETS = "offsets"
 OFFSETS_SCHEMA = "sink string, msg_partition int, next_offset bigint"
 
-_REPORT_SCHEMA = (
-    "sink string, msg_partition int, n_messages bigint, n_persons bigint, oldest_time timestamp, "
-    "next_offset bigint, maybe_lost boolean"
-)
+_KEYS = ["sink", "msg_partition"]
+_IS_DUE = "coalesce(msg_offset >= next_offset, true)"
+_MAX_SCAN_BOUNDS = 32
 
 
 def output_of(sink: str) -> str:
@@ -34,37 +34,44 @@ def resume_sinks(messages: DataFrame, store: Store) -> DataFrame:
     """
     messages = repeatable(messages)
     with store.transaction() as change:
-        offsets = defaultdict(dict)
-        for row in collect_control(change.read(OFFSETS)):
-            offsets[row.sink][row.msg_partition] = row.next_offset
-        due = {sink: _is_due(positions) for sink, positions in offsets.items()}
-        in_parallel(store.spark, lambda sink: change.append(output_of(sink), messages.where(due[sink])), due)
-
-        report = []
-        for sink, partition, earliest, reached, *backlog in collect_control(_backlog(messages, due)) if due else []:
-            committed = offsets[sink].get(partition, earliest)
-            offsets[sink][partition] = committed if reached is None else reached
-            report.append((sink, partition, *backlog, offsets[sink][partition], committed < earliest))
-        rows = [(sink, *position) for sink, positions in offsets.items() for position in positions.items()]
-        change.replace(OFFSETS, control_frame(store.spark, rows, OFFSETS_SCHEMA))
-    return control_frame(store.spark, report, _REPORT_SCHEMA)
-
-
-def _is_due(positions: Mapping[int, int]) -> Column:
-    """A plain filter on partition and offset, which lets the scan skip what the sink has read."""
-    unread = (f"(msg_partition != {partition} OR msg_offset >= {offset}L)" for partition, offset in positions.items())
-    return F.expr(" AND ".join(unread))
-
-
-def _backlog(messages: DataFrame, due: Mapping[str, Column]) -> DataFrame:
-    """Per sink and partition: the earliest offset held, and what is due. A message is parsed once for all sinks."""
-    offers = F.array(*(F.struct(F.lit(sink).alias("sink"), test.alias("is_due")) for sink, test in due.items()))
-    n_persons = F.when(F.array_contains(offers["is_due"], True), envelopes.person_count(message_text()))
-    offered = messages.withColumn("n_persons", n_persons).select("*", F.inline(offers))
-    return offered.groupBy("sink", "msg_partition").agg(
-        F.expr("min(msg_offset) AS earliest"),
-        F.expr("max(msg_offset) FILTER (WHERE is_due) + 1 AS reached"),
+        positions = collect_control(change.read(OFFSETS).select(*_KEYS, "next_offset"))
+        offsets = control_frame(store.spark, positions, OFFSETS_SCHEMA)
+        may_be_due = {sink: _may_be_due(sink, positions) for sink in {row.sink for row in positions}}
+
+        def deliver(sink: str) -> int:
+            own_offsets = F.broadcast(offsets.where(F.col("sink") == sink))
+            due = messages.where(may_be_due[sink]).join(own_offsets, "msg_partition", "left").where(_IS_DUE)
+            return change.append(output_of(sink), due.select(*messages.columns))
+
+        in_parallel(store.spark, deliver, may_be_due)
+        report = checkpoint(_backlog(messages, offsets, may_be_due))
+        change.replace(OFFSETS, offsets.join(report, _KEYS, "left_anti").unionByName(report.select(*offsets.columns)))
+    return report
+
+
+def _may_be_due(sink: str, positions: Sequence[Row]) -> Column:
+    """A plain filter that all due messages pass, and that lets the scan skip most of what the sink has read.
+
+    Partitions with similar positions share one lower bound, which keeps the filter short for any number of them.
+    """
+    own = sorted((row.next_offset, row.msg_partition) for row in positions if row.sink == sink)
+    bounds = []
+    for group in batched(own, ceil(len(own) / _MAX_SCAN_BOUNDS)):
+        next_offsets, partitions = zip(*group, strict=True)
+        bounds.append(f"(msg_partition NOT IN ({', '.join(map(str, partitions))}) OR msg_offset >= {next_offsets[0]}L)")
+    return F.expr(" AND ".join(bounds))
+
+
+def _backlog(messages: DataFrame, offsets: DataFrame, may_be_due: Mapping[str, Column]) -> DataFrame:
+    """What each sink is due of each partition, and its position afterwards. A message is parsed once for all sinks."""
+    is_wanted = F.array_contains(F.array(F.lit(False), *may_be_due.values()), True)
+    counted = messages.withColumn("n_persons", F.when(is_wanted, envelopes.person_count(message_text())))
+    offered = counted.withColumn("sink", F.explode(F.lit(list(may_be_due)).cast("array<string>")))
+    judged = offered.join(F.broadcast(offsets), _KEYS, "left").withColumn("is_due", F.expr(_IS_DUE))
+    return judged.groupBy(*_KEYS).agg(
         F.expr("count_if(is_due) AS n_messages"),
         F.expr("sum(if(is_due, n_persons, 0)) AS n_persons"),
-        F.expr("unix_micros(min(msg_time) FILTER (WHERE is_due)) AS oldest_us"),
+        F.expr("min(msg_time) FILTER (WHERE is_due) AS oldest_time"),
+        F.expr("greatest(max(msg_offset) + 1, max(next_offset)) AS next_offset"),
+        F.expr("coalesce(max(next_offset) < min(msg_offset), false) AS maybe_lost"),
     )

@@ -105,6 +105,14 @@ def test_offsets_move_only_with_the_delivered_messages(spark, store, monkeypatch
     assert sorted(bag(store.read(resume.OFFSETS))) == [("ahead", 0, 3), ("behind", 0, 3), ("behind", 5, 9)]
 
 
+def test_a_topic_of_thousands_of_partitions_is_resumed(spark, store):
+    positions = [("only", partition, partition % 4) for partition in range(4000)]
+    store.replace(resume.OFFSETS, control_frame(spark, positions, resume.OFFSETS_SCHEMA))
+    messages = frame(spark, "topic_records", [message(2, None, partition=partition) for partition in range(4001)])
+    assert sum(values(resume.resume_sinks(messages, store), "n_messages")) == 3001
+    assert values(store.read(resume.output_of("only")), "msg_partition") == [n for n in range(4001) if n % 4 != 3]
+
+
 def test_erasure_takes_all_documents_of_the_account(spark, collection):
     stored = [{"uuid": "a", "email": "old@mail.example"}, {"uuid": "a"}, {"email": "OLD@mail.example"}]
     collection.append(documents_of(spark, *stored, {"uuid": "b"}, {}))
