@@ -49,17 +49,15 @@ def _is_valid_so_far(text: str) -> bool:
     return True
 
 
-def _find_member(text: str, start: int, wanted: Callable[[str], bool]) -> int:
-    """Where the value of the first wanted key begins, in the object that opens at `start`."""
-    if not text.startswith("{", start):
-        raise ValueError("not an object")
+def _members(text: str, start: int) -> Iterator[tuple[str, int]]:
+    """Each key of the object that opens at `start`, with where its value begins, for as far as the text goes."""
     end = start + 1
-    while True:
-        key, end = _decode(text, _next_token(text, end))
-        value_start = _next_token(text, end)
-        if wanted(key):
-            return value_start
-        _, end = _decode(text, value_start)
+    with suppress(ValueError):
+        while text.startswith("{", start):
+            key, end = _decode(text, _next_token(text, end))
+            value_start = _next_token(text, end)
+            yield key, value_start
+            _, end = _decode(text, value_start)
 
 
 def _element_spans(text: str, start: int) -> Iterator[tuple[int, int]]:
@@ -82,8 +80,9 @@ def find_intact_persons(text: str) -> list[str]:
     if not any(_is_valid_so_far(text + ending) for ending in _TOKEN_ENDINGS):
         return []
     envelope = _next_token(text, 1) if text.startswith("[") else 0
+    starts = (start for key, start in _members(text, envelope) if key.isascii() and key.lower() == "results")
+    start = next(starts, len(text))
     try:
-        start = _find_member(text, envelope, lambda key: key.isascii() and key.lower() == "results")
         spans = _element_spans(text, start) if text.startswith("[", start) else [(start, _decode(text, start)[1])]
     except ValueError:
         return []
@@ -92,7 +91,9 @@ def find_intact_persons(text: str) -> list[str]:
 
 def cut_out_persons(text: str, positions: list[int]) -> str:
     """A readable envelope without the elements of `results` at `positions`. All that stays keeps its exact text."""
-    start = _find_member(text, _next_token(text, 0), lambda key: key == "results")
+    # Should the key be repeated, Spark reads the last array.
+    members = _members(text, _next_token(text, 0))
+    start = max(start for key, start in members if key == "results" and text[start] == "[")
     spans = list(_element_spans(text, start))
     dropped = set(positions)
     kept = (text[begin:end] for position, (begin, end) in enumerate(spans) if position not in dropped)

@@ -89,6 +89,8 @@ class Ordered:
     order: Sequence[str]
     # For each slice but the last: its number, the hash of its last key, and the number of the next slice.
     seams: Sequence[tuple[int, int, int]]
+    # Whether Spark knows that each slice lies in one task.
+    is_placed: bool = False
 
     @classmethod
     def by(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
@@ -104,13 +106,21 @@ class Ordered:
     def with_earlier(self, **wanted: Running) -> "Ordered":
         """Add each wanted aggregate, taken over the strictly earlier rows of the same key."""
         earlier = Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        rows = self.rows.withColumns({name: how.aggregate(how.value).over(earlier) for name, how in wanted.items()})
+        within_slice = {name: how.aggregate(how.value).over(earlier) for name, how in wanted.items()}
+        rows = self._one_slice_per_task().withColumns(within_slice)
         if self.seams:
             # At most one row per slice, however large the data.
             rows = rows.join(F.broadcast(self._carried(wanted)), [_SLICE, *self.keys], "left")
         carried = {name: F.col(f"_carried.{name}") if self.seams else F.lit(None) for name in wanted}
         stitched = {name: how.join(carried[name], F.col(name)) for name, how in wanted.items()}
-        return replace(self, rows=rows.withColumns(stitched).drop("_carried"))
+        return replace(self, rows=rows.withColumns(stitched).drop("_carried"), is_placed=True)
+
+    def _one_slice_per_task(self) -> DataFrame:
+        """Left to itself, a window would hash the slices, and give some tasks several slices of a hot key."""
+        if self.is_placed or not self.seams:
+            return self.rows
+        *_, last_slice = self.seams[-1]
+        return self.rows.repartitionById(last_slice + 1, F.col(_SLICE))
 
     def _carried(self, wanted: dict[str, Running]) -> DataFrame:
         """What each slice inherits from all earlier ones. Only a slice's last key can go on in the next."""

@@ -138,3 +138,9 @@ def test_path_counts_agree_with_a_plain_walk(root):
     _, *below_root = walk("", root)
     counted = raw_json.count_named_paths(json.dumps(root))
     assert {(path, kind): count for path, kind, count in counted} == Counter(below_root)
+
+
+def test_persons_are_cut_out_of_the_array_that_spark_reads(spark):
+    text = '{"results": [], "results": [{"cell": "1"}, {"cell": "2"}]}'
+    assert values(topic_persons(messages_of(spark, text)), "cell") == ["1", "2"]
+    assert values(topic_persons(messages_of(spark, raw_json.cut_out_persons(text, [0]))), "cell") == ["2"]

@@ -13,7 +13,7 @@ from rollcall.operators.ordering import Ordered, number_rows, previous, running_
 from rollcall.operators.similarity import near_pairs
 from rollcall.operators.skew import lookup, repeat_rows
 from rollcall.runtime import control_frame
-from tests.support import bag, values
+from tests.support import bag, records, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -24,7 +24,7 @@ def shuffled(spark, rows: list, schema: str):
 
 def busiest_share(rows) -> float:
     """The share of all rows that the busiest task holds."""
-    tasks = Counter(values(rows.withColumn("task", F.spark_partition_id()), "task"))
+    tasks = Counter(row["task"] for row in records(rows.withColumn("task", F.spark_partition_id())))
     return max(tasks.values()) / tasks.total()
 
 
@@ -54,7 +54,7 @@ def test_running_values_go_on_where_a_hot_key_spans_tasks(spark):
         return turn, sum(earlier), max(earlier, default=None), earlier[-1] if earlier else None
 
     assert bag(running.rows.select("turn", "total", "top", "last")) == Counter(by_hand(*row[:2]) for row in rows)
-    assert busiest_share(ordered.rows) < 0.4
+    assert busiest_share(running.rows) < 0.4
 
 
 def test_lookup_spreads_a_hot_key_and_matches_nulls(spark):
