@@ -38,6 +38,7 @@ from tests.support import (
     envelope,
     fail,
     frame,
+    message,
     messages_of,
     person,
     response,
@@ -150,6 +151,18 @@ def test_the_daily_archive_grows_without_rewriting_files(spark, topic, run, tmp_
     assert_same_rows(archived.drop("json_value"), run_sql(awkward_export, plans.expected_sql("stream_archive")))
 
 
+def test_a_timed_stream_keeps_running_and_takes_new_messages(spark, topic, store, run):
+    counts = LoadCounts(store)
+    query = counts.follow(topic.stream(), StreamRun(run.checkpoint, every="200 milliseconds"))
+    try:
+        for n_messages in (1, 2):
+            topic.mirror(frame(spark, "topic_records", [message(n_messages, None)]))
+            query.processAllAvailable()
+            assert values(counts.read(), "n_messages") == [n_messages]
+    finally:
+        query.stop()
+
+
 def test_a_late_failure_joins_two_outages(spark, responses, run, store):
     outages = Outages(store)
     for minutes, sizes in (([0, 20], [1, 1]), ([10], [3])):
