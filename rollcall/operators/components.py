@@ -19,16 +19,22 @@ from rollcall.runtime import checkpoint
 
 EDGES_IN_MEMORY = 1_000_000
 
+_REMNANT_SHARE = 0.05
+
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """For edges between the strings `a` and `b`: one row per `node`, with one member's name as its `component`."""
-    passes = []
-    while not passes or not edges.isEmpty():
+    passes, n_left = [], None
+    while n_left != 0:
+        # What is left of the graph soon fits a fraction of one chunk, and then needs just one more pass.
+        is_remnant = n_left is not None and n_left <= edges_in_memory * _REMNANT_SHARE
+        grouped = edges.coalesce(1) if is_remnant else _by_endpoint(edges)
         # A node has one root for each chunk of edges that it occurs in, however many neighbours it has.
-        roots = _local_roots(edges, len(passes), edges_in_memory)
+        roots = _local_roots(grouped, len(passes), edges_in_memory)
         merged = roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
         passes.append(merged.selectExpr("node", "roots[0] AS component"))
         edges = checkpoint(merged.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a != b").distinct())
+        n_left = edges.count()
 
     labels = passes.pop()
     for finer in reversed(passes):
@@ -38,14 +44,17 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     return labels
 
 
+def _by_endpoint(edges: DataFrame) -> DataFrame:
+    """Each edge with both its nodes. Rebalancing merges small partitions and splits the one that holds a hub."""
+    return edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").hint("rebalance", "a")
+
+
 def _local_roots(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """Each node's root within each chunk of edges.
 
-    Rebalancing merges small partitions and splits the one that holds a hub. Chunks depend on the order in which
-    rows arrive, so the result is checkpointed before anything is shuffled by it.
+    Chunks depend on the order in which rows arrive, so the result is checkpointed before anything is shuffled by it.
     """
-    both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))").hint("rebalance", "a")
-    hashed = both_ways.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
 
     def contract_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_contract_chunk, _chunks(batches, edges_in_memory))
