@@ -19,18 +19,13 @@ from rollcall.runtime import checkpoint
 
 EDGES_IN_MEMORY = 1_000_000
 
-_REMNANT_SHARE = 0.05
-
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
-    """For edges between the strings `a` and `b`: one row per `node`, with one member's name as its `component`."""
+    """For edges between the nodes `a` and `b`: one row per `node`, with one of its members as its `component`."""
     passes, n_left = [], None
     while n_left != 0:
-        # What is left of the graph soon fits a fraction of one chunk, and then needs just one more pass.
-        is_remnant = n_left is not None and n_left <= edges_in_memory * _REMNANT_SHARE
-        grouped = edges.coalesce(1) if is_remnant else _by_endpoint(edges)
         # A node has one root for each chunk of edges that it occurs in, however many neighbours it has.
-        roots = _local_roots(grouped, len(passes), edges_in_memory)
+        roots = _local_roots(_by_endpoint(edges), len(passes), edges_in_memory)
         merged = roots.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
         passes.append(merged.selectExpr("node", "roots[0] AS component"))
         edges = checkpoint(merged.selectExpr("roots[0] AS a", "explode(roots) AS b").where("a != b").distinct())
@@ -59,7 +54,8 @@ def _local_roots(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame
     def contract_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_contract_chunk, _chunks(batches, edges_in_memory))
 
-    return checkpoint(hashed.mapInArrow(contract_chunks, "node string, root string"))
+    kind = edges.schema["a"].dataType.simpleString()
+    return checkpoint(hashed.mapInArrow(contract_chunks, f"node {kind}, root {kind}"))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
@@ -83,10 +79,10 @@ def _contract_chunk(edges: pa.Table) -> pa.RecordBatch:
     by_hash = np.argsort(hashes)
     nodes = ends.dictionary.take(by_hash)
     a, b = np.split(np.argsort(by_hash)[codes], 2)
-    return pa.record_batch({"node": nodes, "root": nodes.take(_least_connected(a, b, len(nodes)))})
+    return pa.record_batch({"node": nodes, "root": nodes.take(least_connected(a, b, len(nodes)))})
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least number connected to each: hook roots together, then shorten paths."""
     root = np.arange(n_nodes)
     while len(a):
