@@ -1,10 +1,14 @@
-"""Reading a corpus, and the column expressions that its operators share."""
+"""Reading a corpus, and the small steps that its operators share."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm.screen import screen
+from rollcall.operators.skew import lookup
+from rollcall.runtime import checkpoint
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 # What separates words: ASCII white space, as the inside of a character class.
@@ -25,6 +29,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def has_words(text: Column, n_words: int) -> Column:
+    """Whether a text has at least `n_words` words, found without counting all of them."""
+    return text.rlike(f"^(?>[{BLANKS}]*+[^{BLANKS}]++){{{n_words}}}")
+
+
 def text_digest(text: Column) -> Column:
     """128 bits of a text's SHA-256, which stand in for the text in joins and groups."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
@@ -56,6 +65,14 @@ def unboxed(rows: DataFrame, **changes: Column) -> DataFrame:
     return docs
 
 
+def later_rows(rows: DataFrame, key: str, order: Column) -> DataFrame:
+    """The rows that come, by `order`, after the first with their `key`. They need a `place`, and are read repeatedly."""
+    extremes = rows.groupBy(key).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    repeated = checkpoint(extremes.where("_first != _last").drop("_last"))
+    matched = lookup(screen(rows, repeated, [key]), repeated, [key], "inner", row_id=["place"])
+    return matched.where(order > F.col("_first")).drop("_first")
+
+
 def bind(body: Callable[..., Column], *values: Column) -> Column:
     """`body(*values)` with each value computed once. Inside a lambda, Spark would compute it anew for every element."""
     if not values:

@@ -1,14 +1,32 @@
-"""Each operator with its production settings, on a folder of Parquet tables: `query(spark, folder) -> DataFrame`."""
+"""Each operator with its production settings, on a folder of Parquet tables: `query(spark, folder) -> DataFrame`.
+
+The folder holds `documents.parquet`, and `labels.parquet` for toxicity. Tokenizer files are looked for in TOKENIZER_DIR.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.llm.corpus import read_table, whole_text
 from rollcall.llm.exact_dedup import exact_duplicates
+from rollcall.llm.jaccard_join import jaccard_join
 from rollcall.llm.line_dedup import remove_boilerplate
 from rollcall.llm.mixing import Recipe, plan_mix
+from rollcall.llm.packing import cut_documents, pack_pieces
+from rollcall.llm.pseudo_likelihood import score_pseudo_likelihood, train_masked_model
+from rollcall.llm.substring_dedup import remove_repeated_passages
+from rollcall.llm.token_shards import write_token_shards
+from rollcall.llm.tokenizing import tokenizer_path
+from rollcall.llm.toxicity import is_held_out, score_toxicity, train_toxicity
+from rollcall.runtime import scratch_folder
 
 MIX = Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
+PACKING_TOKENIZER, PACKING_END_ID = "byte_bpe_50k.json", 0
+SHARD_TOKENIZER, SHARD_END_ID = "word_bpe_49k.json", 1
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the passages of fifty words or more that repeat an earlier one."""
+    return remove_repeated_passages(read_table(spark, folder))
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,12 +34,43 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return remove_boilerplate(read_table(spark, folder))
 
 
+def pseudo_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a masked model of the whole corpus."""
+    docs = read_table(spark, folder)
+    return score_pseudo_likelihood(docs, train_masked_model(docs))
+
+
+def near_copy_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 between sets of word 5-grams."""
+    return jaccard_join(read_table(spark, folder))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = cut_documents(read_table(spark, folder), tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)
+    return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels that are not held out."""
+    docs = read_table(spark, folder)
+    model = train_toxicity(docs, read_table(spark, folder, "labels").where(~is_held_out()))
+    return score_toxicity(docs, model).select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays among its identical texts, and the SHA-256 of its text."""
     docs = read_table(spark, folder).withColumn("text_sha256", F.sha2(whole_text(), 256))
     return exact_duplicates(docs, carry=["text_sha256"])
 
 
+def token_shard_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as token shards to a scratch folder, and report each document as the files give it back."""
+    docs, tokenizer_file = read_table(spark, folder), tokenizer_path(SHARD_TOKENIZER)
+    shards = write_token_shards(docs, scratch_folder(spark), tokenizer_file, SHARD_END_ID)
+    return shards.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document go into the mix `MIX`."""
     return plan_mix(read_table(spark, folder), MIX)
