@@ -7,6 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The paths that this run has made up for its own writes. The library deletes no others.
+_MADE_IN_THIS_RUN: set[str] = set()
+
 
 class Usage(NamedTuple):
     files: int
@@ -21,7 +24,6 @@ class Folder:
         given = self._path_class(str(uri))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri = self._fs.makeQualified(given).toString()
-        self._own_names: set[str] = set()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.uri}/{name}"
@@ -73,12 +75,16 @@ class Folder:
     def new_name(self, prefix: str) -> str:
         """A random name that nothing has used, and that `take_back` therefore accepts."""
         name = prefix + uuid.uuid4().hex
-        self._own_names.add(name)
+        _MADE_IN_THIS_RUN.add(self / name)
         return name
 
+    def is_own(self, name: str) -> bool:
+        """Whether this run got `name` from `new_name`."""
+        return self / name in _MADE_IN_THIS_RUN
+
     def take_back(self, name: str) -> None:
         """Delete what was written under a name from `new_name`. The library deletes nothing else."""
-        self._own_names.remove(name)
+        _MADE_IN_THIS_RUN.remove(self / name)
         self._fs.delete(self._path(name), True)
 
     @contextmanager

@@ -21,7 +21,8 @@ def compact(store: Store, table: str, target_bytes: int = TARGET_FILE_BYTES) ->
     """Rewrite each partition of a table that has more files than its size needs. Returns each one's file counts.
 
     Files are only concatenated, so nothing is shuffled, and a large partition is shared out over many tasks. All
-    partitions switch over in one commit: a stop midway leaves the small files in force.
+    partitions switch over in one commit: a stop midway leaves the small files in force. Afterwards the small files that
+    this run wrote are deleted, and those of earlier runs are listed by `Store.superseded`.
     """
     with store.transaction() as change:
         partitions = change.partitions(table)

@@ -1,7 +1,8 @@
 """Removing the people who asked for it. Emails match after trimming and lower-casing; blank ones match nothing.
 
-Folder stores stop serving the erased rows at once. The erasure is complete when the folders that `Store.superseded`
-lists, and any files that had been attached to the store, are removed as well.
+Folder stores stop serving the erased rows at once, and delete the old files if the same run wrote them. The erasure is
+complete when the owner has also removed what `Store.leftovers` lists. To keep the people from being loaded again, see
+`suppression`.
 """
 
 from collections.abc import Mapping

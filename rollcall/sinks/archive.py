@@ -44,6 +44,11 @@ class Archive:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
+    @property
+    def location(self) -> str:
+        """The fixed folder below which any tool finds the lines, as plain JSON Lines files."""
+        return self.store.folder / LINES
+
     def attach(self, uri: str) -> None:
         """Take over existing JSON Lines files where they lie."""
         with self.store.transaction() as change:
@@ -95,12 +100,14 @@ class DatedArchive:
     def __init__(self, spark: SparkSession, root: str):
         self.store = Store(spark, root)
 
-    def append_messages(self, messages: DataFrame) -> int:
-        """Add each message to its own day, and return how many lines that made."""
+    def append_messages(self, messages: DataFrame, step: Step | None = None) -> int:
+        """Add each message to its own day, once per `step`, and return how many lines that made."""
         lines = message_lines(messages, utc_day("msg_time").alias("event_date"))
         seen = Observation()
         watched = lines.observe(seen, F.expr(f"collect_set(if({_HAS_MARK}, string(event_date), null)) AS marked_days"))
-        with self.store.transaction() as change:
+        with self.store.transaction(step) as change:
+            if change.has_applied(step):
+                return 0
             change.define(LINES, _DATED_LINE_SCHEMA, "text", "event_date")
             n_lines = change.append(LINES, watched.where(f"NOT {_HAS_MARK}"))
             # A write of many days cannot tell which line starts a file, so the rare marked lines go day by day.

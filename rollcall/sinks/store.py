@@ -6,9 +6,11 @@ write first and publish afterwards: Spark's own writers fill new folders, and a
 the folders that make up each table.
 
     <root>/users/write=<random>/part-*
+    <root>/lines/event_date=2025-04-18/write=<random>/part-*
     <root>/_commits/00000007.json
 
-Published files are never renamed, changed or deleted, which also suits object stores.
+Once a commit has replaced a folder that the same run wrote, the folder is deleted. The library deletes nothing else, so
+what earlier runs wrote, and files that were attached, stay until their owner removes them; `Store.leftovers` lists both.
 """
 
 import json
@@ -27,6 +29,7 @@ from rollcall.files import Folder
 from rollcall.runtime import WRITE_OPTIONS, control_frame
 
 _WRITE_OPTIONS = {**WRITE_OPTIONS, "ignoreNullFields": "false"}
+_RELEASED = "released_files"
 
 
 class Step(NamedTuple):
@@ -72,11 +75,16 @@ class Snapshot:
         """The folders written for a table, relative to the root, oldest first."""
         return self.tables[table]["folders"] if table in self.tables else []
 
+    def in_use(self, kind: str) -> set[str]:
+        """The `folders` or the `attached` files of all tables."""
+        return {entry for layout in self.tables.values() for entry in layout[kind]}
+
     def partitions(self, table: str) -> dict[str | None, list[str]]:
         """A table's folders by the value of its partition column; all under None if it has no such column."""
         groups = defaultdict(list)
         for folder in self.folders(table):
-            groups[folder.rpartition("=")[2] if self.tables[table]["partition_by"] else None].append(folder)
+            value = folder.split("/")[-2].partition("=")[2] if self.tables[table]["partition_by"] else None
+            groups[value].append(folder)
         return dict(groups)
 
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
@@ -96,7 +104,7 @@ class Transaction(Snapshot):
 
     def __init__(self, spark: SparkSession, root: Folder):
         super().__init__(spark, root)
-        self._writes: set[str] = set()
+        self.writes: set[str] = set()
         self._lock = Lock()
 
     def define(self, table: str, schema: StructType, file_format="parquet", partition_by: str | None = None) -> None:
@@ -116,23 +124,34 @@ class Transaction(Snapshot):
         """Add rows, and return how many. Naming their one `partition` spares Spark sorting them by it."""
         self.define(table, rows.schema)
         layout, written = self.tables[table], Observation()
-        write = self._root.new_name(f"{table}/write=")
-        self._writes.add(write)
-        folder, split_by = write, layout["partition_by"]
-        if partition is not None:
-            rows, folder, split_by = rows.drop(split_by), f"{write}/{split_by}={partition}", None
-        counted = rows.observe(written, F.expr("count(*) AS n_rows"))
-        counted.write.save(self._root / folder, layout["format"], partitionBy=split_by, **_WRITE_OPTIONS)
+        counted, split_by = rows.observe(written, F.expr("count(*) AS n_rows")), layout["partition_by"]
+        if partition is None:
+            folders = [self._new_folder(table)]
+            counted.write.save(self._root / folders[0], layout["format"], partitionBy=split_by, **_WRITE_OPTIONS)
+            folders = self._dealt_to_partitions(table, folders[0]) if split_by else folders
+        else:
+            folders = [self._new_folder(f"{table}/{split_by}={partition}")]
+            counted.drop(split_by).write.save(self._root / folders[0], layout["format"], **_WRITE_OPTIONS)
         if n_rows := written.get["n_rows"]:
-            new = [f"{folder}/{name}" for name in self._root.subfolders(folder)] if split_by else [folder]
             with self._lock:
-                layout["folders"] = [*layout["folders"], *new]
-        else:
-            self._take_back(write)
+                layout["folders"] = [*layout["folders"], *folders]
         return n_rows
 
+    def _new_folder(self, parent: str) -> str:
+        folder = self._root.new_name(f"{parent}/write=")
+        self.writes.add(folder)
+        return folder
+
+    def _dealt_to_partitions(self, table: str, write: str) -> list[str]:
+        """Move each part of a new write below its partition's folder, so that a partition is always one folder."""
+        folders = {name: self._new_folder(f"{table}/{name}") for name in self._root.subfolders(write)}
+        for name, folder in folders.items():
+            self._root.make(f"{table}/{name}")
+            self._root.move(f"{write}/{name}", folder)
+        return list(folders.values())
+
     def remove(self, table: str, folders: Sequence[str]) -> None:
-        """Leave folders out of their table. Their files stay where they are."""
+        """Leave folders out of their table."""
         gone = set(folders)
         with self._lock:
             self.tables[table]["folders"] = [folder for folder in self.folders(table) if folder not in gone]
@@ -145,12 +164,8 @@ class Transaction(Snapshot):
 
     def roll_back(self) -> None:
         """Delete the files that this transaction wrote."""
-        for write in list(self._writes):
-            self._take_back(write)
-
-    def _take_back(self, write: str) -> None:
-        self._writes.remove(write)
-        self._root.take_back(write)
+        for write in self.writes:
+            self._root.take_back(write)
 
 
 class Rewrite(NamedTuple):
@@ -182,7 +197,7 @@ class Store:
         If another writer has committed meanwhile, this raises `FileExistsError` rather than undo that writer's work.
         """
         change = Transaction(self.spark, self.folder)
-        before = _serialised(change)
+        before, folders, attached = _serialised(change), change.in_use("folders"), change.in_use("attached")
         try:
             yield change
         except BaseException:
@@ -191,7 +206,11 @@ class Store:
         if _serialised(change) != before:
             if step:
                 change.last_steps[step.writer] = step.token
+            if released := attached - change.in_use("attached"):
+                change.notes[_RELEASED] = sorted({*change.notes.get(_RELEASED, []), *released})
             self.folder.create_text(_commit_file(change.version + 1), _serialised(change))
+        for folder in filter(self.folder.is_own, (folders | change.writes) - change.in_use("folders")):
+            self.folder.take_back(folder)
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty Parquet table unless it exists."""
@@ -223,19 +242,23 @@ class Store:
 
     def superseded(self) -> list[str]:
         """The data folders that no table uses any more. They can be deleted while no job reads or writes the store."""
-        snapshot = self.snapshot()
-        in_use = {folder for table in snapshot.tables for folder in snapshot.folders(table)}
-        partly_in_use = {folder.rpartition("/")[0] for folder in in_use}
+        in_use = self.snapshot().in_use("folders")
 
         def unused_below(parent: str) -> Iterator[str]:
             for folder in (f"{parent}/{name}" for name in self.folder.subfolders(parent)):
-                if folder in partly_in_use:
+                if "/write=" not in folder:
                     yield from unused_below(folder)
-                elif "/write=" in folder and folder not in in_use:
+                elif folder not in in_use:
                     yield self.folder / folder
 
         return [folder for table in self.folder.subfolders("") for folder in unused_below(table)]
 
+    def leftovers(self) -> list[str]:
+        """Where replaced or erased rows may still lie: in `superseded` folders, and in files that were once attached."""
+        snapshot = self.snapshot()
+        released = sorted(set(snapshot.notes.get(_RELEASED, [])) - snapshot.in_use("attached"))
+        return [*self.superseded(), *(uri for uri in released if Folder(self.spark, uri).exists(""))]
+
 
 def _commit_file(version: int) -> str:
     return f"_commits/{version:08d}.json"

@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from rollcall import files
 from rollcall.model import DOCUMENT_SCHEMA, INT_LEAVES, LEAF_PATHS, TABLES, table_schema
 from rollcall.plans import with_shared_terms
 
@@ -207,6 +209,19 @@ def data_files(folder: Path) -> set[Path]:
     return set(Path(folder).rglob("part-*"))
 
 
+def lines_on_disk(folder: Path | str) -> list[str]:
+    """The lines that a tool which knows nothing of commits finds below a folder."""
+    found = data_files(Path(str(folder).removeprefix("file:")))
+    return sorted(line for file in found for line in file.read_text(encoding="utf-8-sig").splitlines())
+
+
+@contextmanager
+def earlier_run():
+    """What is written in this block counts afterwards as the work of another process."""
+    with patch.object(files, "_MADE_IN_THIS_RUN", set()):
+        yield
+
+
 @contextmanager
 def settings(spark, changes: dict[str, str]):
     before = {key: spark.conf.get(key) for key in changes}

@@ -12,7 +12,20 @@ from rollcall.jobs.schedule import run_once
 from rollcall.sinks.archive import LINES, DatedArchive
 from rollcall.sinks.documents import FolderCollection
 from rollcall.sinks.store import Transaction
-from tests.support import at, bag, data_files, envelope, fail, frame, message, messages_of, person, response, values
+from tests.support import (
+    at,
+    bag,
+    data_files,
+    envelope,
+    fail,
+    frame,
+    lines_on_disk,
+    message,
+    messages_of,
+    person,
+    response,
+    values,
+)
 
 TWO = envelope(person(uuid="a"), person(uuid="b"))
 
@@ -22,8 +35,9 @@ def test_the_archive_is_replaced_and_an_empty_topic_empties_it(spark, archive):
     for _ in range(2):
         assert loading.archive_messages(messages, archive) == 5
         assert values(archive.read(), "json_value") == ["", "same", "same", "two  lines", "\ufeffmarked"]
+        assert lines_on_disk(archive.location) == values(archive.read(), "json_value")
     loading.archive_messages(messages_of(spark), archive)
-    assert archive.read().isEmpty()
+    assert archive.read().isEmpty() and not lines_on_disk(archive.location)
 
 
 def test_archive_files_are_plain_json_lines(spark, archive, tmp_path):
@@ -60,6 +74,13 @@ def test_compaction_keeps_every_line_on_its_day(dated):
     assert bag(dated.read()) == lines
 
 
+def test_a_compacted_day_is_one_folder_with_one_file(dated, tmp_path):
+    compact(dated.store, LINES)
+    days = sorted((tmp_path / "dated" / LINES).iterdir())
+    assert [day.name for day in days] == ["event_date=2025-04-18", "event_date=2025-04-19"]
+    assert [(len(data_files(day)), len(lines_on_disk(day))) for day in days] == [(1, 6), (1, 6)]
+
+
 def test_compaction_that_stops_midway_loses_and_doubles_nothing(dated, monkeypatch):
     lines = bag(dated.read())
     monkeypatch.setattr(Transaction, "remove", fail)

@@ -8,8 +8,8 @@ import pytest
 from rollcall.files import Folder
 from rollcall.jobs.compaction import compact
 from rollcall.runtime import collect_control, repeatable, shared_folder, spread, staged
-from rollcall.sinks.store import Step
-from tests.support import data_files, values
+from rollcall.sinks.store import Step, Store
+from tests.support import data_files, earlier_run, values
 
 
 def local_path(uri: str) -> Path:
@@ -54,8 +54,26 @@ def test_the_latest_of_many_commits_is_found(store):
         assert store.snapshot().notes == {"number": number}
 
 
-def test_superseded_folders_are_listed_but_kept(spark, store, tmp_path):
-    store.append("a", spark.range(4))
+def test_replaced_folders_of_this_run_are_deleted(spark, store, tmp_path):
+    for end in (4, 2):
+        Store(spark, tmp_path / "store").replace("a", spark.range(end))
+    assert values(spark.read.parquet(str(tmp_path / "store" / "a")), "id") == [0, 1]
+    assert not store.leftovers()
+
+
+def test_replaced_attachments_are_listed_but_kept(spark, store, tmp_path):
+    spark.range(4).write.parquet(str(tmp_path / "given"))
+    with store.transaction() as change:
+        change.define("a", spark.range(0).schema)
+        change.attach("a", tmp_path / "given")
+    store.replace("a", spark.range(2))
+    assert list(map(local_path, store.leftovers())) == [tmp_path / "given"]
+    assert spark.read.parquet(str(tmp_path / "given")).count() == 4
+
+
+def test_replaced_folders_of_earlier_runs_are_listed_but_kept(spark, store, tmp_path):
+    with earlier_run():
+        store.append("a", spark.range(4))
     old = {file.parent for file in data_files(tmp_path)}
     store.append("b", spark.range(4))
     store.replace("a", spark.range(2))
