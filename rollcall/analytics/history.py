@@ -1,6 +1,6 @@
 """How accounts change between their sightings on the topic. Time order puts late messages in their place."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,20 +8,29 @@ from pyspark.sql import functions as F
 from rollcall.model import ADDRESS_LEAVES, LEAVES, LOG_ORDER, TIME_ORDER
 from rollcall.operators.ordering import Ordered, previous, running_sum
 from rollcall.operators.persons import topic_persons
-from rollcall.runtime import staged
+from rollcall.operators.skew import has_hot_key
+from rollcall.runtime import checkpoint, union_all
 
 
-def _sightings(messages: DataFrame, leaves: Sequence[str]) -> Ordered:
-    """Each account's persons in time order, with `leaves` in the struct `now` and the sighting before in `before`."""
+def _sightings(
+    messages: DataFrame, leaves: Sequence[str], then: Callable[[Ordered], Ordered] = lambda ordered: ordered
+) -> DataFrame:
+    """Each account's persons, with `leaves` in the struct `now`, the sighting before in `before`, and what `then` adds.
+
+    Ordinary accounts are shuffled once, for a plain window. Only hot ones are cut into slices.
+    """
     persons = topic_persons(messages, ["uuid", *leaves]).where("uuid IS NOT NULL")
-    with staged(persons.select("uuid", *TIME_ORDER, F.struct(*leaves).alias("now"))) as parsed:
-        return Ordered.by(parsed, ["uuid"], TIME_ORDER).with_earlier(before=previous("now"))
+    parsed = checkpoint(persons.select("uuid", *TIME_ORDER, F.struct(*leaves).alias("now")))
+    is_hot = has_hot_key(parsed, ["uuid"])
+    ordinary = Ordered.unsliced(parsed.where(~is_hot), ["uuid"], TIME_ORDER)
+    hot = Ordered.by(parsed.where(is_hot), ["uuid"], TIME_ORDER)
+    return union_all(then(ordered.with_earlier(before=previous("now"))).rows for ordered in (ordinary, hot))
 
 
 def person_changes(messages: DataFrame) -> DataFrame:
     """One row for each leaf in which a person differs from the account's previous one, with both values as text."""
     leaves = [leaf for leaf in LEAVES if leaf != "uuid"]
-    changed = _sightings(messages, leaves).rows.where("now != before")
+    changed = _sightings(messages, leaves).where("now != before")
     pairs = ", ".join(f"struct('{leaf}', string(before.{leaf}), string(now.{leaf}))" for leaf in leaves)
     compared = changed.selectExpr("uuid", *TIME_ORDER, f"inline(array({pairs})) AS (leaf, old_value, new_value)")
     return compared.where("NOT old_value <=> new_value").selectExpr(
@@ -31,15 +40,15 @@ def person_changes(messages: DataFrame) -> DataFrame:
 
 def address_history(messages: DataFrame) -> DataFrame:
     """Each account's addresses as numbered versions, valid from their first sighting until the next version's."""
-    versioned = (
-        _sightings(messages, ADDRESS_LEAVES)
-        .with_columns(moved=F.expr("int(NOT now <=> before)"))
-        .with_earlier(n_moves=running_sum("moved"))
-    )
+
+    def count_moves(ordered: Ordered) -> Ordered:
+        return ordered.with_columns(moved=F.expr("int(NOT now <=> before)")).with_earlier(n_moves=running_sum("moved"))
+
+    versioned = _sightings(messages, ADDRESS_LEAVES, count_moves)
     # A move also reports to the version that it ends, which spares a third pass in order.
     own = "struct(n_moves + moved AS version, now AS address, msg_time AS seen_at, timestamp(null) AS ended_at)"
     ended = "struct(n_moves AS version, before AS address, timestamp(null) AS seen_at, msg_time AS ended_at)"
-    reports = versioned.rows.selectExpr("uuid", f"inline(if(now != before, array({own}, {ended}), array({own})))")
+    reports = versioned.selectExpr("uuid", f"inline(if(now != before, array({own}, {ended}), array({own})))")
     versions = reports.select("*", "address.*").groupBy("uuid", "version", *ADDRESS_LEAVES)
     return versions.agg(
         F.min("seen_at").alias("valid_from"), F.max("ended_at").alias("valid_to"), F.count("seen_at").alias("n_seen")

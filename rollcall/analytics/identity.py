@@ -54,13 +54,18 @@ def username_conflicts(documents: DataFrame, messages: DataFrame) -> DataFrame:
     return usernames.where("n_accounts > 1")
 
 
-def _linked_accounts(records: DataFrame) -> DataFrame:
+def _contacts(records: DataFrame) -> DataFrame:
+    """Each distinct `uuid` and `contact`. A missing email or cell number is a null contact, so no account is left out."""
+    contacts = F.array(F.concat(F.lit("email:"), match_key("email")), F.concat(F.lit("cell:"), digits("cell")))
+    return checkpoint(records.select("uuid", F.explode(contacts).alias("contact")).distinct())
+
+
+def _linked_accounts(contacts: DataFrame) -> DataFrame:
     """The `uuid`, `cluster_id` and `cluster_size` of each account that shares an email or a cell number with another.
 
     A contact's holders are linked to the least of them, which connects them with one edge each.
     """
-    contacts = F.array(F.concat(F.lit("email:"), match_key("email")), F.concat(F.lit("cell:"), digits("cell")))
-    held = checkpoint(records.select("uuid", F.explode(contacts).alias("contact")).dropna().distinct())
+    held = contacts.dropna()
     linking = held.groupBy("contact").count().where(F.col("count").between(2, MAX_ACCOUNTS_PER_CONTACT))
     # Placeholders are gone after this join, so the window never has more than a few rows.
     links = lookup(held, linking, ["contact"], "left_semi", row_id=["uuid"])
@@ -72,8 +77,8 @@ def _linked_accounts(records: DataFrame) -> DataFrame:
 
 def identity_clusters(documents: DataFrame, messages: DataFrame) -> DataFrame:
     """Each account with its cluster: all accounts that chains of shared emails and cell numbers lead to."""
-    records = checkpoint(_pooled(documents, messages, ["email", "cell"]))
-    accounts = records.select("uuid").distinct().join(_linked_accounts(records), "uuid", "left")
+    contacts = _contacts(_pooled(documents, messages, ["email", "cell"]))
+    accounts = contacts.select("uuid").distinct().join(_linked_accounts(contacts), "uuid", "left")
     return accounts.withColumn("cluster_id", F.coalesce("cluster_id", "uuid")).fillna({"cluster_size": 1})
 
 
@@ -92,7 +97,7 @@ def golden_records(documents: DataFrame) -> MasterData:
     by_account = records.groupBy("uuid").agg(
         F.count("*").alias("n_documents"), *(newest(leaf, *values) for leaf, values in groups.items())
     )
-    linked = by_account.join(_linked_accounts(records), "uuid", "left")
+    linked = by_account.join(_linked_accounts(_contacts(records)), "uuid", "left")
     accounts = checkpoint(linked.withColumn("person_id", F.coalesce("cluster_id", "uuid")))
     people = accounts.groupBy("person_id").agg(
         F.count("*").alias("n_accounts"),

@@ -99,6 +99,11 @@ class Ordered:
         tails = sorted(collect_control(sliced.groupBy(_SLICE).agg(F.xxhash64(F.max(_key_struct(keys))))))
         return cls(sliced, keys, order, [(*tail, following[0]) for tail, following in pairwise(tails)])
 
+    @classmethod
+    def unsliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
+        """For rows without a hot key: plain windows, which take a single shuffle."""
+        return cls(rows.withColumn(_SLICE, F.lit(0)), keys, order, seams=[])
+
     def with_columns(self, **columns: Column) -> "Ordered":
         """Add row-wise columns, keeping the slices."""
         return replace(self, rows=self.rows.withColumns(columns))

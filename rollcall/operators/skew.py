@@ -1,11 +1,13 @@
 """Joins, de-duplication and row expansion that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.runtime import shuffle_partitions, will_be_broadcast
+from rollcall.runtime import are_few, shuffle_partitions, will_be_broadcast
 
 # A key with more than one in this many rows is salted. Adaptive execution evens out the milder skew.
 _MAX_HOT_KEYS = 200
@@ -14,10 +16,11 @@ _LANES_PER_PARTITION = 4
 _COPIES_PER_ROW = 1024
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hot keys, from a fixed-size sketch of each task's keys."""
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is among the hot keys of `rows`, found at once from a fixed-size sketch of each task's keys."""
     commonest = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
-    return rows.selectExpr(f"filter({commonest}, key -> key.count * {_MAX_HOT_KEYS} > count(*)).item").collect()[0][0]
+    [[hashes]] = rows.selectExpr(f"filter({commonest}, key -> key.count * {_MAX_HOT_KEYS} > count(*)).item").collect()
+    return F.xxhash64(*keys).isin(hashes)
 
 
 def lookup(
@@ -28,16 +31,20 @@ def lookup(
     *,
     row_id: Sequence[str],
     keys_like: DataFrame | None = None,
+    n_keys: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key. Null keys are equal to each other.
 
     A small table is broadcast, and then skew does not matter. Otherwise the rows of a hot key are dealt over many lanes
     by their `row_id`, and the table's row for that key is copied to every lane; other keys cost nothing extra. Finding
     the hot keys takes one more pass over the key columns of `rows`, or of `keys_like`, a cheaper frame with those keys.
+    A caller that has counted the rows of a slim table passes `n_keys`, which is surer than Spark's estimate of its size.
     """
+    if n_keys is not None and are_few(n_keys):
+        return _join_with_nulls(rows, F.broadcast(table), keys, how)
     if will_be_broadcast(table):
         return _join_with_nulls(rows, table, keys, how)
-    is_hot = F.xxhash64(*keys).isin(_hot_hashes(rows if keys_like is None else keys_like, keys))
+    is_hot = has_hot_key(rows if keys_like is None else keys_like, keys)
     lanes = F.when(is_hot, _LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.hash(*row_id), lanes))
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
@@ -54,10 +61,15 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key of a stream, however far apart its repeats come.
 
     Streaming de-duplication does not combine rows before its shuffle, so all copies of a hot key would meet in one
-    task. A first pass per reading task cuts them down to one copy each.
+    task. Each Arrow batch is therefore cut down to one row per key first, which needs neither state nor a shuffle.
     """
-    by_task = stream.withColumn("_task", F.spark_partition_id()).dropDuplicates([*keys, "_task"])
-    return by_task.drop("_task").dropDuplicates(list(keys))
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+
+    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates(list(keys))
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

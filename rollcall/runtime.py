@@ -79,7 +79,7 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFra
 
 def repeatable(rows: DataFrame) -> DataFrame:
     """`rows` such that every action sees the same ones. A scan of files has fixed its input; a Kafka read has not."""
-    return rows if rows.inputFiles() else checkpoint(rows)
+    return rows if len(rows._jdf.inputFiles()) else checkpoint(rows)
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -104,9 +104,14 @@ def will_be_broadcast(table: DataFrame) -> bool:
     return _estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def are_few(n_rows: int) -> bool:
+    """Whether a broadcast of that many rows of a few ids each stays below some 100 MB."""
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark `n_rows` rows of a few ids each for a broadcast, if that stays below some 100 MB. More are shuffled."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    """Mark `n_rows` slim rows for a broadcast if they `are_few`. More are shuffled."""
+    return F.broadcast(rows) if are_few(n_rows) else rows
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
