@@ -1,29 +1,35 @@
 """A person's country, guessed from the spelling of their name and the format of their phone numbers.
 
-The model is multinomial naive Bayes on hashed character n-grams. It trains in one pass, and its size depends on
-neither the number of accounts nor their vocabulary.
+The model is multinomial naive Bayes on hashed character n-grams. Training is one aggregation, and the model is its
+result, a table of counts. Every country of the examples can be guessed: their weights go to the executors in blocks of
+bounded size, with one pass over the persons for each block. All the countries of the world fit into one.
 """
 
 import logging
-import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import match_key
+from rollcall.operators.ordering import number_rows
 from rollcall.operators.persons import stored_accounts
 from rollcall.runtime import checkpoint
 from rollcall.sinks.store import Store
 
 CLUES = ("first_name", "last_name", "phone", "cell")
-# More than the world has. Rarer spellings beyond these are noise and are not offered as a guess.
-MAX_COUNTRIES = 300
+COUNTRIES_PER_PASS = 256
 
 _HASH_BUCKETS = 1 << 14
+# Every example also counts once under this number, which gives each country's number of examples.
+_EXAMPLES = _HASH_BUCKETS
+_SMOOTHING = 0.05
+_PERSONS_AT_ONCE = 512
+_COUNTS = "country_counts"
+# The likeliest country so far with its log-likelihood, and the likelihood of all countries so far relative to that.
+_GUESS = "struct<score: double, country: string, odds: double>"
 
 log = logging.getLogger(__name__)
 
@@ -40,51 +46,80 @@ def _number_format(leaf: str) -> Column:
 
 
 def with_features(persons: DataFrame) -> DataFrame:
-    """Add the vector `features` to rows with the `CLUES`."""
+    """Add `features`, the hash bucket of each n-gram and number format, to rows with the `CLUES`. It is never empty."""
     tokens = F.concat(*_name_grams("first_name"), *_name_grams("last_name"), *map(_number_format, ("phone", "cell")))
-    hashing = HashingTF(inputCol="_tokens", outputCol="features", numFeatures=_HASH_BUCKETS)
-    return hashing.transform(persons.withColumn("_tokens", tokens)).drop("_tokens")
+    return persons.withColumn("features", F.transform(tokens, lambda token: F.pmod(F.hash(token), _HASH_BUCKETS)))
 
 
 @dataclass(frozen=True)
 class CountryModel:
-    """The countries that can be guessed, and the classifier over them. Both are empty without any example."""
+    """`counts` has one row for each of the `n_countries`: its `number`, the `country`, and its `buckets` with `totals`."""
 
-    countries: list[str]
-    classifier: NaiveBayesModel | None
+    counts: DataFrame
+    n_countries: int
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "CountryModel":
         """Learn from rows with `features` and a `country`."""
-        commonest = examples.groupBy("country").count().orderBy(F.desc("count"), "country").take(MAX_COUNTRIES)
-        countries = [row.country for row in commonest]
-        if not countries:
-            return cls([], None)
-        labelled = examples.withColumn("label", F.array_position(F.lit(countries), F.col("country")) - 1.0)
-        return cls(countries, NaiveBayes(smoothing=0.05).fit(labelled.where("label >= 0")))
+        tokens = examples.select("country", F.explode(F.array_append("features", _EXAMPLES)).alias("bucket"))
+        seen = F.collect_list(F.struct("bucket", "count")).alias("seen")
+        countries = tokens.groupBy("country", "bucket").count().groupBy("country").agg(seen)
+        listed = countries.selectExpr("country", "seen.bucket AS buckets", "seen.count AS totals")
+        numbered = number_rows(listed, ["country"], "number", start=0)
+        return cls(numbered.rows, numbered.n_rows)
 
     def save(self, store: Store, quality: dict) -> None:
-        """Save the model next to any earlier one, and make it the current one together with its `quality`."""
-        folder = f"models/{uuid.uuid4().hex}" if self.classifier else None
-        if folder:
-            self.classifier.save(store.folder / folder)
-        store.note(country_model={"countries": self.countries, "folder": folder}, country_quality=quality)
+        """Make this the store's model, together with its `quality`."""
+        with store.transaction() as change:
+            change.replace(_COUNTS, self.counts)
+            change.notes.update(n_countries=self.n_countries, country_quality=quality)
 
     @classmethod
     def load(cls, store: Store) -> "CountryModel":
         """The store's current model."""
-        saved = store.snapshot().notes["country_model"]
-        return cls(saved["countries"], saved["folder"] and NaiveBayesModel.load(store.folder / saved["folder"]))
+        snapshot = store.snapshot()
+        return cls(snapshot.read(_COUNTS), snapshot.notes["n_countries"])
 
     def predict(self, persons: DataFrame) -> DataFrame:
-        """Add `predicted_country` and its `confidence` to rows with `features`."""
-        if self.classifier is None:
-            return persons.selectExpr("*", "string(null) AS predicted_country", "double(null) AS confidence")
-        return self.classifier.transform(persons).select(
-            *persons.columns,
-            F.lit(self.countries)[F.col("prediction").cast("int")].alias("predicted_country"),
-            F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-        )
+        """Add `predicted_country` and its `confidence` to rows with `features`. Both are null without any country."""
+        guessed = persons.withColumn("_guess", F.lit(None).cast(_GUESS))
+        for first in range(0, self.n_countries, COUNTRIES_PER_PASS):
+            block = self.counts.where(F.col("number").between(first, first + COUNTRIES_PER_PASS - 1))
+            challenged = guessed.withColumn("_rival", _best_of_block(block))
+            guessed = checkpoint(challenged.withColumn("_guess", _better(F.col("_guess"), F.col("_rival"))).drop("_rival"))
+        confidence = 1 / F.col("_guess.odds")
+        return guessed.withColumns({"predicted_country": F.col("_guess.country"), "confidence": confidence}).drop("_guess")
+
+
+def _best_of_block(block: DataFrame) -> Column:
+    """The `_GUESS` among the countries of one block, for the column `features`."""
+    rows = block.toArrow().sort_by("number")
+    counts = np.zeros((_HASH_BUCKETS + 1, rows.num_rows))
+    for column, (buckets, totals) in enumerate(zip(rows["buckets"], rows["totals"], strict=True)):
+        counts[buckets.values.to_numpy(), column] = totals.values.to_numpy()
+    smoothed = counts[:_EXAMPLES] + _SMOOTHING
+    learned = np.log(smoothed / smoothed.sum(axis=0)).astype(np.float32), np.log(counts[_EXAMPLES])
+    shared = block.sparkSession.sparkContext.broadcast((rows["country"].combine_chunks(), *learned))
+
+    def guess(features: pa.ListArray) -> pa.StructArray:
+        countries, weights, priors = shared.value
+        starts = features.offsets.to_numpy()[:-1]
+        scores = priors + np.add.reduceat(weights[features.flatten().to_numpy()], starts - starts[0])
+        best = scores.max(axis=1)
+        fields = best, countries.take(scores.argmax(axis=1)), np.exp(scores - best[:, None]).sum(axis=1)
+        return pa.StructArray.from_arrays(fields, ["score", "country", "odds"])
+
+    def guess_all(features: pa.Array) -> pa.Array:
+        starts = range(0, len(features), _PERSONS_AT_ONCE)
+        return pa.concat_arrays([guess(features.slice(start, _PERSONS_AT_ONCE)) for start in starts])
+
+    return F.arrow_udf(guess_all, _GUESS)("features")
+
+
+def _better(guess: Column, rival: Column) -> Column:
+    winner = F.greatest(guess, rival)
+    odds = sum(F.zeroifnull(side["odds"] * F.exp(side["score"] - winner["score"])) for side in (guess, rival))
+    return winner.withField("odds", odds)
 
 
 def learn_missing_country(documents: DataFrame, store: Store) -> DataFrame:
