@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from rollcall.functions import envelopes, raw_json
-from rollcall.model import INT_LEAVES, LEAF_PATHS, LEAVES, person_type
+from rollcall.functions import envelopes
+from rollcall.model import INT_LEAVES, LEAF_PATHS, LEAVES, POSITION, person_type
+from rollcall.operators.json_paths import NUMBER_KINDS, count_values
 from rollcall.operators.persons import message_text
 from rollcall.runtime import control_frame, union_all
 
@@ -25,10 +26,17 @@ def _declared_types() -> dict[str, str]:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Every JSON path and type on the topic: how often and when it was seen, and whether the schema declares it."""
-    found = messages.select("msg_time", F.inline(raw_json.named_path_counts(message_text())))
+
+    def step(path: Column, key: Column) -> Column:
+        return F.concat(path, F.coalesce(F.concat(F.lit("."), key), F.lit("[]")))
+
+    root = F.when(message_text().rlike(r"\A[ \t\r\n]*\{"), F.try_parse_json(message_text()))
+    counts = count_values(messages.select("msg_time", *POSITION, root.alias("value")), step).where("path != ''")
+    json_type = F.when(F.col("kind").isin(*NUMBER_KINDS), "number").otherwise(F.col("kind"))
+    found = counts.withColumns({"path": F.expr("substr(path, 2)"), "json_type": json_type})
     catalogue = found.groupBy("path", "json_type").agg(
         F.sum("n_values").alias("n_values"),
-        F.count("*").alias("n_messages"),
+        F.count_distinct(*POSITION).alias("n_messages"),
         F.min("msg_time").alias("first_seen"),
         F.max("msg_time").alias("last_seen"),
     )

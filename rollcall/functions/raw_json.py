@@ -1,11 +1,10 @@
-"""The JSON work that Spark's parser cannot do: reading cut-off text, editing it in place and listing its paths.
+"""The JSON work that Spark's parser cannot do: reading cut-off text, and editing text in place.
 
-These run as Arrow UDFs on top of the standard library's decoder.
+These run as Arrow UDFs on top of the standard library's decoder, and are given only the texts that need them.
 """
 
 import json
 import re
-from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 
@@ -15,15 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# The keys that lead to a value, with None for each step into an array.
-Path = tuple[str | None, ...]
-
 _SEPARATORS = re.compile(r"[ \t\r\n,:]*")
 _SPACE = " \t\r\n"
 # One of these finishes any token that was cut: `b` is a letter, an escape and a hex digit at once.
 _TOKEN_ENDINGS = ("", 'bbbb"', "0", "e", "ue", "rue", "se", "lse", "alse", "l", "ll", "ull")
-_KINDS = {dict: "object", list: "array", str: "string", float: "fraction", bool: "boolean", type(None): "null"}
-_NUMBER_KINDS = ("int", "long", "huge", "fraction")
 
 
 def _refuse_constant(name: str):
@@ -100,58 +94,6 @@ def cut_out_persons(text: str, positions: list[int]) -> str:
     return text[: start + 1] + ", ".join(kept) + text[spans[-1][1] :]
 
 
-def _kind_of_integer(value: int) -> str:
-    bits = (value if value >= 0 else ~value).bit_length()
-    return "int" if bits < 32 else "long" if bits < 64 else "huge"
-
-
-def count_paths(text: str) -> list[tuple[Path, str, int]]:
-    """Each path below a root object, with a kind of value found there and how often; nothing for any other text.
-
-    Numbers are of kind int, long, huge or fraction. All values at one path are handled together, so most of the work
-    in Python is per path rather than per value.
-    """
-    try:
-        root, _ = _decode(text.lstrip(_SPACE))
-    except ValueError:
-        return []
-    found = []
-    pending = _members_by_path((), [root])
-    while pending:
-        path, values = pending.pop()
-        types = list(map(type, values))
-        for kind in set(types):
-            if kind is int:
-                sizes = Counter(_kind_of_integer(value) for value in values if type(value) is int)
-                found += [(path, *size) for size in sizes.items()]
-            else:
-                found.append((path, _KINDS[kind], types.count(kind)))
-            if kind is list:
-                pending.append(((*path, None), [item for value in values if type(value) is list for item in value]))
-            elif kind is dict:
-                pending += _members_by_path(path, values)
-    return found
-
-
-def count_named_paths(text: str) -> list[tuple[str, str, int]]:
-    """Like `count_paths`, with paths written as `results[].name.first` and all numbers as one JSON type."""
-    counts = defaultdict(int)
-    for keys, kind, n_values in count_paths(text):
-        path = "".join(["[]" if key is None else f".{key}" for key in keys])[1:]
-        counts[path, "number" if kind in _NUMBER_KINDS else kind] += n_values
-    return [(*path_and_type, n_values) for path_and_type, n_values in counts.items()]
-
-
-def _members_by_path(path: Path, values: list) -> list[tuple[Path, list]]:
-    members = defaultdict(list)
-    for value in values:
-        if type(value) is dict:
-            for key, member in value.items():
-                members[key].append(member)
-    # An escape for half a surrogate pair is valid JSON but has no UTF-8 form; Spark reads it as a question mark.
-    return [((*path, key.encode(errors="replace").decode()), group) for key, group in members.items()]
-
-
 def _vectorised(function: Callable, result_type: str, text: Column, *others: Column) -> Column:
     """Apply `function` over Arrow batches. A row with a null argument gives null."""
     data_type = DataType.fromDDL(result_type)
@@ -172,13 +114,3 @@ def intact_persons(text: Column) -> Column:
 def without_persons(text: Column, positions: Column) -> Column:
     """Column form of `cut_out_persons`."""
     return _vectorised(cut_out_persons, "string", text, positions)
-
-
-def path_counts(text: Column) -> Column:
-    """Column form of `count_paths`."""
-    return _vectorised(count_paths, "array<struct<keys: array<string>, kind: string, n_values: bigint>>", text)
-
-
-def named_path_counts(text: Column) -> Column:
-    """Column form of `count_named_paths`."""
-    return _vectorised(count_named_paths, "array<struct<path: string, json_type: string, n_values: bigint>>", text)

@@ -1,156 +1,39 @@
-"""Widening the person schema to what the data really holds, and reloading the documents under it.
-
-Widening only adds. Every declared field keeps its name and type, so existing readers go on working. A new key becomes
-a new field, which is text if the key comes with several JSON types. A declared field that cannot hold all its values
-gets a sibling for the others: a quoted postcode lands in `postcode_text`, next to the integer `postcode`.
-"""
-
-import re
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass, field
+"""Reloading the documents under a schema widened to what archive and topic hold. See `operators.widening` for how."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from rollcall.functions import envelopes, raw_json
 from rollcall.functions.text import one_line
-from rollcall.model import LEAF_PATHS, person_type
-from rollcall.operators.documents import line_document_id
-from rollcall.operators.lines import distinct_lines, message_lines
-from rollcall.runtime import repeatable
+from rollcall.model import LEAF_PATHS, POSITION
+from rollcall.operators.documents import identified_lines, line_document_id
+from rollcall.operators.lines import message_lines
+from rollcall.operators.widening import COMMON_SHARE, leaf_fields, learn_widening, widened_persons
+from rollcall.runtime import repeatable, union_all
 from rollcall.sinks.documents import FolderCollection
 
-MAX_FIELDS = 1000
-MAX_DEPTH = 8
-RAW_PERSON = "raw_json"
-
-_OVERFLOW = "_text"
-# The declared types that lose all but one kind of JSON value.
-_ONLY_KIND = {T.StructType: "object", T.IntegerType: "int"}
-# The narrowest type for a new field, by the kinds of JSON value that it can hold.
-_SCALAR_TYPES = (({"boolean"}, T.BooleanType()), ({"int", "long"}, T.LongType()), ({"int", "fraction"}, T.DoubleType()))
-
-
-@dataclass
-class _Shape:
-    """The kinds of non-null value seen at one path, and the shapes below it. None stands for an array's elements."""
-
-    kinds: set[str] = field(default_factory=set)
-    below: dict[str | None, "_Shape"] = field(default_factory=lambda: defaultdict(_Shape))
-
 
 def evolve_collection(
-    archived: DataFrame, messages: DataFrame, collection: FolderCollection, max_fields: int = MAX_FIELDS
+    archived: DataFrame, messages: DataFrame, collection: FolderCollection, common_share: float = COMMON_SHARE
 ) -> int:
     """Replace the collection by the persons of archive and topic under the widened schema, and return how many.
 
-    Equal lines load once. The schema is learned from all lines. Should they have more than `max_fields` paths, the
-    commonest become fields and every document also keeps the person's whole JSON in `raw_json`, so nothing is lost.
+    The schema is learned from all lines and saved with the collection, so that later merges fill the new fields too.
+    Equal lines load once, as their newest copy, and the greater `document_id` is still the newer record.
     """
-    lines = archived.select(one_line("json_value").alias("json_value")).union(message_lines(repeatable(messages)))
-    shape, is_complete = _learn_shape(lines, max_fields)
-    wide = _widened(shape, person_type())
-    named = _with_safe_names(wide, person_type())
-
     text = F.col("json_value")
-    typed = envelopes.results(text, wide).cast(T.ArrayType(named)).alias("typed")
-    readings = F.arrays_zip(typed, envelopes.results(text, T.VariantType()).alias("sent"))
-    persons = distinct_lines(lines).select("line_sha256", F.posexplode(readings).alias("pos", "readings"))
-
-    fields = dict(_fields(shape, person_type(), named, ()))
-    if not is_complete:
-        fields[RAW_PERSON] = "to_json(sent)"
-    columns = [f"{sql} AS `{name}`" for name, sql in fields.items()]
-    return collection.replace(persons.select(line_document_id(), "readings.*").selectExpr("document_id", *columns))
-
-
-def _learn_shape(lines: DataFrame, max_fields: int) -> tuple[_Shape, bool]:
-    """The shape of a person, and whether it covers every path."""
-    paths = lines.select(F.inline(raw_json.path_counts(F.col("json_value"))))
-    in_persons = paths.where("size(keys) > 2 AND keys[0] = 'results' AND get(keys, 1) IS NULL")
-    totals = in_persons.groupBy("keys").agg(F.collect_set("kind").alias("kinds"), F.sum("n_values").alias("n_values"))
-    commonest = totals.orderBy(F.desc("n_values"), "keys").take(max_fields + 1)
-    person = _Shape()
-    for row in commonest[:max_fields]:
-        shape = person
-        for key in row["keys"][2:]:
-            shape = shape.below[key]
-        shape.kinds = set(row.kinds) - {"null"}
-    return person, len(commonest) <= max_fields
-
-
-def _widened(shape: _Shape, declared: T.DataType, depth: int = 0) -> T.DataType:
-    """The declared type with the new keys added to each of its structs."""
-    if not isinstance(declared, T.StructType):
-        return declared
-    new_keys = sorted(shape.below.keys() - {None, *declared.names})
-    members = {member.name: _widened(shape.below[member.name], member.dataType, depth + 1) for member in declared}
-    members.update({key: _new_type(shape.below[key], depth + 1) for key in new_keys})
-    return T.StructType([T.StructField(key, data_type) for key, data_type in members.items()])
-
-
-def _new_type(shape: _Shape, depth: int) -> T.DataType:
-    """The type of an undeclared field. Text takes any JSON value, so it is what remains when nothing else fits."""
-    if shape.below and depth < MAX_DEPTH:
-        if shape.kinds == {"object"}:
-            return _widened(shape, T.StructType(), depth)
-        if shape.kinds == {"array"}:
-            return T.ArrayType(_new_type(shape.below[None], depth + 1))
-    fitting = (data_type for kinds, data_type in _SCALAR_TYPES if shape.kinds and shape.kinds <= kinds)
-    return next(fitting, T.StringType())
-
-
-def _fields(shape: _Shape, declared: T.StructType, wide: T.StructType, parents: tuple) -> Iterator[tuple[str, str]]:
-    """Name and SQL of each field of a declared struct, from a person read both as `typed` and as the variant `sent`."""
-    for name in wide.names:
-        keys = (*parents, name)
-        typed = "typed." + ".".join(f"`{key}`" for key in keys)
-        declared_type = declared[name].dataType if name in declared.names else None
-        if isinstance(declared_type, T.StructType):
-            members = _fields(shape.below[name], declared_type, wide[name].dataType, keys)
-            struct = ", ".join(f"'{member}', {sql}" for member, sql in members)
-            yield name, f"CASE WHEN {typed} IS NOT NULL THEN named_struct({struct}) END"
-        else:
-            yield name, typed
-        held = _ONLY_KIND.get(type(declared_type))
-        if held and shape.below[name].kinds - {held}:
-            other = f"try_variant_get(sent, '$.{'.'.join(keys)}', 'string')"
-            yield name + _OVERFLOW, f"CASE WHEN {typed} IS NULL THEN {other} END"
-
-
-def _with_safe_names(data_type: T.DataType, declared: T.DataType | None = None) -> T.DataType:
-    """The same type with new keys turned into plain column names that are distinct whatever their case."""
-    if isinstance(data_type, T.ArrayType):
-        return T.ArrayType(_with_safe_names(data_type.elementType))
-    if not isinstance(data_type, T.StructType):
-        return data_type
-    known = {member.name: member.dataType for member in declared or ()}
-    taken = {"", "document_id", RAW_PERSON, *known, *(name + _OVERFLOW for name in known)}
-    renamed = T.StructType()
-    for member in data_type:
-        name = re.sub(r"\W", "_", member.name, flags=re.ASCII)
-        while member.name not in known and name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        renamed.add(name, _with_safe_names(member.dataType, known.get(member.name)))
-    return renamed
+    on_topic = message_lines(repeatable(messages), "msg_time", *POSITION)
+    lines = union_all([archived.withColumn("json_value", one_line(text)), on_topic])
+    widening = learn_widening(lines, text, common_share)
+    persons = widened_persons(identified_lines(lines), text, widening, ["line_id"])
+    return collection.replace(persons.select(line_document_id(), "person.*"), widening)
 
 
 def describe_fields(documents: DataFrame) -> DataFrame:
     """One row per leaf field of a collection: its type, whether it is declared or added, and how often it is filled."""
-
-    def leaves(schema: T.StructType, prefix: str) -> Iterator[tuple[str, str]]:
-        for member in schema:
-            if isinstance(member.dataType, T.StructType):
-                yield from leaves(member.dataType, f"{prefix}{member.name}.")
-            else:
-                yield prefix + member.name, member.dataType.simpleString()
-
     rows = []
-    for path, data_type in leaves(documents.drop("document_id").schema, ""):
+    for path, data_type in leaf_fields(documents.drop("document_id").schema):
         origin = "declared" if path in LEAF_PATHS.values() else "added"
-        rows.append(f"struct('{path}', '{data_type}', '{origin}', count(*), count(`{path.replace('.', '`.`')}`))")
+        n_filled = f"count(`{path.replace('.', '`.`')}`)"
+        rows.append(f"struct('{path}', '{data_type.simpleString()}', '{origin}', count(*), {n_filled})")
     described = documents.selectExpr(f"inline(array({', '.join(rows)}))")
     return described.toDF("field", "data_type", "origin", "n_documents", "n_filled")

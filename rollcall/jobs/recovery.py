@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import sha256_hex
-from rollcall.operators.documents import leaves_digest, line_document_id, undated_document_id
+from rollcall.operators.documents import identified_lines, leaves_digest, line_document_id, undated_document_id
 from rollcall.operators.lines import distinct_lines, message_lines
 from rollcall.operators.persons import explode_persons, flatten_documents, parse_persons, read_persons
 from rollcall.operators.skew import lookup, repeat_rows
@@ -27,10 +27,10 @@ class Replay(NamedTuple):
 
 def replay_archive(lines: DataFrame, collection: FolderCollection) -> Replay:
     """Replace the collection by the persons of the archived lines. Equal lines are publish retries and load once."""
-    parsed = distinct_lines(lines).select("*", parse_persons(F.col("json_value")))
+    parsed = identified_lines(lines).select("*", parse_persons(F.col("json_value")))
     seen = Observation()
     counted = parsed.observe(seen, F.expr("coalesce(sum(if(persons IS NULL, n_copies, 0)), 0) AS n_unreadable"))
-    n_documents = collection.replace(explode_persons(counted, "line_sha256").select(line_document_id(), "person.*"))
+    n_documents = collection.replace(explode_persons(counted, "line_id").select(line_document_id(), "person.*"))
     replay = Replay(n_documents, seen.get.get("n_unreadable", 0))
     log.info("replayed %d documents; %d lines were unreadable", *replay)
     return replay

@@ -1,16 +1,17 @@
 """Merging the topic into the stores, so that a re-run updates people instead of repeating them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.text import match_key
-from rollcall.model import LEAF_PATHS, LOG_ORDER, RELATIONAL_LEAVES, TABLE_LIMITS, TIME_ORDER
-from rollcall.operators.documents import as_documents
+from rollcall.functions.text import match_key, row_digest
+from rollcall.model import LOG_ORDER, POSITION, RELATIONAL_LEAVES, TABLE_LIMITS, TIME_ORDER
+from rollcall.operators.documents import document_id
 from rollcall.operators.ordering import number_rows
-from rollcall.operators.persons import last_per_key, nested_persons, topic_persons
+from rollcall.operators.persons import last_per_key, message_text, nested_persons, topic_persons
 from rollcall.operators.relational import has_overlong_value
 from rollcall.operators.skew import lookup
-from rollcall.runtime import checkpoint, staged, union_all
+from rollcall.operators.widening import leaf_fields, widened_persons
+from rollcall.runtime import broadcast_if_few, checkpoint, staged, union_all
 from rollcall.sinks.documents import FolderCollection
 from rollcall.sinks.store import Store
 from rollcall.sinks.tables import RelationalTables
@@ -25,31 +26,57 @@ def upsert_documents(messages: DataFrame, collection: FolderCollection, rejects:
     """Leave one document per account: its last person on the topic, or else its newest stored document.
 
     A known account keeps its document's id. Documents and persons without uuid are moved to `rejects` first. Returns
-    each `uuid` with its `action`: inserted, updated, unchanged, or kept if the topic does not have it.
+    each `uuid` with its `action`: inserted, updated, unchanged, or kept if the topic does not have it. The messages are
+    read under the collection's own schema, so fields that a widening has added are filled and compared too.
+
+    The winners are chosen on ids and digests. While few accounts change, no whole document is shuffled.
     """
-    with staged(as_documents(nested_persons(messages), keep=TIME_ORDER)) as incoming, collection.rewriting() as stored:
-        pooled, fields = union_all([stored.rows, incoming]), stored.rows.columns
-        rejects.add_missing(WITHOUT_ACCOUNT, pooled.where("login.uuid IS NULL").select(*fields), ["document_id"])
-        merged = checkpoint(_merge_accounts(pooled.where("login.uuid IS NOT NULL"), F.struct(*fields)))
-        stored.replace(merged.select("document.*"))
-    return merged.select("uuid", "action")
-
-
-def _merge_accounts(pooled: DataFrame, document: Column) -> DataFrame:
-    """One aggregate finds each account's `old` stored and `new` incoming document, so a hot account shrinks early."""
-    is_stored = F.col("pos").isNull()
-    accounts = pooled.groupBy("login.uuid").agg(
-        F.max_by(document, F.when(is_stored, F.col("document_id"))).alias("old"),
-        F.max_by(document, F.when(~is_stored, F.struct(*TIME_ORDER))).alias("new"),
+    with staged(_incoming(messages, collection)) as incoming, collection.rewriting() as stored:
+        documents, fields = incoming.select("document.*"), stored.rows.columns
+        homeless = union_all([stored.rows, documents]).where("login.uuid IS NULL")
+        rejects.add_missing(WITHOUT_ACCOUNT, homeless, ["document_id"])
+        accounts = checkpoint(_judge_accounts(stored.rows.select(F.struct("*").alias("document")), incoming))
+
+        is_thinned, is_written = F.expr("action = 'updated' OR n_stored > 1"), F.expr("action IN ('inserted', 'updated')")
+        n_thinned, n_written = accounts.agg(F.count_if(is_thinned), F.count_if(is_written)).first()
+        thinned = accounts.where(is_thinned).selectExpr("uuid", "if(action = 'updated', '', old_id) AS staying_id")
+        known = stored.rows.select("login.uuid", F.struct("*").alias("document")).where("uuid IS NOT NULL")
+        judged = lookup(known, thinned, ["uuid"], row_id=["document.document_id"], n_keys=n_thinned)
+        staying = judged.where("staying_id IS NULL OR staying_id = document.document_id").select("document.*")
+
+        ids = accounts.where(is_written).selectExpr("new_id", "coalesce(old_id, new_id) AS final_id")
+        chosen = incoming.join(broadcast_if_few(ids, n_written), F.col("document.document_id") == F.col("new_id"))
+        written = chosen.select(F.col("document").withField("document_id", F.col("final_id")).alias("document"))
+        stored.replace(union_all([staying, written.select("document.*")]).select(*fields))
+    return accounts.select("uuid", "action")
+
+
+def _incoming(messages: DataFrame, collection: FolderCollection) -> DataFrame:
+    """Each person of the topic as a `document`, with its `turn` in time order."""
+    widening = collection.widening()
+    keep = ["msg_time", *POSITION]
+    persons = widened_persons(messages, message_text(), widening, keep) if widening else nested_persons(messages)
+    document = F.struct(document_id().alias("document_id"), "person.*")
+    return persons.select(document.alias("document"), F.struct(*TIME_ORDER).alias("turn"))
+
+
+def _judge_accounts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Each `uuid` with its `action`, `n_stored` documents, and the ids of its newest stored and its last incoming one."""
+    paths = [path for path, _ in leaf_fields(stored.schema) if path != "document.document_id"]
+    digest = row_digest([F.col(path).alias(str(number)) for number, path in enumerate(paths)])
+    version = F.struct(F.col("document.document_id").alias("id"), digest.alias("digest")).alias("version")
+    pooled = union_all([stored.select("document.login.uuid", version), incoming.select("document.login.uuid", version, "turn")])
+    is_stored = F.col("turn").isNull()
+    accounts = pooled.dropna(subset="uuid").groupBy("uuid").agg(
+        F.max(F.when(is_stored, F.col("version"))).alias("old"),
+        F.max_by("version", "turn").alias("new"),
+        F.count_if(is_stored).alias("n_stored"),
     )
-    same = " AND ".join(f"old.{path} <=> new.{path}" for path in LEAF_PATHS.values())
-    action = F.expr(
-        f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' WHEN {same} THEN 'unchanged' "
+    action = (
+        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' WHEN old.digest = new.digest THEN 'unchanged' "
         "ELSE 'updated' END"
     )
-    updated = F.when(F.col("action") == "updated", F.col("new").withField("document_id", F.col("old.document_id")))
-    judged = accounts.withColumn("action", action)
-    return judged.select("uuid", "action", F.coalesce(updated, "old", "new").alias("document"))
+    return accounts.selectExpr("uuid", f"{action} AS action", "n_stored", "old.id AS old_id", "new.id AS new_id")
 
 
 def upsert_users(messages: DataFrame, tables: RelationalTables, rejects: Store) -> DataFrame:

@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from rollcall.functions.clock import SECOND, period_number
 from rollcall.functions.text import row_digest
 from rollcall.model import LEAF_PATHS, PERSONS_PER_ENVELOPE, person_type
+from rollcall.operators.lines import distinct_lines
 from rollcall.operators.ordering import number_rows
 
+# With this bit flipped, negative numbers sort before the others in hex too.
+_SIGN_BIT = -(2**63)
+
 
 def _fixed_hex(number: Column | str, width: int) -> Column:
     """The last `width` hex digits of a number. They sort like the number, unless it is negative."""
@@ -22,13 +26,15 @@ def document_id(load_tag: str = "") -> Column:
     Like a MongoDB ObjectId it starts with epoch seconds in hex, here the message's, so the greater id is the
     newer record. The position makes it unique, and `load_tag` tells apart two loads of the same message.
     """
+    return F.concat(_message_id(), _fixed_hex("pos", 8), F.lit(load_tag))
+
+
+def _message_id() -> Column:
     return F.concat(
         _fixed_hex(period_number("msg_time", SECOND), 8),
         _fixed_hex(F.pmod(F.unix_micros("msg_time"), F.lit(SECOND)), 5),
         _fixed_hex("msg_partition", 8),
         _fixed_hex("msg_offset", 16),
-        _fixed_hex("pos", 8),
-        F.lit(load_tag),
     )
 
 
@@ -37,9 +43,22 @@ def undated_document_id(hex_digits: Column) -> Column:
     return F.concat(_fixed_hex(F.lit(0), 8), F.lower(hex_digits))
 
 
+def identified_lines(lines: DataFrame) -> DataFrame:
+    """One row per distinct `json_value`, with its `n_copies` and a `line_id` that is the same on every replay.
+
+    Ids rise with what is known of the newest copy's age: a message's time and position, or else an archive's `line_no`.
+    """
+    known = [_message_id()] if "msg_time" in lines.columns else []
+    if "line_no" in lines.columns:
+        known.append(undated_document_id(_fixed_hex(F.col("line_no").bitwiseXOR(_SIGN_BIT), 16)))
+    distinct = distinct_lines(lines, newest=F.max(F.coalesce(*known, F.lit(None).cast("string"))))
+    line_id = F.coalesce("newest", undated_document_id(F.substring("line_sha256", 1, 32)))
+    return distinct.select(line_id.alias("line_id"), "json_value", "n_copies")
+
+
 def line_document_id() -> Column:
-    """The id for the person at `pos` of a distinct archived line, which is the same on every replay."""
-    return undated_document_id(F.concat(F.substring("line_sha256", 1, 32), _fixed_hex("pos", 8))).alias("document_id")
+    """The id for the person at `pos` of one of the `identified_lines`."""
+    return F.concat("line_id", _fixed_hex("pos", 8)).alias("document_id")
 
 
 def origin_of_document() -> list[Column]:

@@ -24,7 +24,8 @@ def bundle_lines(messages: DataFrame, offsets_per_bundle: int = 100) -> DataFram
     return bundles.agg(F.count("*").alias("n_messages"), F.array_join(in_order, "\n").alias("text"))
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per distinct `json_value`, with its `line_sha256` and `n_copies`. Tasks combine their copies first."""
+def distinct_lines(lines: DataFrame, **totals: Column) -> DataFrame:
+    """One row per distinct `json_value`, with `line_sha256`, `n_copies` and `totals`. Tasks combine their copies first."""
+    aggregates = {"json_value": F.first("json_value"), "n_copies": F.count("*"), **totals}
     by_digest = lines.groupBy(sha256_hex("json_value").alias("line_sha256"))
-    return by_digest.agg(F.first("json_value").alias("json_value"), F.count("*").alias("n_copies"))
+    return by_digest.agg(*(column.alias(name) for name, column in aggregates.items()))

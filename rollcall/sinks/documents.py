@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollcall.model import DOCUMENT_SCHEMA, person_type
+from rollcall.operators.widening import Widening
 from rollcall.runtime import control_frame
 from rollcall.sinks.store import Rewrite, Step, Store
 
@@ -49,9 +50,14 @@ class FolderCollection(Collection):
             change.define(_DOCUMENTS, DOCUMENT_SCHEMA, self._format)
             return 0 if change.has_applied(step) else change.append(_DOCUMENTS, documents)
 
-    def replace(self, documents: DataFrame) -> int:
-        """Swap in new documents, which may have a wider schema, and return how many."""
+    def widening(self) -> Widening | None:
+        """What the documents' schema was widened by, if it was."""
+        return self.store.snapshot().notes.get("widening")
+
+    def replace(self, documents: DataFrame, widening: Widening | None = None) -> int:
+        """Swap in new documents, under the declared schema or the one that `widening` gives, and return how many."""
         with self.store.transaction() as change:
+            change.notes["widening"] = widening
             file_format = change.file_format(_DOCUMENTS) if _DOCUMENTS in change.tables else self._format
             change.drop(_DOCUMENTS)
             change.define(_DOCUMENTS, documents.schema, file_format)

@@ -4,7 +4,7 @@ import json
 from collections import Counter
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -123,9 +123,10 @@ def test_cutting_out_persons_changes_nothing_else(marked, indent):
     assert json.loads(edited) == {**root, "results": [element for element, is_erased in marked if not is_erased]}
 
 
-@settings(deadline=None, derandomize=True)
-@given(json_objects)
-def test_path_counts_agree_with_a_plain_walk(root):
+@settings(deadline=None, derandomize=True, max_examples=3, suppress_health_check=list(HealthCheck))
+@given(st.lists(json_objects, min_size=40, max_size=40))
+def test_path_counts_agree_with_a_plain_walk(spark, roots):
+    roots = [*roots, json.loads('{"deep": [' * 8 + '1.5, {}, [], "end"' + "]}" * 8)]
     names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
 
     def walk(path: str, value):
@@ -135,9 +136,15 @@ def test_path_counts_agree_with_a_plain_walk(root):
         for element in value if isinstance(value, list) else []:
             yield from walk(f"{path}[]", element)
 
-    _, *below_root = walk("", root)
-    counted = raw_json.count_named_paths(json.dumps(root))
-    assert {(path, kind): count for path, kind, count in counted} == Counter(below_root)
+    per_message = [Counter(list(walk("", root))[1:]) for root in roots]
+    totals, holders = sum(per_message, Counter()), Counter(key for counts in per_message for key in counts)
+    counted = schema_drift(messages_of(spark, *map(json.dumps, roots))).select("path", "json_type", "n_values", "n_messages")
+    assert bag(counted) == Counter((*key, n_values, holders[key]) for key, n_values in totals.items())
+
+
+def test_a_fraction_in_a_text_leaf_keeps_its_value_but_not_its_spelling(spark):
+    text = '{"results": [{"cell": 0.0001}, {"cell": -12.3400}]}'
+    assert values(topic_persons(messages_of(spark, text)), "cell") == ["-12.34", "1.0E-4"]
 
 
 def test_persons_are_cut_out_of_the_array_that_spark_reads(spark):

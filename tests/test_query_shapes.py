@@ -5,7 +5,9 @@ from datetime import date
 
 import pytest
 
+from rollcall.analytics.profiling import schema_drift
 from rollcall.functions.clock import on_utc_day
+from rollcall.operators import json_paths
 from rollcall.operators.documents import as_documents
 from rollcall.operators.persons import nested_persons, topic_persons
 from rollcall.operators.relational import checked_persons
@@ -56,3 +58,10 @@ def test_reports_read_only_their_own_leaves(spark, explain, sample_export):
 @pytest.mark.parametrize("plan", ["serial_ids", "realign_tables", "id_sequence_gaps", "topic_audit", "person_changes"])
 def test_ordered_work_never_meets_in_one_task(spark, explain, awkward_export, as_if_large, plan):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", explain(PLANS[plan](spark, awkward_export)))
+
+
+def test_json_paths_are_walked_without_python(spark, explain, messages, monkeypatch):
+    plans, stage = [], json_paths.staged
+    monkeypatch.setattr(json_paths, "staged", lambda rows: plans.append(explain(rows)) or stage(rows))
+    plans.append(explain(schema_drift(messages)))
+    assert "variant_explode" in plans[0] and not re.search("Python|Arrow|NestedLoop|Cartesian", "".join(plans))
