@@ -1,6 +1,11 @@
 """Commands that move records from the API to the stores, one batch at a time."""
 
 from rollcall.jobs import loading, publishing, schedule
+from rollcall.sinks.store import Step
+
+
+def _step(command: str, run_id: str | None) -> Step | None:
+    return Step(command, run_id) if run_id else None
 
 
 def fetch(endpoint, responses, requests=1):
@@ -8,14 +13,16 @@ def fetch(endpoint, responses, requests=1):
     return {"landed": responses.fetch_new(endpoint, requests).count()}
 
 
-def publish(responses, topic, rejects=None):
+def publish(responses, topic, rejects=None, run_id=None):
     """Publish all landed responses that are acceptable."""
-    return {"published": publishing.publish_responses(responses.read(), topic, rejects)}
+    return {"published": publishing.publish_responses(responses.read(), topic, rejects, _step("publish", run_id))}
 
 
-def fetch_and_publish(endpoint, responses, topic, requests=1, rejects=None):
+def fetch_and_publish(endpoint, responses, topic, requests=1, rejects=None, run_id=None):
     """Ask the API for persons, land the responses, and publish the accepted ones."""
-    return {"published": publishing.publish_responses(responses.fetch_new(endpoint, requests), topic, rejects)}
+    step = _step("fetch_and_publish", run_id)
+    landed = responses.fetch_new(endpoint, requests, step)
+    return {"published": publishing.publish_responses(landed, topic, rejects, step)}
 
 
 def archive_topic(topic, archive):
@@ -23,9 +30,9 @@ def archive_topic(topic, archive):
     return {"lines": loading.archive_messages(topic.read(), archive)}
 
 
-def archive_by_day(topic, dated_archive):
+def archive_by_day(topic, dated_archive, run_id=None):
     """Add every message of the topic to its day of a dated archive."""
-    return {"lines": dated_archive.append_messages(topic.read())}
+    return {"lines": dated_archive.append_messages(topic.read(), _step("archive_by_day", run_id))}
 
 
 def create_tables(tables):
@@ -33,30 +40,36 @@ def create_tables(tables):
     tables.create()
 
 
-def load_relational(topic, tables, rejects=None, strict=False):
+def load_relational(topic, tables, rejects=None, strict=False, run_id=None):
     """Append the topic's persons to the four relational tables."""
-    return {"persons": loading.load_relational(topic.read(), tables, strict=strict, rejects=rejects)}
+    step = _step("load_relational", run_id)
+    return {"persons": loading.load_relational(topic.read(), tables, strict=strict, rejects=rejects, step=step)}
 
 
-def load_by_day(topic, tables):
+def load_by_day(topic, tables, run_id=None):
     """Append each day of the topic as one strict load. Fails at the end if any day was rolled back."""
-    loads = list(loading.load_by_day(topic.read(), tables))
+    loads = list(loading.load_by_day(topic.read(), tables, run_id))
     if failed := [str(load.load_date) for load in loads if load.outcome == "rolled_back"]:
         raise loading.OverlongValueError(f"these days were rolled back: {', '.join(failed)}")
     return [load._asdict() for load in loads]
 
 
-def load_documents(topic, collection):
+def load_documents(topic, collection, run_id=None):
     """Append the topic's persons to the document collection."""
-    return {"documents": loading.load_documents(topic.read(), collection)}
+    return {"documents": loading.load_documents(topic.read(), collection, _step("load_documents", run_id))}
 
 
-def fan_out(topic, archive, tables, collection, rejects=None):
+def fan_out(topic, archive, tables, collection, rejects=None, suppressed=None, run_id=None):
     """Feed archive, tables and collection from one read of the topic."""
-    return loading.fan_out(topic.read(), loading.Stores(archive, tables, collection, rejects))
+    stores = loading.Stores(archive, tables, collection, rejects, suppressed)
+    written = loading.fan_out(topic.read(), stores, _step("fan_out", run_id))
+    return {**written, **suppressed.last_report()} if suppressed else written
 
 
-def run(endpoint, responses, topic, archive, tables, collection, journal, run_id, requests=1, rejects=None):
+def run(
+    endpoint, responses, topic, archive, tables, collection, journal, run_id, requests=1, rejects=None, suppressed=None
+):
     """One whole scheduled run: fetch, publish, archive, and load both stores. A retry resumes it."""
     landed = responses.fetch_new(endpoint, requests, schedule.run_step(run_id))
-    return schedule.run_once(landed, topic, loading.Stores(archive, tables, collection, rejects), journal, run_id)
+    stores = loading.Stores(archive, tables, collection, rejects, suppressed)
+    return schedule.run_once(landed, topic, stores, journal, run_id)

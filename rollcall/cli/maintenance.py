@@ -7,6 +7,7 @@ from rollcall.jobs import (
     compaction,
     erasure,
     evolution,
+    linking,
     publishing,
     quality,
     recovery,
@@ -22,6 +23,12 @@ def _rows_by(rows: DataFrame, column: str) -> dict[str, int]:
     return dict(collect_control(rows.groupBy(column).count()))
 
 
+def _with_leftovers(report: dict, *targets) -> dict:
+    """Add the files of the folder stores among `targets` in which erased people may remain, if there are any."""
+    leftovers = [uri for target in targets if hasattr(target, "store") for uri in target.store.leftovers()]
+    return {**report, "still_held_in": leftovers} if leftovers else report
+
+
 def attach_archive(files, archive):
     """Make existing JSON Lines files part of the archive."""
     archive.attach(files)
@@ -98,15 +105,22 @@ def upsert_users(topic, tables, rejects):
     return _rows_by(upserts.upsert_users(topic.read(), tables, rejects), "action")
 
 
+def suppress(erasures, collection, suppressed):
+    """List the people who asked for erasure, for the loads that are given --suppressed. Run it before erase-people."""
+    suppressed.add_requests(erasures, collection.read())
+
+
 def erase_people(erasures, tables, collection_folder):
     """Remove the people who asked for it from the tables and the collection."""
-    return _rows_by(erasure.erase_people(tables, collection_folder, erasures), "store")
+    removed = _rows_by(erasure.erase_people(tables, collection_folder, erasures), "store")
+    return _with_leftovers(removed, tables, collection_folder)
 
 
 def erase_from_archive(erasures, archive, rejects=None):
     """Cut the people who asked for it out of the archived envelopes."""
     edited = erasure.erase_from_archive(archive, erasures, rejects)
-    return edited.selectExpr("count(*) AS lines", "sum(n_removed) AS removed").first().asDict()
+    totals = edited.selectExpr("count(*) AS lines", "sum(n_removed) AS removed").first()
+    return _with_leftovers(totals.asDict(), archive)
 
 
 def dedupe_documents(collection_folder):
@@ -124,6 +138,11 @@ def migrate_tables(tables, tables_folder):
     return {"persons": repair.migrate_tables(tables.read(), tables_folder)}
 
 
+def link_accounts(tables, collection, archive, store):
+    """Write the table that links each relational user to its account's uuid."""
+    return {"users": linking.link_users_to_accounts(tables.read(), collection.read(), archive.read(), store)}
+
+
 def evolve_schema(archive, topic, collection_folder):
     """Reload the collection under a schema widened to what archive and topic hold."""
     return {"documents": evolution.evolve_collection(archive.read(), topic.read(), collection_folder)}

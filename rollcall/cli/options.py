@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from rollcall.jobs.suppression import SuppressionList
 from rollcall.locations import open_collection, open_tables, open_topic
 from rollcall.sinks.archive import Archive, DatedArchive
 from rollcall.sinks.documents import FolderCollection
@@ -47,6 +48,7 @@ OPTIONS = {
     "table": Option("name of a table in the store"),
     "files": Option("existing files, which are left where they lie"),
     "erasures": Option("Parquet of erasure requests", _parquet_of("erasure_requests")),
+    "suppressed": Option("folder of the list of erased people whom no load may bring back", SuppressionList),
     "pairs": Option("Parquet of document pairs, with verdicts where known", _parquet_of("match_reviews")),
     "offsets": Option("Parquet of sink, msg_partition and next_offset", _parquet_of("sink_offsets")),
     "day": Option("UTC day, as YYYY-MM-DD", _parsed_by(date.fromisoformat)),

@@ -13,9 +13,9 @@ def _run(checkpoint: str, once: bool) -> StreamRun:
     return StreamRun(checkpoint, every=None if once else EVERY_RUN)
 
 
-def ingest(topic, archive, tables, collection, checkpoint, rejects=None, once=False):
+def ingest(topic, archive, tables, collection, checkpoint, rejects=None, suppressed=None, once=False):
     """Stream the topic into archive, tables and collection, loading each message exactly once."""
-    stores = Stores(archive, tables, collection, rejects)
+    stores = Stores(archive, tables, collection, rejects, suppressed)
     streams.ingest(topic.stream(), stores, _run(checkpoint, once)).awaitTermination()
 
 

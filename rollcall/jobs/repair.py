@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import row_digest
-from rollcall.model import ADDRESS_NUMBERS, TABLES
+from rollcall.model import ADDRESS_NUMBERS
 from rollcall.operators.documents import leaves_digest
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.relational import split_people, with_distinct_names
@@ -20,20 +20,20 @@ ID_MAP = "id_map"
 
 
 def realign(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Whole persons from four tables whose ids drifted apart: the k-th row by id of each is person `row_no` k.
+    """Whole persons from some or all tables, whose ids drifted apart: the k-th row by id of each is person `row_no` k.
 
     Each table's id is kept under its name in `ID_COLUMNS`. A table that has run out of rows contributes nulls.
     """
     renamed = with_distinct_names(tables)
     spark = tables["users"].sparkSession
-    numbered = in_parallel(spark, lambda table: number_rows(renamed[table], ["id"], "row_no"), TABLES)
+    numbered = in_parallel(spark, lambda table: number_rows(renamed[table], ["id"], "row_no"), tables)
     # Starting from the longest table makes left joins enough, and those share one partitioning.
-    longest_first = sorted(TABLES, key=lambda table: -numbered[table].n_rows)
+    longest_first = sorted(tables, key=lambda table: -numbered[table].n_rows)
     people, *others = (numbered[table].rows.withColumnRenamed("id", ID_COLUMNS[table]) for table in longest_first)
     for other in others:
         people = people.join(other, "row_no", "left")
-    values = [name for table in TABLES for name in renamed[table].columns if name != "id"]
-    return people.select("row_no", *ID_COLUMNS.values(), *values)
+    values = [name for table in tables for name in renamed[table].columns if name != "id"]
+    return people.select("row_no", *(ID_COLUMNS[table] for table in tables), *values)
 
 
 def _repaired(number: str) -> Column:

@@ -65,12 +65,12 @@ def length_violations(persons: DataFrame) -> DataFrame:
     return measured.where("actual_length > max_length")
 
 
-def first_ids(sizes: DataFrame, start: int = 1) -> Numbered:
-    """For messages with `n_persons` above 0: the serial `first_id` of each, when all persons are numbered in log order.
+def first_ids(sizes: DataFrame, start: int = 1, order: Sequence[str] = POSITION) -> Numbered:
+    """For messages with `n_persons` above 0: the serial `first_id` of each, when all persons are numbered in `order`.
 
     A person's id is that plus `pos`, so only one slim row per message is sorted and never the persons themselves.
     """
-    return number_rows(sizes.select(*POSITION, "n_persons"), POSITION, "first_id", start, size="n_persons")
+    return number_rows(sizes.select(*order, "n_persons"), order, "first_id", start, size="n_persons")
 
 
 def fitted_columns(leaves: Iterable[str] = RELATIONAL_LEAVES) -> list[str]:
@@ -100,7 +100,8 @@ def split_people(people: DataFrame) -> dict[str, DataFrame]:
 
 def with_distinct_names(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Rename the one column that two tables share, so that all four fit in one row."""
-    return {**tables, "logins": tables["logins"].withColumnRenamed("username", "login_username")}
+    renamed = {"logins": {"username": "login_username"}}
+    return {table: rows.withColumnsRenamed(renamed.get(table, {})) for table, rows in tables.items()}
 
 
 def join_people(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import sha256_hex
-from rollcall.jobs import backfill, derived, erasure, evolution, quality, recovery, repair, resume, upserts
+from rollcall.jobs import backfill, derived, erasure, evolution, linking, quality, recovery, repair, resume, upserts
 from rollcall.model import LEAVES, LOG_ORDER, POSITION
 from rollcall.operators.lines import message_lines
 from rollcall.operators.persons import flatten_documents
@@ -104,7 +104,7 @@ def erase_from_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Cut the people who asked for it out of the archived envelopes. Returns every line as it then reads."""
     export = Export(spark, folder)
     requests = export.read("erasure_requests")
-    return erasure.erase_from_archive(new_archive(spark), requests, new_store(spark), export.archive_lines())
+    return erasure.erase_from_archive(new_archive(spark, export), requests, new_store(spark), export.archive_lines())
 
 
 def erasure_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,6 +143,13 @@ def realign_tables(spark: SparkSession, folder: str) -> DataFrame:
     return repair.realign(Export(spark, folder).tables()).withColumn("ids_agree", F.expr(agree))
 
 
+def link_users_to_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the table that links each stored user to its account, by documents and archive. Returns that table."""
+    export, store = Export(spark, folder), new_store(spark)
+    linking.link_users_to_accounts(export.tables(), export.documents(), export.archive_lines(), store)
+    return store.read(linking.ACCOUNT_LINKS)
+
+
 def repair_address_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Repair street numbers and postcodes that were stored as floats. Returns the table with each row's repairs."""
     tables = new_tables(spark, Export(spark, folder), ["addresses"])

@@ -10,7 +10,7 @@ from rollcall.cli.analysis import REPORTS
 from rollcall.cli.main import COMMANDS, main
 from rollcall.jobs.loading import OverlongValueError
 from rollcall.sources import http
-from tests.support import arrow_table, envelope, person
+from tests.support import arrow_table, data_files, earlier_run, envelope, lines_on_disk, person
 
 ADA = person(uuid="ada", email="ada@mail.example", country="Nowhere", postcode="AB1")
 BOB = person(uuid="bob", email="bob@mail.example")
@@ -77,7 +77,32 @@ def test_streamed_stores_can_be_maintained(call, api, tmp_path):
     assert call("erase-from-archive") == {"lines": 2, "removed": 2}
     call("compact", store=tmp_path / "archive")
     assert call("replay-archive") == {"n_documents": 1, "n_unreadable_lines": 0}
-    assert call("superseded", store=tmp_path / "archive")["folders"]
+    assert not call("superseded", store=tmp_path / "archive")["folders"]
+    tables = data_files(tmp_path / "tables") | data_files(tmp_path / "collection")
+    on_disk = str([*(pq.ParquetFile(file).read().to_pylist() for file in tables), lines_on_disk(tmp_path / "archive/lines")])
+    assert "ada@mail.example" in on_disk and "bob@mail.example" not in on_disk
+
+
+def test_an_erasure_names_the_files_of_earlier_runs_and_later_loads_honour_it(call, api, tmp_path):
+    call("fetch-and-publish", endpoint=api(ADA, BOB))
+    with earlier_run():
+        call("fan-out")
+    pq.write_table(arrow_table("erasure_requests", [{"email": "bob@mail.example"}]), tmp_path / "erasures")
+    call("suppress")
+    assert len(call("erase-people")["still_held_in"]) == 5
+    assert call("erase-from-archive")["still_held_in"] == call("superseded", store=tmp_path / "archive")["folders"]
+    loaded = call("fan-out", suppressed=tmp_path / "suppressed")
+    assert loaded == {"archive": 1, "relational": 1, "documents": 1, "n_suppressed": 1, "n_unreadable": 0}
+    assert call("link-accounts") == {"users": 2}
+
+
+def test_single_jobs_under_the_same_run_id_add_nothing(call, api):
+    def twice(command: str, count: str, **given) -> list[int]:
+        return [call(command, run_id="noon", **given)[count] for _ in range(2)]
+
+    assert twice("fetch-and-publish", "published", endpoint=api(ADA)) == twice("publish", "published") == [1, 0]
+    assert twice("archive-by-day", "lines") == [2, 0]
+    assert twice("load-relational", "persons") == twice("load-documents", "documents") == [2, 0]
 
 
 def test_reports_and_saved_models_run_on_attached_files(call, api, sample_export, tmp_path):

@@ -1,17 +1,19 @@
 """What the maintenance jobs leave in the stores, and that running them again is harmless. All persons are made up."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
 
 from rollcall.analytics.sketches import accounts_between
 from rollcall.jobs import backfill, derived, erasure, evolution, quality, recovery, repair, resume, upserts
-from rollcall.jobs.loading import load_documents
+from rollcall.jobs.loading import load_documents, load_increment
+from rollcall.jobs.suppression import SuppressionList
 from rollcall.model import TABLES
 from rollcall.operators.persons import stored_accounts
 from rollcall.runtime import control_frame
-from rollcall.sinks.store import Transaction
+from rollcall.sinks.store import Step, Transaction
 from rollcall.sinks.tables import FolderTables
 from rollcall.sources.export import Export
 from tests.support import (
@@ -23,6 +25,7 @@ from tests.support import (
     fail,
     frame,
     lines_of,
+    lines_on_disk,
     message,
     messages_of,
     person,
@@ -216,11 +219,50 @@ def test_added_fields_survive_later_loads_merges_and_cleaning(spark, collection,
     assert added() == [(uuid, "XX", "AB1") for uuid in "abc"]
     upserts.upsert_documents(messages_of(spark, envelope(sent[1], person(uuid="c", cell="1"))), collection, store)
     assert added() == [("a", "XX", "AB1"), ("b", "XX", "AB1"), ("c", None, None)]
-
-
-def test_fields_beyond_the_widest_schema_stay_in_the_raw_json(spark, collection):
-    sent = {f"key{n}": n for n in range(9)}
-    evolution.evolve_collection(lines_of(spark, envelope(sent)), messages_of(spark), collection, max_fields=3)
-    (document,) = records(collection.read())
-    assert len(sent.keys() & document.keys()) == 3
-    assert json.loads(document[evolution.RAW_PERSON]) == sent
+    moved = {**person(uuid="a", cell="2", postcode="CD2"), "nat": "YY"}
+    upserts.upsert_documents(messages_of(spark, envelope(moved, {**sent[1], "nat": "ZZ"})), collection, store)
+    assert added() == [("a", "YY", "CD2"), ("b", "ZZ", "AB1"), ("c", None, None)]
+
+
+def test_any_number_of_rare_or_deep_keys_is_kept_where_it_was_sent(spark, collection):
+    many, deep = {f"key{n}": n for n in range(1100)}, json.loads('{"in": ' * 12 + "1" + "}" * 12)
+    unusual = {**person(uuid="unusual", postcode="AB1"), **many, "scores": {"deep": deep, **many}}
+    usual = [{**person(uuid="usual", postcode=1), "scores": {}}] * 10_000
+    evolution.evolve_collection(lines_of(spark, envelope(unusual, *usual)), messages_of(spark), collection)
+    found = collection.read().where("login.uuid = 'unusual'")
+    (document,) = records(found.selectExpr("location.postcode_text", "other_fields", "to_json(scores) AS scores"))
+    assert document["postcode_text"] == "AB1" and json.loads(document["scores"]) == unusual["scores"]
+    assert {key: json.loads(text) for key, text in document["other_fields"]} == many
+
+
+def test_common_keys_become_fields_twelve_levels_down(spark, collection):
+    sent = json.loads('{"down": ' * 12 + "1" + "}" * 12)
+    evolution.evolve_collection(lines_of(spark, envelope(sent)), messages_of(spark), collection)
+    assert values(collection.read().select(".".join(["down"] * 12)), "down") == [1]
+
+
+def test_the_newest_record_still_represents_its_account_after_a_reload(spark, collection):
+    def newest_cities() -> dict[str, str]:
+        return dict(bag(stored_accounts(collection.read(), ["city"]).select("uuid", "city")).keys())
+
+    lines = lines_of(spark, *(envelope(person(uuid="old", city=f"{n}"), person(uuid="live", city="gone")) for n in range(30)))
+    messages = daily_messages(spark, *(envelope(person(uuid="live", city=f"{n % 29}")) for n in range(30)))
+    evolution.evolve_collection(lines, messages, collection)
+    assert newest_cities() == {"old": "29", "live": "0"}
+    recovery.replay_archive(lines, collection)
+    assert newest_cities() == {"old": "29", "live": "gone"}
+
+
+def test_a_suppressed_account_stays_out_after_its_documents_are_erased(spark, stores, tmp_path):
+    stores.collection.append(documents_of(spark, {"uuid": "gone", "email": "old@mail.example"}))
+    requests = erasures_of(spark, " OLD@mail.example")
+    SuppressionList(spark, tmp_path / "list").add_requests(requests, stores.collection.read())
+    erasure.erase_documents(stores.collection, requests)
+
+    stays = {**person(email="stay@mail.example"), "nat": "XX"}
+    messages = messages_of(spark, envelope(stays, person(uuid="gone", email="new@mail.example"), stays), "{broken")
+    guarded = replace(stores, suppressed=SuppressionList(spark, tmp_path / "list"))
+    assert load_increment(messages, guarded, Step("stream", "0")) == {"archive": 2, "relational": 2, "documents": 2}
+    assert lines_on_disk(stores.archive.location) == [envelope(stays, stays), "{broken"]
+    assert values(stores.tables.read()["users"], "id") == [1, 2]
+    assert guarded.suppressed.last_report() == {"n_suppressed": 1, "n_unreadable": 1}
