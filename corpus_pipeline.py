@@ -22,7 +22,7 @@ from rollcall.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on `labels` rejects. Null and empty texts score by its bias alone."""
+    """Drop the documents that a classifier trained on `labels` rejects. Null and empty texts score by its bias."""
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return score_toxicity(docs.select(*DOCUMENT_COLUMNS), model).where("predicted = 0").select(*DOCUMENT_COLUMNS)
 
@@ -34,12 +34,12 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the least id. Null and empty texts are one group."""
+    """Of each group of exact or near copies, keep the one with the least id. Null and empty texts are one group."""
     return drop_near_copies(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its budget of words. A document taken in two epochs comes twice, and one without words never."""
+    """Bring each source to its budget of words. A document comes once per epoch, and one without words never."""
     return mix_documents(docs.select(*DOCUMENT_COLUMNS), MIX)
 
 

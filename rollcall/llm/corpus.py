@@ -29,6 +29,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """`whole_text` for Arrow and tokenizers, which stop at bytes that are not UTF-8. Those become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def has_words(text: Column, n_words: int) -> Column:
     """Whether a text has at least `n_words` words, found without counting all of them."""
     return text.rlike(f"^(?>[{BLANKS}]*+[^{BLANKS}]++){{{n_words}}}")
@@ -66,7 +71,7 @@ def unboxed(rows: DataFrame, **changes: Column) -> DataFrame:
 
 
 def later_rows(rows: DataFrame, key: str, order: Column) -> DataFrame:
-    """The rows that come, by `order`, after the first with their `key`. They need a `place`, and are read repeatedly."""
+    """The rows that `order` puts after the first with their `key`. They need a `place`, and are read repeatedly."""
     extremes = rows.groupBy(key).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
     repeated = checkpoint(extremes.where("_first != _last").drop("_last"))
     matched = lookup(screen(rows, repeated, [key]), repeated, [key], "inner", row_id=["place"])

@@ -23,8 +23,8 @@ def exact_duplicates(docs: DataFrame, carry: Sequence[str] = (), prefix_chars: i
     """One row per input row: `doc_id`, `keep_id`, `group_size`, `kept`, and then the columns named in `carry`.
 
     Texts are equal only if they are identical, and a null text equals an empty one. Of equal texts, the row with the
-    largest `doc_id` is kept; a null id is the smallest. Repeated rows all count, and still exactly one row of a group is
-    kept. Carried columns that are named like a result column give way to it. An empty table gives no rows.
+    largest `doc_id` is kept; a null id is the smallest. Repeated rows all count, and still exactly one row of a group
+    is kept. Carried columns that are named like a result column give way to it. An empty table gives no rows.
     """
     carry = [name for name in carry if name.lower() not in _RESULT_COLUMNS]
     hashed = _hash_survivors(docs, carry, prefix_chars)

@@ -8,7 +8,7 @@ are verified.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import ROW_KEY, boxed, named, row_key, text_digest, unboxed, whole_text
+from rollcall.llm.corpus import ROW_KEY, boxed, named, row_key, text_digest, unboxed, valid_text
 from rollcall.llm.linking import TILE_TEXTS, link_texts
 from rollcall.llm.minhash import Similarity, sign_texts
 from rollcall.operators.skew import lookup
@@ -36,7 +36,7 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPIES, tile
 
 
 def _classified(docs: DataFrame, similarity: Similarity, tile_texts: int, count_links: bool) -> DataFrame:
-    text = whole_text()
+    text = valid_text()
     texts = docs.select("doc_id", *named(row_key()), text_digest(text).alias("digest"), text.alias("text"))
     with staged(sign_texts(texts, similarity)) as signed:
         links = link_texts(signed, texts, similarity, count_links, tile_texts)

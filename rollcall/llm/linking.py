@@ -47,7 +47,7 @@ def link_texts(
         circled = checkpoint(_with_circles(members, similarity, closeness))
     verified = checkpoint(_verify_tiles(_tiles(circled, tile_texts), similarity))
 
-    edges = circled.selectExpr("digest AS a", "circle AS b").unionByName(verified.selectExpr("digest AS a", "root AS b"))
+    edges = circled.select("digest", "circle").union(verified.select("digest", "root")).toDF("a", "b")
     components = connected_components(edges.where("a != b")).withColumnRenamed("node", "digest")
     return components.join(_link_counts(circled, verified), "digest") if count_links else components
 
@@ -61,7 +61,8 @@ def _members(signed: DataFrame, texts: DataFrame) -> DataFrame:
         colliding = lookup(screen(bands, buckets, ["band"]), buckets, ["band"], "inner", row_id=["serial"])
         cells = checkpoint(colliding.groupBy("digest").agg(F.sort_array(F.collect_set("cell")).alias("cells")))
     needed = screen(texts.select("digest", "text"), cells, ["digest"])
-    return needed.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("copies")).join(cells, "digest")
+    distinct = needed.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    return distinct.join(cells, "digest")
 
 
 def _with_circles(members: DataFrame, similarity: Similarity, closeness: float) -> DataFrame:
@@ -74,8 +75,9 @@ def _with_circles(members: DataFrame, similarity: Similarity, closeness: float)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            sizes = pairwise_overlaps(similarity.ngrams(chunk["text"]), similarity.ngrams(chunk["leader"].field("text")))
-            circle = pc.if_else(reaches(*sizes, closeness), chunk["leader"].field("digest"), chunk["digest"])
+            leader_digests, leader_texts = chunk["leader"].flatten()
+            sizes = pairwise_overlaps(similarity.ngrams(chunk["text"]), similarity.ngrams(leader_texts))
+            circle = pc.if_else(reaches(*sizes, closeness), leader_digests, chunk["digest"])
             yield chunk.drop_columns("leader").append_column("circle", circle)
 
     followers = paired.mapInArrow(compare, f"{members.schema.toDDL()}, circle binary")
@@ -83,7 +85,7 @@ def _with_circles(members: DataFrame, similarity: Similarity, closeness: float)
 
 
 def _tiles(circled: DataFrame, tile_texts: int) -> DataFrame:
-    """Deal each cell with several circles into a grid: all members into columns, those outside its main circle into rows."""
+    """Deal each cell with several circles into a grid: all into columns, those outside its main circle into rows."""
     load = F.greatest(F.octet_length("text"), F.lit(_TYPICAL_BYTES))
     in_cells = circled.withColumn("cell", F.explode("cells"))
     circles = in_cells.groupBy("cell", "circle").agg(F.sum(load).alias("load"))
@@ -120,7 +122,7 @@ def _verify_tile(cell: int, row: int, column: int, tile: pa.RecordBatch, similar
     n_shared, sizes = overlap_matrix(similarity.ngrams(tile["text"]), rows, columns)
     is_link = reaches(n_shared, sizes[rows, None], sizes[columns], similarity.threshold)
 
-    # Two texts outside the main circle meet twice in the grid. Ordering the circles keeps one meeting, and none within one.
+    # Two texts outside the main circle meet twice in the grid. The order of their circles picks one meeting.
     circles = pc.rank(tile["circle"], tiebreaker="dense").to_numpy()
     is_link &= (circles[rows, None] < circles[columns]) | (own_rows[columns] < 0)
     cells = Ragged(tile["cells"].flatten().to_numpy(), bounds_of(tile["cells"].value_lengths().to_numpy()))

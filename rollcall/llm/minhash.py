@@ -40,7 +40,7 @@ class Similarity:
             raise ValueError("n must be positive, and threshold and recall must lie between 0 and 1")
 
     def banding(self) -> Banding:
-        """The longest bands that reach the recall within `max_hashes`, since those let the fewest other pairs through."""
+        """The longest bands that reach the recall within `max_hashes`, as those let the fewest others through."""
         best = None
         for rows in range(1, self.max_hashes + 1):
             bands = ceil(log(1 - self.recall) / log1p(-(self.threshold**rows)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rollcall.llm.corpus import BLANKS, WORD, boxed, named, unboxed, whole_text
 from rollcall.llm.prefix_sums import range_totals, with_key_range, with_prefix_sum
 from rollcall.operators.skew import lookup
-from rollcall.runtime import MAX_BROADCAST_ROWS, checkpoint
+from rollcall.runtime import checkpoint
 
 # A source's label is never null, and sorts by code point with the null source last.
 _NAMED, _UNNAMED = "0", "1"
@@ -25,8 +25,8 @@ class Recipe:
     """What a mix is made of.
 
     `weights` either names the sources, and then others weigh nothing, or is a list that is dealt out again and again to
-    the sources in code point order, null last. By weight, the sources share `budget` times the words of the corpus. None
-    gives more than `max_epochs` times its own words; what it cannot give is shared among the others.
+    the sources in code point order, null last. By weight, the sources share `budget` times the words of the corpus.
+    None gives more than `max_epochs` times its own words; what it cannot give is shared among the others.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
@@ -57,15 +57,12 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix that `plan_mix` describes: each row of `docs` once for every epoch that takes words from it.
 
-    In each source, at most one document is cut short after a word. If its row is repeated, the repeats share those words
-    equally, rounded down. Texts without words are left out. All columns pass through, and `n_chars` is set anew.
+    In each source, at most one document is cut short after a word. If its row is repeated, the repeats share those
+    words equally, rounded down. Texts without words are left out. All columns pass through, and `n_chars` is set anew.
     """
     cuts = checkpoint(_cuts(_ordered(docs, recipe)))
     rows = boxed(docs.where(F.col("text").rlike(WORD)), **_label_and_key(recipe))
-    if cuts.count() <= MAX_BROADCAST_ROWS:
-        rows = rows.join(F.broadcast(cuts), "label")
-    else:
-        rows = lookup(rows, cuts, ["label"], "inner", row_id=["key"])
+    rows = lookup(rows, cuts, ["label"], "inner", row_id=["key"], n_keys=cuts.count())
     copies = F.expr("int(epochs) + int(key < cut_key OR key = cut_key AND cut_words > 0)")
     repeated = rows.select("*", F.posexplode(F.array_repeat(F.lit(True), copies)).alias("epoch", "is_taken"))
     text, is_cut = F.col("row.text"), F.expr("epoch = epochs AND key = cut_key")
@@ -115,7 +112,7 @@ def _weight(recipe: Recipe) -> Column:
 
 
 def _cuts(ordered: DataFrame) -> DataFrame:
-    """For each source with words: its whole `epochs`, the `cut_key` at which the last ends, and the words taken there."""
+    """For each source with words: its whole `epochs`, the `cut_key` where the next ends, and the words taken there."""
     by_key = ordered.groupBy("label", "key_range", "key", "epochs", "rest").agg(
         F.min("before").alias("before"), F.sum("size").alias("size"), F.count("*").alias("repeats")
     )

@@ -24,7 +24,8 @@ def pairwise_overlaps(ones: Ragged, others: Ragged) -> tuple[np.ndarray, np.ndar
 def overlap_matrix(lists: Ragged, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many values each list in `rows` shares with each other list in `columns`, and every list's size as a set."""
     n_lists = len(lists.sizes)
-    values, owners = np.divmod(distinct(np.unique(lists.values, return_inverse=True)[1] * n_lists + lists.owners), n_lists)
+    _, numbered = np.unique(lists.values, return_inverse=True)
+    values, owners = np.divmod(distinct(numbered * n_lists + lists.owners), n_lists)
     sizes = np.bincount(owners, minlength=n_lists)
     is_common = np.bincount(values) > 1
     values, owners = (np.cumsum(is_common) - 1)[values[is_common[values]]], owners[is_common[values]]

@@ -1,7 +1,7 @@
 """Packing tokenized documents into training sequences of a fixed window, with little padding.
 
 `cut_documents` makes pieces, `pack_pieces` gives each its place, and `assemble_sequences` joins them. A document is
-cut only where it fills a whole window. Only the histogram of piece lengths leaves the executors; the plan made from it
+cut only where it fills a whole window. The plan is made from the histogram of piece lengths alone. It
 has slots for each length, and the n-th piece of a length, in random order, takes the n-th slot.
 """
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import boxed, unboxed, whole_text
+from rollcall.llm.corpus import boxed, unboxed, valid_text
 from rollcall.llm.packing_plan import Plan, plan_sequences
 from rollcall.llm.prefix_sums import range_totals, with_key_range, with_prefix_sum
 from rollcall.llm.tokenizing import ID_TYPE, TOKENIZING_CHUNK_BYTES, ids_column, share_encoder
@@ -45,7 +45,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int
             columns = {"start": starts, "length": pieces.sizes, "doc_tokens": ids.sizes[owners]}
             yield pa.record_batch({"doc_id": chunk["doc_id"].take(owners), **columns, "ids": ids_column(pieces)})
 
-    return docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")).mapInArrow(cut, _PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text")).mapInArrow(cut, _PIECE_SCHEMA)
 
 
 def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -56,7 +56,9 @@ def pack_pieces(pieces: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     misfit = F.raise_error(f"every piece needs a length from 1 to {window}")
     length = F.when(F.col("length").between(1, window), F.col("length").cast("bigint")).otherwise(misfit)
-    rows = checkpoint(with_key_range(boxed(pieces, length=length, key=F.xxhash64("doc_id", "start"))))
+    # With their ids in the key, only equal pieces can tie, so a repeated task places every piece as it did before.
+    key = F.xxhash64(*(name for name in ("doc_id", "start", "ids") if name in pieces.columns))
+    rows = checkpoint(with_key_range(boxed(pieces, length=length, key=key)))
     totals = checkpoint(range_totals(rows, "length", "1"))
     slots = _slots(totals.groupBy("length").agg(F.sum("range_total").alias("n_pieces")), window)
     ranked = with_prefix_sum(rows, totals, "length", "1")
@@ -100,7 +102,5 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = WINDOW) ->
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded = F.rpad(joined, window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
-    return sequences.select(
-        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths"), padded.alias("ids")
-    )
+    sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces")).withColumn("ids", padded)
+    return sequences.selectExpr("sequence_id", "pieces.doc_id AS doc_ids", "pieces.length AS lengths", "ids")

@@ -15,7 +15,7 @@ Plan = Counter[tuple[int, ...]]
 
 # Keeps the normal equations solvable where combinations depend on each other.
 _RIDGE = 1e-6
-# The fit ends when no gradient is above this share of the mean count, or a step gains less than this share of the error.
+# The fit ends when no gradient exceeds this share of the mean count, or a step cuts the error by a smaller share.
 _TOLERANCE = 1e-2
 
 
@@ -48,7 +48,8 @@ def fit_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     wanted = np.array([0, *histogram[1:]], float)
     active, repeats, residual = np.empty(0, int), np.empty(0), wanted
     while len(entering := _promising(combinations, residual, _TOLERANCE * max(wanted.mean(), 1))):
-        active, repeats = _descend(combinations, wanted, np.r_[active, entering], np.r_[repeats, np.zeros(len(entering))])
+        active, repeats = np.r_[active, entering], np.r_[repeats, np.zeros(len(entering))]
+        active, repeats = _descend(combinations, wanted, active, repeats)
         error_before = residual @ residual
         residual = wanted - np.bincount(combinations[active].ravel(), np.repeat(repeats, 3), len(wanted))
         residual[0] = 0

@@ -5,8 +5,6 @@ every attempt of a task. A group that holds most rows is thus sorted by all task
 itself and then shifted by the total of the ranges before it.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,13 +24,13 @@ def range_totals(rows: DataFrame, group: str, amount: str) -> DataFrame:
     return rows.groupBy(group, "key_range").agg(F.sum(F.expr(amount)).alias("range_total"))
 
 
-def with_prefix_sum(rows: DataFrame, totals: DataFrame, group: str, amount: str, ties: Sequence[str] = ()) -> DataFrame:
-    """Add `before`, the sum of `amount` over the group's earlier rows, in the order of `key` and then `ties`.
+def with_prefix_sum(rows: DataFrame, totals: DataFrame, group: str, amount: str) -> DataFrame:
+    """Add `before`, the sum of `amount` over the group's earlier rows, in the order of `key`.
 
     `totals` are the `range_totals` of the same rows; any further columns of theirs are added too. No group may be null.
     """
     earlier_ranges = Window.partitionBy(group).orderBy("key_range").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_rows = Window.partitionBy(group, "key_range").orderBy("key", *ties).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(group, "key_range").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.withColumn("before", F.zeroifnull(F.sum("range_total").over(earlier_ranges))).drop("range_total")
     within_range = F.zeroifnull(F.sum(F.expr(amount)).over(earlier_rows))
     return rows.join(starts, [group, "key_range"]).withColumn("before", F.col("before") + within_range)

@@ -2,8 +2,8 @@
 
     log P(word | neighbours) = log P(token | neighbouring tokens) + log P(word | token)
 
-The first term comes from a `WindowNetwork`. The commonest words are tokens of their own, and the others share tokens
-by their endings. The second term is the word's share of its token in the counts of the whole corpus, so that every word,
+The first term comes from a `WindowNetwork`. The commonest words are tokens of their own, and the others share tokens by
+their endings. The second term is the word's share of its token in the counts of the whole corpus, so that every word,
 however rare, has its own probability. The counts of frequent words are broadcast, which also keeps hot keys out of the
 shuffle; the rest stay in a table that grows with the corpus and is joined.
 
@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import whole_text
+from rollcall.llm.corpus import valid_text
 from rollcall.llm.window_network import Trainer, WindowNetwork
 from rollcall.llm.words import Ragged, chunks, find, hash_strings, split_words
 from rollcall.operators.skew import lookup
@@ -80,7 +80,7 @@ def train_masked_model(docs: DataFrame, schedule: Schedule = Schedule()) -> Mask
     The counts are exact. The network depends a little on how the rows are split into tasks. Without any words, all
     tokens are equally likely.
     """
-    texts = docs.select(whole_text().alias("text"))
+    texts = docs.select(valid_text().alias("text"))
     word_counts = checkpoint(_count_words(texts))
     lexicon = _lexicon(word_counts, schedule)
     parameters = schedule.network.initial_parameters(lexicon.token_counts)
@@ -109,15 +109,18 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
             terms = network.log_probabilities(parameters, places.through(tokens)) + shares[places.values]
             sums = np.bincount(places.owners, terms, chunk.num_rows).astype(float)
             rare = places.where(counts[places.values] == 0).through(words)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_words": places.sizes, "known": sums, "rare": rare.to_arrow()})
+            scores = {"n_words": places.sizes, "known": sums, "rare": rare.to_arrow()}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], **scores})
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     scored = texts.mapInArrow(score, "doc_id bigint, n_words bigint, known double, rare array<bigint>")
     rows = checkpoint(scored.withColumn("serial", F.monotonically_increasing_id()))
+    # So far each rare word has counted as seen once. The logarithms of their true counts are still owed.
     rare = rows.select("serial", F.explode("rare").alias("word"))
     counted = lookup(rare, model.word_counts.where("count > 1"), ["word"], "inner", row_id=["serial"])
     owed = counted.groupBy("serial").agg(F.sum(F.log("count")).alias("owed"))
-    totals = rows.join(owed, "serial", "left").selectExpr("doc_id", "n_words", "known + zeroifnull(owed) AS log_likelihood")
+    settled = rows.join(owed, "serial", "left")
+    totals = settled.selectExpr("doc_id", "n_words", "known + zeroifnull(owed) AS log_likelihood")
     return totals.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_words")))
 
 
@@ -159,20 +162,22 @@ def _lexicon(word_counts: DataFrame, schedule: Schedule) -> Lexicon:
     return Lexicon(words[order], tokens[order], counts[order], token_counts)
 
 
-def _train_phase(texts: DataFrame, lexicon: Lexicon, parameters: np.ndarray, rate: float, schedule: Schedule) -> np.ndarray:
+def _train_phase(
+    texts: DataFrame, lexicon: Lexicon, parameters: np.ndarray, rate: float, schedule: Schedule
+) -> np.ndarray:
     """The mean of the tasks' trained parameters, weighted by their words. Spark adds them up, one key per parameter."""
     shared = texts.sparkSession.sparkContext.broadcast((parameters, *lexicon))
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, own_lexicon = Trainer(schedule.network, shared.value[0], rate, schedule.batch_size), Lexicon(*shared.value[1:])
-        n_words = 0
+        trainer = Trainer(schedule.network, shared.value[0], rate, schedule.batch_size)
+        own_lexicon, n_words = Lexicon(*shared.value[1:]), 0
         for chunk in chunks(batches):
             places, words = _words(chunk["text"])
             trainer.learn(places.through(own_lexicon.look_up(words)[0]))
             n_words += len(places.values)
         if n_words:
-            size = len(trainer.parameters)
-            yield pa.record_batch({"number": np.arange(size), "value": trainer.parameters, "n_words": np.full(size, n_words)})
+            numbers, weights = np.arange(len(trainer.parameters)), np.full(len(trainer.parameters), n_words)
+            yield pa.record_batch({"number": numbers, "value": trainer.parameters, "n_words": weights})
 
     copies = texts.mapInArrow(train, "number bigint, value float, n_words bigint")
     means = copies.groupBy("number").agg(F.expr("float(sum(double(value) * n_words) / sum(n_words)) AS mean")).toArrow()

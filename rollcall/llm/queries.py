@@ -1,6 +1,7 @@
 """Each operator with its production settings, on a folder of Parquet tables: `query(spark, folder) -> DataFrame`.
 
-The folder holds `documents.parquet`, and `labels.parquet` for toxicity. Tokenizer files are looked for in TOKENIZER_DIR.
+The folder holds `documents.parquet`, and `labels.parquet` for toxicity. Tokenizer files are looked for in
+TOKENIZER_DIR.
 """
 
 from pyspark.sql import DataFrame, SparkSession

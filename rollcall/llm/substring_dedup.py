@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import ROW_KEY, WORD, has_words, later_rows, named, row_key, text_digest, whole_text
+from rollcall.llm.corpus import ROW_KEY, WORD, has_words, later_rows, named, row_key, text_digest, valid_text
 from rollcall.llm.linking import link_texts
 from rollcall.llm.minhash import Similarity, sign_texts
 from rollcall.llm.screen import flag_wanted
@@ -34,19 +34,19 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """One row per input row: `doc_id`, the `text` that is left, `removed_chars`, and the `removed_spans`.
 
-    A paragraph is a line. One of at least `min_words` words goes if it is linked to an earlier one, in any document; and
-    so does every run of `min_words` words that a document with a lesser id has too. Case and spacing do not count.
+    A paragraph is a line. One of at least `min_words` words goes if it is linked to an earlier one, in any document;
+    and so does every run of `min_words` words that a document with a lesser id has too. Case and spacing do not count.
     Spans are code points of the original text, from `start` up to `end`, and take the white space after them along.
 
     A null text gives an empty one. A null id comes after all others. Repeated rows are one document, and all are cut
     alike. Other columns are ignored, and an empty table gives no rows.
     """
-    texts = docs.select("doc_id", *named(row_key()), whole_text().alias("text"))
+    texts = docs.select("doc_id", *named(row_key()), valid_text().alias("text"))
     paragraphs = _repeated_paragraphs(texts, min_words, similarity)
     removals = checkpoint(paragraphs.join(verbatim_repeats(texts, min_words), ROW_KEY, "full"))
 
     flagged = flag_wanted(texts, removals, ROW_KEY, "may_lose")
-    affected = flagged.where("may_lose").join(removals, ROW_KEY, "left").select("doc_id", "text", "paragraphs", "word_runs")
+    affected = flagged.where("may_lose").join(removals, ROW_KEY, "left").drop(*ROW_KEY, "may_lose")
     cut = affected.mapInArrow(_cut_texts, f"{texts.select('doc_id', 'text').schema.toDDL()}, removed_spans {_SPANS}")
     untouched = flagged.where("NOT may_lose").select("doc_id", "text", F.array().cast(_SPANS).alias("removed_spans"))
     n_removed = "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start) AS removed_chars"
@@ -60,7 +60,8 @@ def _repeated_paragraphs(texts: DataFrame, min_words: int, similarity: Similarit
     with staged(sign_texts(paragraphs, similarity)) as signed:
         components = link_texts(signed, paragraphs, similarity, count_links=False)
         linked = lookup(signed.drop("bands"), components, ["digest"], row_id=["serial"])
-        clustered = checkpoint(linked.select(*ROW_KEY, "paragraph", F.coalesce("component", "digest").alias("component")))
+        component = F.coalesce("component", "digest").alias("component")
+        clustered = checkpoint(linked.select(*ROW_KEY, "paragraph", component))
     repeats = later_rows(clustered, "component", F.struct(*ROW_KEY, "paragraph"))
     return repeats.groupBy(*ROW_KEY).agg(F.collect_set("paragraph").alias("paragraphs"))
 

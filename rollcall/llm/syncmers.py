@@ -1,9 +1,9 @@
 """Document fingerprints from closed syncmers, as column expressions of built-in functions.
 
 A k-mer, that is k consecutive code points, is a closed syncmer if the substring of length s with the least hash lies at
-its start or its end (Edgar, "Syncmers are more sensitive than minimizers", PeerJ 2021). That depends on the k-mer alone,
-so a passage has the same anchors whatever surrounds it. About 2 in k - s + 1 positions are anchors, and two texts that
-share 2k - s - 1 code points in a row are sure to share one.
+its start or its end (Edgar, "Syncmers are more sensitive than minimizers", PeerJ 2021). That depends on the k-mer
+alone, so a passage has the same anchors whatever surrounds it. About 2 in k - s + 1 positions are anchors, and two
+texts that share 2k - s - 1 code points in a row are sure to share one.
 """
 
 from dataclasses import dataclass
@@ -95,10 +95,13 @@ class Syncmers:
 SYNCMERS = Syncmers()
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint", kind: Syncmers = SYNCMERS) -> DataFrame:
+def with_fingerprint(
+    docs: DataFrame, text: str = "text", name: str = "fingerprint", kind: Syncmers = SYNCMERS
+) -> DataFrame:
     """Add the fingerprint of the whole column `text`, without any shuffle. A column called `name` is replaced.
 
-    Each row stands alone, so repeated rows and nulls elsewhere pass through. Null and empty texts get the empty set.
+    Each row stands alone, so repeated rows and nulls elsewhere pass through. Null and empty texts get the empty set,
+    and an empty table gives no rows.
     """
     return docs.withColumn(name, kind.fingerprint(F.col(text)))
 
@@ -126,12 +129,13 @@ def aligned_passages(docs: DataFrame, kind: Syncmers = SYNCMERS) -> DataFrame:
     """
     long_enough = docs.where(F.col("doc_id").isNotNull() & (F.length("text") >= kind.k))
     anchors = checkpoint(long_enough.select("doc_id", F.inline(kind.anchors(whole_text()))))
-    origins = anchors.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("origin"), F.max("doc_id").alias("last"))
+    origins = anchors.groupBy("hash").agg(F.expr("min((doc_id, position)) AS origin"), F.max("doc_id").alias("last"))
     matches = lookup(anchors, origins.where("last > origin.doc_id"), ["hash"], "inner", row_id=["doc_id", "position"])
-    later = matches.where("doc_id > origin.doc_id")
-    aligned = later.selectExpr("doc_id", "origin.doc_id AS origin_id", "origin.position - position AS shift", "position")
-    passages = aligned.groupBy("doc_id", "origin_id", "shift").agg(
-        F.min("position").alias("start"), F.max("position").alias("last"), F.count_distinct("position").alias("n_anchors")
+    aligned = matches.where("doc_id > origin.doc_id").withColumn("shift", F.expr("origin.position - position"))
+    passages = aligned.groupBy("doc_id", F.col("origin.doc_id").alias("origin_id"), "shift").agg(
+        F.min("position").alias("start"),
+        F.max("position").alias("last"),
+        F.count_distinct("position").alias("n_anchors"),
     )
     length = f"last - start + {kind.k} AS length"
     return passages.selectExpr("doc_id", "start", length, "origin_id", "start + shift AS origin_start", "n_anchors")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import whole_text
+from rollcall.llm.corpus import valid_text
 from rollcall.llm.prefix_sums import range_totals, with_prefix_sum
 from rollcall.llm.tokenizing import ID_TYPE, TOKENIZING_CHUNK_BYTES, ids_column, share_encoder
 from rollcall.llm.wavelet import BitPlane, WaveletMatrix
@@ -22,7 +22,7 @@ from rollcall.runtime import broadcast_if_few
 
 SHARD_TOKENS = 1 << 22
 
-_CONTENT_SCHEMA = "n_tokens bigint, doc_ids array<bigint>, doc_bounds array<bigint>, alphabet binary, planes array<binary>"
+_CONTENT_SCHEMA = "n_tokens long, doc_ids array<long>, doc_bounds array<long>, alphabet binary, planes array<binary>"
 _INDEX_SCHEMA = "shard bigint, start bigint, n_tokens bigint"
 # Spark's increasing ids have the task's number above this many bits.
 _TASK_SHIFT = 33
@@ -34,23 +34,24 @@ def write_token_shards(
     """Tokenize every row, append `end_id`, and write the ids in ascending `doc_id` order to `path`, which must be new.
 
     A shard ends with the document that brings it to `shard_tokens`, so a very long text makes a longer shard. A null or
-    empty text is its end id alone. Null ids come first, rows that share an id are ordered by text, and repeated rows are
-    all written. Other columns are ignored, and an empty table gives a corpus without shards.
+    empty text is its end id alone. Null ids come first, rows that share an id are ordered by text, and repeated rows
+    are all written. Other columns are ignored, and an empty table gives a corpus without shards.
     """
     encoder = share_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = ((chunk["doc_id"], encoder().encode(chunk["text"])) for chunk in chunks(batches, TOKENIZING_CHUNK_BYTES))
-        return _shard_rows(encoded, shard_tokens)
+        parts = chunks(batches, TOKENIZING_CHUNK_BYTES)
+        return _shard_rows(((part["doc_id"], encoder().encode(part["text"])) for part in parts), shard_tokens)
 
-    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    rows = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     shards = ordered.mapInArrow(build, _CONTENT_SCHEMA).withColumn("shard", F.monotonically_increasing_id())
     options = {"maxRecordsPerFile": "1", "compression": "zstd", "parquet.enable.dictionary": "false"}
     shards.write.options(**options).parquet(f"{path}/shards")
 
     written = TokenShards(docs.sparkSession, path)
-    sizes = written.shards().selectExpr("0 AS corpus", "shard AS key", f"shard >> {_TASK_SHIFT} AS key_range", "n_tokens")
+    task = f"shard >> {_TASK_SHIFT}"
+    sizes = written.shards().selectExpr("0 AS corpus", "shard AS key", f"{task} AS key_range", "n_tokens")
     index = with_prefix_sum(sizes, range_totals(sizes, "corpus", "n_tokens"), "corpus", "n_tokens")
     index.selectExpr("key AS shard", "before AS start", "n_tokens").write.parquet(f"{path}/index")
     return written
@@ -109,7 +110,8 @@ class TokenShards:
         """`position` and `token` for each of a few positions that lies in the corpus. Only their shards are read."""
         wanted = np.unique(np.array(positions, np.int64))
         literal = F.lit(wanted.tolist()).cast("array<bigint>")
-        holding = self.index().where(F.exists(literal, lambda at: (at - F.col("start")).between(0, F.col("n_tokens") - 1)))
+        first, last = F.col("start"), F.expr("start + n_tokens - 1")
+        holding = self.index().where(F.exists(literal, lambda position: position.between(first, last)))
 
         def access(shard: dict, matrix: WaveletMatrix) -> dict:
             own = wanted[(wanted >= shard["start"]) & (wanted < shard["start"] + matrix.length)]
@@ -124,7 +126,8 @@ class TokenShards:
         def count_in(shard: dict, matrix: WaveletMatrix) -> dict:
             return {"token": wanted, "count": np.array([matrix.count(token) for token in wanted], np.int64)}
 
-        return self._ask_each(count_in, "token bigint, count bigint").groupBy("token").agg(F.sum("count").alias("count"))
+        by_shard = self._ask_each(count_in, "token bigint, count bigint")
+        return by_shard.groupBy("token").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token: int) -> DataFrame:
         """Every `position` of a token, with its `doc_id` and its `offset` in that document."""

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm.corpus import whole_text
+from rollcall.llm.corpus import valid_text
 from rollcall.llm.words import GOLDEN, Ragged, bounds_of, chunks, distinct, find, hash_strings, scramble, split_words
 
 THRESHOLD = 0.5
@@ -72,29 +72,36 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """Learn from the texts of the documents for which `labels` has a `doc_id` and `toxic`, 0 or 1.
 
     Labels with a null are ignored, and a document labelled both ways is toxic. Equal texts count once, so that a large
-    group of copies neither outweighs the rest nor fills a task. Without any labelled text, everything scores near 0.
+    group of copies neither outweighs the rest nor fills a task. Without any labelled text, everything scores 0.
     """
-    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    known = labels.selectExpr("doc_id", "int(toxic) AS toxic").dropna()
+    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_labels)
-    examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-    n_shards = ceil((examples.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / training.shard_chars)
+    examples = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(sample), "doc_id")
+    sizes = examples.select(F.xxhash64("text"), (F.length("text") + 1).alias("size")).distinct()
+    n_shards = ceil((sizes.agg(F.sum("size")).first()[0] or 1) / training.shard_chars)
 
     def fit(shard: pa.Table) -> pa.Table:
         return _fit_shard(shard.sort_by("key"), training)
 
     keyed = examples.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("text"))
     dealt = keyed.withColumn("shard", F.pmod("key", n_shards).cast("int")).repartitionById(n_shards, F.col("shard"))
-    fitted = dealt.groupBy("shard").applyInArrow(fit, "feature bigint, weight double")
-    # Summed as decimals, the mean does not depend on the order in which the shards finish.
-    mean = F.sum(F.col("weight").cast("decimal(18,9)")).cast("double") / n_shards
-    averaged = fitted.groupBy("feature").agg(mean.alias("weight"))
-    strongest = averaged.orderBy(F.col("feature") != _BIAS, F.abs("weight").desc(), "feature").limit(training.max_weights + 1)
-    features, weights = (column.to_numpy() for column in strongest.toArrow().sort_by("feature").columns)
-    return ToxicityModel(features[1:].astype(np.uint64), weights[1:], weights[0] if len(weights) else -np.inf)
+    return _averaged(dealt.groupBy("shard").applyInArrow(fit, "feature bigint, weight double"), training.max_weights)
+
+
+def _averaged(fitted: DataFrame, max_weights: int) -> ToxicityModel:
+    """Summed as decimals, the weights do not depend on the order in which shards finish. Every shard has a bias."""
+    total = F.sum(F.col("weight").cast("decimal(18,9)")).cast("double")
+    totals = fitted.groupBy("feature").agg(total.alias("total"), F.count("*").alias("n_shards"))
+    strongest = totals.orderBy(F.col("feature") != _BIAS, F.abs("total").desc(), "feature").limit(max_weights + 1)
+    features, sums, n_shards = (column.to_numpy() for column in strongest.toArrow().sort_by("feature").columns)
+    if not len(features):
+        return ToxicityModel(features.astype(np.uint64), sums, -np.inf)
+    return ToxicityModel(features[1:].astype(np.uint64), sums[1:] / n_shards[0], sums[0] / n_shards[0])
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
-    """The probability that the whole of the column `text` is toxic. A null or empty text is scored by the bias alone."""
+    """The probability that the whole column `text` is toxic. A null or empty text is scored by the bias alone."""
     shared = spark.sparkContext.broadcast(tuple(model))
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -104,13 +111,14 @@ def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Column:
             yield pa.array(np.concatenate([[], *scores]))
 
     # Marked like this, the function runs once even where a filter and a projection both use its result.
-    return F.arrow_udf(score, "double").asNondeterministic()(whole_text())
+    return F.arrow_udf(score, "double").asNondeterministic()(valid_text())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with its `score`, and `predicted`: 1 from a score of 0.5, else 0. Columns of those names are replaced.
 
-    A score depends on the text alone, so repeated rows score alike and nulls elsewhere pass through.
+    A score depends on the text alone, so repeated rows score alike and nulls elsewhere pass through. An empty table
+    gives no rows.
     """
     scored = docs.withColumn("score", toxicity_score(docs.sparkSession, model))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -70,7 +70,8 @@ def _suspects(anchored: DataFrame) -> DataFrame:
     spread = anchors.groupBy("anchor").agg((F.min("variant") != F.max("variant")).alias("is_shared"))
     with staged(spread.where("is_shared").select("anchor")) as shared:
         found = lookup(screen(anchors, shared, ["anchor"]), shared, ["anchor"], "inner", row_id=["place"])
-        return checkpoint(found.groupBy("variant").agg(F.min("place").alias("place"), F.collect_set("anchor").alias("anchors")))
+        by_text = found.groupBy("variant")
+        return checkpoint(by_text.agg(F.min("place").alias("place"), F.collect_set("anchor").alias("anchors")))
 
 
 def _suspect_windows(suspects: DataFrame, n_words: int) -> DataFrame:
@@ -82,7 +83,8 @@ def _suspect_windows(suspects: DataFrame, n_words: int) -> DataFrame:
             owners = anchors.owners[found]
             starts = (found - anchors.bounds[owners]).astype(np.int32)
             hashes = ngram_hashes(words, n_words).values[found].view(np.int64)
-            yield pa.record_batch({**{name: chunk[name].take(owners) for name in ROW_KEY}, "start": starts, "window": hashes})
+            keys = {name: chunk[name].take(owners) for name in ROW_KEY}
+            yield pa.record_batch({**keys, "start": starts, "window": hashes})
 
     return suspects.mapInArrow(windows, f"{_KEY_SCHEMA}, start int, window bigint")
 

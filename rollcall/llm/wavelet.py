@@ -1,8 +1,8 @@
 """The wavelet matrix of one shard of token ids (Claude, Navarro and Ordóñez, "The wavelet matrix", 2015).
 
 Each id is replaced by its rank in frequency. The first bit plane holds the highest bit of every rank; the ranks are
-then stably sorted by that bit, the second plane holds their next bit, and so on. With rank and select on the planes, one
-position or one token is followed through that sorting in a step per plane, without decoding anything else.
+then stably sorted by that bit, the second plane holds their next bit, and so on. With rank and select on the planes,
+one position or one token is followed through that sorting in a step per plane, without decoding anything else.
 """
 
 from collections.abc import Sequence
@@ -40,11 +40,13 @@ class BitPlane:
         """The place of each `bit` that has the given number of its kind before it."""
         before = self._ones_before if bit else 64 * np.arange(len(self.words)) - self._ones_before
         numbers = np.searchsorted(before, ranks, side="right") - 1
-        words, ranks, places = self.words[numbers] if bit else ~self.words[numbers], ranks - before[numbers], 64 * numbers
+        words = self.words[numbers] if bit else ~self.words[numbers]
+        ranks, places = ranks - before[numbers], 64 * numbers
         for half in (32, 16, 8, 4, 2, 1):
             in_lower = np.bitwise_count(words & ((1 << half) - 1))
             is_upper = ranks >= in_lower
-            words, ranks, places = np.where(is_upper, words >> half, words), ranks - is_upper * in_lower, places + is_upper * half
+            words = np.where(is_upper, words >> half, words)
+            ranks, places = ranks - is_upper * in_lower, places + is_upper * half
         return places
 
 

@@ -69,7 +69,9 @@ class WindowNetwork:
         layers = self.layers(parameters)
         return np.concatenate([[], *(self.evaluate(layers, *batch) for batch in self.batches(texts, _SCORING_BATCH))])
 
-    def evaluate(self, layers: Layers, tokens: np.ndarray, neighbours: np.ndarray, gradient: Layers | None = None) -> np.ndarray:
+    def evaluate(
+        self, layers: Layers, tokens: np.ndarray, neighbours: np.ndarray, gradient: Layers | None = None
+    ) -> np.ndarray:
         """The tokens' log-probabilities. The gradient of their negated sum is written to `gradient`, if given."""
         # Sorted by group, the positions that use one second-level matrix lie side by side.
         order = np.argsort((tokens // self.branching).astype(np.uint16), kind="stable")

@@ -99,7 +99,8 @@ def ngram_hashes(words: Ragged, n: int, whole_if_short: bool = False) -> Ragged:
     sizes = words.sizes
     starts = runs(words.bounds[:-1], np.maximum(sizes - n + 1, (sizes > 0) & whole_if_short))
     ends = starts.values + np.repeat(np.minimum(sizes, n), starts.sizes)
-    powers, inverses = (np.full(len(words.values), base, np.uint64).cumprod() for base in (GOLDEN, pow(GOLDEN, -1, 2**64)))
+    powers = np.full(len(words.values), GOLDEN, np.uint64).cumprod()
+    inverses = np.full(len(words.values), pow(GOLDEN, -1, 2**64), np.uint64).cumprod()
     sums = np.concatenate([np.zeros(1, np.uint64), (words.values * powers).cumsum()])
     return Ragged(scramble((sums[ends] - sums[starts.values]) * inverses[starts.values]), starts.bounds)
 

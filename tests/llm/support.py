@@ -102,7 +102,9 @@ def place(row: dict) -> float:
 
 
 def token_ids(name: str, texts: list[str | None], end_id: int) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 

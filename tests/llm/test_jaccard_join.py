@@ -6,7 +6,18 @@ import pytest
 from rollcall.llm import linking, queries, sql
 from rollcall.llm.jaccard_join import drop_near_copies, jaccard_join
 from rollcall.llm.minhash import Similarity, band_hashes
-from tests.llm.support import component_of, corpus, edited, numbered, odd_docs, place, prose, similar_texts, stated, tally
+from tests.llm.support import (
+    component_of,
+    corpus,
+    edited,
+    numbered,
+    odd_docs,
+    place,
+    prose,
+    similar_texts,
+    stated,
+    tally,
+)
 from tests.support import assert_same_rows, records
 
 
@@ -29,7 +40,9 @@ def test_classes_and_link_counts_equal_brute_force_across_many_tiles(spark):
     rows = varied_rows()
     neighbours = similar_texts([row["text"] for row in rows])
     firsts = [min(sorted(component_of(n, neighbours)), key=lambda n: place(rows[n])) for n in range(len(rows))]
-    expected = Counter((row["doc_id"], rows[firsts[n]]["doc_id"], len(neighbours[n]) - 1, firsts[n] == n) for n, row in enumerate(rows))
+    expected = Counter(
+        (row["doc_id"], rows[firsts[n]]["doc_id"], len(neighbours[n]) - 1, firsts[n] == n) for n, row in enumerate(rows)
+    )
     docs = corpus(spark, rows)
     assert tally(records(jaccard_join(docs, tile_texts=16)), "doc_id", "class_id", "n_links", "kept") == expected
 
@@ -40,7 +53,9 @@ def test_classes_and_link_counts_equal_brute_force_across_many_tiles(spark):
 
 def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
     n_tile_rows, verify = [], linking._verify_tiles
-    monkeypatch.setattr(linking, "_verify_tiles", lambda tiles, rule: n_tile_rows.append(tiles.count()) or verify(tiles, rule))
+    monkeypatch.setattr(
+        linking, "_verify_tiles", lambda tiles, rule: n_tile_rows.append(tiles.count()) or verify(tiles, rule)
+    )
     found = jaccard_join(corpus(spark, numbered(edited(prose(1, 300), seed, 1) for seed in range(1500))))
     assert tally(records(found), "class_id", "n_links") == {(0, 1499): 1500}
     assert n_tile_rows == [0]

@@ -20,7 +20,13 @@ TOKENIZER = "byte_bpe_50k.json"
 def expected_pieces(rows: list[dict], window: int, digest) -> Counter:
     documents = zip(rows, token_ids(TOKENIZER, [row["text"] for row in rows], 0), strict=True)
     return Counter(
-        (row["doc_id"], start, len(ids[start : start + window]), len(ids), digest(as_bytes(ids[start : start + window])))
+        (
+            row["doc_id"],
+            start,
+            len(ids[start : start + window]),
+            len(ids),
+            digest(as_bytes(ids[start : start + window])),
+        )
         for row, ids in documents
         for start in range(0, len(ids), window)
     )

@@ -50,7 +50,9 @@ def test_scores_sum_over_all_words_with_the_counts_of_rare_ones(spark, rows, mod
     def log_likelihood(text: str | None) -> float:
         places, words = _words(pa.array([text or ""]))
         tokens = places.through(model.lexicon.look_up(words)[0])
-        shares = np.array([counts[word] or 1 for word in words_of(text)]) / (model.lexicon.token_counts[tokens.values] + 1)
+        shares = np.array(
+            [counts[word] or 1 for word in words_of(text)]
+        ) / (model.lexicon.token_counts[tokens.values] + 1)
         return model.network.log_probabilities(model.parameters, tokens).sum() + np.log(shares).sum()
 
     scored = rows[-30:] + numbered(["never seen before"], first=-1)

@@ -5,7 +5,18 @@ import pytest
 
 from rollcall.llm.corpus import WORD
 from rollcall.llm.substring_dedup import remove_repeated_passages
-from tests.llm.support import component_of, corpus, edited, numbered, odd_docs, place, prose, similar_texts, tally, words_of
+from tests.llm.support import (
+    component_of,
+    corpus,
+    edited,
+    numbered,
+    odd_docs,
+    place,
+    prose,
+    similar_texts,
+    tally,
+    words_of,
+)
 from tests.support import records
 
 
@@ -13,8 +24,15 @@ def cleaned_by_brute_force(rows: list[dict]) -> list[str]:
     texts = [row["text"] or "" for row in rows]
     gone = [set() for _ in rows]
 
-    lines = [(n, line) for n, text in enumerate(texts) for line in re.finditer("[^\n]+\n?", text) if len(words_of(line[0])) >= 50]
-    neighbours, order = similar_texts([line[0] for _, line in lines]), [(place(rows[n]), line.start()) for n, line in lines]
+    lines = [
+        (n, line)
+        for n, text in enumerate(texts)
+        for line in re.finditer("[^\n]+\n?", text)
+        if len(words_of(line[0])) >= 50
+    ]
+    neighbours, order = similar_texts([line[0] for _, line in lines]), [
+        (place(rows[n]), line.start()) for n, line in lines
+    ]
     for number, (n, line) in enumerate(lines):
         if order[number] > min(order[other] for other in component_of(number, neighbours)):
             gone[n].update(range(*line.span()))
@@ -25,7 +43,9 @@ def cleaned_by_brute_force(rows: list[dict]) -> list[str]:
         for first in range(len(words) - 49):
             if first_place.setdefault(tuple(words[first : first + 50]), place(rows[n])) < place(rows[n]):
                 gone[n].update(range(starts[first], starts[first + 50]))
-    return ["".join(char for at, char in enumerate(text) if at not in cut) for text, cut in zip(texts, gone, strict=True)]
+    return [
+        "".join(char for at, char in enumerate(text) if at not in cut) for text, cut in zip(texts, gone, strict=True)
+    ]
 
 
 @pytest.mark.usefixtures("as_if_large")

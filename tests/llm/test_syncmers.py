@@ -32,9 +32,13 @@ def test_anchors_are_the_closed_syncmers(spark, kind):
 
 def test_likeness_follows_the_shared_part(spark):
     half = prose(1, 2000)
-    pairs = [(half, half), (half + prose(2, 2000), prose(3, 2000) + half), (half, prose(2, 2000)), (None, ""), ("", "a")]
+    pairs = [
+        (half, half), (half + prose(2, 2000), prose(3, 2000) + half), (half, prose(2, 2000)), (None, ""), ("", "a")
+    ]
     both = with_fingerprint(with_fingerprint(spark.createDataFrame(pairs, "text string, other string")), "other", "its")
-    found = records(both.select(likeness(F.col("fingerprint"), F.col("its")).alias("near"), as_hex(F.col("its")).alias("hex")))
+    found = records(
+        both.select(likeness(F.col("fingerprint"), F.col("its")).alias("near"), as_hex(F.col("its")).alias("hex"))
+    )
     assert [row["near"] for row in found] == [1, pytest.approx(1 / 3, abs=0.03), 0, 1, 0]
     assert [len(row["hex"]) for row in found[-2:]] == [0, 8]
 

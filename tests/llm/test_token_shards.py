@@ -35,12 +35,16 @@ def test_odd_rows_in_many_shards_can_be_read_and_searched(spark, tmp_path):
     write_token_shards(corpus(spark, rows), str(tmp_path), tokenizer_path(TOKENIZER), end_id=1, shard_tokens=2000)
     shards, documents = TokenShards(spark, str(tmp_path)), in_file_order(rows)
     assert len(data_files(tmp_path / "shards")) == shards.index().count() > 8
-    assert bag(shards.documents()) == Counter((doc_id, start, len(ids), as_bytes(ids)) for doc_id, start, ids in documents)
+    assert bag(shards.documents()) == Counter(
+        (doc_id, start, len(ids), as_bytes(ids)) for doc_id, start, ids in documents
+    )
 
     tokens = list(chain.from_iterable(ids for *_, ids in documents))
     inside, wanted = [0, 777, len(tokens) - 1], tokens[777]
     assert bag(shards.tokens_at([-1, *inside, len(tokens)])) == Counter((at, tokens[at]) for at in inside)
-    assert bag(shards.count([1, wanted, 60_000])) == Counter((token, tokens.count(token)) for token in (1, wanted, 60_000))
+    assert bag(shards.count([1, wanted, 60_000])) == Counter(
+        (token, tokens.count(token)) for token in (1, wanted, 60_000)
+    )
     assert bag(shards.occurrences(wanted)) == Counter(
         (start + at, doc_id, at) for doc_id, start, ids in documents for at, token in enumerate(ids) if token == wanted
     )
@@ -52,7 +56,11 @@ def test_an_empty_table_gives_a_corpus_without_shards(spark, tmp_path):
 
 
 @settings(max_examples=100, deadline=None, derandomize=True)
-@given(st.sampled_from([1, 2, 63, 64, 65, 128, 3000]), st.sampled_from([1, 2, 3, 255, 256, 257, 70_000]), st.integers(0, 99))
+@given(
+    st.sampled_from([1, 2, 63, 64, 65, 128, 3000]),
+    st.sampled_from([1, 2, 3, 255, 256, 257, 70_000]),
+    st.integers(0, 99),
+)
 def test_a_wavelet_matrix_answers_like_the_plain_array(length, n_tokens, seed):
     ids = np.random.default_rng(seed).integers(n_tokens, size=length)
     matrix = WaveletMatrix.of(ids)

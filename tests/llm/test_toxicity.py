@@ -48,7 +48,9 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     truth = {row["doc_id"]: row["toxic"] for row in exported(folder, "labels")}
     found = records(queries.toxicity_scores(spark, folder))
-    outcomes = tally([{**row, "toxic": truth.get(row["doc_id"])} for row in found if row["held_out"]], "toxic", "predicted")
+    outcomes = tally(
+        [{**row, "toxic": truth.get(row["doc_id"])} for row in found if row["held_out"]], "toxic", "predicted"
+    )
     assert len(found) == len(exported(folder, "documents"))
     assert outcomes[1, 1] >= 0.85 * (outcomes[1, 1] + outcomes[1, 0]) and outcomes[0, 1] <= 0.01 * outcomes[0, 0]
 
@@ -56,7 +58,9 @@ def test_held_out_documents_of_the_sample_are_classified_well(spark, data_dir):
 @pytest.mark.parametrize("labels", [[], [(9001, 0)]])
 def test_without_toxic_labels_nothing_is_toxic(spark, labels):
     docs = corpus(spark, odd_docs())
-    assert not any(row["predicted"] for row in records(score_toxicity(docs, train_toxicity(docs, labelled(spark, labels)))))
+    assert not any(
+        row["predicted"] for row in records(score_toxicity(docs, train_toxicity(docs, labelled(spark, labels))))
+    )
 
 
 def test_an_empty_table_gives_no_rows(spark):
