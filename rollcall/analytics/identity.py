@@ -55,7 +55,7 @@ def username_conflicts(documents: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _contacts(records: DataFrame) -> DataFrame:
-    """Each distinct `uuid` and `contact`. A missing email or cell number is a null contact, so no account is left out."""
+    """Each distinct `uuid` and `contact`. A missing email or cell is a null contact, so every account is there."""
     contacts = F.array(F.concat(F.lit("email:"), match_key("email")), F.concat(F.lit("cell:"), digits("cell")))
     return checkpoint(records.select("uuid", F.explode(contacts).alias("contact")).distinct())
 

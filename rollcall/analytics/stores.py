@@ -37,7 +37,7 @@ def trace_messages(messages: DataFrame, archive: Archive, tables: FolderTables,
     A raw line does not name its message, so lines are counted by the positions noted beside them. It is an error if the
     archive's files hold another number of lines than that.
     """
-    sides = union_all([archive.read().select(F.lit(1).alias("lines")), archive.origins().select(F.lit(-1).alias("lines"))])
+    sides = union_all([archive.read().selectExpr("1 AS lines"), archive.origins().selectExpr("-1 AS lines")])
     if surplus := sides.agg(F.sum("lines")).first()[0]:
         raise ValueError(f"the archive's lines differ by {surplus:+} from the messages that it has noted")
     rows_by_id = union_all(rows.selectExpr("id", f"1 AS n_{table}") for table, rows in tables.read().items())

@@ -1,4 +1,4 @@
-"""Giving each relational person back the account uuid that the load dropped, so that tables and documents can be joined."""
+"""Giving each relational person back the account uuid that the load dropped, to join tables with documents."""
 
 from collections.abc import Mapping
 
@@ -18,21 +18,23 @@ ACCOUNT_LINKS = "account_links"
 _LINKED_TABLES = ("users", "addresses", "contacts")
 
 
-def link_users_to_accounts(tables: Mapping[str, DataFrame], documents: DataFrame, lines: DataFrame, store: Store) -> int:
+def link_users_to_accounts(
+    tables: Mapping[str, DataFrame], documents: DataFrame, lines: DataFrame, store: Store
+) -> int:
     """Write `account_links` with one row per user, and return how many. Tables, documents and archive are only read.
 
     A user's candidates are the accounts of all documents and archived persons that agree with it in the 14 stored
     values. A row has the user's three ids, `n_candidates`, and `uuid` if there is exactly one. Only digests are joined.
     """
     ids, leaves = [ID_COLUMNS[table] for table in _LINKED_TABLES], [*RELATIONAL_LEAVES, "uuid"]
-    people = with_repaired_numbers(realign({table: tables[table] for table in _LINKED_TABLES})).where("user_id IS NOT NULL")
+    people = with_repaired_numbers(realign({table: tables[table] for table in _LINKED_TABLES}))
     sources = [flatten_documents(documents, leaves), read_persons(lines, F.col("json_value"), leaves)]
     accounts = union_all(rows.where("uuid IS NOT NULL").select(_values_digest(), "uuid") for rows in sources).distinct()
     candidates = accounts.groupBy("digest").agg(F.count("*").alias("n_accounts"), F.min("uuid").alias("candidate"))
-    with staged(people.select(*ids, _values_digest())) as users:
+    with staged(people.where("user_id IS NOT NULL").select(*ids, _values_digest())) as users:
         found = lookup(users, candidates, ["digest"], row_id=["user_id"])
-        links = found.selectExpr(*ids, "zeroifnull(n_accounts) AS n_candidates", "if(n_accounts = 1, candidate, null) AS uuid")
-        return store.replace(ACCOUNT_LINKS, links)
+        link = "zeroifnull(n_accounts) AS n_candidates", "if(n_accounts = 1, candidate, null) AS uuid"
+        return store.replace(ACCOUNT_LINKS, found.selectExpr(*ids, *link))
 
 
 def _values_digest() -> Column:

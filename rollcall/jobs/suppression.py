@@ -50,9 +50,9 @@ class SuppressionList:
             named = self._listed(persons, "email", LOG_ORDER)
             self._add_accounts(named)
             hits = union_all([self._listed(persons, "uuid", LOG_ORDER), named.where("uuid IS NULL")])
-            with staged(hits.groupBy(*POSITION).agg(F.collect_list("pos").alias("positions"))) as findings:
-                with self._cut(messages, findings) as remaining:
-                    yield remaining
+            by_message = hits.groupBy(*POSITION).agg(F.collect_list("pos").alias("positions"))
+            with staged(by_message) as findings, self._cut(messages, findings) as remaining:
+                yield remaining
 
     def last_report(self) -> dict[str, int]:
         """`n_suppressed` persons and `n_unreadable` messages of the latest load."""
@@ -68,7 +68,8 @@ class SuppressionList:
     def _cut(self, messages: DataFrame, findings: DataFrame) -> Iterator[DataFrame]:
         # Python gets the text of changed messages only.
         edited = raw_json.without_persons(F.when(F.col("positions").isNotNull(), message_text()), F.col("positions"))
-        checked = messages.join(findings, list(POSITION), "left").withColumn("is_readable", envelopes.is_readable(message_text()))
+        marked = messages.join(findings, list(POSITION), "left")
+        checked = marked.withColumn("is_readable", envelopes.is_readable(message_text()))
         report = Observation()
         totals = "zeroifnull(sum(array_size(positions))) AS n_suppressed", "count_if(NOT is_readable) AS n_unreadable"
         cut = checked.withColumn("msg_value", F.coalesce(edited.cast("binary"), "msg_value"))

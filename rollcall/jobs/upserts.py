@@ -37,7 +37,8 @@ def upsert_documents(messages: DataFrame, collection: FolderCollection, rejects:
         rejects.add_missing(WITHOUT_ACCOUNT, homeless, ["document_id"])
         accounts = checkpoint(_judge_accounts(stored.rows.select(F.struct("*").alias("document")), incoming))
 
-        is_thinned, is_written = F.expr("action = 'updated' OR n_stored > 1"), F.expr("action IN ('inserted', 'updated')")
+        is_thinned = F.expr("action = 'updated' OR n_stored > 1")
+        is_written = F.expr("action IN ('inserted', 'updated')")
         n_thinned, n_written = accounts.agg(F.count_if(is_thinned), F.count_if(is_written)).first()
         thinned = accounts.where(is_thinned).selectExpr("uuid", "if(action = 'updated', '', old_id) AS staying_id")
         known = stored.rows.select("login.uuid", F.struct("*").alias("document")).where("uuid IS NOT NULL")
@@ -61,20 +62,21 @@ def _incoming(messages: DataFrame, collection: FolderCollection) -> DataFrame:
 
 
 def _judge_accounts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each `uuid` with its `action`, `n_stored` documents, and the ids of its newest stored and its last incoming one."""
+    """Each `uuid` with its `action`, `n_stored` documents, and the ids of its newest stored and incoming ones."""
     paths = [path for path, _ in leaf_fields(stored.schema) if path != "document.document_id"]
     digest = row_digest([F.col(path).alias(str(number)) for number, path in enumerate(paths)])
     version = F.struct(F.col("document.document_id").alias("id"), digest.alias("digest")).alias("version")
-    pooled = union_all([stored.select("document.login.uuid", version), incoming.select("document.login.uuid", version, "turn")])
+    uuid = "document.login.uuid"
+    pooled = union_all([stored.select(uuid, version), incoming.select(uuid, version, "turn")]).dropna(subset="uuid")
     is_stored = F.col("turn").isNull()
-    accounts = pooled.dropna(subset="uuid").groupBy("uuid").agg(
+    accounts = pooled.groupBy("uuid").agg(
         F.max(F.when(is_stored, F.col("version"))).alias("old"),
         F.max_by("version", "turn").alias("new"),
         F.count_if(is_stored).alias("n_stored"),
     )
     action = (
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' WHEN old.digest = new.digest THEN 'unchanged' "
-        "ELSE 'updated' END"
+        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept' "
+        "WHEN old.digest = new.digest THEN 'unchanged' ELSE 'updated' END"
     )
     return accounts.selectExpr("uuid", f"{action} AS action", "n_stored", "old.id AS old_id", "new.id AS new_id")
 

@@ -53,7 +53,7 @@ def with_features(persons: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class CountryModel:
-    """`counts` has one row for each of the `n_countries`: its `number`, the `country`, and its `buckets` with `totals`."""
+    """`counts` has a row for each of the `n_countries`: its `number`, `country`, and `buckets` with their `totals`."""
 
     counts: DataFrame
     n_countries: int
@@ -86,9 +86,10 @@ class CountryModel:
         for first in range(0, self.n_countries, COUNTRIES_PER_PASS):
             block = self.counts.where(F.col("number").between(first, first + COUNTRIES_PER_PASS - 1))
             challenged = guessed.withColumn("_rival", _best_of_block(block))
-            guessed = checkpoint(challenged.withColumn("_guess", _better(F.col("_guess"), F.col("_rival"))).drop("_rival"))
-        confidence = 1 / F.col("_guess.odds")
-        return guessed.withColumns({"predicted_country": F.col("_guess.country"), "confidence": confidence}).drop("_guess")
+            better = _better(F.col("_guess"), F.col("_rival"))
+            guessed = checkpoint(challenged.withColumn("_guess", better).drop("_rival"))
+        verdict = {"predicted_country": F.col("_guess.country"), "confidence": 1 / F.col("_guess.odds")}
+        return guessed.withColumns(verdict).drop("_guess")
 
 
 def _best_of_block(block: DataFrame) -> Column:

@@ -52,7 +52,7 @@ def _descend(rows: DataFrame, keys: Sequence[str], step: PathStep) -> DataFrame:
     members = rows.sparkSession.tvf.variant_explode_outer(F.col("value").outer()).toDF("place", "key", "member")
     rows = rows.withColumn("containers", F.array().cast("array<struct<path: string, kind: string>>"))
     opened = "named_struct('path', path, 'kind', if(key IS NULL, 'array', 'object'))"
-    containers = f"CASE WHEN place IS NULL THEN containers WHEN place = 0 THEN containers || array({opened}) ELSE array() END"
+    containers = f"if(place IS NULL, containers, if(place = 0, containers || array({opened}), array()))"
     has_member = F.col("place").isNotNull()
     for _ in range(LEVELS_PER_PASS):
         rows = rows.lateralJoin(members).select(

@@ -25,7 +25,7 @@ def bundle_lines(messages: DataFrame, offsets_per_bundle: int = 100) -> DataFram
 
 
 def distinct_lines(lines: DataFrame, **totals: Column) -> DataFrame:
-    """One row per distinct `json_value`, with `line_sha256`, `n_copies` and `totals`. Tasks combine their copies first."""
+    """One row per distinct `json_value`, with `line_sha256`, `n_copies` and `totals`. Tasks combine copies first."""
     aggregates = {"json_value": F.first("json_value"), "n_copies": F.count("*"), **totals}
     by_digest = lines.groupBy(sha256_hex("json_value").alias("line_sha256"))
     return by_digest.agg(*(column.alias(name) for name, column in aggregates.items()))

@@ -17,7 +17,7 @@ _COPIES_PER_ROW = 1024
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a row's key is among the hot keys of `rows`, found at once from a fixed-size sketch of each task's keys."""
+    """Whether a row's key is among the hot keys of `rows`, found at once from a fixed-size sketch per task."""
     commonest = f"approx_top_k(xxhash64({', '.join(keys)}), {_MAX_HOT_KEYS}, {_SKETCH_ITEMS})"
     [[hashes]] = rows.selectExpr(f"filter({commonest}, key -> key.count * {_MAX_HOT_KEYS} > count(*)).item").collect()
     return F.xxhash64(*keys).isin(hashes)
@@ -38,7 +38,8 @@ def lookup(
     A small table is broadcast, and then skew does not matter. Otherwise the rows of a hot key are dealt over many lanes
     by their `row_id`, and the table's row for that key is copied to every lane; other keys cost nothing extra. Finding
     the hot keys takes one more pass over the key columns of `rows`, or of `keys_like`, a cheaper frame with those keys.
-    A caller that has counted the rows of a slim table passes `n_keys`, which is surer than Spark's estimate of its size.
+    A caller that has counted the rows of a slim table passes `n_keys`, which is surer than Spark's estimate of its
+    size.
     """
     if n_keys is not None and are_few(n_keys):
         return _join_with_nulls(rows, F.broadcast(table), keys, how)
@@ -67,7 +68,8 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            yield batch.take(numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy())
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
 
     return stream.mapInArrow(first_copies, stream.schema).dropDuplicates(list(keys))
 

@@ -28,7 +28,7 @@ from rollcall.runtime import collect_control
 COMMON_SHARE = 1e-4
 OTHER_FIELDS = "other_fields"
 
-# The kinds of JSON value at each path of a person. A path has "/" and the key in hex for each step, or "/*" into an array.
+# The kinds of JSON value at each path of a person. Each step is "/" and the key in hex, or "/*" into an array.
 Widening = dict[str, list[str]]
 
 _RARE_KEYS = "rare keys"

@@ -10,7 +10,8 @@ the folders that make up each table.
     <root>/_commits/00000007.json
 
 Once a commit has replaced a folder that the same run wrote, the folder is deleted. The library deletes nothing else, so
-what earlier runs wrote, and files that were attached, stay until their owner removes them; `Store.leftovers` lists both.
+what earlier runs wrote, and files that were attached, stay until their owner removes them; `Store.leftovers` lists
+both.
 """
 
 import json
@@ -254,7 +255,7 @@ class Store:
         return [folder for table in self.folder.subfolders("") for folder in unused_below(table)]
 
     def leftovers(self) -> list[str]:
-        """Where replaced or erased rows may still lie: in `superseded` folders, and in files that were once attached."""
+        """Where replaced or erased rows may still lie: in `superseded` folders, and in files once attached."""
         snapshot = self.snapshot()
         released = sorted(set(snapshot.notes.get(_RELEASED, [])) - snapshot.in_use("attached"))
         return [*self.superseded(), *(uri for uri in released if Folder(self.spark, uri).exists(""))]

@@ -79,7 +79,9 @@ def test_streamed_stores_can_be_maintained(call, api, tmp_path):
     assert call("replay-archive") == {"n_documents": 1, "n_unreadable_lines": 0}
     assert not call("superseded", store=tmp_path / "archive")["folders"]
     tables = data_files(tmp_path / "tables") | data_files(tmp_path / "collection")
-    on_disk = str([*(pq.ParquetFile(file).read().to_pylist() for file in tables), lines_on_disk(tmp_path / "archive/lines")])
+    on_disk = str(
+        [*(pq.ParquetFile(file).read().to_pylist() for file in tables), lines_on_disk(tmp_path / "archive/lines")]
+    )
     assert "ada@mail.example" in on_disk and "bob@mail.example" not in on_disk
 
 

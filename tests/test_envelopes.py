@@ -138,7 +138,9 @@ def test_path_counts_agree_with_a_plain_walk(spark, roots):
 
     per_message = [Counter(list(walk("", root))[1:]) for root in roots]
     totals, holders = sum(per_message, Counter()), Counter(key for counts in per_message for key in counts)
-    counted = schema_drift(messages_of(spark, *map(json.dumps, roots))).select("path", "json_type", "n_values", "n_messages")
+    counted = schema_drift(messages_of(spark, *map(json.dumps, roots))).select(
+        "path", "json_type", "n_values", "n_messages"
+    )
     assert bag(counted) == Counter((*key, n_values, holders[key]) for key, n_values in totals.items())
 
 

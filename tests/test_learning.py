@@ -96,7 +96,8 @@ def test_evenly_spread_points_settle_in_a_few_passes(spark, monkeypatch):
 
 
 def test_every_one_of_hundreds_of_countries_is_learned(spark, store):
-    accounts = [{"uuid": f"{n}-{last}", "country": f"Land {n}", "phone": f"+{n:03} 555", "cell": f"0{n:03}-555"} for n in range(400) for last in "07"]
+    lands = [{"country": f"Land {n}", "phone": f"+{n:03} 555", "cell": f"0{n:03}-555"} for n in range(400)]
+    accounts = [{"uuid": f"{n}-{last}", **land} for n, land in enumerate(lands) for last in "07"]
     guessed = records(country.learn_missing_country(documents_of(spark, *accounts), store))
     assert len(guessed) == 800
     assert all(row["predicted_country"] == row["country"] for row in guessed)

@@ -245,7 +245,9 @@ def test_the_newest_record_still_represents_its_account_after_a_reload(spark, co
     def newest_cities() -> dict[str, str]:
         return dict(bag(stored_accounts(collection.read(), ["city"]).select("uuid", "city")).keys())
 
-    lines = lines_of(spark, *(envelope(person(uuid="old", city=f"{n}"), person(uuid="live", city="gone")) for n in range(30)))
+    lines = lines_of(
+        spark, *(envelope(person(uuid="old", city=f"{n}"), person(uuid="live", city="gone")) for n in range(30))
+    )
     messages = daily_messages(spark, *(envelope(person(uuid="live", city=f"{n % 29}")) for n in range(30)))
     evolution.evolve_collection(lines, messages, collection)
     assert newest_cities() == {"old": "29", "live": "0"}
