@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and its result is written as
 Parquet to the cluster's shared folder for the next stage to read. All stages but the last return exactly the columns of
-`documents` and drop any others. An empty table passes through every stage as an empty table.
+`documents` and drop any others. Every stage reads whole texts of any length, passes nulls in `lang` and `n_chars`
+without reading them, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -22,29 +23,46 @@ from rollcall.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on `labels` rejects. Null and empty texts score by its bias."""
+    """Drop the documents that a classifier trained on `labels` rejects.
+
+    Each row is judged by its text alone, so repeated rows go or stay together, also without an id. Null and empty texts
+    score by the classifier's bias, which keeps them unless most labels are toxic. Without labels nothing is dropped.
+    """
     model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     return score_toxicity(docs.select(*DOCUMENT_COLUMNS), model).where("predicted = 0").select(*DOCUMENT_COLUMNS)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share from all but their first document, and drop the documents so emptied."""
+    """Remove the lines that many sources share from all but their first document, and drop the documents so emptied.
+
+    Texts that were null or empty before stay. Null sources are one source, a null id comes last, and repeated rows are
+    cleaned alike.
+    """
     cleaned = remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
     return cleaned.where("lines_removed = 0 OR text != ''").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the one with the least id. Null and empty texts are one group."""
+    """Of each group of exact or near copies, keep the one with the least id.
+
+    Null and empty texts are one group, a null id comes last, and of repeated rows one stays.
+    """
     return drop_near_copies(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to its budget of words. A document comes once per epoch, and one without words never."""
+    """Bring each source to its budget of words. A document comes once per epoch, and one without words never.
+
+    Null sources are one source, and a null id is an id like any other. Repeated rows each count towards the budget.
+    """
     return mix_documents(docs.select(*DOCUMENT_COLUMNS), MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and return each piece with its ids and its place in a training sequence."""
+    """Tokenize every row, and return each piece with its ids and its place in a training sequence.
+
+    Repeated rows and rows without an id are packed like any other, and a null or empty text is its end id alone.
+    """
     return pack_pieces(cut_documents(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID))
 
 
