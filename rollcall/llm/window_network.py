@@ -75,11 +75,13 @@ class WindowNetwork:
         """The tokens' log-probabilities. The gradient of their negated sum is written to `gradient`, if given."""
         # Sorted by group, the positions that use one second-level matrix lie side by side.
         order = np.argsort((tokens // self.branching).astype(np.uint16), kind="stable")
-        (groups, members), neighbours = np.divmod(tokens[order], self.branching), neighbours[:, order]
+        (groups, members), neighbours = np.divmod(tokens[order], self.branching), neighbours.take(order, axis=1)
         spans = [slice(*span) for span in pairwise(bounds_of(np.bincount(groups, minlength=self.branching)))]
 
         inputs = np.ones((layers.hidden.shape[1], len(tokens)), layers.hidden.dtype)
-        inputs[:-1] = layers.embeddings.take(neighbours, axis=1).reshape(-1, len(tokens))
+        layers.embeddings.take(
+            neighbours.ravel(), axis=1, out=inputs[:-1].reshape(self.embedding_size, -1), mode="clip"
+        )
         hidden = np.ones((self.hidden_size + 1, len(tokens)), inputs.dtype)
         np.tanh(layers.hidden @ inputs, out=hidden[:-1])
         of_group = layers.groups @ hidden
