@@ -49,7 +49,7 @@ class _Shape:
 
 
 def learn_widening(rows: DataFrame, text: Column, common_share: float = COMMON_SHARE) -> Widening:
-    """Survey every person in the envelopes `text`. Only declared and common paths leave the executors."""
+    """Learn from every person in the envelopes `text`. Only declared and common paths leave the executors."""
 
     def step(path: Column, key: Column) -> Column:
         return F.concat(path, F.lit("/"), F.coalesce(F.hex(key), F.lit("*")))
