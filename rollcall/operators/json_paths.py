@@ -2,17 +2,18 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.runtime import checkpoint, staged, union_all
+from rollcall.runtime import checkpoint, union_all
 
 # Levels that one scan opens, which is all of an ordinary envelope. Whatever lies deeper takes further passes.
 LEVELS_PER_PASS = 6
 NUMBER_KINDS = ("int", "long", "huge", "fraction")
 
 _KIND_OF_TYPE = """
-    CASE WHEN type = 'STRING' THEN 'string'
+    CASE WHEN goes_on THEN 'unopened'
+         WHEN type = 'STRING' THEN 'string'
          WHEN type = 'BIGINT' THEN if(try_cast(value AS BIGINT) BETWEEN -2147483648 AND 2147483647, 'int', 'long')
          WHEN type = 'VOID' THEN 'null'
          WHEN type = 'BOOLEAN' THEN 'boolean'
@@ -35,11 +36,10 @@ def count_values(roots: DataFrame, step: PathStep) -> DataFrame:
     keys = roots.drop("value").columns
     pending, passes = roots.withColumn("path", F.lit("")), []
     while True:
-        ends, seen = _descend(pending, keys, step), Observation()
-        watched = ends.observe(seen, F.count_if("goes_on").alias("n_deeper"))
-        with staged(_count(watched, keys)) as counts:
-            passes.append(checkpoint(counts))
-        if not seen.get.get("n_deeper"):
+        ends = _descend(pending, keys, step)
+        counts = checkpoint(_count(ends, keys))
+        passes.append(counts.where("kind != 'unopened'"))
+        if counts.where("kind = 'unopened'").isEmpty():
             return union_all(passes)
         pending = checkpoint(ends.where("goes_on").select(*keys, "value", "path"))
 
@@ -67,6 +67,5 @@ def _descend(rows: DataFrame, keys: Sequence[str], step: PathStep) -> DataFrame:
 
 def _count(ends: DataFrame, keys: Sequence[str]) -> DataFrame:
     typed = ends.withColumn("type", F.when(~F.col("goes_on"), F.schema_of_variant("value")))
-    itself = f"if(type IS NULL, array(), array(named_struct('path', path, 'kind', {_KIND_OF_TYPE})))"
-    values = typed.selectExpr(*keys, f"inline(containers || {itself})")
+    values = typed.selectExpr(*keys, f"inline(containers || array((path, {_KIND_OF_TYPE} AS kind)))")
     return values.groupBy(*keys, "path", "kind").agg(F.count("*").alias("n_values"))

@@ -61,7 +61,7 @@ def test_ordered_work_never_meets_in_one_task(spark, explain, awkward_export, as
 
 
 def test_json_paths_are_walked_without_python(spark, explain, messages, monkeypatch):
-    plans, stage = [], json_paths.staged
-    monkeypatch.setattr(json_paths, "staged", lambda rows: plans.append(explain(rows)) or stage(rows))
+    plans, stage = [], json_paths.checkpoint
+    monkeypatch.setattr(json_paths, "checkpoint", lambda rows: plans.append(explain(rows)) or stage(rows))
     plans.append(explain(schema_drift(messages)))
     assert "variant_explode" in plans[0] and not re.search("Python|Arrow|NestedLoop|Cartesian", "".join(plans))
