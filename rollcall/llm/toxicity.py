@@ -25,7 +25,8 @@ THRESHOLD = 0.5
 
 # Only non-zero weights are stored, so the hash space can be so wide that no harmless phrase hits an insult's weight.
 FEATURE_BITS = 40
-STEM_CHARS = 5
+# A word's first characters are features too, so that the forms of one insult share their evidence.
+STEM_CHARS = (4, 5)
 # Two words this far apart make a feature: a bigram, and skip-grams over one and over two words.
 PAIR_DISTANCES = (1, 2, 3)
 
@@ -40,8 +41,9 @@ class Training:
 
     At most `max_labels` labelled documents are used, chosen by a hash of their ids. Each task holds about `shard_chars`
     of text. A text has thousands of features, enough to memorise its label by, so a task admits only those whose G-test
-    against the labels reaches `min_evidence`; the default is the 0.1% level. Of the averaged weights, the `max_weights`
-    strongest are kept, which bounds the broadcast.
+    against the labels reaches `min_evidence`; the default is the 0.1% level. Each epoch hides the share `dropout` of a
+    text's features, so that an insult that mostly comes with others also counts by itself. Of the averaged weights, the
+    `max_weights` strongest are kept, which bounds the broadcast.
     """
 
     alpha: float = 1.0
@@ -49,6 +51,7 @@ class Training:
     l1: float = 4.0
     l2: float = 0.0
     epochs: int = 20
+    dropout: float = 0.25
     min_evidence: float = 10.83
     max_labels: int = 100_000
     shard_chars: int = 8_000_000
@@ -129,11 +132,13 @@ def _features(texts: pa.Array) -> Iterator[np.ndarray]:
     places, vocabulary = split_words(texts)
     bare = pc.utf8_trim(vocabulary, _PUNCTUATION)
     words = hash_strings(bare)[places.values]
-    stems = pc.utf8_slice_codeunits(bare, 0, STEM_CHARS).dictionary_encode()
     owners = places.owners.astype(np.uint64)
     high = np.uint64((1 << 64) - (1 << _ROW_BITS))
     yield words & high | owners
-    yield scramble(hash_strings(stems.dictionary))[stems.indices.to_numpy()][places.values] & high | owners
+    for n_chars in STEM_CHARS:
+        stems = pc.utf8_slice_codeunits(bare, 0, n_chars).dictionary_encode()
+        hashes = scramble(hash_strings(stems.dictionary) + np.uint64(n_chars))
+        yield hashes[stems.indices.to_numpy()][places.values] & high | owners
     leading = words * np.uint64(GOLDEN)
     for distance in PAIR_DISTANCES:
         pairs = scramble(leading[:-distance] + words[distance:] + np.uint64(distance)) & high | owners[distance:]
@@ -198,9 +203,10 @@ def ftrl_proximal(rows: Ragged, labels: np.ndarray, n_features: int, training: T
         beyond_l1 = z[places] - np.clip(z[places], -l1[places], l1[places])
         return -beyond_l1 / ((training.beta + root_n[places]) / training.alpha + training.l2)
 
-    examples = list(zip(np.split(rows.values, rows.bounds[1:-1]), labels, strict=True))
+    random = np.random.default_rng(0)
     for _ in range(training.epochs):
-        for places, label in examples:
+        shown = rows.where((rows.values == 0) | (random.random(len(rows.values)) >= training.dropout))
+        for places, label in zip(np.split(shown.values, shown.bounds[1:-1]), labels, strict=True):
             weights, before = weights_at(places), root_n[places]
             gradient = _sigmoid(weights.sum()) - label
             root_n[places] = after = np.sqrt(before * before + gradient * gradient)
