@@ -117,7 +117,8 @@ def test_mongodb_gets_the_same_ids_when_a_step_is_retried(spark, saved):
 
 def test_a_jdbc_url_opens_tables_with_a_key_and_limits(spark):
     assert isinstance(open_tables(spark, "jdbc:postgresql://db.example/crm"), JdbcTables)
-    assert table_ddl("contacts") == "CREATE TABLE contacts (id BIGINT PRIMARY KEY, phone VARCHAR(50), cell VARCHAR(50))"
+    key = "id BIGINT GENERATED BY DEFAULT AS IDENTITY PRIMARY KEY"
+    assert table_ddl("contacts") == f"CREATE TABLE contacts ({key}, phone VARCHAR(50), cell VARCHAR(50))"
 
 
 def test_incomplete_addresses_are_refused(spark):
