@@ -85,6 +85,8 @@ class Encoder:
         places[unseen] = len(self._known) + np.arange(len(unseen))
         self._known_ids = pa.concat_arrays([self._known_ids, self._ask(fragments.take(unseen))])
         self._known = pa.concat_arrays([self._known, fragments.take(unseen)])
+        # Arrow would otherwise hold on to the memory of every outgrown copy.
+        pa.default_memory_pool().release_unused()
         return self._known_ids.take(places)
 
     def _forget(self) -> None:
