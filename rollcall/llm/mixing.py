@@ -8,11 +8,12 @@ the point is a distributed prefix sum over slim rows. Texts are never shuffled.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.llm.corpus import BLANKS, WORD, boxed, named, unboxed, whole_text
 from rollcall.llm.prefix_sums import range_totals, with_key_range, with_prefix_sum
+from rollcall.operators.ordering import number_rows
 from rollcall.operators.skew import lookup
 from rollcall.runtime import checkpoint
 
@@ -79,36 +80,45 @@ def _ordered(docs: DataFrame, recipe: Recipe) -> DataFrame:
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint")
     slim = docs.select("doc_id", "source", size.alias("size"), *named(_label_and_key(recipe)))
     sized = checkpoint(with_key_range(slim))
-    totals = range_totals(sized, "label", "size")
-    sources = totals.groupBy("label").agg(F.sum("range_total").alias("source_size"))
-    return with_prefix_sum(sized, totals.join(_budgets(sources, recipe), "label"), "label", "size")
+    budgets = _budgets(sized.groupBy("label").agg(F.sum("size").alias("source_size")), recipe)
+    return with_prefix_sum(sized, range_totals(sized, "label", "size").join(budgets, "label"), "label", "size")
 
 
 def _budgets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's `target`, and the same as whole `epochs` and a `rest`. These windows see one row per source.
-
-    Sources reach their limits in the order of limit per weight. If all before a source are at their limits, the others
-    get an equal `level` of words per weight, and the highest such level is the one at which resharing comes to rest.
-    """
-    weighed = sources.withColumns({"weight": _weight(recipe), "limit": F.col("source_size") * recipe.max_epochs})
-    filling = Window.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "label")
-    everyone = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spent = F.zeroifnull(F.sum("limit").over(filling.rowsBetween(Window.unboundedPreceding, -1)))
-    emptying = Window.orderBy(F.try_divide("limit", "weight").desc_nulls_first(), F.desc("label"))
-    level = F.try_divide(F.sum("source_size").over(everyone) * recipe.budget - spent, F.sum("weight").over(emptying))
-    target = F.least(F.col("limit"), F.zeroifnull(F.max("level").over(everyone)) * F.col("weight"))
-    targets = weighed.withColumn("level", level).select("label", "source_size", target.alias("target"))
+    """Each source's `target`, and the same as whole `epochs` and a `rest`. There may be any number of sources."""
+    weighed = _weighed(sources, recipe).withColumn("limit", F.col("source_size") * recipe.max_epochs)
+    target = F.least(F.col("limit"), F.col("weight") * _words_per_weight(weighed, recipe.budget))
+    targets = weighed.select("label", "source_size", target.alias("target"))
     words, size = "bigint(round(target))", "greatest(source_size, 1)"
     return targets.selectExpr("*", f"{words} div {size} AS epochs", f"{words} % {size} AS rest")
 
 
-def _weight(recipe: Recipe) -> Column:
+def _weighed(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """The sources, stored for repeated reading, each with its `weight`."""
     if isinstance(recipe.weights, Mapping):
         labels = [_UNNAMED if source is None else _NAMED + source for source in recipe.weights]
         by_label = F.map_from_arrays(F.lit(labels), F.lit(list(map(float, recipe.weights.values()))))
-        return F.zeroifnull(F.try_element_at(by_label, F.col("label")))
-    turn = (F.row_number().over(Window.orderBy("label")) - 1) % len(recipe.weights)
-    return F.lit(list(map(float, recipe.weights)))[turn]
+        return checkpoint(sources).withColumn("weight", F.zeroifnull(F.try_element_at(by_label, F.col("label"))))
+    in_turn = F.lit(list(map(float, recipe.weights)))[F.col("turn") % len(recipe.weights)]
+    return number_rows(sources, ["label"], "turn", start=0).rows.withColumn("weight", in_turn)
+
+
+def _words_per_weight(weighed: DataFrame, budget: float) -> float:
+    """Stop the sources that are above their `limit` and share the rest anew, until that stops no further one.
+
+    Each pass is one aggregate. It shrinks the product of the excess and the free weight at least fourfold, so the
+    passes are logarithmic in number.
+    """
+    level = 0.0
+    while True:
+        is_stopped = F.col("weight") * level > F.col("limit")
+        left = F.sum("source_size") * float(budget) - F.zeroifnull(F.sum(F.when(is_stopped, F.col("limit"))))
+        # Summed as decimals, the weights do not depend on the order in which tasks finish.
+        free_weight = F.sum(F.when(~is_stopped, F.col("weight").cast("decimal(38,18)"))).cast("double")
+        [reshared] = weighed.agg(F.try_divide(left, free_weight)).first()
+        if reshared is None or reshared <= level:
+            return level
+        level = reshared
 
 
 def _cuts(ordered: DataFrame) -> DataFrame:

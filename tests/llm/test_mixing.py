@@ -81,6 +81,15 @@ def test_the_plan_depends_on_the_seed_and_not_on_partitioning(spark):
     assert plan != bag(plan_mix(docs, Recipe([1], budget=0.2, seed=1)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_thousands_of_sources_are_weighed_without_meeting_in_one_task(spark, capsys):
+    rows = [doc(n, "word " * (1 + n * n % 97), f"site{n % 3000}") for n in range(4000)]
+    plan = plan_mix(corpus(spark, rows, clashing=False), queries.MIX)
+    assert_follows(records(plan), rows, queries.MIX)
+    plan.explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert plan_mix(corpus(spark, []), queries.MIX).isEmpty()
 
