@@ -6,7 +6,9 @@ Texts are known by their digests, so any number of exact copies is one text.
    into a **cell**. Every colliding pair thus shares a cell, while a text is sent to a few cells and not to every band.
 2. Each text is compared with the leader of its first cell, and joins that leader's **circle** if it is close enough for
    the links inside the circle to need no further check. A large group of near copies is settled here, in linear time.
-3. All other pairs of a cell are compared in **tiles** of bounded size, a pair only in the first cell that holds it. A
+3. Where only components matter, the texts of a large cell are compared with a sample of it, and linked circles merge.
+   That settles a large group in linear time also if most of its members are far from the leader.
+4. All other pairs of a cell are compared in **tiles** of bounded size, a pair only in the first cell that holds it. A
    tile returns each member's number of links and a spanning forest, so its output is no larger than its input.
 """
 
@@ -45,9 +47,17 @@ def link_texts(
     closeness = (1 + similarity.threshold) / 2 if count_links else similarity.threshold
     with staged(_members(signed, texts)) as members:
         circled = checkpoint(_with_circles(members, similarity, closeness))
-    verified = checkpoint(_verify_tiles(_tiles(circled, tile_texts), similarity))
-
-    edges = circled.select("digest", "circle").union(verified.select("digest", "root")).toDF("a", "b")
+    edges, grids = circled.select("digest", "circle"), checkpoint(_grids(circled, tile_texts))
+    # A single row of tiles is linear work already.
+    large = grids.where("n_rows > 1")
+    if not count_links and not large.isEmpty():
+        merged = _merged_circles(_tiles(circled, large, first_column_only=True), similarity)
+        renamed = lookup(circled, merged, ["circle"], row_id=["digest"], n_keys=merged.count())
+        circled = renamed.withColumn("circle", F.coalesce("component", "circle")).drop("component")
+        edges, grids = edges.union(merged), checkpoint(_grids(circled, tile_texts))
+    verified = checkpoint(_verify_tiles(_tiles(circled, grids), similarity))
+
+    edges = edges.union(verified.select("digest", "root")).toDF("a", "b")
     components = connected_components(edges.where("a != b")).withColumnRenamed("node", "digest")
     return components.join(_link_counts(circled, verified), "digest") if count_links else components
 
@@ -84,29 +94,57 @@ def _with_circles(members: DataFrame, similarity: Similarity, closeness: float)
     return followers.unionByName(placed.where(leads_itself).drop("cell").withColumn("circle", F.col("digest")))
 
 
-def _tiles(circled: DataFrame, tile_texts: int) -> DataFrame:
-    """Deal each cell with several circles into a grid: all into columns, those outside its main circle into rows."""
+def _grids(circled: DataFrame, tile_texts: int) -> DataFrame:
+    """For each cell with several circles: its `main_circle`, and the `n_rows` and `n_columns` of its grid of tiles."""
     load = F.greatest(F.octet_length("text"), F.lit(_TYPICAL_BYTES))
-    in_cells = circled.withColumn("cell", F.explode("cells"))
-    circles = in_cells.groupBy("cell", "circle").agg(F.sum(load).alias("load"))
+    circles = circled.withColumn("cell", F.explode("cells")).groupBy("cell", "circle").agg(F.sum(load).alias("load"))
     cells = circles.groupBy("cell").agg(F.max(F.struct("load", "circle")).alias("main"), F.sum("load").alias("load"))
     side = tile_texts * _TYPICAL_BYTES
-    grids = cells.where("load > main.load").selectExpr(
+    return cells.where("load > main.load").selectExpr(
         "cell",
         "main.circle AS main_circle",
         f"int(ceil((load - main.load) / {side})) AS n_rows",
         f"int(ceil(load / {side})) AS n_columns",
     )
-    placed = lookup(in_cells, grids, ["cell"], "inner", row_id=["digest"]).withColumns(
+
+
+def _tiles(circled: DataFrame, grids: DataFrame, first_column_only: bool = False) -> DataFrame:
+    """Deal each cell's texts into its grid: all into columns, and those outside its main circle also into rows."""
+    in_cells = circled.withColumn("cell", F.explode("cells"))
+    placed = lookup(in_cells, grids, ["cell"], "inner", row_id=["digest"], n_keys=grids.count()).withColumns(
         {
             "own_row": F.expr("if(circle = main_circle, -1, pmod(hash(digest), n_rows))"),
             "own_column": F.expr("pmod(hash(digest), n_columns)"),
         }
     )
+    last_column = "0" if first_column_only else "n_columns - 1"
     down = "transform(sequence(0, n_rows - 1), number -> named_struct('row', number, 'column', own_column))"
-    across = "transform(sequence(0, n_columns - 1), number -> named_struct('row', own_row, 'column', number))"
-    tiles = F.expr(f"inline(if(own_row < 0, {down}, array_union({down}, {across})))")
-    return placed.drop("main_circle").select("*", tiles).drop("n_rows", "n_columns")
+    across = f"transform(sequence(0, {last_column}), number -> named_struct('row', own_row, 'column', number))"
+    tiles = f"array_union(if(own_column <= {last_column}, {down}, array()), if(own_row >= 0, {across}, array()))"
+    return placed.selectExpr("*", f"inline({tiles})").drop("main_circle", "n_rows", "n_columns")
+
+
+def _merged_circles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `circle` that a similar pair in one of the tiles ties to another, with its `component` of such circles."""
+
+    def tie(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        tile = table.combine_chunks().to_batches()[0]
+        rows, columns, is_link = _similar_pairs(key[1].as_py(), key[2].as_py(), tile, similarity)
+        circles = tile["circle"].dictionary_encode()
+        numbers, (in_rows, in_columns) = circles.indices.to_numpy(), np.nonzero(is_link)
+        roots = least_connected(numbers[rows[in_rows]], numbers[columns[in_columns]], len(circles.dictionary))
+        return pa.table({"a": circles.dictionary, "b": circles.dictionary.take(roots)})
+
+    ties = tiles.groupBy("cell", "row", "column").applyInArrow(tie, "a binary, b binary")
+    return connected_components(ties.where("a != b")).withColumnRenamed("node", "circle")
+
+
+def _similar_pairs(row: int, column: int, tile: pa.RecordBatch, similarity: Similarity) -> tuple[np.ndarray, ...]:
+    """The places of the tile's texts that belong to its row and to its column, and which pairs of them are similar."""
+    rows = np.flatnonzero(tile["own_row"].to_numpy() == row)
+    columns = np.flatnonzero(tile["own_column"].to_numpy() == column)
+    n_shared, sizes = overlap_matrix(similarity.ngrams(tile["text"]), rows, columns)
+    return rows, columns, reaches(n_shared, sizes[rows, None], sizes[columns], similarity.threshold)
 
 
 def _verify_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -118,9 +156,7 @@ def _verify_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _verify_tile(cell: int, row: int, column: int, tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
     own_rows, copies = tile["own_row"].to_numpy(), tile["copies"].to_numpy()
-    rows, columns = np.flatnonzero(own_rows == row), np.flatnonzero(tile["own_column"].to_numpy() == column)
-    n_shared, sizes = overlap_matrix(similarity.ngrams(tile["text"]), rows, columns)
-    is_link = reaches(n_shared, sizes[rows, None], sizes[columns], similarity.threshold)
+    rows, columns, is_link = _similar_pairs(row, column, tile, similarity)
 
     # Two texts outside the main circle meet twice in the grid. The order of their circles picks one meeting.
     circles = pc.rank(tile["circle"], tiebreaker="dense").to_numpy()

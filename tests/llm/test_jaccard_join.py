@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -61,6 +62,24 @@ def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert n_tile_rows == [0]
 
 
+def test_a_loose_group_is_reduced_to_one_in_linear_work(spark, monkeypatch):
+    """Every text has three of twelve edits, and is similar only to those with two of the same."""
+    n_tile_rows, deal, words = [], linking._tiles, prose(1, 150).split()
+    monkeypatch.setattr(
+        linking, "_tiles", lambda *given, **how: n_tile_rows.append(deal(*given, **how).count()) or deal(*given, **how)
+    )
+
+    def variant(seed: int) -> str:
+        places = random.Random(seed).sample(range(6, 150, 12), 3)
+        return " ".join(f"edit{n}" if n in places else word for n, word in enumerate(words)) + f" end{seed}"
+
+    kept = drop_near_copies(corpus(spark, numbered(map(variant, range(2000))), clashing=False), tile_texts=48)
+    assert [row["doc_id"] for row in records(kept)] == [0]
+    # A text is in at most one cell per band, and sampling a cell takes about two rows for each of its texts.
+    sampled, left = n_tile_rows
+    assert sampled <= 2 * 2000 * Similarity().banding().bands and left == 0
+
+
 def test_bands_collide_as_often_as_promised():
     similarity = Similarity(recall=0.9, max_hashes=64)
     banding = similarity.banding()
