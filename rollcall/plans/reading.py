@@ -9,13 +9,14 @@ from rollcall.jobs.quality import overlong_values
 from rollcall.model import LOG_ORDER, POSITION, RELATIONAL_LEAVES, TABLE_LIMITS
 from rollcall.operators import documents, persons, relational
 from rollcall.operators.lines import bundle_lines
+from rollcall.plans.scratch import new_topic
 from rollcall.runtime import checkpoint
 from rollcall.sources.export import Export
 
 
 def topic_batch_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every message that the topic holds, as the seven columns of a Kafka read."""
-    return Export(spark, folder).read("topic_records").drop("msg_headers")
+    return new_topic(spark, Export(spark, folder)).read().drop("msg_headers")
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
