@@ -1,6 +1,7 @@
 """Commands that move records from the API to the stores, one batch at a time."""
 
 from rollcall.jobs import loading, publishing, schedule
+from rollcall.jobs.suppression import admitted
 from rollcall.sinks.store import Step
 
 
@@ -25,14 +26,16 @@ def fetch_and_publish(endpoint, responses, topic, requests=1, rejects=None, run_
     return {"published": publishing.publish_responses(landed, topic, rejects, step)}
 
 
-def archive_topic(topic, archive):
+def archive_topic(topic, archive, suppressed=None):
     """Replace the raw archive by every message of the topic."""
-    return {"lines": loading.archive_messages(topic.read(), archive)}
+    with admitted(topic.read(), suppressed) as messages:
+        return {"lines": loading.archive_messages(messages, archive)}
 
 
-def archive_by_day(topic, dated_archive, run_id=None):
+def archive_by_day(topic, dated_archive, suppressed=None, run_id=None):
     """Add every message of the topic to its day of a dated archive."""
-    return {"lines": dated_archive.append_messages(topic.read(), _step("archive_by_day", run_id))}
+    with admitted(topic.read(), suppressed) as messages:
+        return {"lines": dated_archive.append_messages(messages, _step("archive_by_day", run_id))}
 
 
 def create_tables(tables):
@@ -40,23 +43,26 @@ def create_tables(tables):
     tables.create()
 
 
-def load_relational(topic, tables, rejects=None, strict=False, run_id=None):
+def load_relational(topic, tables, rejects=None, suppressed=None, strict=False, run_id=None):
     """Append the topic's persons to the four relational tables."""
     step = _step("load_relational", run_id)
-    return {"persons": loading.load_relational(topic.read(), tables, strict=strict, rejects=rejects, step=step)}
+    with admitted(topic.read(), suppressed) as messages:
+        return {"persons": loading.load_relational(messages, tables, strict=strict, rejects=rejects, step=step)}
 
 
-def load_by_day(topic, tables, run_id=None):
+def load_by_day(topic, tables, suppressed=None, run_id=None):
     """Append each day of the topic as one strict load. Fails at the end if any day was rolled back."""
-    loads = list(loading.load_by_day(topic.read(), tables, run_id))
+    with admitted(topic.read(), suppressed) as messages:
+        loads = list(loading.load_by_day(messages, tables, run_id))
     if failed := [str(load.load_date) for load in loads if load.outcome == "rolled_back"]:
         raise loading.OverlongValueError(f"these days were rolled back: {', '.join(failed)}")
     return [load._asdict() for load in loads]
 
 
-def load_documents(topic, collection, run_id=None):
+def load_documents(topic, collection, suppressed=None, run_id=None):
     """Append the topic's persons to the document collection."""
-    return {"documents": loading.load_documents(topic.read(), collection, _step("load_documents", run_id))}
+    with admitted(topic.read(), suppressed) as messages:
+        return {"documents": loading.load_documents(messages, collection, _step("load_documents", run_id))}
 
 
 def fan_out(topic, archive, tables, collection, rejects=None, suppressed=None, run_id=None):

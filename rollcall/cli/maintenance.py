@@ -15,6 +15,7 @@ from rollcall.jobs import (
     resume,
     upserts,
 )
+from rollcall.jobs.suppression import admitted
 from rollcall.model import TABLES
 from rollcall.runtime import collect_control
 
@@ -49,9 +50,10 @@ def quarantine(topic, store):
     return {"quarantined": quality.quarantine_messages(topic.read(), store)}
 
 
-def validate(topic, store):
+def validate(topic, store, suppressed=None):
     """Sort the topic's persons into a clean table and a quarantine table."""
-    return quality.validate_people(topic.read(), store)
+    with admitted(topic.read(), suppressed) as messages:
+        return quality.validate_people(messages, store)
 
 
 def refill_topic(collection, topic):
@@ -69,19 +71,22 @@ def restore_missing_documents(archive, collection):
     return {"documents": recovery.restore_missing_documents(archive.read(), collection)}
 
 
-def merge_archive(topic, archive):
+def merge_archive(topic, archive, suppressed=None):
     """Add the topic's missing lines to the archive, keeping those whose messages have expired."""
-    return {"added": recovery.merge_archive(topic.read(), archive)}
+    with admitted(topic.read(), suppressed) as messages:
+        return {"added": recovery.merge_archive(messages, archive)}
 
 
-def write_dated_people(topic, store):
+def write_dated_people(topic, store, suppressed=None):
     """Write the topic's persons as a table split by day."""
-    return {"persons": backfill.write_dated_people(topic.read(), store)}
+    with admitted(topic.read(), suppressed) as messages:
+        return {"persons": backfill.write_dated_people(messages, store)}
 
 
-def backfill_day(topic, store, day):
+def backfill_day(topic, store, day, suppressed=None):
     """Redo one day of the dated table with postcodes read as text."""
-    return {"persons": backfill.backfill_day(topic.read(), store, day)}
+    with admitted(topic.read(), suppressed) as messages:
+        return {"persons": backfill.backfill_day(messages, store, day)}
 
 
 def set_offsets(offsets, store):
@@ -89,20 +94,23 @@ def set_offsets(offsets, store):
     return {"positions": store.replace(resume.OFFSETS, offsets)}
 
 
-def resume_sinks(topic, store):
+def resume_sinks(topic, store, suppressed=None):
     """Deliver to each sink the messages past its committed offsets."""
-    report = resume.resume_sinks(topic.read(), store)
-    return report.selectExpr("sum(n_messages) AS delivered", "count_if(maybe_lost) AS maybe_lost").first().asDict()
+    with admitted(topic.read(), suppressed) as messages:
+        report = resume.resume_sinks(messages, store)
+        return report.selectExpr("sum(n_messages) AS delivered", "count_if(maybe_lost) AS maybe_lost").first().asDict()
 
 
-def upsert_documents(topic, collection_folder, rejects):
+def upsert_documents(topic, collection_folder, rejects, suppressed=None):
     """Merge the topic into the collection by account."""
-    return _rows_by(upserts.upsert_documents(topic.read(), collection_folder, rejects), "action")
+    with admitted(topic.read(), suppressed) as messages:
+        return _rows_by(upserts.upsert_documents(messages, collection_folder, rejects), "action")
 
 
-def upsert_users(topic, tables, rejects):
+def upsert_users(topic, tables, rejects, suppressed=None):
     """Merge the topic into the users table by email."""
-    return _rows_by(upserts.upsert_users(topic.read(), tables, rejects), "action")
+    with admitted(topic.read(), suppressed) as messages:
+        return _rows_by(upserts.upsert_users(messages, tables, rejects), "action")
 
 
 def suppress(erasures, collection, suppressed):
@@ -143,9 +151,10 @@ def link_accounts(tables, collection, archive, store):
     return {"users": linking.link_users_to_accounts(tables.read(), collection.read(), archive.read(), store)}
 
 
-def evolve_schema(archive, topic, collection_folder):
+def evolve_schema(archive, topic, collection_folder, suppressed=None):
     """Reload the collection under a schema widened to what archive and topic hold."""
-    return {"documents": evolution.evolve_collection(archive.read(), topic.read(), collection_folder)}
+    with admitted(topic.read(), suppressed) as messages:
+        return {"documents": evolution.evolve_collection(archive.read(), messages, collection_folder)}
 
 
 def compact(store):

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from rollcall.functions.text import match_key
 from rollcall.model import LOG_ORDER, POSITION
 from rollcall.operators.persons import flatten_documents, message_text, topic_persons
 from rollcall.operators.skew import lookup
-from rollcall.runtime import spread, staged, union_all
+from rollcall.runtime import repeatable, spread, staged, union_all
 from rollcall.sinks.store import Store
 
 UNSEARCHED_MESSAGES = "unsearched_messages"
@@ -78,3 +78,8 @@ class SuppressionList:
             self.store.note(last_report=report.get)
             log.info("suppression: %s", report.get)
             yield spread(remaining.select(*messages.columns))
+
+
+def admitted(messages: DataFrame, suppressed: SuppressionList | None) -> AbstractContextManager[DataFrame]:
+    """A batch read of the topic as it may be stored: without the `suppressed` persons, if there is such a list."""
+    return suppressed.applied_to(repeatable(messages)) if suppressed else nullcontext(messages)

@@ -10,7 +10,7 @@ from rollcall.cli.analysis import REPORTS
 from rollcall.cli.main import COMMANDS, main
 from rollcall.jobs.loading import OverlongValueError
 from rollcall.sources import http
-from tests.support import arrow_table, data_files, earlier_run, envelope, lines_on_disk, person
+from tests.support import START, arrow_table, data_files, earlier_run, envelope, lines_on_disk, messages_of, person
 
 ADA = person(uuid="ada", email="ada@mail.example", country="Nowhere", postcode="AB1")
 BOB = person(uuid="bob", email="bob@mail.example")
@@ -98,6 +98,43 @@ def test_an_erasure_names_the_files_of_earlier_runs_and_later_loads_honour_it(ca
     assert call("link-accounts") == {"users": 2}
 
 
+@pytest.mark.parametrize(
+    ("command", "target"),
+    [
+        ("archive-topic", "archive"),
+        ("archive-by-day", "dated_archive"),
+        ("merge-archive", "archive"),
+        ("load-relational", "tables"),
+        ("load-by-day", "tables"),
+        ("upsert-users", "tables"),
+        ("load-documents", "collection"),
+        ("upsert-documents", "collection"),
+        ("evolve-schema", "collection"),
+        ("validate", "store"),
+        ("write-dated-people", "store"),
+        ("backfill-day", "store"),
+        ("resume-sinks", "store"),
+    ],
+)
+def test_no_batch_command_brings_back_a_suppressed_person(call, spark, topic, tmp_path, command, target):
+    topic.mirror(messages_of(spark, envelope(ADA, BOB)))
+    pq.write_table(arrow_table("erasure_requests", [{"email": "bob@mail.example"}]), tmp_path / "erasures")
+    call("suppress")
+    call("create-tables")
+    if command == "resume-sinks":
+        position = {"sink": "archive", "msg_partition": 0, "next_offset": 0}
+        pq.write_table(arrow_table("sink_offsets", [position]), tmp_path / "offsets")
+        call("set-offsets")
+    call(command, suppressed=tmp_path / "suppressed", **({"day": START.date()} if command == "backfill-day" else {}))
+    on_disk = str(
+        [
+            pq.ParquetFile(file).read().to_pylist() if file.suffix == ".parquet" else file.read_bytes()
+            for file in data_files(tmp_path / target)
+        ]
+    )
+    assert "ada@mail.example" in on_disk and "bob@mail.example" not in on_disk
+
+
 def test_single_jobs_under_the_same_run_id_add_nothing(call, api):
     def twice(command: str, count: str, **given) -> list[int]:
         return [call(command, run_id="noon", **given)[count] for _ in range(2)]
