@@ -45,7 +45,7 @@ def _hash_survivors(docs: DataFrame, carry: Sequence[str], prefix_chars: int) ->
     """Every row's `claim` to be kept, and its `full_hash` unless length and prefix already show that it is unique."""
     text = whole_text()
     probe = named({"length": F.octet_length(text), "prefix": F.xxhash64(F.substring(text, 1, prefix_chars))})
-    carried = {f"carried_{number}": docs[name] for number, name in enumerate(carry)}
+    carried = {f"carried_{number}": F.struct("*")[name] for number, name in enumerate(carry)}
     with staged(docs.select(*probe)) as probes:
         same_length = screen(probes, _shared(probes, "length"), ["length"])
         same_prefix = _shared(same_length, "length", "prefix")

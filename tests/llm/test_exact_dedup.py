@@ -16,7 +16,8 @@ def test_the_sample_matches_its_sql(spark, sample_export):
 def test_odd_rows_and_a_hot_group_keep_exactly_their_largest_id(spark):
     start = prose(0, 30)
     rows = odd_docs() + numbered([start + "a"] * 300 + [start + "b", start + "A", start + "a ", start + "b"])
-    found = records(exact_duplicates(corpus(spark, rows), carry=["text", "size", "kept"]))
+    found = records(exact_duplicates(corpus(spark, rows), carry=["text", "size", "kept", "a.b"]))
+    assert {row["a.b"] for row in found} == {"extra"}
 
     def group(row: dict) -> tuple:
         ids = [other["doc_id"] for other in rows if (other["text"] or "") == (row["text"] or "")]
