@@ -41,12 +41,18 @@ def publish(responses: DataFrame, topic: Topic, rejects: Store, run: StreamRun)
 
 def drop_retries(messages: DataFrame, output: Topic, run: StreamRun) -> StreamingQuery:
     """Pass on one message per distinct value, with its source position in the headers. State holds only digests."""
+
+    def pass_on(new: DataFrame, step: Step) -> None:
+        # Publishing computes the increment, which saves the state. A replay that the topic skips must save it too.
+        if not output.publish(new, step):
+            new.write.save(format="noop", mode="append")
+
     valued = messages.where("msg_value IS NOT NULL").withColumn("digest", F.unhex(sha256_hex("msg_value")))
     position = "map('source_partition', string(msg_partition), 'source_offset', string(msg_offset))"
     others = "map_filter(coalesce(msg_headers, map()), (name, _) -> name NOT IN ('source_partition', 'source_offset'))"
     headers = f"map_concat({others}, {position}) AS msg_headers"
     passed = drop_repeats(valued, ["digest"]).selectExpr("msg_value", headers)
-    return run.each_stateful_increment(passed, output.publish)
+    return run.each_increment(passed, pass_on)
 
 
 def archive_by_day(messages: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
