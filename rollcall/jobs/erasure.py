@@ -17,7 +17,7 @@ from rollcall.model import TABLES, person_type
 from rollcall.operators.ordering import number_rows
 from rollcall.operators.persons import flatten_documents, read_persons, topic_persons
 from rollcall.operators.skew import lookup
-from rollcall.runtime import broadcast_if_few, checkpoint, staged, union_all
+from rollcall.runtime import broadcast_if_few, checkpoint, small_python_batches, staged, union_all
 from rollcall.sinks.archive import Archive
 from rollcall.sinks.documents import FolderCollection
 from rollcall.sinks.store import Store
@@ -100,7 +100,8 @@ def _without_requested(lines: DataFrame, requests: DataFrame) -> DataFrame:
                 envelopes.size_or_zero("positions").alias("n_removed"),
                 F.coalesce(raw_json.without_persons(to_edit, F.col("positions")), text).alias("json_value"),
             )
-            return checkpoint(edited)
+            with small_python_batches(edited.sparkSession):
+                return checkpoint(edited)
 
 
 def audit_erasures(

@@ -13,7 +13,7 @@ from rollcall.functions.text import match_key
 from rollcall.model import LOG_ORDER, POSITION
 from rollcall.operators.persons import flatten_documents, message_text, topic_persons
 from rollcall.operators.skew import lookup
-from rollcall.runtime import repeatable, spread, staged, union_all
+from rollcall.runtime import repeatable, small_python_batches, spread, staged, union_all
 from rollcall.sinks.store import Store
 
 UNSEARCHED_MESSAGES = "unsearched_messages"
@@ -73,7 +73,7 @@ class SuppressionList:
         report = Observation()
         totals = "zeroifnull(sum(array_size(positions))) AS n_suppressed", "count_if(NOT is_readable) AS n_unreadable"
         cut = checked.withColumn("msg_value", F.coalesce(edited.cast("binary"), "msg_value"))
-        with staged(cut.observe(report, *map(F.expr, totals))) as remaining:
+        with small_python_batches(cut.sparkSession), staged(cut.observe(report, *map(F.expr, totals))) as remaining:
             self.store.add_missing(UNSEARCHED_MESSAGES, remaining.where("NOT is_readable").select(*POSITION), POSITION)
             self.store.note(last_report=report.get)
             log.info("suppression: %s", report.get)

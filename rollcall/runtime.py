@@ -35,6 +35,8 @@ _MAX_PARALLEL_ACTIONS = 8
 _BYTES_PER_PARSING_TASK = 1 << 20
 # By default, Spark does not cut files into smaller splits than this.
 _LEAST_SPLIT_BYTES = 4 << 20
+_PYTHON_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BYTES_PER_PYTHON_BATCH = 2 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -77,6 +79,23 @@ def staged(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFra
         yield spark.read.schema(rows.schema).parquet(shared / name)
 
 
+@contextmanager
+def small_python_batches(spark: SparkSession) -> Iterator[None]:
+    """Work that starts in the block hands Python its rows some 2 MB at a time. A larger row still arrives whole.
+
+    Messages fill Spark's usual batches of 64 MB, and the worker of every core holds several copies of its batch.
+    """
+    chosen = spark.conf.get(_PYTHON_BATCH_SETTING, None)
+    spark.conf.set(_PYTHON_BATCH_SETTING, str(_BYTES_PER_PYTHON_BATCH))
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(_PYTHON_BATCH_SETTING)
+        else:
+            spark.conf.set(_PYTHON_BATCH_SETTING, chosen)
+
+
 def repeatable(rows: DataFrame) -> DataFrame:
     """`rows` such that every action sees the same ones. A scan of files has fixed its input; a Kafka read has not."""
     return rows if len(rows._jdf.inputFiles()) else checkpoint(rows)

@@ -153,3 +153,20 @@ def test_persons_are_cut_out_of_the_array_that_spark_reads(spark):
     text = '{"results": [], "results": [{"cell": "1"}, {"cell": "2"}]}'
     assert values(topic_persons(messages_of(spark, text)), "cell") == ["1", "2"]
     assert values(topic_persons(messages_of(spark, raw_json.cut_out_persons(text, [0]))), "cell") == ["2"]
+
+
+def test_python_holds_only_a_few_results_of_a_batch_at_a_time(spark, monkeypatch):
+    class Result(list):
+        n_alive = 0
+
+        def __init__(self, text: str):
+            Result.n_alive += 1
+            self.append(str(Result.n_alive))
+
+        def __del__(self):
+            Result.n_alive -= 1
+
+    monkeypatch.setattr(raw_json, "find_intact_persons", Result)
+    n_alive = raw_json.intact_persons(F.col("id").cast("string"))[0].cast("int")
+    counts = values(spark.range(0, 1000, 1, 1).withColumn("n_alive", n_alive), "n_alive")
+    assert len(counts) == 1000 and max(counts) <= 100

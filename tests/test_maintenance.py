@@ -4,9 +4,12 @@ import json
 from dataclasses import replace
 from datetime import date
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rollcall.analytics.sketches import accounts_between
+from rollcall.functions import raw_json
 from rollcall.jobs import backfill, derived, erasure, evolution, quality, recovery, repair, resume, upserts
 from rollcall.jobs.loading import load_documents, load_increment
 from rollcall.jobs.suppression import SuppressionList
@@ -268,3 +271,27 @@ def test_a_suppressed_account_stays_out_after_its_documents_are_erased(spark, st
     assert lines_on_disk(stores.archive.location) == [envelope(stays, stays), "{broken"]
     assert values(stores.tables.read()["users"], "id") == [1, 2]
     assert guarded.suppressed.last_report() == {"n_suppressed": 1, "n_unreadable": 1}
+
+
+@pytest.mark.parametrize("job", ["suppression", "erasure"])
+def test_persons_are_cut_out_of_a_few_megabytes_at_a_time(spark, archive, tmp_path, monkeypatch, job):
+    @F.arrow_udf("string")
+    def if_small(texts: pa.Array) -> pa.Array:
+        if texts.nbytes > 4_000_000:
+            raise MemoryError(f"a batch of {texts.nbytes} bytes")
+        return texts
+
+    cut = raw_json.without_persons
+    monkeypatch.setattr(raw_json, "without_persons", lambda text, positions: cut(if_small(text), positions))
+    stays, requests = person(city="x" * 100_000), erasures_of(spark, "go@mail.example")
+    texts = [envelope(person(email="go@mail.example"), stays)] * 200
+    batch_limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    if job == "erasure":
+        left = values(erasure.erase_from_archive(archive, requests, lines=lines_of(spark, *texts)), "json_value")
+    else:
+        suppressed = SuppressionList(spark, tmp_path / "list")
+        suppressed.add_requests(requests, documents_of(spark))
+        with suppressed.applied_to(messages_of(spark, *texts)) as remaining:
+            left = [value.decode() for value in values(remaining, "msg_value")]
+    assert left == [envelope(stays)] * 200
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_limit
