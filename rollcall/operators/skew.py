@@ -14,6 +14,7 @@ _MAX_HOT_KEYS = 200
 _SKETCH_ITEMS = 1500
 _LANES_PER_PARTITION = 4
 _COPIES_PER_ROW = 1024
+_RECENT_KEYS = 10_000
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -62,14 +63,20 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key of a stream, however far apart its repeats come.
 
     Streaming de-duplication does not combine rows before its shuffle, so all copies of a hot key would meet in one
-    task. Each Arrow batch is therefore cut down to one row per key first, which needs neither state nor a shuffle.
+    task. Each task therefore first drops the rows whose key it has just read, which needs neither saved state nor a
+    shuffle. It remembers a fixed number of keys from batch to batch, since a batch holds only few large rows.
     """
 
     def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        recent = []
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].to_numpy())
+            read = pa.concat_tables([*recent, pa.table(batch.select(keys))])
+            rows, n_earlier = np.arange(read.num_rows), read.num_rows - batch.num_rows
+            numbered = read.append_column("row", pa.array(rows - n_earlier))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])["row_min"].to_numpy()
+            yield batch.take(firsts[firsts >= 0])
+            # A copy, because a slice would keep the whole batch in memory.
+            recent = [read.take(rows[-_RECENT_KEYS:])]
 
     return stream.mapInArrow(first_copies, stream.schema).dropDuplicates(list(keys))
 

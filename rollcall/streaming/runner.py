@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rollcall.files import Folder
-from rollcall.runtime import staged
+from rollcall.runtime import small_python_batches, staged
 from rollcall.sinks.store import Step
 
 EVERY_RUN = "5 minutes"
@@ -40,7 +40,9 @@ class StreamRun:
         try:
             for key, value in defaults.items():
                 conf.set(key, value)
-            return writer.start()
+            # A stream keeps the settings that it starts with.
+            with small_python_batches(rows.sparkSession):
+                return writer.start()
         finally:
             for key in defaults:
                 conf.unset(key)

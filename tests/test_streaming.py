@@ -18,6 +18,7 @@ from rollcall.jobs.publishing import REJECTED_RESPONSES
 from rollcall.operators.persons import flatten_documents
 from rollcall.operators.relational import join_people
 from rollcall.operators.responses import with_request
+from rollcall.operators.skew import drop_repeats
 from rollcall.sinks.store import Step
 from rollcall.sources.export import Export
 from rollcall.sources.http import ResponseLog
@@ -43,6 +44,7 @@ from tests.support import (
     person,
     response,
     run_sql,
+    settings,
     values,
 )
 
@@ -179,3 +181,28 @@ def test_a_live_table_stays_in_few_parts_and_survives_compaction(spark, store, m
         assert len(table.read().inputFiles()) <= 3
     compact(store, "turns")
     assert Counter(values(table.read(), "turn")) == {0: 95, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1}
+
+
+def test_a_stream_hands_python_a_few_megabytes_at_a_time(spark, responses, topic, store, run):
+    def if_small(batches):
+        for batch in batches:
+            if batch.nbytes > 4_000_000:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield batch
+
+    # A made-up body of 100 kB, which lands twice for each of 60 requests.
+    body = envelope(person(city="x" * 100_000))
+    responses.append(frame(spark, "api_responses", [response(n % 60, body) for n in range(120)]).coalesce(1))
+    landed = responses.stream()
+    batch_limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    ingest.publish(landed.mapInArrow(if_small, landed.schema), topic, store, run).awaitTermination()
+    published = with_request(topic.read()).select("request_id", "msg_value")
+    assert bag(published) == Counter((n, body.encode()) for n in range(60))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_limit
+
+
+def test_a_hot_key_leaves_a_task_once_however_small_the_batches(spark, monkeypatch):
+    rows = spark.range(0, 30_000, 1, 1).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key", "id")
+    monkeypatch.setattr(type(rows), "dropDuplicates", lambda unshuffled, keys: unshuffled)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert values(drop_repeats(rows, ["key"]), "id") == [0, 1, 2, *range(3, 30_000, 3)]
